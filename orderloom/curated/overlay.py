@@ -4,20 +4,28 @@ Every load writes and validates all its rows before it publishes the first table
 before children. A load that fails or is stopped while writing leaves the earlier tables as they were.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 from orderloom.curated import derive, staging
 from orderloom.curated.reconcile import total_mismatches
-from orderloom.curated.specs import CURATED_TABLES, CUSTOMER, PRODUCT, SALES_ORDER, SALES_ORDER_LINE
+from orderloom.curated.specs import (
+    CURATED_TABLES,
+    CUSTOMER,
+    PRODUCT,
+    SALES_ORDER,
+    SALES_ORDER_LINE,
+    SOURCE_PREFIX,
+)
 from orderloom.functions.clock import load_time
-from orderloom.quality.governed import GovernedTable
+from orderloom.quality.governed import GovernedTable, rule_notes
 from orderloom.quality.quarantine import Split, stage_split
-from orderloom.quality.rules import PrimaryKey, Rule, TableSpec
+from orderloom.quality.rules import PrimaryKey, TableSpec
 from orderloom.quality.violations import Parents, RuleViolationError, Tally, validate, with_broken_rules
 from orderloom.session import run_together
 from orderloom.sources.order_book import OrderBook
@@ -28,13 +36,10 @@ MISMATCHES = "order_total_mismatches"
 # The source table behind each curated parent table.
 _PARENT_SOURCES = {CUSTOMER.name: "customer_account", PRODUCT.name: "product", SALES_ORDER.name: "order_header"}
 
-# A window load keeps the source's line ids, rejects no row and insists only on these rules.
-_WINDOW_RULES: dict[str, list[Rule]] = {
-    CUSTOMER.name: [CUSTOMER.rule("PK")],
-    PRODUCT.name: [PRODUCT.rule("PK")],
-    SALES_ORDER.name: [SALES_ORDER.rule("PK")],
-    SALES_ORDER_LINE.name: [PrimaryKey("PK", ("detail_id",)), SALES_ORDER_LINE.rule("FK_Order")],
-}
+# A window load rejects no row and insists only on these rules.
+_WINDOW_RULES = ("PK", "FK_Order")
+
+T = TypeVar("T")
 
 
 class LoadRefusedError(RuleViolationError):
@@ -50,7 +55,7 @@ class LoadRefusedError(RuleViolationError):
 
 def source_parents(book: OrderBook) -> Parents:
     """Resolve the curated tables' foreign keys against the source tables that they are made from."""
-    return lambda name: book.table(_PARENT_SOURCES.get(name) or name.removeprefix("source."))
+    return lambda name: book.table(_PARENT_SOURCES.get(name) or name.removeprefix(SOURCE_PREFIX))
 
 
 @dataclass(frozen=True)
@@ -66,8 +71,7 @@ class Overlay:
 
     def create_empty(self) -> None:
         """Create the four tables without rows. Children go first, so no stop can leave orphans."""
-        for copied in (CUSTOMER, PRODUCT):
-            self.book.table(_PARENT_SOURCES[copied.name])
+        self.book.require(_PARENT_SOURCES[CUSTOMER.name], _PARENT_SOURCES[PRODUCT.name])
         for spec in reversed(CURATED_TABLES):
             self.table(spec).create()
 
@@ -79,65 +83,68 @@ class Overlay:
         """
         candidates = self._candidates(loaded_at)
         splits: dict[str, Split] = {}
+        kept: dict[str, DataFrame] = {}
 
         def stage(spec: TableSpec) -> None:
-            parents = self._parents({name: split.kept for name, split in splits.copy().items()})
-            judged = with_broken_rules(candidates[spec.name], spec.rules, parents, spec.fields)
+            judged = with_broken_rules(candidates[spec.name], spec.rules, self._parents(kept), spec.fields)
             splits[spec.name] = stage_split(self.warehouse, spec.name, spec.conform(judged), "broken_rules")
+            kept[spec.name] = splits[spec.name].kept
 
         for generation in ((CUSTOMER, PRODUCT), (SALES_ORDER,), (SALES_ORDER_LINE,)):
             run_together(self.book.spark, [partial(stage, spec) for spec in generation])
-        kept = {name: split.kept for name, split in splits.items()}
-        self._require(kept, {spec.name: spec.rules_of(PrimaryKey) for spec in CURATED_TABLES})
-        mismatches = self.warehouse.table(MISMATCHES)
-        staged_mismatches = mismatches.stage(total_mismatches(kept[SALES_ORDER.name], kept[SALES_ORDER_LINE.name]))
+        self._require(lambda spec: validate(kept[spec.name], spec.rules_of(PrimaryKey), self._parents(kept)))
         for spec in CURATED_TABLES:
-            splits[spec.name].publish(declaration=spec.declaration())
-        mismatches.publish(staged_mismatches)
+            splits[spec.name].publish(**rule_notes(spec))
+        mismatches = total_mismatches(kept[SALES_ORDER.name], kept[SALES_ORDER_LINE.name])
+        self.warehouse.table(MISMATCHES).replace(mismatches)
 
     def load_strict(self, loaded_at: datetime | None = None) -> dict[str, Tally]:
         """Rebuild the tables only if no row breaks a rule; otherwise raise before anything is written.
 
         Lines whose order or product is absent from the source are not offered in the first place.
         """
-        candidates = self._candidates(loaded_at)
-        candidates[SALES_ORDER_LINE.name] = derive.with_parents(self.book, candidates[SALES_ORDER_LINE.name])
-        # Every source parent is a candidate too, and its keys are far cheaper to read from the source.
+        rows = self._candidates(loaded_at)
+        rows[SALES_ORDER_LINE.name] = derive.with_parents(self.book, rows[SALES_ORDER_LINE.name])
+        # Every source parent is offered too, and its keys are far cheaper to read from the source.
         parents = source_parents(self.book)
-        tallies = self._each(lambda spec: validate(candidates[spec.name], spec.rules, parents, spec.fields))
-        if any(tally.broken for tally in tallies.values()):
-            raise LoadRefusedError(tallies)
-        staged = self._each(lambda spec: self.table(spec).stored.stage(spec.conform(candidates[spec.name])))
-        for spec in CURATED_TABLES:
-            self.table(spec).stored.publish(staged[spec.name], declaration=spec.declaration())
+        tallies = self._require(lambda spec: validate(rows[spec.name], spec.rules, parents, spec.fields))
+        self._publish(self._stage(rows), unproven=lambda spec: ())
         return tallies
 
     def load_unchecked(self, loaded_at: datetime | None = None) -> None:
         """Rebuild the tables from all source rows with every rule disabled, to be revalidated later."""
-        candidates = self._candidates(loaded_at)
-        staged = self._each(lambda spec: self.table(spec).stored.stage(spec.conform(candidates[spec.name])))
-        for spec in CURATED_TABLES:
-            states = {"disabled": spec.rule_names, "not_trusted": spec.rule_names}
-            self.table(spec).stored.publish(staged[spec.name], declaration=spec.declaration(), **states)
-
-    def load_window(self, window: staging.LoadWindow) -> None:
-        """Replace the tables with the staged rows of one window, in their staged shapes."""
-        rows = {
-            CUSTOMER.name: staging.staged_customers(self.book, window),
-            PRODUCT.name: staging.staged_products(self.book),
-            SALES_ORDER.name: staging.staged_orders(self.book, window),
-            SALES_ORDER_LINE.name: staging.staged_lines(self.book, window),
-        }
-        staged = self._each(lambda spec: self.warehouse.table(spec.name).stage(rows[spec.name]))
-        self._require({name: self.warehouse.table(name).preview(staged[name]) for name in staged}, _WINDOW_RULES)
-        for spec in CURATED_TABLES:
-            unproven = [rule.name for rule in spec.rules if rule not in _WINDOW_RULES[spec.name]]
-            self.warehouse.table(spec.name).publish(staged[spec.name], disabled=unproven, not_trusted=unproven)
+        self._publish(self._stage(self._candidates(loaded_at)), unproven=lambda spec: spec.rule_names)
+
+    def load_window(self, window: staging.LoadWindow, loaded_at: datetime | None = None) -> None:
+        """Replace the tables with the staged rows of one window, which keep their flags and amounts.
+
+        Only the keys and the lines' orders are confirmed. The other rules are left disabled.
+        """
+        loaded_at = load_time(loaded_at)
+        extras = ("detail_id", "unit_price_discount", "line_amount_full", "line_amount_net")
+        lines = derive.numbered_lines(staging.staged_lines(self.book, window), *extras)
+        staged = self._stage(
+            {
+                CUSTOMER.name: staging.staged_customers(self.book, window),
+                PRODUCT.name: staging.staged_products(self.book),
+                SALES_ORDER.name: SALES_ORDER.complete(staging.staged_orders(self.book, window), loaded_at),
+                SALES_ORDER_LINE.name: SALES_ORDER_LINE.complete(lines, loaded_at, extras),
+            }
+        )
+        written = {name: self.warehouse.table(name).preview(staged[name]) for name in staged}
+
+        def confirm(spec: TableSpec) -> Tally:
+            rules = [rule for rule in spec.rules if rule.name in _WINDOW_RULES]
+            return validate(written[spec.name], rules, self._parents(written))
+
+        tallies = self._require(confirm)
+        self._publish(staged, unproven=lambda spec: set(spec.rule_names) - set(tallies[spec.name].violations))
 
     def revalidate(self) -> DataFrame:
         """Test all rules on the stored rows, restore those that hold, and report the state of each."""
         tallies = self._each(lambda spec: self.table(spec).revalidate())
-        return reduce(DataFrame.union, [self.table(spec).status(tallies[spec.name]) for spec in CURATED_TABLES])
+        states = [self.table(spec).status(tallies[spec.name]) for spec in CURATED_TABLES]
+        return reduce(DataFrame.union, states)
 
     def _candidates(self, loaded_at: datetime | None) -> dict[str, DataFrame]:
         loaded_at = load_time(loaded_at)
@@ -150,18 +157,26 @@ class Overlay:
 
     def _parents(self, unpublished: Mapping[str, DataFrame]) -> Parents:
         def parent(name: str) -> DataFrame:
-            if name.startswith("source."):
-                return self.book.table(name.removeprefix("source."))
+            if name.startswith(SOURCE_PREFIX):
+                return self.book.table(name.removeprefix(SOURCE_PREFIX))
             return unpublished[name] if name in unpublished else self.warehouse.table(name).read()
 
         return parent
 
-    def _require(self, tables: Mapping[str, DataFrame], rules: Mapping[str, list[Rule]]) -> None:
-        tallies = self._each(lambda spec: validate(tables[spec.name], rules[spec.name], self._parents(tables)))
+    def _stage(self, rows: Mapping[str, DataFrame]) -> dict[str, Staged]:
+        return self._each(lambda spec: self.warehouse.table(spec.name).stage(spec.conform(rows[spec.name])))
+
+    def _require(self, validation: Callable[[TableSpec], Tally]) -> dict[str, Tally]:
+        tallies = self._each(validation)
         if any(tally.broken for tally in tallies.values()):
             raise LoadRefusedError(tallies)
+        return tallies
+
+    def _publish(self, staged: Mapping[str, Staged], unproven: Callable[[TableSpec], Iterable[str]]) -> None:
+        for spec in CURATED_TABLES:
+            self.warehouse.table(spec.name).publish(staged[spec.name], **rule_notes(spec, unproven(spec)))
 
-    def _each(self, action):
-        """Run ``action`` on the four table specs side by side, and key the results by table name."""
+    def _each(self, action: Callable[[TableSpec], T]) -> dict[str, T]:
+        """Run ``action`` for the four tables side by side, and key the results by table name."""
         results = run_together(self.book.spark, [partial(action, spec) for spec in CURATED_TABLES])
         return {spec.name: result for spec, result in zip(CURATED_TABLES, results)}

@@ -67,7 +67,7 @@ def overlay_strict_load(spark: SparkSession, path: str) -> DataFrame:
 def overlay_window_load(spark: SparkSession, path: str) -> DataFrame:
     """Load one window of online orders, and measure the four tables as written."""
     overlay = _scratch_overlay(spark, path)
-    overlay.load_window(WINDOW)
+    overlay.load_window(WINDOW, LOADED_AT)
     nothing = F.lit(None)
     measures = {
         "customer": (total("awd_flag"), nothing),

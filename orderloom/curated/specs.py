@@ -5,6 +5,9 @@ from orderloom.functions.orders import ONLINE_CHANNEL, TRADE_CHANNEL
 from orderloom.quality.rules import LOAD_TIME, Check, Field, ForeignKey, PrimaryKey, TableSpec
 from orderloom.sources.schemas import SOURCE_COLUMNS, source_key
 
+# Marks a foreign key's parent as a source table rather than a curated one.
+SOURCE_PREFIX = "source."
+
 _AUDIT_FIELDS = (
     Field("created_at", "timestamp_ntz", required=True, default=LOAD_TIME),
     Field("updated_at", "timestamp_ntz", required=True, default=LOAD_TIME),
@@ -19,7 +22,7 @@ LINE_AMOUNT = (
 def _copy_of(name: str, source: str) -> TableSpec:
     key = source_key(source)
     fields = [Field(column, data_type, column == key) for column, data_type in SOURCE_COLUMNS[source].items()]
-    rules = (PrimaryKey("PK", (key,)), ForeignKey("FK_Source", (key,), f"source.{source}"))
+    rules = (PrimaryKey("PK", (key,)), ForeignKey("FK_Source", (key,), SOURCE_PREFIX + source))
     return TableSpec(name, tuple(fields), rules)
 
 

@@ -32,10 +32,12 @@ def customer_segments(
         )
         .join(book.accounts, "customer_id", "left_semi")
     )
-    if customers.isEmpty():
+    logarithms = F.array(F.log1p(F.greatest("spend", F.lit(0))), F.log1p("orders"), F.log1p("recency_days"))
+    # There cannot be more segments than different points.
+    segments = len(customers.select(logarithms).distinct().take(segments))
+    if segments < 2:
         return customers.withColumn("segment", F.lit(0))
 
-    logarithms = F.array(F.log1p(F.greatest("spend", F.lit(0))), F.log1p("orders"), F.log1p("recency_days"))
     points = customers.withColumn("logarithms", array_to_vector(logarithms))
     points = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True).fit(points).transform(points)
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)

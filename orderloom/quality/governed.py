@@ -7,6 +7,7 @@ trust is lost when the rule is disabled and comes back only with a successful re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +37,12 @@ class GovernedTable:
 
     def create(self) -> None:
         """Make the table empty, with all its rules enabled and trusted."""
-        self.stored.create(self.spec.schema(), declaration=self.spec.declaration())
+        self.stored.create(self.spec.schema(), **rule_notes(self.spec))
 
     def bulk_load(self, rows: DataFrame, loaded_at: datetime | None = None) -> None:
         """Replace the rows without any validation, which leaves every rule disabled."""
         rows = self.spec.conform(self.spec.complete(rows, loaded_at))
-        names = self.spec.rule_names
-        self.stored.replace(rows, declaration=self.spec.declaration(), disabled=names, not_trusted=names)
+        self.stored.replace(rows, **rule_notes(self.spec, unproven=self.spec.rule_names))
 
     def append(self, rows: DataFrame, loaded_at: datetime | None = None) -> None:
         """Add all the rows, or none and raise if one breaks an enabled rule or does not fit its column.
@@ -120,6 +120,11 @@ class GovernedTable:
         self.stored.annotate(disabled=sorted(disabled), not_trusted=sorted(not_trusted))
 
 
+def rule_notes(spec: TableSpec, unproven: Iterable[str] = ()) -> dict[str, Any]:
+    """The notes of a newly loaded table: its declaration, with the ``unproven`` rules disabled."""
+    return {"declaration": spec.declaration(), "disabled": sorted(unproven), "not_trusted": sorted(unproven)}
+
+
 def delete_rows(table: StoredTable, condition: Column) -> None:
     """Remove the rows for which ``condition`` is true, not those for which it is unknown, and confirm it."""
     kept = table.stage(table.read().where(~condition.eqNullSafe(True)))

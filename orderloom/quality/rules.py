@@ -1,5 +1,6 @@
 """Declarations of a table's columns and rules."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import Any, ClassVar
@@ -100,9 +101,14 @@ class TableSpec:
             "rules": [{"kind": rule.kind, **asdict(rule)} for rule in self.rules],
         }
 
-    def complete(self, rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-        """Fill the columns that ``rows`` omits and compute the computed ones. A given null stays null."""
-        if unknown := [column for column in rows.columns if column not in self.columns]:
+    def complete(
+        self, rows: DataFrame, loaded_at: datetime | None = None, extras: Sequence[str] = ()
+    ) -> DataFrame:
+        """Fill the columns that ``rows`` omits and compute the computed ones. A given null stays null.
+
+        Any column that the table lacks is an error, unless it is among the ``extras`` to carry along.
+        """
+        if unknown := [column for column in rows.columns if column not in (*self.columns, *extras)]:
             raise ValueError(f"{self.name} has no column {', '.join(unknown)}.")
         omitted = [field for field in self.fields if field.name not in rows.columns and not field.computed]
         if missing := [field.name for field in omitted if field.required and field.default is None]:
@@ -110,7 +116,7 @@ class TableSpec:
         loaded_at = load_time(loaded_at)
         filled = rows.withColumns({field.name: _default(field, loaded_at) for field in omitted})
         computed = {field.name: F.expr(field.computed) for field in self.fields if field.computed}
-        return filled.withColumns(computed).select(self.columns)
+        return filled.withColumns(computed).select(*self.columns, *extras)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Cast the table's columns among those of ``rows`` to their types; what overflows becomes null."""
