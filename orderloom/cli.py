@@ -36,13 +36,17 @@ _STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and print the first rows of its result. Returns the exit status."""
+    """Run one command, and save its result or print the first rows. Returns the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
     book = OrderBook.from_parquet(build_session(), options.source)
     try:
-        options.run(book, options).show(options.rows, truncate=60)
+        result = options.run(book, options)
+        if options.save:
+            result.write.parquet(options.save)
+        else:
+            result.show(options.rows, truncate=60)
     except (MissingTableError, RuleViolationError) as error:
         print(f"orderloom: {error}", file=sys.stderr)
         return 1
@@ -99,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         options.add_argument("--source", required=True, help="folder that holds <table>.parquet")
         options.add_argument("--rows", type=int, default=30, help="number of result rows to print")
+        options.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder instead")
         if writes:
             options.add_argument("--warehouse", required=True, help="folder for stored tables and exports")
         if timed:

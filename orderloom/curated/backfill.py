@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from orderloom.curated.staging import line_facts
 from orderloom.functions.clock import month_of
 from orderloom.sources.order_book import OrderBook
-from orderloom.sources.tables import StoredTable
+from orderloom.sources.tables import Staged, StoredTable
 
 
 def complete_months(table: StoredTable) -> list[date]:
@@ -27,7 +27,7 @@ def backfill_lines(
     orders = book.orders.select("order_id", month_of("order_date").alias("order_month"))
     facts = line_facts(book.lines.join(orders, "order_id"), "order_month")
     if not table.exists():
-        table.create(facts.schema)
+        table.publish(Staged((), facts.schema))
     done = complete_months(table)
     id_ranges = orders.groupBy("order_month").agg(F.min("order_id").alias("low"), F.max("order_id").alias("high"))
     pending = sorted(row for row in id_ranges.collect() if row.order_month not in done)[:stop_after]
@@ -35,8 +35,7 @@ def backfill_lines(
     for start in range(0, len(pending), months_per_pass):
         months, lows, highs = zip(*pending[start : start + months_per_pass])
         rows = facts.where(F.col("order_month").isin(*months) & F.col("order_id").between(min(lows), max(highs)))
-        # Rebalancing keeps a month's rows in few files, while a large month still spreads over many tasks.
-        parts = table.stage_parts(rows.hint("rebalance", "order_month"), "month", F.col("order_month"), months)
+        parts = table.stage_parts(rows, "month", F.col("order_month"), [month.isoformat() for month in months])
         for month, staged in zip(months, parts):
             done.append(month)
             table.publish_more(staged, complete_months=[month.isoformat() for month in sorted(done)])

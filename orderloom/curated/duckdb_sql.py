@@ -190,6 +190,8 @@ MONTHLY_BACKFILL_RESTART = f"""
            count(*) AS line_count, sum(gross) AS amount_full, sum(net) AS amount_net
     FROM {PRICED_LINES} JOIN order_header USING (order_id) GROUP BY ALL"""
 
+CLUSTER_SALES_ORDERS_BY_PROMO = LOAD_SALES_ORDERS
+
 CLUSTER_ORDERS_BY_CUSTOMER = """
     SELECT customer_id, count(*) AS orders, min(order_date) AS first_order_date,
            max(order_date) AS last_order_date, last(order_id ORDER BY order_date, order_id) AS last_order_id,

@@ -12,7 +12,7 @@ from orderloom.curated.specs import LINE_AMOUNT, LINE_KEY, SALES_ORDER_LINE
 from orderloom.functions.clock import load_time, timestamp
 from orderloom.functions.money import total
 from orderloom.operators.claims import grant_in_order
-from orderloom.operators.joins import with_presence
+from orderloom.operators.joins import matching, with_presence
 from orderloom.operators.ranking import latest_per_key
 from orderloom.quality.governed import GovernedTable
 from orderloom.quality.violations import Parents, with_broken_rules
@@ -36,7 +36,7 @@ def append_batches(lines: GovernedTable, feed: DataFrame, loaded_at: datetime |
     accepted before it. All batches are nevertheless judged together and written once.
     """
     entries = materialize(judged_entries(feed, lines.parents))
-    stored_keys = lines.read().join(entries, LINE_KEY, "left_semi").select(LINE_KEY).distinct()
+    stored_keys = matching(lines.read(), entries, LINE_KEY).select(LINE_KEY).distinct()
     sound = F.col("broken_rules").isNull()
     keys = entries.groupBy("batch_id", *LINE_KEY).agg(
         F.count("*").alias("entries"),
@@ -82,7 +82,7 @@ def merge_entries(
     quarantine.upsert(unsound, ["entry_id"])
 
     winners = latest_per_key(entries.where(F.col("broken_rules").isNull()), LINE_KEY, ["sent_at", "entry_id"])
-    current = lines.read().join(entries, LINE_KEY, "left_semi")
+    current = matching(lines.read(), entries, LINE_KEY)
     current = current.select(*LINE_KEY, "created_at", F.struct(*_LINE_VALUES).alias("stored"))
     changes = materialize(
         lines.spec.conform(winners.select(_FED_COLUMNS))

@@ -25,10 +25,11 @@ from orderloom.curated.specs import (
 from orderloom.functions.clock import load_time
 from orderloom.quality.governed import GovernedTable, rule_notes
 from orderloom.quality.quarantine import Split, stage_split
-from orderloom.quality.rules import PrimaryKey, TableSpec
+from orderloom.quality.rules import Check, PrimaryKey, TableSpec
 from orderloom.quality.violations import Parents, RuleViolationError, Tally, validate, with_broken_rules
 from orderloom.session import run_together
 from orderloom.sources.order_book import OrderBook
+from orderloom.sources.tables import Staged
 from orderloom.sources.warehouse import Warehouse
 
 MISMATCHES = "order_total_mismatches"
@@ -90,13 +91,17 @@ class Overlay:
             splits[spec.name] = stage_split(self.warehouse, spec.name, spec.conform(judged), "broken_rules")
             kept[spec.name] = splits[spec.name].kept
 
+        def confirm_key(spec: TableSpec) -> Tally:
+            return validate(kept[spec.name], spec.rules_of(PrimaryKey), self._parents(kept))
+
         for generation in ((CUSTOMER, PRODUCT), (SALES_ORDER,), (SALES_ORDER_LINE,)):
             run_together(self.book.spark, [partial(stage, spec) for spec in generation])
-        self._require(lambda spec: validate(kept[spec.name], spec.rules_of(PrimaryKey), self._parents(kept)))
+        mismatches = self.warehouse.table(MISMATCHES)
+        reconcile = partial(mismatches.stage, total_mismatches(kept[SALES_ORDER.name], kept[SALES_ORDER_LINE.name]))
+        reconciled, _ = run_together(self.book.spark, [reconcile, partial(self._require, confirm_key)])
         for spec in CURATED_TABLES:
             splits[spec.name].publish(**rule_notes(spec))
-        mismatches = total_mismatches(kept[SALES_ORDER.name], kept[SALES_ORDER_LINE.name])
-        self.warehouse.table(MISMATCHES).replace(mismatches)
+        mismatches.publish(reconciled)
 
     def load_strict(self, loaded_at: datetime | None = None) -> dict[str, Tally]:
         """Rebuild the tables only if no row breaks a rule; otherwise raise before anything is written.
@@ -105,9 +110,14 @@ class Overlay:
         """
         rows = self._candidates(loaded_at)
         rows[SALES_ORDER_LINE.name] = derive.with_parents(self.book, rows[SALES_ORDER_LINE.name])
-        # Every source parent is offered too, and its keys are far cheaper to read from the source.
-        parents = source_parents(self.book)
-        tallies = self._require(lambda spec: validate(rows[spec.name], spec.rules, parents, spec.fields))
+
+        def examine(spec: TableSpec) -> Tally:
+            # The lines have just been matched with their parents. The other parents are offered whole, and
+            # their keys are far cheaper to read from the source.
+            rules = spec.rules_of(PrimaryKey, Check) if spec is SALES_ORDER_LINE else spec.rules
+            return validate(rows[spec.name], rules, source_parents(self.book), spec.fields)
+
+        tallies = self._require(examine)
         self._publish(self._stage(rows), unproven=lambda spec: ())
         return tallies
 

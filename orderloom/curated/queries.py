@@ -240,6 +240,15 @@ def cluster_lines_by_product(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def cluster_sales_orders_by_promo(spark: SparkSession, path: str) -> DataFrame:
+    """Load the curated orders, lay their files out by promo code and rate, and read them back."""
+    book = OrderBook.from_parquet(spark, path)
+    orders = _scratch_table(book, SALES_ORDER)
+    orders.bulk_load(derive.sales_orders(book, LOADED_AT))
+    orders.recluster(layout.BY_PROMO)
+    return orders.read()
+
+
 def _scratch_overlay(spark: SparkSession, path: str) -> Overlay:
     return Overlay(OrderBook.from_parquet(spark, path), Warehouse.scratch(spark))
 

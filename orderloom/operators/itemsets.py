@@ -1,9 +1,9 @@
 """Exact frequent item sets, grown one item at a time from rows of (basket, prefix, item).
 
-A basket is never gathered into one value, and a wide one is never paired off against itself. Before an
-item looks for partners in a wide basket, the possible partners are hashed into ever finer cells, and the
-item goes on only with the cells that it meets in enough baskets. That discards no frequent set, and each
-join gives a row about ``fan_out`` matches at most, however wide the basket.
+A basket is never gathered into one value, and a very wide one is never paired off against itself. When such
+a basket exists, the possible partners are first hashed into ever finer cells, and an item goes on only with
+the cells that it meets in enough baskets. That discards no frequent set, and it bounds the number of matches
+that any join gives a row, however wide the basket.
 """
 
 from collections.abc import Sequence
@@ -13,61 +13,70 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_summary
-from orderloom.session import checkpoint
+from orderloom.session import checkpoint, materialize
 
 _GROUP = ["basket", "prefix"]
+_SET = ["prefix", "item"]
 
 
-def frequent_sets(contents: DataFrame, min_baskets: int, fan_out: int = 64) -> DataFrame:
+def frequent_sets(contents: DataFrame, min_baskets: int, wide: int = 512, cells_per_step: int = 64) -> DataFrame:
     """Every set of two or more items that at least ``min_baskets`` baskets contain.
 
     ``contents`` has two columns, a basket and an item; repeated rows do not matter. Returns ``items``, a
-    sorted array, and ``baskets``.
+    sorted array, and ``baskets``. Partners are screened until a cell of a basket holds about ``wide`` items
+    at most, which affects only the cost.
     """
     contents = checkpoint(contents.toDF("basket", "item").distinct())
-    popular = contents.groupBy("item").agg(F.count("*").alias("popularity"))
-    members = join_summary(contents, popular.where(F.col("popularity") >= min_baskets), "item")
-    members = checkpoint(members.withColumn("prefix", F.slice(F.array("item"), 1, 0)))
-
-    found = [members.limit(0)]
-    while (widest := _widest_group(members)) > 1:
-        members = checkpoint(_grown(members, widest, min_baskets, fan_out))
-        found.append(members)
-    counted = reduce(DataFrame.unionByName, found).groupBy("prefix", "item").count()
+    popular = _common(contents, ["item"], min_baskets).withColumnRenamed("count", "popularity")
+    members = contents.join(popular, "item").withColumn("prefix", F.slice(F.array("item"), 1, 0))
+    widest = _largest_group(members, ["basket"])
+
+    levels = []
+    while not levels or widest > 1:
+        seekers, cells = members.withColumn("cell", F.lit(0)), 1
+        while widest > cells * wide:
+            seekers = _screened(seekers, members, cells, cells * cells_per_step, min_baskets)
+            cells *= cells_per_step
+        extended = _extended(seekers, members, cells)
+        levels.append(_common(extended, _SET, min_baskets))
+        # A prefix goes on with no more items in any one basket than it has frequent extensions.
+        widest = min(widest - 1, _largest_group(levels[-1], ["prefix"]))
+        if widest > 1:
+            members = checkpoint(extended.join(levels[-1], _SET, "left_semi"))
     items = F.sort_array(F.array_append("prefix", F.col("item")))
-    return counted.select(items.alias("items"), F.col("count").alias("baskets"))
+    return reduce(DataFrame.union, levels).select(items.alias("items"), F.col("count").alias("baskets"))
 
 
-def _widest_group(members: DataFrame) -> int:
-    return members.groupBy(_GROUP).count().agg(F.max("count")).first()[0] or 0
-
-
-def _grown(members: DataFrame, widest: int, min_baskets: int, fan_out: int) -> DataFrame:
-    """Extend each frequent set by one more popular item, so that hot items come last and extend little."""
-    seekers, cells = members.withColumn("cell", _cell(1)), 1
-    while widest > cells * fan_out:
-        finer = members.select(*_GROUP, _cell(cells).alias("cell"), _cell(cells * fan_out).alias("finer"))
-        refined = join_summary(seekers, finer.distinct(), [*_GROUP, "cell"])
-        refined = refined.drop("cell").withColumnRenamed("finer", "cell")
-        seekers = checkpoint(_common(refined, ["prefix", "item", "cell"], min_baskets))
-        cells *= fan_out
-
-    partners = members.select(
-        *_GROUP, _cell(cells).alias("cell"), F.struct("popularity", "item").alias("partner")
+def _extended(seekers: DataFrame, members: DataFrame, cells: int) -> DataFrame:
+    """Add to each set one more popular item of the same basket, so that hot items come last and extend little."""
+    partners = members.select(*_GROUP, _cell(cells), "item", "popularity").toDF(*_GROUP, "cell", "next", "rival")
+    more_popular = (F.col("rival") > F.col("popularity")) | (
+        (F.col("rival") == F.col("popularity")) & (F.col("next") > F.col("item"))
     )
-    extended = (
+    return (
         seekers.join(partners, [*_GROUP, "cell"])
-        .where(F.struct("popularity", "item") < F.col("partner"))
-        .select("basket", F.array_append("prefix", F.col("item")).alias("prefix"), "partner.*")
+        .where(more_popular)
+        .select("basket", F.array_append("prefix", F.col("item")), "next", "rival")
+        .toDF(*_GROUP, "item", "popularity")
     )
-    return _common(extended, ["prefix", "item"], min_baskets)
+
+
+def _screened(seekers: DataFrame, members: DataFrame, cells: int, finer_cells: int, min_baskets: int) -> DataFrame:
+    """Split each seeker's cell into the finer ones that its basket occupies, and keep the promising ones."""
+    occupied = members.select(*_GROUP, _cell(cells).alias("cell"), _cell(finer_cells).alias("finer")).distinct()
+    refined = join_summary(seekers, occupied, [*_GROUP, "cell"]).drop("cell").withColumnRenamed("finer", "cell")
+    promising = _common(refined, [*_SET, "cell"], min_baskets)
+    return checkpoint(refined.join(promising, [*_SET, "cell"], "left_semi"))
 
 
 def _cell(cells: int) -> Column:
-    return F.pmod(F.xxhash64("item"), cells)
+    return F.pmod(F.xxhash64("item"), cells) if cells > 1 else F.lit(0)
 
 
 def _common(rows: DataFrame, key: Sequence[str], min_rows: int) -> DataFrame:
-    """The rows whose key occurs at least ``min_rows`` times."""
-    common = rows.groupBy(*key).count().where(F.col("count") >= min_rows)
-    return join_summary(rows, common.drop("count"), key, "left_semi")
+    """The keys that occur at least ``min_rows`` times, with their ``count``."""
+    return materialize(rows.groupBy(*key).count().where(F.col("count") >= min_rows))
+
+
+def _largest_group(rows: DataFrame, key: Sequence[str]) -> int:
+    return rows.groupBy(*key).agg(F.count("*").alias("size")).agg(F.max("size")).first()[0] or 0

@@ -17,6 +17,14 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs among ``others``, in which one key may be repeated very often.
+
+    Spark cannot split the right side of a semi join, so the repeats are removed before the shuffle.
+    """
+    return rows.join(others.select(*key).distinct(), list(key), "left_semi")
+
+
 def with_presence(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether the row's key is among ``keys``, which holds each key once."""
     marked = rows.join(keys.withColumn(flag, F.lit(True)), keys.columns, "left")

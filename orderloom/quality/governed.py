@@ -4,7 +4,8 @@ A disabled rule lets bad rows in. A rule is trusted only while every stored row
 trust is lost when the rule is disabled and comes back only with a successful revalidation.
 """
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
@@ -12,11 +13,15 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import matching
 from orderloom.quality.rules import PrimaryKey, TableSpec
 from orderloom.quality.violations import Parents, RuleViolationError, Tally, orphans, validate, with_broken_rules
+from orderloom.sources.layout import clustered
 from orderloom.sources.literals import literal_rows
 from orderloom.sources.tables import StoredTable
 
+log = logging.getLogger(__name__)
+
 _STATUS_COLUMNS = (
     "table_name string, rule_name string, rule_kind string, violations bigint, "
     "is_disabled boolean, is_not_trusted boolean"
@@ -54,7 +59,7 @@ class GovernedTable:
         enabled = [rule for rule in self.spec.rules if rule.name not in disabled]
         broken = validate(rows, enabled, self.parents, self.spec.fields).broken
         for key in (rule for rule in enabled if isinstance(rule, PrimaryKey)):
-            if taken := self.read().join(rows, list(key.columns), "left_semi").count():
+            if taken := matching(self.read(), rows, key.columns).count():
                 broken[key.name] = broken.get(key.name, 0) + taken
         if broken:
             raise RuleViolationError(f"The append to {self.spec.name}", broken)
@@ -64,19 +69,26 @@ class GovernedTable:
         """Remove the rows for which ``condition`` is true."""
         delete_rows(self.stored, condition)
 
+    def recluster(self, layout: Sequence[str], files: int | None = None) -> None:
+        """Rewrite the files in the order of the ``layout`` columns, for readers who filter on them."""
+        key = [column for rule in self.spec.rules_of(PrimaryKey) for column in rule.columns]
+        self.stored.replace(clustered(self.read(), layout, key, files), **self.stored.notes())
+
     def orphans(self, name: str) -> DataFrame:
         """The stored rows that break the named foreign key."""
         rule = self.spec.rule(name)
         return orphans(self.read(), rule, self.parents(rule.parent))
 
-    def delete_violations(self, *names: str) -> None:
-        """Remove the rows that break the named checks or foreign keys, and confirm that they are gone."""
+    def delete_violations(self, *names: str) -> Tally:
+        """Remove the rows that break the named checks or foreign keys. The result confirms that they are gone."""
         rules = [self.spec.rule(name) for name in names]
         judged = with_broken_rules(self.read(), rules, self.parents)
         kept = self.stored.stage(judged.where(F.col("broken_rules").isNull()).drop("broken_rules"))
-        if broken := validate(self.stored.preview(kept), rules, self.parents).broken:
-            raise RuleViolationError(f"What is left of {self.spec.name}", broken)
+        tally = validate(self.stored.preview(kept), rules, self.parents)
+        if tally.broken:
+            raise RuleViolationError(f"What is left of {self.spec.name}", tally.broken)
         self.stored.publish(kept, **self.stored.notes())
+        return tally
 
     def disabled_rules(self) -> set[str]:
         """The rules that appends do not enforce."""
@@ -95,20 +107,25 @@ class GovernedTable:
         """Enforce the rules on new rows, without looking at the stored ones or restoring trust."""
         self._record(self.disabled_rules() - {self.spec.rule(name).name for name in names}, self.untrusted_rules())
 
+    def check(self, *names: str) -> Tally:
+        """Test the named rules, or all, on every row, whatever their state and without changing it."""
+        return validate(self.read(), [self.spec.rule(name) for name in names] or self.spec.rules, self.parents)
+
     def revalidate(self, *names: str) -> Tally:
         """Test the named rules, or all, on every row. Those that hold become enabled and trusted.
 
         A rule that does not hold is reported in the result and keeps its state.
         """
-        rules = [self.spec.rule(name) for name in names] or self.spec.rules
-        tally = validate(self.read(), rules, self.parents)
+        tally = self.check(*names)
+        for name, count in tally.broken.items():
+            log.warning("%s.%s keeps its state: %d rows break it.", self.spec.name, name, count)
         if passed := set(tally.violations) - set(tally.broken):
             self._record(self.disabled_rules() - passed, self.untrusted_rules() - passed)
         return tally
 
     def status(self, tally: Tally | None = None) -> DataFrame:
         """Each rule's recorded state and violation count, from ``tally`` or else counted now."""
-        violations = (tally or validate(self.read(), self.spec.rules, self.parents)).violations
+        violations = (tally or self.check()).violations
         disabled, untrusted = self.disabled_rules(), self.untrusted_rules()
         states = [
             (self.spec.name, name, self.spec.rule(name).kind, count, name in disabled, name in untrusted)

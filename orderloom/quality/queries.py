@@ -1,7 +1,6 @@
 """Ready-made quality checks, audits and repairs on a folder of source tables."""
 
-import logging
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +12,11 @@ from orderloom.functions.orders import REJECTED
 from orderloom.quality import audits, repair, screening, violations
 from orderloom.quality.governed import GovernedTable
 from orderloom.quality.rules import Check, Field, TableSpec
+from orderloom.session import run_together
+from orderloom.sources.literals import literal_rows
 from orderloom.sources.order_book import OrderBook
 from orderloom.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 # A landing table that takes any line as it comes, as long as its order exists.
 LANDED_LINES = TableSpec(
     "landed_line",
@@ -78,31 +77,24 @@ def foreign_key_lifecycle(spark: SparkSession, path: str) -> DataFrame:
     )
     table.stored.replace(LANDED_LINES.conform(known_lines.select(LANDED_LINES.columns)))
     entries = book.feed.where(F.col("order_id").isNotNull()).select("entry_id", *LANDED_LINES.columns)
-
-    def revalidate() -> None:
-        if broken := table.revalidate(key).broken:
-            log.warning("%s stays disabled: %d rows break it.", key, broken[key])
-
-    steps = [
-        ("disable", lambda: table.disable(key)),
-        ("append", lambda: table.append(entries.distinct().drop("entry_id"))),
-        ("revalidate", revalidate),
-        ("delete", lambda: table.delete_violations(key)),
-        ("revalidate", revalidate),
-    ]
     states = []
-    for number, (action, perform) in enumerate(steps, 1):
-        perform()
-        state = violations.with_broken_rules(table.read(), LANDED_LINES.rules, book.table).agg(
-            F.lit(number).alias("step_number"),
-            F.lit(action).alias("action"),
-            F.count("*").alias("row_count"),
-            F.count("broken_rules").alias("orphan_count"),
-            F.lit(key in table.disabled_rules()).alias("is_disabled"),
-            F.lit(key in table.untrusted_rules()).alias("is_not_trusted"),
-        )
-        states.append(state)
-    return reduce(DataFrame.unionByName, states)
+
+    def record(action: str, tally: violations.Tally) -> None:
+        flags = (key in table.disabled_rules(), key in table.untrusted_rules())
+        states.append((len(states) + 1, action, tally.rows, tally.violations[key], *flags))
+
+    table.disable(key)
+    record("disable", table.check())
+    table.append(entries.distinct().drop("entry_id"))
+    record("append", table.check())
+    record("revalidate", table.revalidate(key))
+    record("delete", table.delete_violations(key))
+    record("revalidate", table.revalidate(key))
+    columns = (
+        "step_number int, action string, row_count bigint, orphan_count bigint, "
+        "is_disabled boolean, is_not_trusted boolean"
+    )
+    return literal_rows(spark, states, columns)
 
 
 def repair_orphans(spark: SparkSession, path: str) -> DataFrame:
@@ -114,8 +106,7 @@ def delete_rejected_orders(spark: SparkSession, path: str) -> DataFrame:
     """Delete the rejected orders and their lines from stored copies, and sum up what is left per order."""
     book, warehouse = OrderBook.from_parquet(spark, path), Warehouse.scratch(spark)
     orders, lines = warehouse.table("order_header"), warehouse.table("order_detail")
-    orders.replace(book.orders)
-    lines.replace(book.lines)
+    run_together(spark, [partial(orders.replace, book.orders), partial(lines.replace, book.lines)])
     repair.delete_orders(orders, lines, F.col("status") == REJECTED)
     headers = orders.read().select("order_id", F.lit(True).alias("has_header"), "status")
     left = headers.join(audits.line_sums(lines.read()), "order_id", "full")

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.money import total
 from orderloom.operators.joins import with_presence
 from orderloom.quality.rules import Check, Field, ForeignKey, PrimaryKey, Rule
 
@@ -68,37 +69,49 @@ def with_broken_rules(
 
     Primary keys are left out, as they concern several rows at once.
     """
-    marked, breaches = _breaches(rows, rules, parents, fields)
-    names = F.concat_ws(",", *[F.when(breach, name) for name, breach in breaches.items()])
+    marked, missing_parents = _missing_parents(rows, rules, parents)
+    names = _names(missing_parents | _own_faults(rows, rules, fields))
     return marked.select(*rows.columns, F.nullif(names, F.lit("")).alias("broken_rules"))
 
 
 def validate(rows: DataFrame, rules: Sequence[Rule], parents: Parents, fields: Sequence[Field] = ()) -> Tally:
-    """Count the rows that break each rule and each field's limits, in one pass plus one per primary key."""
-    marked, breaches = _breaches(rows, rules, parents, fields)
-    counts = {name: F.count_if(breach) for name, breach in breaches.items()}
+    """Count the rows that break each rule and each field's limits, in one pass plus one per primary key.
+
+    Rows are counted per combination of parents and faults before they meet their parents, so a hot key
+    reaches the join as a few rows.
+    """
+    own_faults = _own_faults(rows, rules, fields)
+    pointers = {column for rule in rules if isinstance(rule, ForeignKey) for column in rule.columns}
+    groups = rows.groupBy(*sorted(pointers), _names(own_faults).alias("faults")).count()
+    marked, breaches = _missing_parents(groups, rules, parents)
+    breaches |= {name: F.find_in_set(F.lit(name), "faults") > 0 for name in own_faults}
     any_breach = reduce(operator.or_, breaches.values(), F.lit(False))
+    summary = marked.agg(total("count"), *[total("count", breach) for breach in (any_breach, *breaches.values())])
+
     keys = [rule for rule in rules if isinstance(rule, PrimaryKey)]
-    key_counts = [key_violations(rows, key.columns).agg(F.sum("row_count")).scalar() for key in keys]
-    summary = marked.agg(F.count("*"), F.count_if(any_breach), *counts.values())
-    row_count, bad_rows, *found = summary.select("*", *key_counts).first()
-    names = [*counts, *(key.name for key in keys)]
-    return Tally(row_count, bad_rows, {name: count or 0 for name, count in zip(names, found)})
-
-
-def _breaches(
-    rows: DataFrame, rules: Sequence[Rule], parents: Parents, fields: Sequence[Field]
-) -> tuple[DataFrame, dict[str, Column]]:
-    """Join the rows to their parents' keys, and name the tests that are true of a faulty row."""
-    breaches = {f"{column}:{problem}": test for (column, problem), test in _column_problems(rows, fields).items()}
-    for rule in rules:
-        if isinstance(rule, Check):
-            breaches[rule.name] = _breaks(rule)
-        elif isinstance(rule, ForeignKey):
-            found = f"_found_{len(breaches)}"
-            rows = with_presence(rows, _parent_keys(rule, parents(rule.parent)), found)
-            breaches[rule.name] = _is_complete(rule.columns) & ~F.col(found)
-    return rows, breaches
+    key_counts = [key_violations(rows, key.columns).agg(total("row_count")).scalar() for key in keys]
+    row_count, bad_rows, *counts = summary.select("*", *key_counts).first()
+    return Tally(row_count, bad_rows, dict(zip([*breaches, *(key.name for key in keys)], counts)))
+
+
+def _own_faults(rows: DataFrame, rules: Sequence[Rule], fields: Sequence[Field]) -> dict[str, Column]:
+    """By name, the tests that find a row faulty without looking at any other."""
+    unfit = {f"{column}:{problem}": test for (column, problem), test in _column_problems(rows, fields).items()}
+    return unfit | {rule.name: _breaks(rule) for rule in rules if isinstance(rule, Check)}
+
+
+def _missing_parents(rows: DataFrame, rules: Sequence[Rule], parents: Parents) -> tuple[DataFrame, dict[str, Column]]:
+    """Join the rows to their parents' keys, and give each foreign key's test for an orphan."""
+    tests = {}
+    for rule in (rule for rule in rules if isinstance(rule, ForeignKey)):
+        found = f"_found_{len(tests)}"
+        rows = with_presence(rows, _parent_keys(rule, parents(rule.parent)), found)
+        tests[rule.name] = _is_complete(rule.columns) & ~F.col(found)
+    return rows, tests
+
+
+def _names(breaches: Mapping[str, Column]) -> Column:
+    return F.concat_ws(",", *[F.when(breach, name) for name, breach in breaches.items()])
 
 
 def _column_problems(rows: DataFrame, fields: Sequence[Field]) -> dict[tuple[str, str], Column]:

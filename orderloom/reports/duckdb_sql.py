@@ -71,6 +71,22 @@ def _exceptions(as_of: str, orders: str, line_matches: str = "true") -> str:
                                    ELSE has_account AND count_affected_lines > 0 END"""
 
 
+def _json_array(exceptions: str) -> str:
+    return f"""
+        SELECT '[' || string_agg(
+            printf('{{"OrderID":%d,"ExceptionType":"%s","CountAffectedLines":%d,"RevenueAtRisk":%s}}',
+                   order_id, exception_type, count_affected_lines, revenue_at_risk::VARCHAR),
+            ',' ORDER BY exception_type, order_id) || ']' AS report_json
+        FROM ({exceptions})"""
+
+
+def _preview(gap: str) -> str:
+    return f"""
+        {gap}
+        ORDER BY lower(rtrim(region, ' ')) NULLS FIRST, segment, lower(rtrim(customer_name, ' ')), customer_id
+        LIMIT 50"""
+
+
 def _conversion_gap(as_of: str) -> str:
     return f"""
         SELECT customer_id, customer_name, region, last_seen_date, 'No' AS has_order_flag, segment
@@ -90,10 +106,12 @@ READY_TO_SHIP_LAST_24H = _ready(_last("24 HOUR", _SHIPPING_TIME))
 
 READY_TO_SHIP_TODAY = _ready(f"order_date::DATE = {_SHIPPING_TIME}::DATE")
 
+READY_TO_SHIP_IN_REGION = f"FROM ({READY_TO_SHIP_LAST_24H}) WHERE lower(rtrim(region, ' ')) = 'northwest'"
+
 READY_TO_SHIP_FILTERED = f"""
     SELECT * EXCLUDE (customer_name, exceptions_flag, promo_codes)
-    FROM ({READY_TO_SHIP_LAST_24H}) SEMI JOIN (FROM {_LINES} WHERE code ILIKE '%black%') USING (order_id)
-    WHERE lower(rtrim(region, ' ')) = 'northwest' AND priority_score >= 12"""
+    FROM ({READY_TO_SHIP_IN_REGION}) SEMI JOIN (FROM {_LINES} WHERE code ILIKE '%black%') USING (order_id)
+    WHERE priority_score >= 12"""
 
 ORDER_HOLD_REASONS = f"""
     SELECT order_id, coalesce(t.line_count, 0) AS line_count, coalesce(t.valid_lines, 0) AS valid_lines,
@@ -134,12 +152,9 @@ EXCEPTION_TOTALS = f"""
            round(coalesce(sum(revenue_at_risk), 0), 4)::DECIMAL(19,4) AS revenue_at_risk_total
     FROM ({ORDER_EXCEPTIONS_48H})"""
 
-EXCEPTION_JSON_DOCUMENT = f"""
-    SELECT '[' || string_agg(
-        printf('{{"OrderID":%d,"ExceptionType":"%s","CountAffectedLines":%d,"RevenueAtRisk":%s}}',
-               order_id, exception_type, count_affected_lines, revenue_at_risk::VARCHAR),
-        ',' ORDER BY order_id) || ']' AS report_json
-    FROM ({ORDERS_WITH_UNPRICED_LINES})"""
+EXCEPTION_JSON_DOCUMENT = _json_array(ORDERS_WITH_UNPRICED_LINES)
+
+EXCEPTION_OUTPUTS = f"SELECT *, ({_json_array(ORDER_EXCEPTIONS_48H)}) AS report_json FROM ({EXCEPTION_TOTALS})"
 
 EXCEPTION_HISTORY_JSON_EXPORT = _exceptions(_REPORT_TIME, f"order_date < {_REPORT_TIME}")
 
@@ -166,10 +181,9 @@ CUSTOMER_DIRECTORY = f"""
 
 CONVERSION_GAP = _conversion_gap(_REPORT_TIME)
 
-CONVERSION_GAP_LIVE_PREVIEW = f"""
-    {_conversion_gap("current_localtimestamp()")}
-    ORDER BY lower(rtrim(region, ' ')) NULLS FIRST, segment, lower(rtrim(customer_name, ' ')), customer_id
-    LIMIT 50"""
+CONVERSION_GAP_PREVIEW = _preview(CONVERSION_GAP)
+
+CONVERSION_GAP_LIVE_PREVIEW = _preview(_conversion_gap("current_localtimestamp()"))
 
 SELLABLE_CATALOG = f"""
     SELECT product_id, product_number AS sku, list_price AS unit_price, category_name AS category,

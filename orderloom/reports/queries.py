@@ -24,6 +24,11 @@ def ready_to_ship_today(spark: SparkSession, path: str) -> DataFrame:
     return shipping.ready_to_ship(OrderBook.from_parquet(spark, path), last_24h=False, as_of=SHIPPING_TIME)
 
 
+def ready_to_ship_in_region(spark: SparkSession, path: str) -> DataFrame:
+    """The last 24 hours' ready orders of one region."""
+    return shipping.ready_to_ship(OrderBook.from_parquet(spark, path), region="Northwest", as_of=SHIPPING_TIME)
+
+
 def ready_to_ship_filtered(spark: SparkSession, path: str) -> DataFrame:
     """From SQL: the ready orders of one region and promotion that are at least 12 hours old."""
     sql_access.publish_ready_to_ship(OrderBook.from_parquet(spark, path))
@@ -92,6 +97,12 @@ def exception_json_document(spark: SparkSession, path: str) -> DataFrame:
     return _exception_report(spark, path, exception_type=exceptions.NEGATIVE_PRICE).json_document()
 
 
+def exception_outputs(spark: SparkSession, path: str) -> DataFrame:
+    """The row count, total revenue at risk and JSON array of one unfiltered run of the exception report."""
+    report = _exception_report(spark, path)
+    return report.totals().withColumn("report_json", report.json_document().scalar())
+
+
 def daily_exception_trend(spark: SparkSession, path: str) -> DataFrame:
     """The newest daily counts of orders with price or discontinued-product exceptions."""
     return exceptions.daily_exception_trend(OrderBook.from_parquet(spark, path))
@@ -118,6 +129,11 @@ def conversion_gap(spark: SparkSession, path: str) -> DataFrame:
     return spark.table("conversion_gap")
 
 
+def conversion_gap_preview(spark: SparkSession, path: str) -> DataFrame:
+    """The first 50 rows of the fixed-time conversion-gap view."""
+    return customers.preview(conversion_gap(spark, path))
+
+
 def conversion_gap_live_preview(spark: SparkSession, path: str) -> DataFrame:
     """Publish the conversion-gap view that follows the clock, and preview its first 50 rows."""
     sql_access.publish_conversion_gap(OrderBook.from_parquet(spark, path), "conversion_gap_live")
@@ -129,6 +145,11 @@ def never_sold_this_week(spark: SparkSession, path: str) -> DataFrame:
     return catalog.never_sold(OrderBook.from_parquet(spark, path), rolling_7=False, as_of=REPORT_TIME)
 
 
+def never_sold_last_7_days(spark: SparkSession, path: str) -> DataFrame:
+    """The products on sale that no online order of the last seven days has included."""
+    return catalog.never_sold(OrderBook.from_parquet(spark, path), rolling_7=True, as_of=REPORT_TIME)
+
+
 def never_sold_rolling_by_category(spark: SparkSession, path: str) -> DataFrame:
     """From SQL: the bikes on sale that no online order of the last seven days has included."""
     sql_access.publish_never_sold(OrderBook.from_parquet(spark, path))

@@ -21,6 +21,12 @@ class Folder:
         """Whether the file or folder exists."""
         return self._files.exists(self._locate(name))
 
+    def find(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        found = self._files.globStatus(self._locate(pattern)) or []
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+
     def read_text(self, name: str) -> str:
         """The contents of a UTF-8 file."""
         stream = self._files.open(self._locate(name))

@@ -66,6 +66,11 @@ class OrderBook:
 
         return cls(spark, open_table)
 
+    def require(self, *names: str) -> None:
+        """Raise now, rather than midway through a job, if one of the tables is missing."""
+        for name in names:
+            self.table(name)
+
     def replacing(self, **tables: DataFrame) -> Self:
         """The same book with some tables, given under their source names, swapped for other rows."""
         return type(self)(self.spark, lambda name: tables[name] if name in tables else self.table(name))
@@ -74,7 +79,7 @@ class OrderBook:
         """The book with only the orders that meet ``condition``, and only their lines.
 
         Lines carry no order date, so the orders' id range is looked up now and pushed into the scan of
-        the lines. Where ids grow with time, a report on one day then skips nearly all line files.
+        the lines. Where ids grow with time, nearly all other lines then end at the scan and are never shuffled.
         """
         orders = self.orders.where(condition)
         lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).first()

@@ -56,7 +56,7 @@ class StoredTable:
         return self._listing()["notes"] if self.exists() else {}
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows. All others are superseded and may be expired."""
+        """The folders that hold the current rows."""
         listing = self._listing()
         return self._paths(listing["folders"] + listing["upserts"])
 
@@ -79,7 +79,7 @@ class StoredTable:
 
     def create(self, schema: StructType, **notes: Any) -> None:
         """Make the table empty, whether or not it existed."""
-        self.publish(Staged((), schema), **notes)
+        self.replace(self._scan([], schema), **notes)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Swap all rows and notes for new ones. ``rows`` may be derived from this very table."""

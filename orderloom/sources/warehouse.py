@@ -1,11 +1,13 @@
 """The folder that holds everything the jobs write."""
 
 from dataclasses import dataclass
+from posixpath import basename, dirname
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.session import scratch_folder
+from orderloom.sources.folders import Folder
 from orderloom.sources.formats import FileFormat
 from orderloom.sources.tables import StoredTable
 
@@ -43,3 +45,13 @@ class Warehouse:
         table = self.table(name)
         table.replace(rows)
         return table.read()
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that no table uses any more, for a retention job to remove.
+
+        Ask while no job is writing, since rows that are staged but not yet published are listed too.
+        """
+        root = Folder(self.spark, self.root)
+        tables = [StoredTable(self.spark, root.path_of(dirname(name))) for name in root.find("*/*/_versions")]
+        in_use = {part for table in tables if table.exists() for path in table.folders() for part in path.split("/")}
+        return [root.path_of(name) for name in root.find("*/*/data-*") if basename(name) not in in_use]

@@ -1,5 +1,7 @@
 """Streams of the line feed: validated intake, and the latest version of every fed line."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.curated.feed import judged_entries
 from orderloom.curated.overlay import source_parents
 from orderloom.curated.specs import LINE_AMOUNT, LINE_KEY
+from orderloom.operators.joins import join_summary, matching
 from orderloom.quality.quarantine import stage_split
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import Streams
@@ -22,10 +25,9 @@ def start_line_ingest(streams: Streams) -> StreamingQuery:
 
     def write(deliveries: DataFrame, _increment: int) -> None:
         # Dropping stored entries handles redeliveries and a repeated increment alike.
-        for table in (accepted, quarantine):
-            if table.exists():
-                redelivered = table.read().join(deliveries, "entry_id", "left_semi")
-                deliveries = deliveries.join(redelivered, "entry_id", "left_anti")
+        if stored := [table.read().select("entry_id") for table in (accepted, quarantine) if table.exists()]:
+            seen = matching(reduce(DataFrame.union, stored), deliveries, ["entry_id"])
+            deliveries = join_summary(deliveries, seen, "entry_id", "left_anti")
         entries = judged_entries(deliveries, source_parents(streams.static_tables())).withColumns(
             {"verdict": _verdict(), "line_amount": F.when(F.col("broken_rules").isNull(), F.expr(LINE_AMOUNT))}
         )

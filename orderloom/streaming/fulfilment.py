@@ -116,6 +116,7 @@ def start_exception_trend(streams: Streams) -> StreamingQuery:
             .agg(F.count("*").alias("line_count"), F.sum("line_total").alias("revenue_at_risk"))
         )
         append_once(flagged, per_order.withColumn("increment", F.lit(increment).cast("bigint")), increment)
+        # There are at most two keys a day, which bounds the broadcast.
         touched = flagged.read().where(F.col("increment") == increment).select(key).distinct()
         trend = (
             flagged.read()

@@ -177,7 +177,9 @@ def awkward_tables(seed):
     ]
     # Both ends of the load window, and a wall-clock time that daylight saving skips in some zones.
     edges += 4 * [datetime(2014, 2, 11), datetime(2014, 2, 28), datetime(2014, 2, 28, 0, 0, 0, 1)]
-    edges += 2 * [datetime(2014, 3, 9, 2, 30), datetime(2013, 7, 7), datetime(2013, 7, 2, 12), datetime(1969, 12, 31, 23)]
+    edges += 2 * [datetime(2014, 3, 9, 2, 30)]
+    # The starts of the replayed histories, and a time before 1970.
+    edges += 2 * [datetime(2013, 7, 7), datetime(2013, 7, 2, 12), datetime(1969, 12, 31, 23)]
     lags = [timedelta(hours=hours, microseconds=extra) for hours in (-30, 0, 0, 1, 24, 48, 400) for extra in (0, 1)]
 
     def ids(count):
@@ -211,7 +213,8 @@ def awkward_tables(seed):
         for line in draw.sample(basket, len(basket)):
             stray = draw.random() < 0.05
             lines.append(dict(line, order_id=pick([-8, 5, 64]) if stray else order_id, recorded_at=placed + pick(lags)))
-        sub_total = round(sum(line["line_total"] for line in basket) + Decimal(pick(["0"] * 6 + ["0.01", "-0.0101"])), 4)
+        billing_error = Decimal(pick(["0"] * 6 + ["0.01", "-0.0101"]))
+        sub_total = round(sum(line["line_total"] for line in basket) + billing_error, 4)
         orders.append(
             dict(
                 order_id=order_id,
@@ -231,7 +234,7 @@ def awkward_tables(seed):
         line["detail_id"] = detail_id
 
     defects = [
-        *({column: None} for column in SOURCE_COLUMNS["line_feed"] if column in _FILLERS["line_feed"]),
+        *({column: None} for column in "order_id line_number product_id quantity unit_price discount_rate".split()),
         *({"quantity": quantity} for quantity in (0, -1, 2**31 - 1, 2**31, -(2**63))),
         *({"discount_rate": rate} for rate in ("-0.001", "0.501", "9.999", "10", "-9999.999")),
         *({"promo_code": code} for code in ("a b", "end ", "tab\t", "é" * 32, "x" * 33, "x" * 32 + "  ")),
@@ -241,7 +244,6 @@ def awkward_tables(seed):
         {"line_number": 0},
         {"unit_price": "0.0001", "discount_rate": "1.001"},
     ]
-    defects = [defect for defect in defects if not {"batch_id", "sent_at", "received_at"} & set(defect)]
     feed = [
         {
             "entry_id": entry_id,
@@ -270,7 +272,9 @@ def awkward_tables(seed):
             )
             for place, key in enumerate(customer_ids)
         ],
-        person=[dated(person_id=key, first_name=pick(AWKWARD_TEXTS), last_name=pick(AWKWARD_TEXTS)) for key in small_ids],
+        person=[
+            dated(person_id=key, first_name=pick(AWKWARD_TEXTS), last_name=pick(AWKWARD_TEXTS)) for key in small_ids
+        ],
         retail_store=[dated(store_id=key, name=name) for key, name in zip(small_ids, AWKWARD_TEXTS)],
         ship_address=[dict(address_id=key, state_province_id=draw.randint(1, 7)) for key in small_ids],
         state_province=[{"code": code} for code in ("WA", "WA ", "W ", "ABCD  ", "ABCDE", "")],
@@ -290,7 +294,9 @@ def awkward_tables(seed):
             )
             for place, key in enumerate(product_ids)
         ],
-        product_subcategory=rows("category_id name category_name", (1, "a", "Bikes"), (2, "b", "BIKES "), (2, "c", None)),
+        product_subcategory=rows(
+            "category_id name category_name", (1, "a", "Bikes"), (2, "b", "BIKES "), (2, "c", None)
+        ),
         special_offer=rows(
             "special_offer_id description type category",
             *zip(

@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB and with plain Python values."""
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -19,6 +21,13 @@ def sorted_rows(frame, *columns):
     return sorted(rows_of(frame, *columns), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(frame):
+    """The physical plan as text; after the frame has run, it includes what adaptive execution did."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def sql_rows(folder, sql):
     """The rows of a DuckDB query over a folder of source tables."""
     return _tuples(_run_sql(folder, sql))

@@ -163,7 +163,8 @@ def test_merging_a_feed_twice_changes_neither_lines_nor_quarantine(make_book, wa
     entries = rows("line_number quantity sent_at", (1, 2, NOON), (1, 3, NOON), (1, -4, LATER), (2, 1, NOON))
     book = make_book(order_header=[{}], order_detail=[{}], product=[{}], line_feed=entries)
     lines, quarantine = line_table(book, warehouse), warehouse.quarantine("feed")
-    assert sorted_rows(feed.merge_entries(lines, quarantine, book.feed, LATER)) == [(1, 1, "updated"), (1, 2, "inserted")]
+    changes = feed.merge_entries(lines, quarantine, book.feed, LATER)
+    assert sorted_rows(changes) == [(1, 1, "updated"), (1, 2, "inserted")]
     assert feed.merge_entries(lines, quarantine, book.feed).isEmpty()
     assert sorted_rows(lines.read(), "line_number", "line_amount", "created_at", "updated_at") == [
         (1, 30, NOON, LATER),

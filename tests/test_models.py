@@ -73,8 +73,8 @@ def test_order_rejection_risk(spark, sample, sample_folder):
     scored = sorted_rows(queries.order_rejection_risk(spark, sample_folder))
     assert_beats_rule(scored, sql_rows(sample_folder, rule))
     undecided = sample.orders.withColumn("status", F.when(before("order_date", cutoff), F.col("status")))
-    blind = dict(rows_of(rejection.order_rejection_risk(sample.replacing(order_header=undecided), cutoff), "order_id", "score"))
-    assert all(blind[order_id] == score for order_id, score, _ in scored)
+    blind = rejection.order_rejection_risk(sample.replacing(order_header=undecided), cutoff)
+    assert {row[:2] for row in scored} < set(rows_of(blind, "order_id", "score"))
 
 
 def test_with_one_outcome_only_every_order_gets_the_base_rate(make_book):
@@ -143,7 +143,7 @@ def test_recommendations_are_eligible_and_beat_the_most_popular_products(spark,
 def test_a_customer_who_owns_most_of_the_catalog_gets_what_is_left(make_book):
     book = make_book(
         order_header=rows("customer_id online_flag", (1, False), (2, False)),
-        order_detail=[*({"product_id": product_id} for product_id in range(1, 1499)), {"order_id": 2, "product_id": -1}],
+        order_detail=[*({"product_id": number} for number in range(1, 1499)), {"order_id": 2, "product_id": -1}],
         customer_account=[{}, {}],
         product=[{"subcategory_id": number % 2 or None} for number in range(1500)],
     )

@@ -15,7 +15,8 @@ def test_a_stopped_run_resumes_with_the_steps_that_are_left(shop, warehouse, mon
         nightly.run_nightly(shop, warehouse, NOON)
     steps = rows_of(nightly.run_nightly(shop, warehouse, NOON))
 
-    assert [step for step, outcome, _ in steps if outcome == "done"] == ["export_order_book", "export_exception_history"]
+    done = [step for step, outcome, _ in steps if outcome == "done"]
+    assert done == ["export_order_book", "export_exception_history"]
     row_counts = {step: row_count for step, _, row_count in steps}
     assert set(nightly.REPORTS) < set(row_counts)
     assert (row_counts["load_curated_tables"], row_counts["constraint_status"]) == (4 + 5 + 6 + 7, 21)

@@ -108,13 +108,13 @@ def sets_by_intersection(contents, min_baskets):
     return found
 
 
-@pytest.mark.parametrize("fan_out", [6, 1000])
-def test_frequent_sets_are_exact_with_and_without_screening_wide_baskets(spark, fan_out):
+@pytest.mark.parametrize("wide", [6, 1000])
+def test_frequent_sets_are_exact_with_and_without_screening_wide_baskets(spark, wide):
     draw = random.Random(3)
     contents = [(basket, int(draw.paretovariate(0.6)) % 120) for basket in range(300) for _ in range(4)]
     contents += [(basket, item) for basket in (-1, -2) for item in range(120)]
     contents += [(1000 + item + 120 * copy, item) for item in range(120) for copy in range(4)]
-    found = frequent_sets(literal_rows(spark, contents, "basket int, item bigint"), 5, fan_out)
+    found = frequent_sets(literal_rows(spark, contents, "basket int, item bigint"), 5, wide, cells_per_step=6)
     expected = sets_by_intersection(contents, 5)
     assert max(map(len, expected)) >= 3
     assert Counter((tuple(items), baskets) for items, baskets in rows_of(found)) == Counter(expected.items())

@@ -107,7 +107,8 @@ def test_the_order_checks_that_derived_orders_never_break(spark):
     orders = literal_rows(
         spark,
         [(1, 1, NOON, 1, "WEB", NOON), (2, 1, NOON, 1, "B2B", datetime(2014, 1, 1)), (3, 1, NOON, None, None, None)],
-        "order_id int, customer_id int, order_date timestamp_ntz, total_due int, channel string, updated_at timestamp_ntz",
+        "order_id int, customer_id int, order_date timestamp_ntz, total_due int, "
+        "channel string, updated_at timestamp_ntz",
     )
     broken = violations.check_violations(SALES_ORDER.complete(orders, NOON), SALES_ORDER.rules_of(Check))
     assert sorted_rows(broken, "order_id", "rule_name") == [(1, "Channel"), (2, "Timestamps")]
@@ -147,7 +148,8 @@ def test_the_key_profile_is_exact_but_for_its_distinct_estimates(spark, request,
     profile = rows_of(queries.key_profile(spark, folder))
     assert len(profile) == sum(map(len, screening.KEY_COLUMNS.values()))
     for table, column, *measures, estimate in profile:
-        sql = f"SELECT count(*), count(*) - count(k), min(k), max(k), count(DISTINCT k) FROM (SELECT {column} AS k FROM {table})"
+        sql = f"""SELECT count(*), count(*) - count(key), min(key), max(key), count(DISTINCT key)
+                  FROM (SELECT {column} AS key FROM {table})"""
         *exact, distinct = sql_rows(folder, sql)[0]
         assert measures == exact
         assert abs(estimate - distinct) <= max(0.03 * distinct, 1)

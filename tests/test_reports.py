@@ -108,7 +108,9 @@ def test_the_live_view_shows_a_customer_who_lapses_after_it_was_published(spark,
 
 def test_reports_default_to_the_current_time(spark, make_book):
     just_now = report_time(spark, None) - timedelta(minutes=1)
-    book = make_book(order_header=[{"order_date": just_now}] * 2, order_detail=[{}], customer_account=[{}], product=[{}, {}])
+    book = make_book(
+        order_header=2 * [{"order_date": just_now}], order_detail=[{}], customer_account=[{}], product=[{}, {}]
+    )
     sql_access.publish_ready_to_ship(book)
     assert rows_of(spark.sql("SELECT order_id FROM ready_to_ship()")) == [(1,)]
     assert rows_of(shipping.ready_to_ship(book), "order_id") == [(1,)]

@@ -1,11 +1,12 @@
 """Every ready-made call whose result SQL can state agrees with that SQL, run by DuckDB."""
 
 import inspect
+import re
 from importlib import import_module
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 MODULES = [
     "reports.queries",
@@ -22,6 +23,7 @@ MODULES = [
 ]
 
 DELIVERED_IN_ORDER = {
+    "conversion_gap_preview",
     "conversion_gap_live_preview",
     "daily_exception_trend",
     "top_orders",
@@ -63,4 +65,6 @@ def test_on_sample_data(spark, sample_folder, call, sql):
 
 @pytest.mark.parametrize(("call", "sql"), CALLS)
 def test_on_boundary_values(spark, awkward_folder, call, sql):
-    assert_matches_sql(call(spark, awkward_folder), sql, awkward_folder, call.__name__ in DELIVERED_IN_ORDER)
+    result = call(spark, awkward_folder)
+    assert_matches_sql(result, sql, awkward_folder, call.__name__ in DELIVERED_IN_ORDER)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))

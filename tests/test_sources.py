@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderloom import OrderBook, Warehouse, session
+from orderloom.quality.quarantine import stage_split
 from orderloom.sources import layout
 from orderloom.sources.folders import Folder
 from orderloom.sources.literals import literal_rows
@@ -101,6 +102,16 @@ def test_a_withdrawn_key_can_be_appended_again(warehouse, pairs):
     assert sorted_rows(table.read()) == [(1, "b")]
 
 
+def test_a_folder_is_superseded_only_when_neither_table_nor_quarantine_uses_it(warehouse, pairs):
+    assert warehouse.superseded_folders() == []
+    stage_split(warehouse, "pairs", pairs((1, None), (2, "faulty")), "value").publish()
+    shared = str(Path(warehouse.table("pairs").folders()[0]).parent)
+    warehouse.table("pairs").compact()
+    assert warehouse.superseded_folders() == []
+    warehouse.quarantine("pairs").compact()
+    assert warehouse.superseded_folders() == [shared]
+
+
 def test_clustered_files_are_sorted_even_and_meet_only_at_their_ends(spark, warehouse):
     lines = spark.range(24_000).selectExpr("id", "if(id % 3 = 0, 500, pmod(xxhash64(id), 1000)) AS product_id")
     table = warehouse.table("lines")

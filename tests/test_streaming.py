@@ -75,7 +75,9 @@ def deliver(streams, **tables):
     for table, rows in tables.items():
         folder = Path(streams.source) / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(books.to_arrow(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        # A running stream must not see half a file, so it is written under a name that Spark ignores.
+        pq.write_table(books.to_arrow(table, rows), folder / "_incoming")
+        (folder / "_incoming").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -122,7 +124,8 @@ def test_an_alert_waits_for_its_deadline_and_yields_only_to_a_timely_line(tmp_pa
         query.processAllAvailable()
         assert fulfilment.line_alerts(warehouse, due_by=NOON).isEmpty()
         assert fulfilment.line_alerts(warehouse, due_by=deadline).count() == 2
-        deliver(streams, order_detail=books.rows("order_id recorded_at", (1, deadline), (2, deadline + timedelta(seconds=1))))
+        too_late = deadline + timedelta(seconds=1)
+        deliver(streams, order_detail=books.rows("order_id recorded_at", (1, deadline), (2, too_late)))
         query.processAllAvailable()
     finally:
         query.stop()
