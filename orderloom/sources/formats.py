@@ -20,6 +20,8 @@ CSV = FileFormat(
         "header": "false",
         # Quotes are doubled as in RFC 4180, so a backslash is an ordinary character.
         "escape": '"',
+        # Left at its default, this makes the reader swallow NUL characters inside quotes.
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",

@@ -1,10 +1,11 @@
-"""File layouts that let a reader skip most of a table, as an index would."""
+"""File layouts that let a reader skip most of a table, as an index would, or skip a shuffle."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from orderloom.session import shuffle_partitions
+from orderloom.sources.order_book import OrderBook
 
 # The usual ways into the order and line tables.
 BY_CUSTOMER = ("customer_id", "order_date")
@@ -25,3 +26,18 @@ def clustered(
     order = list(dict.fromkeys([*layout, *key]))
     files = files or shuffle_partitions(rows.sparkSession)
     return rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+
+
+def bucketed_by_order(book: OrderBook, database: str, buckets: int) -> OrderBook:
+    """Copy headers and lines to new catalog tables bucketed by order, and return the book that reads them.
+
+    Joins between the two and totals per order then need no shuffle, which pays when many jobs read the same
+    data. All lines of an order share a bucket, so do not bucket a book in which one order is huge.
+    """
+    book.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+    names = ("order_header", "order_detail")
+    for name in names:
+        writer = book.table(name).repartition(buckets, "order_id").write.format("parquet")
+        writer.bucketBy(buckets, "order_id").sortBy("order_id").saveAsTable(f"{database}.{name}")
+    copies = OrderBook.from_catalog(book.spark, database)
+    return book.replacing(**{name: copies.table(name) for name in names})

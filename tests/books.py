@@ -74,7 +74,7 @@ AWKWARD_TEXTS = [
     "two\nlines",
     "carriage\rreturn",
     "dos\r\nbreak\r\n",
-    "#hash\ttab\t",
+    "#hash,\0tab\t",
     "null",
     "自転車 🚲",
     "long" * 2000,

@@ -5,12 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom import OrderBook
 from orderloom.curated import derive
 from orderloom.insights import sales
 from orderloom.operators.joins import join_summary
+from orderloom.quality import audits, duckdb_sql
 from orderloom.reports import customers, exceptions, shipping
+from orderloom.sources.layout import bucketed_by_order
 from tests.books import NOON
-from tests.compare import plan_of
+from tests.compare import assert_matches_sql, plan_of
 
 
 @pytest.fixture
@@ -49,6 +52,13 @@ def test_a_ranking_is_cut_short_before_its_shuffle(shop):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(sales.top_products_by_territory(shop)))
 
 
+def test_a_bucketed_book_joins_and_totals_its_orders_without_a_shuffle(spark, awkward_folder, like_a_cluster):
+    book = bucketed_by_order(OrderBook.from_parquet(spark, awkward_folder), "bucketed", 4)
+    audit = audits.header_amount_audit(book)
+    assert assert_matches_sql(audit, duckdb_sql.HEADER_AMOUNT_AUDIT, awkward_folder) > 0
+    assert "Exchange" not in plan_of(audit)
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, like_a_cluster):
     rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS value")
     joined = join_summary(rows, rows.groupBy("key").count(), "key")
