@@ -4,13 +4,13 @@ Every load writes and validates all its rows before it publishes the first table
 before children. A load that fails or is stopped while writing leaves the earlier tables as they were.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from orderloom.curated import derive, staging
 from orderloom.curated.reconcile import total_mismatches
@@ -25,7 +25,7 @@ from orderloom.curated.specs import (
 from orderloom.functions.clock import load_time
 from orderloom.quality.governed import GovernedTable, rule_notes
 from orderloom.quality.quarantine import Split, stage_split
-from orderloom.quality.rules import Check, PrimaryKey, TableSpec
+from orderloom.quality.rules import Check, ForeignKey, PrimaryKey, TableSpec
 from orderloom.quality.violations import Parents, RuleViolationError, Tally, validate, with_broken_rules
 from orderloom.session import run_together
 from orderloom.sources.order_book import OrderBook
@@ -150,6 +150,19 @@ class Overlay:
         tallies = self._require(confirm)
         self._publish(staged, unproven=lambda spec: set(spec.rule_names) - set(tallies[spec.name].violations))
 
+    def delete(self, spec: TableSpec, condition: Column) -> None:
+        """Delete a table's rows for which ``condition`` is true, unless an enabled foreign key points at one."""
+        doomed = self.table(spec).read().where(condition)
+        dependants = {
+            f"{child.spec.name}.{rule.name}": child.read().join(doomed, list(rule.columns), "left_semi").count()
+            for child in map(self.table, CURATED_TABLES)
+            for rule in child.spec.rules_of(ForeignKey)
+            if rule.parent == spec.name and rule.name not in child.disabled_rules()
+        }
+        if broken := {name: count for name, count in dependants.items() if count}:
+            raise RuleViolationError(f"The delete from {spec.name}", broken)
+        self.table(spec).delete(condition)
+
     def revalidate(self) -> DataFrame:
         """Test all rules on the stored rows, restore those that hold, and report the state of each."""
         tallies = self._each(lambda spec: self.table(spec).revalidate())
@@ -182,7 +195,7 @@ class Overlay:
             raise LoadRefusedError(tallies)
         return tallies
 
-    def _publish(self, staged: Mapping[str, Staged], unproven: Callable[[TableSpec], Iterable[str]]) -> None:
+    def _publish(self, staged: Mapping[str, Staged], unproven: Callable[[TableSpec], Collection[str]]) -> None:
         for spec in CURATED_TABLES:
             self.warehouse.table(spec.name).publish(staged[spec.name], **rule_notes(spec, unproven(spec)))
 

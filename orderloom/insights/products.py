@@ -53,7 +53,9 @@ def unsold_week_streaks(book: OrderBook, first_day: date, weeks: int = 52) -> Da
 def frequent_product_sets(book: OrderBook, min_orders: int = 20) -> DataFrame:
     """Every set of two or more existing products that at least ``min_orders`` existing orders contain."""
     contents = (
-        book.lines.join(book.products, "product_id", "left_semi")
+        book.lines.select("order_id", "product_id")
+        .distinct()
+        .join(book.products, "product_id", "left_semi")
         .join(book.orders, "order_id", "left_semi")
         .select("order_id", "product_id")
     )

@@ -1,4 +1,4 @@
-"""Joins in the shapes that adaptive execution can split when one key is hot."""
+"""Joins in shapes that shuffle little, and that adaptive execution can split when one key is hot."""
 
 from collections.abc import Sequence
 
@@ -25,6 +25,16 @@ def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFram
     return rows.join(others.select(*key).distinct(), list(key), "left_semi")
 
 
+def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join, drop the rows whose key lies outside the range of keys in ``others``.
+
+    The range is looked up now and reaches the file scan as constants. Where ids grow with time, a join of
+    recent rows with all of history then shuffles little of that history and skips many of its files.
+    """
+    lowest, highest = others.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(lowest, highest))
+
+
 def with_presence(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether the row's key is among ``keys``, which holds each key once."""
     marked = rows.join(keys.withColumn(flag, F.lit(True)), keys.columns, "left")

@@ -5,7 +5,7 @@ trust is lost when the rule is disabled and comes back only with a successful re
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
@@ -66,7 +66,7 @@ class GovernedTable:
         self.stored.append(self.spec.conform(rows))
 
     def delete(self, condition: Column) -> None:
-        """Remove the rows for which ``condition`` is true."""
+        """Remove the rows for which ``condition`` is true, without regard to tables that point at them."""
         delete_rows(self.stored, condition)
 
     def recluster(self, layout: Sequence[str], files: int | None = None) -> None:
@@ -137,7 +137,7 @@ class GovernedTable:
         self.stored.annotate(disabled=sorted(disabled), not_trusted=sorted(not_trusted))
 
 
-def rule_notes(spec: TableSpec, unproven: Iterable[str] = ()) -> dict[str, Any]:
+def rule_notes(spec: TableSpec, unproven: Collection[str] = ()) -> dict[str, Any]:
     """The notes of a newly loaded table: its declaration, with the ``unproven`` rules disabled."""
     return {"declaration": spec.declaration(), "disabled": sorted(unproven), "not_trusted": sorted(unproven)}
 

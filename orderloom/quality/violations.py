@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import total
 from orderloom.operators.joins import with_presence
 from orderloom.quality.rules import Check, Field, ForeignKey, PrimaryKey, Rule
+from orderloom.session import run_together
 
 # Gives the rows of a foreign key's parent table, by the table's name.
 Parents = Callable[[str], DataFrame]
@@ -88,10 +89,13 @@ def validate(rows: DataFrame, rules: Sequence[Rule], parents: Parents, fields: S
     any_breach = reduce(operator.or_, breaches.values(), F.lit(False))
     summary = marked.agg(total("count"), *[total("count", breach) for breach in (any_breach, *breaches.values())])
 
+    # Keys are counted in queries of their own. A subquery would reuse this query's finished shuffles, and
+    # Spark does not split a hot key in a join on one of those.
     keys = [rule for rule in rules if isinstance(rule, PrimaryKey)]
-    key_counts = [key_violations(rows, key.columns).agg(total("row_count")).scalar() for key in keys]
-    row_count, bad_rows, *counts = summary.select("*", *key_counts).first()
-    return Tally(row_count, bad_rows, dict(zip([*breaches, *(key.name for key in keys)], counts)))
+    repeats = [key_violations(rows, key.columns).agg(total("row_count")) for key in keys]
+    counts, *key_counts = run_together(rows.sparkSession, [frame.first for frame in (summary, *repeats)])
+    violations = {key.name: count for key, (count,) in zip(keys, key_counts)} | dict(zip(breaches, counts[2:]))
+    return Tally(rows=counts[0], bad_rows=counts[1], violations=violations)
 
 
 def _own_faults(rows: DataFrame, rules: Sequence[Rule], fields: Sequence[Field]) -> dict[str, Column]:

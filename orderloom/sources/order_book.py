@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import within_range_of
 from orderloom.session import allow_skew_splitting
 from orderloom.sources.folders import Folder
 from orderloom.sources.schemas import SOURCE_COLUMNS, source_schema
@@ -76,13 +77,7 @@ class OrderBook:
         return type(self)(self.spark, lambda name: tables[name] if name in tables else self.table(name))
 
     def narrowed(self, condition: Column) -> Self:
-        """The book with only the orders that meet ``condition``, and only their lines.
-
-        Lines carry no order date, so the orders' id range is looked up now and pushed into the scan of
-        the lines. Where ids grow with time, nearly all other lines then end at the scan and are never shuffled.
-        """
+        """The book with only the orders that meet ``condition``, and only their lines."""
         orders = self.orders.where(condition)
-        lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).first()
-        in_range = self.lines.where(F.col("order_id").between(lowest, highest))
-        lines = in_range.join(orders, "order_id", "left_semi").select(self.lines.columns)
-        return self.replacing(order_header=orders, order_detail=lines)
+        lines = within_range_of(self.lines, orders, "order_id").join(orders, "order_id", "left_semi")
+        return self.replacing(order_header=orders, order_detail=lines.select(self.lines.columns))

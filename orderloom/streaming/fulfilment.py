@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.clock import timestamp
 from orderloom.functions.orders import is_billable
 from orderloom.functions.products import is_retired
-from orderloom.operators.joins import join_summary, with_presence
+from orderloom.operators.joins import join_summary, with_presence, within_range_of
 from orderloom.reports.exceptions import flagged_lines
 from orderloom.reports.shipping import lines_cover_subtotal
-from orderloom.sources.tables import StoredTable
+from orderloom.session import checkpoint
+from orderloom.sources.order_book import OrderBook
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import Streams, append_once
 
@@ -20,6 +21,9 @@ READY_ORDERS = "ready_order"
 LINE_ALERTS = "order_without_lines"
 EXCEPTION_TREND = "exception_trend"
 
+_HEADER_COLUMNS = ["order_id", "customer_id", "order_date", "sub_total", "total_due", "recorded_at"]
+_LINE_COLUMNS = ["order_id", "product_id", "line_total", "recorded_at"]
+
 
 def start_ready_orders(streams: Streams) -> StreamingQuery:
     """Keep the list of ready orders current; a late line can add an order or withdraw it.
@@ -28,40 +32,16 @@ def start_ready_orders(streams: Streams) -> StreamingQuery:
     lines are stored as they come, and each increment judges afresh the orders that it touches.
     """
     table, arrivals = (streams.warehouse.table(name) for name in (READY_ORDERS, f"{READY_ORDERS}_arrival"))
-    header_columns = ["order_id", "customer_id", "order_date", "sub_total", "total_due", "recorded_at"]
-    line_columns = ["order_id", "product_id", "line_total", "recorded_at"]
-    headers = streams.read("order_header").select(header_columns)
-    lines = streams.read("order_detail").where(is_billable()).select(line_columns)
+    headers = streams.read("order_header").select(_HEADER_COLUMNS)
+    lines = streams.read("order_detail").where(is_billable()).select(_LINE_COLUMNS)
 
     def write(arrived: DataFrame, increment: int) -> None:
         append_once(arrivals, arrived, increment)
-        touched = _touched_by(arrivals, arrived, increment)
-        is_line = F.col("product_id").isNotNull()
-        orders = touched.where(~is_line).select(header_columns)
-        book = streams.static_tables()
-        totals = (
-            touched.where(is_line)
-            .select(line_columns)
-            .join(book.products.select("product_id", "sell_end_date"), "product_id")
-            .join(orders.select("order_id", "order_date"), "order_id")
-            .where(~is_retired(F.col("order_date")))
-            .groupBy("order_id")
-            .agg(
-                F.count("*").alias("valid_lines"),
-                F.sum("line_total").alias("valid_total"),
-                F.max("recorded_at").alias("last_line_at"),
-            )
-        )
-        judged = orders.join(totals, "order_id").join(book.accounts, "customer_id", "left_semi")
-        changes = judged.select(
-            "order_id",
-            "customer_id",
-            F.col("valid_lines").alias("lines_count"),
-            "total_due",
-            F.greatest("recorded_at", "last_line_at").alias("complete_at"),
-            (~lines_cover_subtotal()).alias("held"),
-        )
-        table.upsert(changes, ["order_id"], withdrawn="held")
+        touched = arrivals.read()
+        if increment > 0:
+            nearby = within_range_of(touched, arrived, "order_id")
+            touched = checkpoint(join_summary(nearby, arrived.select("order_id").distinct(), "order_id", "left_semi"))
+        table.upsert(_judged_orders(streams.static_tables(), touched), ["order_id"], withdrawn="held")
 
     return streams.start(READY_ORDERS, headers.unionByName(lines, allowMissingColumns=True), "append", write)
 
@@ -110,8 +90,10 @@ def start_exception_trend(streams: Streams) -> StreamingQuery:
     key = ["order_day", "exception_type"]
 
     def write(lines: DataFrame, increment: int) -> None:
+        book = streams.static_tables()
+        orders = within_range_of(book.orders, lines, "order_id")
         per_order = (
-            flagged_lines(streams.static_tables().replacing(order_detail=lines))
+            flagged_lines(book.replacing(order_header=orders, order_detail=lines))
             .groupBy(*key, "order_id")
             .agg(F.count("*").alias("line_count"), F.sum("line_total").alias("revenue_at_risk"))
         )
@@ -133,10 +115,32 @@ def start_exception_trend(streams: Streams) -> StreamingQuery:
     return streams.start(EXCEPTION_TREND, streams.read("order_detail"), "append", write)
 
 
-def _touched_by(arrivals: StoredTable, arrived: DataFrame, increment: int) -> DataFrame:
-    """All stored rows of the orders that an increment mentions. The id range skips most older files."""
-    if increment == 0:
-        return arrivals.read()
-    lowest, highest = arrived.agg(F.min("order_id"), F.max("order_id")).first()
-    in_range = arrivals.read().where(F.col("order_id").between(lowest, highest))
-    return join_summary(in_range, arrived.select("order_id").distinct(), "order_id", "left_semi")
+def _judged_orders(book: OrderBook, arrivals: DataFrame) -> DataFrame:
+    """From headers and lines in one table, the orders with an account and a valid line, ``held`` or not."""
+    is_line = F.col("product_id").isNotNull()
+    orders = arrivals.where(~is_line).select(_HEADER_COLUMNS)
+    totals = (
+        arrivals.where(is_line)
+        .select(_LINE_COLUMNS)
+        .join(book.products.select("product_id", "sell_end_date"), "product_id")
+        .join(orders.select("order_id", "order_date"), "order_id")
+        .where(~is_retired(F.col("order_date")))
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("valid_lines"),
+            F.sum("line_total").alias("valid_total"),
+            F.max("recorded_at").alias("last_line_at"),
+        )
+    )
+    return (
+        orders.join(totals, "order_id")
+        .join(book.accounts, "customer_id", "left_semi")
+        .select(
+            "order_id",
+            "customer_id",
+            F.col("valid_lines").alias("lines_count"),
+            "total_due",
+            F.greatest("recorded_at", "last_line_at").alias("complete_at"),
+            (~lines_cover_subtotal()).alias("held"),
+        )
+    )

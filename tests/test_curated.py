@@ -12,6 +12,7 @@ from orderloom.curated.duckdb_sql import JUDGED_ENTRIES, PRICED_LINES
 from orderloom.curated.overlay import MISMATCHES, LoadRefusedError, Overlay, source_parents
 from orderloom.curated.specs import CURATED_TABLES, SALES_ORDER, SALES_ORDER_LINE
 from orderloom.quality.governed import GovernedTable
+from orderloom.quality.violations import RuleViolationError
 from orderloom.sources.order_book import MissingTableError
 from orderloom.sources.tables import StoredTable
 from tests.books import NOON, rows
@@ -109,6 +110,17 @@ def test_a_strict_load_writes_everything_or_nothing(shop, warehouse):
     assert set(Path(warehouse.root).rglob("*")) == files
 
 
+def test_an_order_with_lines_can_be_deleted_only_while_their_key_is_disabled(shop, warehouse):
+    overlay = Overlay(shop, warehouse)
+    overlay.load_unchecked(NOON)
+    overlay.delete(SALES_ORDER, F.col("order_id") == 102)
+    overlay.table(SALES_ORDER_LINE).enable("FK_Order")
+    overlay.delete(SALES_ORDER, F.col("order_id") == 103)
+    with pytest.raises(RuleViolationError, match=r"FK_Order \(2 rows\)"):
+        overlay.delete(SALES_ORDER, F.col("order_id") == 101)
+    assert overlay.table(SALES_ORDER).read().count() == 6
+
+
 def test_after_an_unchecked_load_only_the_broken_rules_stay_untrusted(spark, shop_folder):
     status = rows_of(queries.overlay_constraint_status(spark, shop_folder))
     assert len(status) == 21
