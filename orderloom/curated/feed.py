@@ -12,7 +12,7 @@ from orderloom.curated.specs import LINE_AMOUNT, LINE_KEY, SALES_ORDER_LINE
 from orderloom.functions.clock import load_time, timestamp
 from orderloom.functions.money import total
 from orderloom.operators.claims import grant_in_order
-from orderloom.operators.joins import matching, with_presence
+from orderloom.operators.joins import join_summary, matching, with_presence
 from orderloom.operators.ranking import latest_per_key
 from orderloom.quality.governed import GovernedTable
 from orderloom.quality.violations import Parents, with_broken_rules
@@ -44,12 +44,12 @@ def append_batches(lines: GovernedTable, feed: DataFrame, loaded_at: datetime |
         total(F.expr(LINE_AMOUNT), sound).alias("amount"),
     )
     batches = materialize(
-        with_presence(keys, stored_keys, "stored")
+        join_summary(keys, stored_keys.withColumn("stored", F.lit(True)), LINE_KEY, "left")
         .groupBy("batch_id")
         .agg(
             F.sum("entries").alias("entries"),
             F.bool_and("sound").alias("sound"),
-            F.bool_or(F.col("stored") | (F.col("entries") > 1)).alias("repeats_a_key"),
+            F.bool_or(F.col("stored").isNotNull() | (F.col("entries") > 1)).alias("repeats_a_key"),
             F.sum("amount").alias("amount"),
         )
     )

@@ -132,12 +132,13 @@ class Overlay:
         """
         loaded_at = load_time(loaded_at)
         extras = ("detail_id", "unit_price_discount", "line_amount_full", "line_amount_net")
-        lines = derive.numbered_lines(staging.staged_lines(self.book, window), *extras)
+        in_window = self.book.narrowed(window.holds_order(), reused=True)
+        lines = derive.numbered_lines(staging.line_facts(in_window.lines), *extras)
         staged = self._stage(
             {
                 CUSTOMER.name: staging.staged_customers(self.book, window),
                 PRODUCT.name: staging.staged_products(self.book),
-                SALES_ORDER.name: SALES_ORDER.complete(staging.staged_orders(self.book, window), loaded_at),
+                SALES_ORDER.name: SALES_ORDER.complete(staging.order_facts(in_window), loaded_at),
                 SALES_ORDER_LINE.name: SALES_ORDER_LINE.complete(lines, loaded_at, extras),
             }
         )

@@ -134,11 +134,7 @@ def stage_orders(spark: SparkSession, path: str) -> DataFrame:
 
 def reconcile_order_totals(spark: SparkSession, path: str) -> DataFrame:
     """The 20 curated orders whose total differs most from the sum of their line amounts."""
-    book = OrderBook.from_parquet(spark, path)
-    totals = book.lines.groupBy("order_id").agg(F.sum(net_amount()).alias("total_due"))
-    orders = SALES_ORDER.conform(totals.join(book.orders, "order_id", "left_semi"))
-    lines = derive.with_line_amount(book.lines.join(book.products, "product_id", "left_semi"))
-    return reconcile.largest_mismatches(reconcile.total_mismatches(orders, lines))
+    return reconcile.largest_mismatches(reconcile.expected_mismatches(OrderBook.from_parquet(spark, path)))
 
 
 def append_with_defaults(spark: SparkSession, path: str) -> DataFrame:

@@ -1,28 +1,43 @@
-"""Comparing curated order totals with their lines."""
+"""Comparing curated order totals with the sums of their line amounts.
+
+Small gaps come from the stored rate being rounded, large ones from lines that were not loaded. An order
+without any loaded line is not compared.
+"""
 
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import TOLERANCE
+from orderloom.curated.derive import with_line_amount
+from orderloom.functions.money import MONEY, TOLERANCE, net_amount
+from orderloom.operators.joins import with_presence
+from orderloom.sources.order_book import OrderBook
 
 
 def total_mismatches(orders: DataFrame, lines: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """The orders with lines whose total is further than ``tolerance`` from their line amounts' sum.
-
-    Small gaps come from the stored rate being rounded, large ones from lines that were not loaded.
-    """
+    """The stored orders whose total is further than ``tolerance`` from that of their stored lines."""
     sums = lines.groupBy("order_id").agg(F.sum("line_amount").alias("lines_total_due"))
-    # Subtracting from a full-width decimal would cost the seventh decimal place.
-    delta = F.col("total_due") - F.col("lines_total_due").cast("decimal(37,7)")
-    return (
-        orders.join(sums, "order_id")
-        .select("order_id", F.col("total_due").alias("header_total_due"), "lines_total_due", delta.alias("delta"))
-        .where(F.abs("delta") > tolerance)
+    headers = orders.select("order_id", F.col("total_due").alias("header_total_due"))
+    return _beyond(headers.join(sums, "order_id"), tolerance)
+
+
+def expected_mismatches(book: OrderBook, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    """The mismatches that loading every line with a product would give, from one pass over the source."""
+    lines = with_line_amount(with_presence(book.lines, book.products.select("product_id"), "loads"))
+    totals = lines.groupBy("order_id").agg(
+        F.sum(net_amount()).try_cast(MONEY).alias("header_total_due"),
+        F.sum(F.when(F.col("loads"), F.col("line_amount"))).alias("lines_total_due"),
     )
+    return _beyond(totals, tolerance).join(book.orders, "order_id", "left_semi")
 
 
 def largest_mismatches(mismatches: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` mismatches with the largest gap, largest first."""
     return mismatches.orderBy(F.abs("delta").desc(), "order_id").limit(n)
+
+
+def _beyond(totals: DataFrame, tolerance: Decimal) -> DataFrame:
+    # Subtracting from a full-width decimal would cost the seventh decimal place.
+    delta = F.col("header_total_due") - F.col("lines_total_due").cast("decimal(37,7)")
+    return totals.withColumn("delta", delta).where(F.abs("delta") > tolerance)

@@ -63,9 +63,13 @@ def staged_lines(book: OrderBook, window: LoadWindow) -> DataFrame:
 
 
 def staged_orders(book: OrderBook, window: LoadWindow) -> DataFrame:
-    """The window's orders. Here ``promo_code`` holds the id of the order's dominant product."""
-    in_window = book.narrowed(window.holds_order())
-    return SALES_ORDER.conform(enriched_orders(in_window, order_summaries(in_window.lines, "product_id")))
+    """The window's orders, summed up from their lines."""
+    return order_facts(book.narrowed(window.holds_order()))
+
+
+def order_facts(book: OrderBook) -> DataFrame:
+    """The book's orders in the staged shape, whose ``promo_code`` is the id of the dominant product."""
+    return SALES_ORDER.conform(enriched_orders(book, order_summaries(book.lines, "product_id")))
 
 
 def line_facts(lines: DataFrame, *carried: str) -> DataFrame:

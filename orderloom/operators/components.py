@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = _followed(_followed(edges, "node", passes[-1]), "neighbour", passes[-1])
         edges = checkpoint(_simplified(merged))
     for leaders in reversed(passes):
-        labels = checkpoint(_followed(leaders, "leader", labels))
+        labels = _followed(leaders, "leader", labels)
     return labels.withColumnRenamed("leader", "component")
 
 

@@ -196,6 +196,8 @@ SELLABLE_CATALOG = f"""
 
 NEVER_SOLD_THIS_WEEK = _unsold_since("TIMESTAMP '2014-06-29'")
 
+NEVER_SOLD_LAST_7_DAYS = _unsold_since(f"{_REPORT_TIME} - INTERVAL 7 DAY")
+
 NEVER_SOLD_ROLLING_BY_CATEGORY = _unsold_since(
     f"{_REPORT_TIME} - INTERVAL 7 DAY", "lower(rtrim(category, ' ')) = 'bikes'"
 )

@@ -98,7 +98,7 @@ def exception_history(book: OrderBook, as_of: datetime | None = None) -> DataFra
 def ready_orders_with_exceptions(book: OrderBook, as_of: datetime | None = None) -> DataFrame:
     """The exceptions of orders that the 24-hour ready-to-ship report clears all the same."""
     as_of = report_time(book.spark, as_of)
-    recent = book.narrowed(Period.trailing(as_of, SHIPPING_WINDOW).holds("order_date"))
+    recent = book.narrowed(Period.trailing(as_of, SHIPPING_WINDOW).holds("order_date"), reused=True)
     ready = ready_orders(recent, valid_line_totals(book, recent.lines, as_of))
     return find_exceptions(recent, as_of).join(ready.select("order_id", "total_due"), "order_id")
 

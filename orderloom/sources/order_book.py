@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import within_range_of
-from orderloom.session import allow_skew_splitting
+from orderloom.session import allow_skew_splitting, materialize
 from orderloom.sources.folders import Folder
 from orderloom.sources.schemas import SOURCE_COLUMNS, source_schema
 
@@ -76,8 +76,12 @@ class OrderBook:
         """The same book with some tables, given under their source names, swapped for other rows."""
         return type(self)(self.spark, lambda name: tables[name] if name in tables else self.table(name))
 
-    def narrowed(self, condition: Column) -> Self:
-        """The book with only the orders that meet ``condition``, and only their lines."""
+    def narrowed(self, condition: Column, reused: bool = False) -> Self:
+        """The book with only the orders that meet ``condition``, and only their lines.
+
+        If the lines will be ``reused``, they are set aside in the shared folder after a single scan.
+        """
         orders = self.orders.where(condition)
-        lines = within_range_of(self.lines, orders, "order_id").join(orders, "order_id", "left_semi")
-        return self.replacing(order_header=orders, order_detail=lines.select(self.lines.columns))
+        nearby = within_range_of(self.lines, orders, "order_id")
+        lines = nearby.join(orders, "order_id", "left_semi").select(self.lines.columns)
+        return self.replacing(order_header=orders, order_detail=materialize(lines) if reused else lines)
