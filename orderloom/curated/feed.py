@@ -75,6 +75,7 @@ def merge_entries(
 
     Only the lines that change are written. Returns their keys and ``merge_action``: ``inserted`` for a new
     key and ``updated`` for another product, quantity, price or rate. So a repeated merge returns nothing.
+    An entry without a promo code leaves the stored one in place.
     """
     merged_at = load_time(merged_at)
     entries = materialize(judged_entries(feed, lines.parents))
@@ -82,14 +83,17 @@ def merge_entries(
     quarantine.upsert(unsound, ["entry_id"])
 
     winners = latest_per_key(entries.where(F.col("broken_rules").isNull()), LINE_KEY, ["sent_at", "entry_id"])
-    current = matching(lines.read(), entries, LINE_KEY)
-    current = current.select(*LINE_KEY, "created_at", F.struct(*_LINE_VALUES).alias("stored"))
+    current = matching(lines.read(), entries, LINE_KEY).select(
+        *LINE_KEY, "created_at", F.col("promo_code").alias("stored_code"), F.struct(*_LINE_VALUES).alias("stored")
+    )
     changes = materialize(
         lines.spec.conform(winners.select(_FED_COLUMNS))
         .join(current, LINE_KEY, "left")
         .where(~F.col("stored").eqNullSafe(F.struct(*_LINE_VALUES)))
         .select(
-            *_FED_COLUMNS,
+            *LINE_KEY,
+            *_LINE_VALUES,
+            F.coalesce("promo_code", "stored_code").alias("promo_code"),
             F.coalesce("created_at", timestamp(merged_at)).alias("created_at"),
             F.greatest("created_at", timestamp(merged_at)).alias("updated_at"),
             F.when(F.col("stored").isNull(), "inserted").otherwise("updated").alias("merge_action"),

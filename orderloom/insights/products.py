@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.clock import Period, days_crossed, timestamp
 from orderloom.functions.products import is_on_sale
 from orderloom.operators.itemsets import frequent_sets
+from orderloom.operators.sketching import for_sketching
 from orderloom.sources.order_book import OrderBook
 
 WEEK = timedelta(weeks=1)
@@ -72,7 +73,7 @@ def best_sellers(book: OrderBook, share: float = 0.002) -> DataFrame:
     A frequent-items summary of fixed size names the candidates, at most ``2 / share`` of them and every
     best seller among them. Only those are counted, so the shuffle does not grow with the catalog.
     """
-    summary = book.lines.freqItems(["product_id"], share / 2)
+    summary = for_sketching(book.lines.select("product_id")).freqItems(["product_id"], share / 2)
     candidates = summary.select(F.explode("product_id_freqItems").alias("product_id"))
     return (
         book.lines.join(F.broadcast(candidates), "product_id", "left_semi")

@@ -12,6 +12,7 @@ from orderloom.functions.money import DISCOUNT_CAP, MONEY_SUM, gross_amount, net
 from orderloom.functions.orders import OPEN_STATUSES, channel, is_unpriced, status_description
 from orderloom.functions.products import is_retired
 from orderloom.operators.ranking import top_per_group
+from orderloom.operators.sketching import for_sketching
 from orderloom.reports.customers import with_region
 from orderloom.sources.order_book import OrderBook
 
@@ -132,7 +133,7 @@ def order_value_quantiles(book: OrderBook, quantiles: Mapping[str, float] = QUAN
     group = ["order_month", "channel"]
     orders = book.orders.select(month_of("order_date"), channel(), "total_due").toDF(*group, "total_due")
     value = F.col("total_due").cast("double")
-    sketches = orders.groupBy(group).agg(
+    sketches = for_sketching(orders).groupBy(group).agg(
         F.percentile_approx(value, list(quantiles.values()), _QUANTILE_ACCURACY).alias("estimates")
     )
     amounts = [

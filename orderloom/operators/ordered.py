@@ -22,6 +22,7 @@ SMALL_GROUP_ROWS = 10_000
 
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 8192
+_SAMPLE_PER_SLICE = 100
 _EXACT_IN_A_DOUBLE = 2**52
 _SLICE = "_slice"
 _BUCKET = "_bucket"
@@ -40,11 +41,11 @@ def with_running_totals(
 
     A total covers the key's rows up to and including all that tie with the row.
     """
-    if not _overloads_a_task(rows, key):
+    if (sliced := _sliced_if_skewed(rows, key, order)) is None:
         window = _window(key, order)
         return rows.withColumns({name: F.sum(column).over(window) for name, column in totals.items()})
 
-    sliced, part = _sliced(rows, order), [*key, _SLICE]
+    part = [*key, _SLICE]
     earlier_slices = _window(key, [_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(part)
@@ -63,10 +64,10 @@ def with_running_totals(
 def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add a struct of the ``order`` columns of the key's preceding row; null for its first row."""
     position = F.struct(*order)
-    if not _overloads_a_task(rows, key):
+    if (sliced := _sliced_if_skewed(rows, key, order)) is None:
         return rows.withColumn(name, F.lag(position).over(_window(key, order)))
 
-    sliced, part = _sliced(rows, order), [*key, _SLICE]
+    part = [*key, _SLICE]
     carried = (
         sliced.groupBy(part)
         .agg(F.max(position).alias(_CARRIED))
@@ -81,28 +82,27 @@ def _window(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(*order)
 
 
-def _slice_count(rows: DataFrame) -> int:
-    return min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
-
-
-def _overloads_a_task(rows: DataFrame, key: Sequence[str]) -> bool:
-    """Count rows per hash of the key, which reads only the key and shuffles next to nothing."""
-    slices = _slice_count(rows)
+def _sliced_if_skewed(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """Slice the rows at the quantiles of their order, unless no key would overload a task."""
+    slices = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+    # Counting rows per hash of the key reads only the key and shuffles next to nothing.
     loads = rows.groupBy(F.pmod(F.xxhash64(*key), slices)).count()
     largest, overall = loads.agg(F.max("count"), F.sum("count")).first()
-    return overall is not None and largest > max(SMALL_GROUP_ROWS, _SLICES_PER_TASK * overall / slices)
+    if overall is None or largest <= max(SMALL_GROUP_ROWS, _SLICES_PER_TASK * overall / slices):
+        return None
+    # As in a range partitioning, a sample places the cuts. They decide the balance, never the result.
+    sample = rows.sample(min(1.0, _SAMPLE_PER_SLICE * slices / overall), seed=0)
+    shares = [step / slices for step in range(slices + 1)]
+    return _sliced(rows, dict(zip(order, sample.approxQuantile(list(order), shares, 0.25 / slices))))
 
 
-def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add a slice number that never decreases along ``order``, cutting at the columns' quantiles.
+def _sliced(rows: DataFrame, cuts_by_column: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Add a slice number that never decreases along the order of the columns.
 
-    A value of a leading column that is common enough to be a quantile gets a bucket of its own, which the
+    A value of a leading column that is common enough to be a cut gets a bucket of its own, which the
     following columns subdivide. So even rows that all share one timestamp are spread out.
     """
-    slices = _slice_count(rows)
-    shares = [step / slices for step in range(slices + 1)]
-    *leading, (last, last_cuts) = zip(order, rows.approxQuantile(list(order), shares, 0.25 / slices))
-
+    *leading, (last, last_cuts) = cuts_by_column.items()
     splits = sorted(set(last_cuts))
     sliced, width = _bucketed(rows, last, splits).withColumnRenamed(_BUCKET, _SLICE), len(splits) + 1
     for column, cuts in reversed(leading):

@@ -27,11 +27,10 @@ def count_nearby(probes: DataFrame, points: DataFrame, amount_reach: Decimal, ti
     Both inputs have a decimal ``amount`` and an integer ``time``; points also have an integer ``id``.
     ``only_id`` is the nearby point's id if there is exactly one, else null.
     """
-    steps = int(2 * amount_reach / AMOUNT_STEP) + 1
-    widths = F.array(*[F.lit(AMOUNT_STEP * 2**level) for level in range(steps.bit_length())])
-
-    wanted = _cells_covering(probes.select(_POSITION).distinct(), amount_reach, widths)
-    located = points.withColumn("width", F.explode(widths)).withColumn("start", _floor(F.col("amount")))
+    reach = int(amount_reach / AMOUNT_STEP)
+    widths = [2**level for level in range((2 * reach + 1).bit_length())]
+    wanted = _cells_covering(_at_every_width(probes.select(_POSITION).distinct(), widths), reach)
+    located = _at_every_width(points, widths).withColumn("start", _amount_at(_floor(F.col("offset"))))
     tallies = checkpoint(
         join_summary(located, wanted.select(_CELL).distinct(), _CELL, "left_semi")
         .groupBy(*_CELL, F.col("time").alias("at"))
@@ -58,22 +57,33 @@ def count_nearby(probes: DataFrame, points: DataFrame, amount_reach: Decimal, ti
     )
 
 
-def _floor(amount: Column) -> Column:
-    return amount - F.pmod(amount, F.col("width"))
+def _at_every_width(rows: DataFrame, widths: list[int]) -> DataFrame:
+    """Repeat rows for each cell ``width``, with the amount as an ``offset`` in steps from a round ``anchor``.
+
+    Cells are then worked out in small integers, which is many times faster than in wide decimals.
+    """
+    rest = F.pmod(F.col("amount"), F.lit(widths[-1] * AMOUNT_STEP))
+    anchored = rows.withColumns({"anchor": F.col("amount") - rest, "offset": (rest / AMOUNT_STEP).cast("int")})
+    return anchored.withColumn("width", F.explode(F.lit(widths)))
+
+
+def _floor(offset: Column) -> Column:
+    return offset - F.pmod(offset, F.col("width"))
+
 
+def _amount_at(offset: Column) -> Column:
+    return F.col("anchor") + offset * AMOUNT_STEP
 
-def _cells_covering(positions: DataFrame, reach: Decimal, widths: Column) -> DataFrame:
+
+def _cells_covering(positions: DataFrame, reach: int) -> DataFrame:
     """The cells that exactly cover each position's amount range: at most two of each width."""
     width = F.col("width")
-    low = -_floor(reach - F.col("amount"))
-    high = _floor(F.col("amount") + (reach + AMOUNT_STEP))
+    low, high = -_floor(reach - F.col("offset")), _floor(F.col("offset") + reach + 1)
     # The range's first and last cell of a width are needed unless the next wider cells reach as far.
-    ends = F.array(
-        F.when(F.pmod(low, width * 2) != 0, low), F.when(F.pmod(high, width * 2) != 0, high - width)
-    )
+    ends = F.array(F.when(F.pmod(low, width * 2) != 0, low), F.when(F.pmod(high, width * 2) != 0, high - width))
     return (
-        positions.withColumn("width", F.explode(widths))
-        .where(low < high)
-        .withColumn("start", F.explode(ends))
-        .where(F.col("start").isNotNull())
+        positions.where(low < high)
+        .withColumn("end", F.explode(ends))
+        .where(F.col("end").isNotNull())
+        .select(*_POSITION, "width", _amount_at(F.col("end")).alias("start"))
     )

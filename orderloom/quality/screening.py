@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.sketching import for_sketching
 from orderloom.session import materialize
 from orderloom.sources.order_book import OrderBook
 
@@ -30,7 +31,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def key_profile(book: OrderBook, key_columns: Mapping[str, Sequence[str]] = KEY_COLUMNS) -> DataFrame:
     """Rows, nulls, range and estimated distinct values of each key column, in one scan per table."""
     profiles = [
-        book.table(table)
+        for_sketching(book.table(table).select(*columns))
         .agg(F.array(*[_profile(column) for column in columns]).alias("profiles"))
         .select(F.lit(table).alias("table_name"), F.inline("profiles"))
         for table, columns in key_columns.items()

@@ -112,7 +112,8 @@ def start_exception_trend(streams: Streams) -> StreamingQuery:
         )
         table.upsert(trend, key)
 
-    return streams.start(EXCEPTION_TREND, streams.read("order_detail"), "append", write)
+    arriving = streams.read("order_detail").select("order_id", "product_id", "unit_price", "line_total")
+    return streams.start(EXCEPTION_TREND, arriving, "append", write)
 
 
 def _judged_orders(book: OrderBook, arrivals: DataFrame) -> DataFrame:

@@ -1,8 +1,6 @@
 """Comparing Spark results with DuckDB and with plain Python values."""
 
 from collections import Counter
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -23,9 +21,7 @@ def sorted_rows(frame, *columns):
 
 def plan_of(frame):
     """The physical plan as text; after the frame has run, it includes what adaptive execution did."""
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def sql_rows(folder, sql):

@@ -27,7 +27,7 @@ def stored_rows(warehouse):
 
 def line_table(book, warehouse):
     lines = GovernedTable(SALES_ORDER_LINE, warehouse.table("lines"), source_parents(book))
-    lines.bulk_load(derive.numbered_lines(book.lines), NOON)
+    lines.bulk_load(derive.sales_order_lines(book, NOON))
     return lines
 
 
@@ -178,9 +178,9 @@ def test_merging_a_feed_twice_changes_neither_lines_nor_quarantine(make_book, wa
     changes = feed.merge_entries(lines, quarantine, book.feed, LATER)
     assert sorted_rows(changes) == [(1, 1, "updated"), (1, 2, "inserted")]
     assert feed.merge_entries(lines, quarantine, book.feed).isEmpty()
-    assert sorted_rows(lines.read(), "line_number", "line_amount", "created_at", "updated_at") == [
-        (1, 30, NOON, LATER),
-        (2, 10, LATER, LATER),
+    assert sorted_rows(lines.read(), "line_number", "line_amount", "promo_code", "created_at", "updated_at") == [
+        (1, 30, "-", NOON, LATER),
+        (2, 10, None, LATER, LATER),
     ]
     assert rows_of(quarantine.read(), "entry_id", "broken_rules") == [(3, "Qty,LineAmountNonNeg")]
 

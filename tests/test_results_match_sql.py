@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -51,20 +52,43 @@ def calls_with_sql():
         statements = import_module(f"{module.__package__}.duckdb_sql")
         for name, call in inspect.getmembers(module, inspect.isfunction):
             if call.__module__ == module.__name__ and not name.startswith("_") and name not in WITHOUT_SQL:
-                yield pytest.param(call, getattr(statements, name.upper()), id=name)
+                yield name, (call, getattr(statements, name.upper()))
 
 
-CALLS = list(calls_with_sql())
+CALLS = dict(calls_with_sql())
 
 
-@pytest.mark.parametrize(("call", "sql"), CALLS)
-def test_on_sample_data(spark, sample_folder, call, sql):
-    ordered = call.__name__ in DELIVERED_IN_ORDER
-    assert assert_matches_sql(call(spark, sample_folder), sql, sample_folder, ordered) > 0
+def compare(spark, folder, name):
+    call, sql = CALLS[name]
+    result = call(spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    return assert_matches_sql(result, sql, folder, name in DELIVERED_IN_ORDER)
 
 
-@pytest.mark.parametrize(("call", "sql"), CALLS)
-def test_on_boundary_values(spark, awkward_folder, call, sql):
-    result = call(spark, awkward_folder)
-    assert_matches_sql(result, sql, awkward_folder, call.__name__ in DELIVERED_IN_ORDER)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+def started_together(request, spark, folder):
+    """Small queries mostly wait on planning, so all those selected for a fixture run side by side."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        names = (test.callspec.params["name"] for test in tests)
+        yield {name: pool.submit(compare, spark, folder, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def sample_comparisons(request, spark, sample_folder):
+    yield from started_together(request, spark, sample_folder)
+
+
+@pytest.fixture(scope="module")
+def awkward_comparisons(request, spark, awkward_folder):
+    yield from started_together(request, spark, awkward_folder)
+
+
+@pytest.mark.parametrize("name", CALLS)
+def test_on_sample_data(sample_comparisons, name):
+    assert sample_comparisons[name].result() > 0
+
+
+@pytest.mark.parametrize("name", CALLS)
+def test_on_boundary_values(awkward_comparisons, name):
+    awkward_comparisons[name].result()
