@@ -82,8 +82,11 @@ class GovernedTable:
     def delete_violations(self, *names: str) -> Tally:
         """Remove the rows that break the named checks or foreign keys. The result confirms that they are gone."""
         rules = [self.spec.rule(name) for name in names]
-        judged = with_broken_rules(self.read(), rules, self.parents)
-        kept = self.stored.stage(judged.where(F.col("broken_rules").isNull()).drop("broken_rules"))
+
+        def mark(rows: DataFrame) -> DataFrame:
+            return with_broken_rules(rows, rules, self.parents).withColumn("_doomed", F.isnotnull("broken_rules"))
+
+        kept = self.stored.stage_without(mark, "_doomed")
         tally = validate(self.stored.preview(kept), rules, self.parents)
         if tally.broken:
             raise RuleViolationError(f"What is left of {self.spec.name}", tally.broken)
@@ -144,7 +147,7 @@ def rule_notes(spec: TableSpec, unproven: Collection[str] = ()) -> dict[str, Any
 
 def delete_rows(table: StoredTable, condition: Column) -> None:
     """Remove the rows for which ``condition`` is true, not those for which it is unknown, and confirm it."""
-    kept = table.stage(table.read().where(~condition.eqNullSafe(True)))
+    kept = table.stage_without(lambda rows: rows.withColumn("_doomed", condition), "_doomed")
     if not table.preview(kept).where(condition).isEmpty():
         raise RuntimeError(f"Rows still match {condition} after the delete; is it deterministic?")
     table.publish(kept, **table.notes())

@@ -95,9 +95,9 @@ def delete_orders(orders: StoredTable, lines: StoredTable, condition: Column) ->
 
     The lines go first, so a stop in between leaves no orphans, and a second run finishes the work.
     """
-    current = lines.read()
-    kept = current.join(orders.read().where(condition), "order_id", "left_anti")
-    lines.replace(kept.select(current.columns), **lines.notes())
+    doomed = orders.read().where(condition).select("order_id")
+    kept = lines.stage_without(lambda rows: with_presence(rows, doomed, "_doomed"), "_doomed")
+    lines.publish(kept, **lines.notes())
     delete_rows(orders, condition)
 
 

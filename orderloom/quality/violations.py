@@ -76,14 +76,13 @@ def with_broken_rules(
 
 
 def validate(rows: DataFrame, rules: Sequence[Rule], parents: Parents, fields: Sequence[Field] = ()) -> Tally:
-    """Count the rows that break each rule and each field's limits, in one pass plus one per primary key.
-
-    Rows are counted per combination of parents and faults before they meet their parents, so a hot key
-    reaches the join as a few rows.
-    """
+    """Count the rows that break each rule and each field's limits, in one pass plus one per primary key."""
     own_faults = _own_faults(rows, rules, fields)
     pointers = {column for rule in rules if isinstance(rule, ForeignKey) for column in rule.columns}
-    groups = rows.groupBy(*sorted(pointers), _names(own_faults).alias("faults")).count()
+    slim = rows.select(*sorted(pointers), _names(own_faults).alias("faults"))
+    # Counting first lets a hot key reach its parent as a few rows. Pairs of keys hardly repeat, so for them
+    # it would only add a shuffle.
+    groups = slim.groupBy(slim.columns).count() if len(pointers) < 2 else slim.withColumn("count", F.lit(1))
     marked, breaches = _missing_parents(groups, rules, parents)
     breaches |= {name: F.find_in_set(F.lit(name), "faults") > 0 for name in own_faults}
     any_breach = reduce(operator.or_, breaches.values(), F.lit(False))

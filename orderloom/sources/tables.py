@@ -9,7 +9,7 @@ and therefore always agree with the rows. Nothing is ever deleted, and a table h
 import json
 import posixpath
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -133,6 +133,20 @@ class StoredTable:
             for folder in folders
         ]
 
+    def stage_without(self, mark: Callable[[DataFrame], DataFrame], flag: str) -> Staged:
+        """Stage the current rows, less those for which ``mark`` adds a true ``flag`` column.
+
+        Only the folders that hold such a row are rewritten, so undoing part of an append is cheap.
+        """
+        self._fold_upserts()
+        rows, folders = self.read(), self.folders()
+        origin = F.regexp_extract("_metadata.file_path", r".*/(data-\w{32})/", 1) if folders else F.lit(None)
+        origins = mark(rows.withColumn("_origin", origin)).where(flag).select("_origin").distinct().collect()
+        touched = [path for path in folders if any(name in path for (name,) in origins)]
+        kept = mark(self._scan(touched, rows.schema)).where(~F.col(flag).eqNullSafe(True)).select(rows.columns)
+        rewritten = self.stage(kept).folders if touched else ()
+        return Staged((*(path for path in folders if path not in touched), *rewritten), rows.schema)
+
     def preview(self, staged: Staged) -> DataFrame:
         """Read staged rows, for instance to validate them before they are published."""
         return self._scan(list(staged.folders), staged.schema)
@@ -148,12 +162,15 @@ class StoredTable:
         if not self.exists():
             self.publish(staged, **notes)
             return
-        if self._listing()["upserts"]:
-            # An earlier upsert must not hide rows that are added after it.
-            self.compact()
+        # An earlier upsert must not hide rows that are added after it.
+        self._fold_upserts()
         listing = self._listing_that_fits(staged.schema)
         self._save({**listing, "folders": listing["folders"] + self._names(staged.folders)}, notes)
 
+    def _fold_upserts(self) -> None:
+        if self._listing()["upserts"]:
+            self.compact()
+
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         path = self._folder.path_of(f"data-{uuid.uuid4().hex}")
         writer = rows.write.format(self._format.name).options(**self._format.options)

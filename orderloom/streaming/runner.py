@@ -63,7 +63,10 @@ class Streams:
 
 def append_once(table: StoredTable, rows: DataFrame, increment: int) -> None:
     """Append an increment's rows, unless the table already has that increment."""
-    if table.notes().get("increment", -1) < increment:
+    stored = table.notes().get("increment", -1)
+    if stored > increment:
+        raise RuntimeError(f"Increment {increment} follows {stored}: the stream's checkpoint has been lost or reset.")
+    if stored < increment:
         table.append(rows, increment=increment)
 
 

@@ -102,6 +102,16 @@ def test_a_withdrawn_key_can_be_appended_again(warehouse, pairs):
     assert sorted_rows(table.read()) == [(1, "b")]
 
 
+def test_removing_rows_rewrites_only_the_folders_that_hold_them(warehouse, pairs):
+    table = warehouse.table("pairs")
+    table.replace(pairs((1, "a"), (2, None)))
+    table.append(pairs((3, "b"), (4, "c"), (5, None)))
+    first, second = table.folders()
+    table.publish(table.stage_without(lambda rows: rows.withColumn("gone", F.col("value") == "b"), "gone"))
+    assert first in table.folders() and second not in table.folders()
+    assert sorted_rows(table.read(), "key") == [(1,), (2,), (4,), (5,)]
+
+
 def test_a_folder_is_superseded_only_when_neither_table_nor_quarantine_uses_it(warehouse, pairs):
     assert warehouse.superseded_folders() == []
     stage_split(warehouse, "pairs", pairs((1, None), (2, "faulty")), "value").publish()

@@ -13,7 +13,7 @@ from orderloom.reports.queries import REPORT_TIME
 from orderloom.sources.folders import Folder
 from orderloom.sources.schemas import SOURCE_COLUMNS
 from orderloom.streaming import duckdb_sql, feed, fulfilment, orders
-from orderloom.streaming.runner import Streams
+from orderloom.streaming.runner import Streams, append_once
 from tests import books
 from tests.books import NOON
 from tests.compare import assert_matches_sql, sorted_rows
@@ -132,6 +132,13 @@ def test_an_alert_waits_for_its_deadline_and_yields_only_to_a_timely_line(tmp_pa
     assert sorted_rows(fulfilment.line_alerts(warehouse), "order_id") == [(2,)]
 
 
+def test_a_stream_that_lost_its_checkpoint_is_stopped_rather_than_skipping_rows(spark, warehouse):
+    table = warehouse.table("numbers")
+    append_once(table, spark.range(1), 5)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        append_once(table, spark.range(1), 0)
+
+
 def test_customer_activity_cannot_be_resumed_with_another_report_time(streams):
     deliver(streams, order_header=[{}])
     orders.start_customer_activity(streams).awaitTermination()
