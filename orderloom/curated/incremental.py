@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.clock import MICROSECOND, before, load_time, timestamp
 from orderloom.functions.money import MONEY, net_amount
-from orderloom.operators.joins import within_range_of
+from orderloom.operators.joins import in_range_of
 from orderloom.session import materialize
 from orderloom.sources.order_book import OrderBook
 from orderloom.sources.tables import StoredTable
@@ -34,9 +34,9 @@ def merge_recorded_orders(
     now = created_at = timestamp(load_time(loaded_at))
     if since:
         touched = materialize(_recorded(orders, lines, ~before("recorded_at", since)).select("order_id").distinct())
+        nearby = in_range_of(touched, "order_id")
         orders, lines, stored = (
-            within_range_of(rows, touched, "order_id").join(touched, "order_id", "left_semi")
-            for rows in (orders, lines, table.read())
+            rows.where(nearby).join(touched, "order_id", "left_semi") for rows in (orders, lines, table.read())
         )
         orders = orders.join(stored.select("order_id", "created_at"), "order_id", "left")
         created_at = F.coalesce("created_at", now)

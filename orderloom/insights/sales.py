@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from orderloom.curated.derive import with_promo_code, with_tax_region
 from orderloom.functions.clock import before, hours_crossed, month_of, report_time, timestamp
-from orderloom.functions.money import DISCOUNT_CAP, MONEY_SUM, gross_amount, net_amount, total
+from orderloom.functions.money import DISCOUNT_CAP, MONEY, MONEY_SUM, gross_amount, net_amount, total
 from orderloom.functions.orders import OPEN_STATUSES, channel, is_unpriced, status_description
 from orderloom.functions.products import is_retired
 from orderloom.operators.ranking import top_per_group
 from orderloom.operators.sketching import for_sketching
 from orderloom.reports.customers import with_region
+from orderloom.session import checkpoint
 from orderloom.sources.order_book import OrderBook
 
 # The age bands of open orders, each with its greatest age in hours. Anything beyond is "older".
@@ -24,6 +25,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
 
+# An amount below this has at most 15 digits, which a double keeps.
+_EXACT_IN_A_DOUBLE = 1e11
+
 
 def revenue_at_risk_rollup(book: OrderBook) -> DataFrame:
     """Revenue and revenue at risk per customer region and month, per region, and in total.
@@ -125,19 +129,17 @@ def open_order_aging(book: OrderBook, as_of: datetime | None = None) -> DataFram
 
 
 def order_value_quantiles(book: OrderBook, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
-    """Estimated quantiles of the total due per month and channel. Each is an amount that occurs there.
-
-    The sketch works in floating point, which cannot hold every amount, so a second scan picks the order
-    amounts that its estimates stand for. There are two groups a month, which bounds the broadcast.
-    """
+    """Estimated quantiles of the total due per month and channel. Each is an amount that occurs there."""
     group = ["order_month", "channel"]
     orders = book.orders.select(month_of("order_date"), channel(), "total_due").toDF(*group, "total_due")
     value = F.col("total_due").cast("double")
-    sketches = for_sketching(orders).groupBy(group).agg(
-        F.percentile_approx(value, list(quantiles.values()), _QUANTILE_ACCURACY).alias("estimates")
-    )
-    amounts = [
-        F.min(F.when(value == F.col("estimates")[place], F.col("total_due"))).alias(name)
-        for place, name in enumerate(quantiles)
-    ]
-    return orders.join(F.broadcast(sketches), group).groupBy(group).agg(F.count("*").alias("orders"), *amounts)
+    sketch = F.percentile_approx(value, list(quantiles.values()), _QUANTILE_ACCURACY).alias("estimates")
+    groups = checkpoint(for_sketching(orders).groupBy(group).agg(F.count("*").alias("orders"), sketch))
+    estimates = {name: F.col("estimates")[place] for place, name in enumerate(quantiles)}
+    if groups.where(F.exists("estimates", lambda estimate: F.abs(estimate) >= _EXACT_IN_A_DOUBLE)).isEmpty():
+        return groups.select(*group, "orders", *[found.cast(MONEY).alias(name) for name, found in estimates.items()])
+
+    # The sketch has blurred the last digits of a huge amount, so a second scan finds the amount it stands
+    # for. There are two groups a month, which bounds the broadcast.
+    amounts = [F.min(F.when(value == found, F.col("total_due"))).alias(name) for name, found in estimates.items()]
+    return orders.join(F.broadcast(groups), group).groupBy(*group, "orders").agg(*amounts)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,14 +25,14 @@ def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFram
     return rows.join(others.select(*key).distinct(), list(key), "left_semi")
 
 
-def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """Ahead of a join, drop the rows whose key lies outside the range of keys in ``others``.
+def in_range_of(rows: DataFrame, key: str) -> Column:
+    """A filter for the other side of a join with ``rows``: whether its key lies within their range of keys.
 
     The range is looked up now and reaches the file scan as constants. Where ids grow with time, a join of
-    recent rows with all of history then shuffles little of that history and skips many of its files.
+    recent rows with all of history then shuffles little of that history, and can skip whole files.
     """
-    lowest, highest = others.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(lowest, highest))
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    return F.col(key).between(lowest, highest)
 
 
 def with_presence(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import within_range_of
+from orderloom.operators.joins import in_range_of
 from orderloom.session import allow_skew_splitting, materialize
 from orderloom.sources.folders import Folder
 from orderloom.sources.schemas import SOURCE_COLUMNS, source_schema
@@ -81,7 +81,7 @@ class OrderBook:
 
         If the lines will be ``reused``, they are set aside in the shared folder after a single scan.
         """
-        orders = self.orders.where(condition)
-        nearby = within_range_of(self.lines, orders, "order_id")
-        lines = nearby.join(orders, "order_id", "left_semi").select(self.lines.columns)
+        nearby = in_range_of(self.orders.where(condition), "order_id")
+        orders = self.orders.where(nearby & condition)
+        lines = self.lines.where(nearby).join(orders, "order_id", "left_semi").select(self.lines.columns)
         return self.replacing(order_header=orders, order_detail=materialize(lines) if reused else lines)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.curated.feed import judged_entries
 from orderloom.curated.overlay import source_parents
 from orderloom.curated.specs import LINE_AMOUNT, LINE_KEY
-from orderloom.operators.joins import within_range_of
+from orderloom.operators.joins import in_range_of
 from orderloom.quality.quarantine import stage_split
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import Streams
@@ -25,10 +25,10 @@ def start_line_ingest(streams: Streams) -> StreamingQuery:
 
     def write(deliveries: DataFrame, _increment: int) -> None:
         book = streams.static_tables()
-        book = book.replacing(order_header=within_range_of(book.orders, deliveries, "order_id"))
+        book = book.replacing(order_header=book.orders.where(in_range_of(deliveries, "order_id")))
         # Dropping stored entries handles redeliveries and a repeated increment alike.
         if stored := [table.read().select("entry_id") for table in (accepted, quarantine) if table.exists()]:
-            nearby = within_range_of(reduce(DataFrame.union, stored), deliveries, "entry_id")
+            nearby = reduce(DataFrame.union, stored).where(in_range_of(deliveries, "entry_id"))
             deliveries = deliveries.join(nearby, "entry_id", "left_anti")
         entries = judged_entries(deliveries, source_parents(book)).withColumns(
             {"verdict": _verdict(), "line_amount": F.when(F.col("broken_rules").isNull(), F.expr(LINE_AMOUNT))}

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.clock import timestamp
 from orderloom.functions.orders import is_billable
 from orderloom.functions.products import is_retired
-from orderloom.operators.joins import join_summary, with_presence, within_range_of
+from orderloom.operators.joins import in_range_of, join_summary, with_presence
 from orderloom.reports.exceptions import flagged_lines
 from orderloom.reports.shipping import lines_cover_subtotal
 from orderloom.session import checkpoint
@@ -39,7 +39,7 @@ def start_ready_orders(streams: Streams) -> StreamingQuery:
         append_once(arrivals, arrived, increment)
         touched = arrivals.read()
         if increment > 0:
-            nearby = within_range_of(touched, arrived, "order_id")
+            nearby = touched.where(in_range_of(arrived, "order_id"))
             touched = checkpoint(join_summary(nearby, arrived.select("order_id").distinct(), "order_id", "left_semi"))
         table.upsert(_judged_orders(streams.static_tables(), touched), ["order_id"], withdrawn="held")
 
@@ -91,7 +91,7 @@ def start_exception_trend(streams: Streams) -> StreamingQuery:
 
     def write(lines: DataFrame, increment: int) -> None:
         book = streams.static_tables()
-        orders = within_range_of(book.orders, lines, "order_id")
+        orders = book.orders.where(in_range_of(lines, "order_id"))
         per_order = (
             flagged_lines(book.replacing(order_header=orders, order_detail=lines))
             .groupBy(*key, "order_id")

@@ -31,8 +31,8 @@ def test_quantiles_are_amounts_that_occur_near_the_right_rank(spark, folder):
             assert first <= last and first - slack <= share * size <= last + slack
 
 
-def test_quantiles_keep_digits_that_a_double_cannot(make_book):
-    amount = Decimal("999999999999999.9997")
+@pytest.mark.parametrize("amount", [Decimal("99999999999.9997"), Decimal("-999999999999999.9997")])
+def test_quantiles_keep_all_digits_of_large_amounts(make_book, amount):
     quantiles = sales.order_value_quantiles(make_book(order_header=[{"total_due": amount}]))
     assert rows_of(quantiles, "p50", "p99") == [(amount, amount)]
 

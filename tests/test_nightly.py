@@ -47,3 +47,9 @@ def test_the_command_line_loads_a_window_and_validates_it(shop_folder, warehouse
     assert cli.main(["load", "--window", "2014-06-25", "2014-06-30", *places]) == 0
     assert sorted_rows(warehouse.table("sales_order").read(), "order_id") == [(102,), (108,)]
     assert cli.main(["validate", *places]) == 0
+
+
+def test_the_command_line_runs_a_stream_to_its_end_and_saves_the_result(spark, shop_folder, warehouse, tmp_path):
+    places = ["--source", shop_folder, "--warehouse", warehouse.root, "--save", str(tmp_path / "alerts")]
+    assert cli.main(["stream", "order_without_lines", *places]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "alerts")), "order_id") == [(103,)]
