@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -44,13 +46,13 @@ def grant_in_order(
 
 def _walk_oldest(open_claims: DataFrame, key: list[str], step: int) -> DataFrame:
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        oldest = pd.concat(list(batches))
+        oldest = sorted(row for batch in batches for row in batch[["_claimant", *key]].itertuples(index=False))
         if len(oldest) == step:
             # The last claimant may have further claims beyond the step, so it waits for the next wave.
-            oldest = oldest[oldest["_claimant"] < oldest["_claimant"].max()]
+            oldest = [claim for claim in oldest if claim[0] != oldest[-1][0]]
         taken, winners = set(), []
-        for claimant, asked in oldest.groupby("_claimant", sort=True):
-            keys = set(zip(*(asked[column] for column in key)))
+        for claimant, claims in groupby(oldest, itemgetter(0)):
+            keys = {claim[1:] for claim in claims}
             if taken.isdisjoint(keys):
                 taken |= keys
                 winners.append(claimant)

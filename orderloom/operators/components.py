@@ -8,7 +8,7 @@ passes. See Bögeholz, Brand and Todor, "In-database connected component analysi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.session import checkpoint
+from orderloom.session import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,7 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node`` and ``component``, which is the id of one of the component's nodes. A node without an
     edge to another node gets no row.
     """
-    edges = checkpoint(_simplified(edges.toDF("node", "neighbour")))
+    # Edges go through Parquet. A checkpoint would inherit the size estimate of the joins behind it, which
+    # multiplies from pass to pass until merely computing it stalls the planner.
+    edges = materialize(_simplified(edges.toDF("node", "neighbour")))
     labels = edges.select("node", F.col("neighbour").alias("leader")).limit(0)
     passes = []
     while not edges.isEmpty():
@@ -25,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # A leader often follows a leader of its own; skipping ahead shrinks chains much faster.
         passes.append(_followed(leaders, "leader", leaders))
         merged = _followed(_followed(edges, "node", passes[-1]), "neighbour", passes[-1])
-        edges = checkpoint(_simplified(merged))
+        edges = materialize(_simplified(merged))
     for leaders in reversed(passes):
         labels = _followed(leaders, "leader", labels)
     return labels.withColumnRenamed("leader", "component")

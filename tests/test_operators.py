@@ -67,6 +67,11 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert all(component in nodes for component, nodes in members.items())
 
 
+def test_a_chain_that_takes_many_passes_does_not_stall_the_planner(spark):
+    labels = connected_components(spark.range(100_000).selectExpr("id", "id + 1"))
+    assert rows_of(labels.groupBy("component").count(), "count") == [(100_001,)]
+
+
 def served_one_by_one(claims):
     taken, winners = set(), []
     for claimant in sorted({claimant for claimant, _ in claims}):
