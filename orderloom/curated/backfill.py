@@ -29,6 +29,7 @@ def backfill_lines(
     if not table.exists():
         table.publish(Staged((), facts.schema))
     done = complete_months(table)
+    # One row per month comes back. Its range of order ids lets a pass skip other months' lines at the scan.
     id_ranges = orders.groupBy("order_month").agg(F.min("order_id").alias("low"), F.max("order_id").alias("high"))
     pending = sorted(row for row in id_ranges.collect() if row.order_month not in done)[:stop_after]
 

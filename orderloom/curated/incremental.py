@@ -2,10 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.clock import MICROSECOND, before, load_time, timestamp
+from orderloom.functions.clock import MICROSECOND, load_time, timestamp
 from orderloom.functions.money import MONEY, net_amount
 from orderloom.operators.joins import in_range_of
 from orderloom.session import materialize
@@ -13,9 +13,9 @@ from orderloom.sources.order_book import OrderBook
 from orderloom.sources.tables import StoredTable
 
 
-def loaded_before(table: StoredTable) -> datetime | None:
-    """The time before which all recorded source rows are in the table; None before the first load."""
-    mark = table.notes().get("loaded_before")
+def loaded_through(table: StoredTable) -> datetime | None:
+    """The time up to which, inclusive, all recorded source rows are in the table; None before the first load."""
+    mark = table.notes().get("loaded_through")
     return datetime.fromisoformat(mark) if mark else None
 
 
@@ -27,36 +27,34 @@ def merge_recorded_orders(
     An order is recomputed if its header or one of its lines was recorded since the last load, and only such
     orders are written. How far the source is loaded is saved with the rows, so a repeat does nothing.
     """
-    since, until = loaded_before(table), until or _after_newest_row(book)
-    if since and until <= since:
+    recordings = book.orders.select("order_id", "recorded_at").union(book.lines.select("order_id", "recorded_at"))
+    earlier = loaded_through(table)
+    through = until - MICROSECOND if until else recordings.agg(F.max("recorded_at")).first()[0] or datetime.min
+    if earlier and through <= earlier:
         return
-    orders, lines = (rows.where(before("recorded_at", until)) for rows in (book.orders, book.lines))
-    now = created_at = timestamp(load_time(loaded_at))
-    if since:
-        touched = materialize(_recorded(orders, lines, ~before("recorded_at", since)).select("order_id").distinct())
+
+    orders, lines = (rows.where(F.col("recorded_at") <= timestamp(through)) for rows in (book.orders, book.lines))
+    if earlier:
+        news = recordings.where(F.col("recorded_at") > timestamp(earlier))
+        touched = materialize(news.where(F.col("recorded_at") <= timestamp(through)).select("order_id").distinct())
         nearby = in_range_of(touched, "order_id")
         orders, lines, stored = (
             rows.where(nearby).join(touched, "order_id", "left_semi") for rows in (orders, lines, table.read())
         )
         orders = orders.join(stored.select("order_id", "created_at"), "order_id", "left")
-        created_at = F.coalesce("created_at", now)
+    else:
+        orders = orders.withColumn("created_at", F.lit(None))
+    merged = _order_totals(orders, lines, load_time(loaded_at))
+    table.upsert(merged, ["order_id"], loaded_through=through.isoformat())
+
+
+def _order_totals(orders: DataFrame, lines: DataFrame, loaded_at: datetime) -> DataFrame:
     totals = lines.groupBy("order_id").agg(F.count("*").alias("line_count"), F.sum(net_amount()).alias("net"))
-    merged = orders.join(totals, "order_id", "left").select(
+    return orders.join(totals, "order_id", "left").select(
         "order_id",
         "customer_id",
         F.coalesce("line_count", F.lit(0)).alias("line_count"),
         F.col("net").try_cast(MONEY).alias("total_due"),
-        created_at.alias("created_at"),
-        now.alias("updated_at"),
+        F.coalesce("created_at", timestamp(loaded_at)).alias("created_at"),
+        timestamp(loaded_at).alias("updated_at"),
     )
-    table.upsert(merged, ["order_id"], loaded_before=until.isoformat())
-
-
-def _recorded(orders: DataFrame, lines: DataFrame, condition: Column) -> DataFrame:
-    columns = ("order_id", "recorded_at")
-    return orders.select(*columns).union(lines.select(*columns)).where(condition)
-
-
-def _after_newest_row(book: OrderBook) -> datetime:
-    newest = _recorded(book.orders, book.lines, F.lit(True)).agg(F.max("recorded_at")).first()[0]
-    return newest + MICROSECOND if newest else datetime.min

@@ -141,6 +141,7 @@ class StoredTable:
         self._fold_upserts()
         rows, folders = self.read(), self.folders()
         origin = F.regexp_extract("_metadata.file_path", r".*/(data-\w{32})/", 1) if folders else F.lit(None)
+        # At most one row per folder comes back.
         origins = mark(rows.withColumn("_origin", origin)).where(flag).select("_origin").distinct().collect()
         touched = [path for path in folders if any(name in path for (name,) in origins)]
         kept = mark(self._scan(touched, rows.schema)).where(~F.col(flag).eqNullSafe(True)).select(rows.columns)

@@ -13,6 +13,7 @@ from orderloom.curated.overlay import MISMATCHES, LoadRefusedError, Overlay, sou
 from orderloom.curated.specs import CURATED_TABLES, SALES_ORDER, SALES_ORDER_LINE
 from orderloom.quality.governed import GovernedTable
 from orderloom.quality.violations import RuleViolationError
+from orderloom.sources import layout
 from orderloom.sources.order_book import MissingTableError
 from orderloom.sources.tables import StoredTable
 from tests.books import NOON, rows
@@ -121,6 +122,18 @@ def test_an_order_with_lines_can_be_deleted_only_while_their_key_is_disabled(sho
     assert overlay.table(SALES_ORDER).read().count() == 6
 
 
+def test_reclustering_sorts_the_files_and_keeps_rows_and_rule_states(shop, warehouse):
+    overlay = Overlay(shop, warehouse)
+    overlay.load_unchecked(NOON)
+    loaded = stored_rows(warehouse)
+    for spec, columns in ((SALES_ORDER, layout.BY_TERRITORY), (SALES_ORDER_LINE, layout.BY_ORDER)):
+        table = overlay.table(spec)
+        table.recluster(columns, files=1)
+        assert rows_of(table.read(), *columns) == sorted_rows(table.read(), *columns)
+        assert table.disabled_rules() == set(spec.rule_names)
+    assert stored_rows(warehouse) == loaded
+
+
 def test_after_an_unchecked_load_only_the_broken_rules_stay_untrusted(spark, shop_folder):
     status = rows_of(queries.overlay_constraint_status(spark, shop_folder))
     assert len(status) == 21
@@ -199,7 +212,7 @@ def test_an_incremental_load_writes_only_touched_orders_and_remembers_how_far_it
         (2, 20, NOON, LATER),
         (3, 10, LATER, LATER),
     ]
-    assert incremental.loaded_before(table) == late + timedelta(microseconds=1)
+    assert incremental.loaded_through(table) == late
     assert [spark.read.parquet(folder).count() for folder in table.folders()] == [2, 2]
 
 

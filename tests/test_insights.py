@@ -6,8 +6,8 @@ from decimal import Decimal
 import pytest
 
 from orderloom.insights import products, queries, sales
+from tests.brute_force import sets_by_intersection
 from tests.compare import rows_of, sorted_rows, sql_rows
-from tests.test_operators import sets_by_intersection
 
 
 @pytest.fixture(params=["sample_folder", "awkward_folder"])

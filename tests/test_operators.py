@@ -15,6 +15,7 @@ from orderloom.operators.components import connected_components
 from orderloom.operators.itemsets import frequent_sets
 from orderloom.operators.proximity import count_nearby
 from orderloom.sources.literals import literal_rows
+from tests.brute_force import served_one_by_one, sets_by_intersection
 from tests.compare import rows_of, sorted_rows
 
 
@@ -72,16 +73,6 @@ def test_a_chain_that_takes_many_passes_does_not_stall_the_planner(spark):
     assert rows_of(labels.groupBy("component").count(), "count") == [(100_001,)]
 
 
-def served_one_by_one(claims):
-    taken, winners = set(), []
-    for claimant in sorted({claimant for claimant, _ in claims}):
-        keys = {key for asker, key in claims if asker == claimant}
-        if not keys & taken:
-            taken |= keys
-            winners.append((claimant,))
-    return winners
-
-
 def test_claims_are_granted_as_if_served_one_by_one(spark):
     draw = random.Random(2)
     claims = [(draw.randrange(150), draw.randrange(200)) for _ in range(400)]
@@ -96,23 +87,6 @@ def test_a_chain_of_claims_longer_than_one_step_is_settled_exactly(spark):
     assert sorted_rows(granted) == served_one_by_one(claims)
 
 
-def sets_by_intersection(contents, min_baskets):
-    holders = defaultdict(set)
-    for basket, item in contents:
-        holders[item].add(basket)
-    found, level = {}, {(item,): baskets for item, baskets in holders.items()}
-    while level:
-        grown = {
-            (*items, item): baskets & holders[item]
-            for items, baskets in level.items()
-            for item in holders
-            if item > items[-1]
-        }
-        level = {items: baskets for items, baskets in grown.items() if len(baskets) >= min_baskets}
-        found |= {items: len(baskets) for items, baskets in level.items()}
-    return found
-
-
 @pytest.mark.parametrize("wide", [6, 1000])
 def test_frequent_sets_are_exact_with_and_without_screening_wide_baskets(spark, wide):
     draw = random.Random(3)
