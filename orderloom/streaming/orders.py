@@ -17,6 +17,9 @@ ORDER_VOLUME = "rolling_order_volume"
 
 _HOUR = timedelta(hours=1)
 
+# A year has under 18,000 hourly totals, whatever the number of orders, so a few state stores are enough.
+_HOURLY_STATE_PARTITIONS = 8
+
 
 def start_customer_activity(streams: Streams, as_of: datetime | None = None) -> StreamingQuery:
     """Keep each customer's order count, last order and last online order.
@@ -64,6 +67,7 @@ def start_rolling_order_volume(streams: Streams, hours: int = 24) -> StreamingQu
 
     The state is one row per hour and channel. Those rows, not the orders, are spread over the windows.
     """
+    streams = streams.with_partitions(_HOURLY_STATE_PARTITIONS)
     table = streams.warehouse.table(ORDER_VOLUME)
     hourly = (
         streams.read("order_header")

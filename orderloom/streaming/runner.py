@@ -1,9 +1,11 @@
 """Reading source tables as streams, and running them into a warehouse."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass, replace
+from typing import Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,6 +38,17 @@ class Streams:
     poll_interval: str | None = None
     bytes_per_increment: int = 256 * 2**30
 
+    def with_partitions(self, count: int) -> Self:
+        """The same places in a copy of the session whose state and shuffles have ``count`` partitions."""
+        original = self.warehouse.spark
+        session = original.newSession()
+        for key, value in original.conf.getAll.items() - session.conf.getAll.items():
+            # Spark refuses settings that belong to the whole application, and those need no copy.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
+        session.conf.set("spark.sql.shuffle.partitions", count)
+        return replace(self, warehouse=Warehouse(session, self.warehouse.root))
+
     def static_tables(self) -> OrderBook:
         """The source tables as they are now, for joins."""
         return OrderBook.from_parquet(self.warehouse.spark, self.source)

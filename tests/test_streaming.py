@@ -132,6 +132,13 @@ def test_an_alert_waits_for_its_deadline_and_yields_only_to_a_timely_line(tmp_pa
     assert sorted_rows(fulfilment.line_alerts(warehouse), "order_id") == [(2,)]
 
 
+def test_a_stream_with_its_own_partition_count_inherits_settings_and_changes_none(spark, streams, settings):
+    settings({"fs.example.endpoint": "set at run time"})
+    own = streams.with_partitions(2).warehouse.spark.conf
+    assert (own.get("spark.sql.shuffle.partitions"), own.get("fs.example.endpoint")) == ("2", "set at run time")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_stream_that_lost_its_checkpoint_is_stopped_rather_than_skipping_rows(spark, warehouse):
     table = warehouse.table("numbers")
     append_once(table, spark.range(1), 5)
