@@ -6,8 +6,6 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from orderloom.sources.schemas import SOURCE_COLUMNS
-
 
 def rows_of(frame, *columns):
     """The rows as tuples, in the order in which Spark delivers them."""
@@ -43,9 +41,8 @@ def assert_matches_sql(frame, sql, folder, ordered=False):
 
 def _run_sql(folder, sql):
     with duckdb.connect() as connection:
-        for table in SOURCE_COLUMNS:
-            path = Path(folder) / f"{table}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
