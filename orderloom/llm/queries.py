@@ -3,10 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import line_dedup, mixing, quality_rules, secret_scan, text_measures
+from orderloom.llm import (
+    compression_classifier,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    piece_dropout,
+    quality_rules,
+    secret_scan,
+    text_measures,
+    threshold_search,
+    token_files,
+)
 from orderloom.llm.columns import let, or_empty, with_fields, words
 from orderloom.llm.tables import read_table
+from orderloom.llm.tokenizing import tokenize, vocabulary_path
+from orderloom.session import scratch_folder
 
+WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+END_OF_DOCUMENT = 2
+GOOD_SCORE = 0.3
 # Small sources, languages and topics are lifted towards the large ones without being made equal to them.
 MIX_TARGETS = {"source": mixing.Tempered(0.7), "lang": mixing.Tempered(0.7), "topic": mixing.Tempered(0.9)}
 
@@ -57,6 +74,41 @@ def quality_verdicts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Each document's chance of being good. The labels of a fifth of the ids are held out to measure accuracy."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = _texts(spark, path)
+    model = compression_classifier.fit_classifier(documents, read_table(spark, path, "labels").where(~held_out))
+    return compression_classifier.score_documents(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
+    """Each document's number of five-word shingles, and its group of documents that are at least 75% alike."""
+    return jaccard_join.near_duplicate_groups(_texts(spark, path))
+
+
+def token_file_index(spark: SparkSession, path: str) -> DataFrame:
+    """Write the corpus as token files, and read back each document's place, length and checksum."""
+    folder = scratch_folder(spark)
+    tokenized = tokenize(_texts(spark, path), vocabulary_path(WORD_VOCABULARY), END_OF_DOCUMENT, word_by_word=True)
+    token_files.write_token_files(tokenized, folder)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """The five best matches among all embeddings for every one whose id is divisible by 50."""
+    vectors = threshold_search.quantized(read_table(spark, path, "embeddings"))
+    return threshold_search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def dropout_encodings(spark: SparkSession, path: str) -> DataFrame:
+    """Each document's SentencePiece ids with a tenth of the merges skipped, and whether they decode to its text."""
+    return piece_dropout.encode_documents(_texts(spark, path), vocabulary_path(PIECE_MODEL))
+
+
 def source_mix(spark: SparkSession, path: str) -> DataFrame:
     """Each document's chance of being drawn into the balanced corpus, and whether it is."""
     drawn = balanced_draw(read_table(spark, path, "documents"))
