@@ -41,7 +41,7 @@ class RandomnessModel:
     def log_likelihood_ratio(self, token: Column) -> Column:
         """The evidence, in nats, that a token of letters, digits and ``+/_-`` is random."""
         table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in self.log_ratios)), ",").cast("array<double>")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda evidence, pair: evidence + table[pair])
+        return let(table, lambda ratios: F.aggregate(_transitions(token), F.lit(0.0), lambda nats, i: nats + ratios[i]))
 
 
 def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
