@@ -138,7 +138,8 @@ def _leader_pairs(entries: DataFrame, priority: Column, min_percent: int) -> Dat
     leaders = entries.groupBy("shingle").agg(F.min(F.struct(priority.alias("priority"), *_ENTRY)).alias("other"))
     followers = join_summary(entries, leaders, "shingle").where(F.col("label") != F.col("other.label"))
     best = F.max(F.struct("found", "other_id", "other_label")).alias("best")
-    pairs = _candidates(followers, min_percent).groupBy("doc_id", "label").agg(best)
+    meetings = followers.select(F.struct(*_ENTRY).alias("one"), "other")
+    pairs = _candidates(meetings, min_percent).groupBy("doc_id", "label").agg(best)
     return pairs.select("doc_id", "label", "best.other_id", "best.other_label")
 
 
@@ -172,25 +173,28 @@ def _remaining_pairs(entries: DataFrame, min_percent: int) -> DataFrame:
         "shingle", F.struct(*_ENTRY).alias("other"), every("outsiders").alias("row"), own("length").alias("column")
     )
     once = (F.col("other.label") == F.col("main_label")) | (F.col("other.label") < F.col("label"))
-    return _candidates(rows.join(columns, ["shingle", "row", "column"]).where(once), min_percent)
+    # Either document of a pair may be a list's outsider, and their meetings must be counted together.
+    sides = (F.struct(*_ENTRY), F.col("other"))
+    meetings = rows.join(columns, ["shingle", "row", "column"]).where(once)
+    return _candidates(meetings.select(F.greatest(*sides).alias("one"), F.least(*sides).alias("other")), min_percent)
 
 
 def _candidates(meetings: DataFrame, min_percent: int) -> DataFrame:
-    """Of entries that meet an ``other`` in a list, the pairs that do so often enough and early enough in both sets."""
-    overlap = _ceiling(min_percent * (F.col("size") + F.col("other.size")), 100 + min_percent)
-    needed = F.least("matches", "other.matches")
-
-    def leaves_room(side: str) -> Column:
-        spare = F.col(f"{side}size") - F.col(f"{side}unshared") - overlap
-        return (spare >= 0) & (F.col(f"{side}position") < spare + needed)
-
-    pair = ["doc_id", "label", F.col("other.doc_id").alias("other_id"), F.col("other.label").alias("other_label")]
-    return (
-        meetings.where(leaves_room("") & leaves_room("other."))
-        .groupBy(*pair, needed.alias("needed"))
-        .agg(F.count("*").alias("found"))
-        .where(F.col("found") >= F.col("needed"))
+    """The pairs whose entries, ``one`` and ``other``, meet in lists often enough and early enough in both sets."""
+    one, other = F.col("one"), F.col("other")
+    overlap = _ceiling(min_percent * (one["size"] + other["size"]), 100 + min_percent)
+    needed = F.least(one["matches"], other["matches"])
+
+    def leaves_room(entry: Column) -> Column:
+        spare = entry["size"] - entry["unshared"] - overlap
+        return (spare >= 0) & (entry["position"] < spare + needed)
+
+    pairs = (
+        meetings.where(leaves_room(one) & leaves_room(other))
+        .select(one["doc_id"], one["label"], other["doc_id"], other["label"], needed)
+        .toDF("doc_id", "label", "other_id", "other_label", "needed")
     )
+    return pairs.groupBy(pairs.columns).agg(F.count("*").alias("found")).where(F.col("found") >= F.col("needed"))
 
 
 def _verified(pairs: DataFrame, ranked: DataFrame, min_percent: int) -> DataFrame:

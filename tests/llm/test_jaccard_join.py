@@ -48,7 +48,7 @@ def test_chains_near_misses_and_odd_texts_match_brute_force(spark):
 def test_dense_overlaps_in_tiled_lists_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_TILE_ROWS", 16)
     chance = random.Random(6)
-    texts = [" ".join(map(str, chance.sample(range(26), chance.randint(3, 14)))) for _ in range(350)]
+    texts = [" ".join(map(str, chance.sample(range(21), chance.randint(3, 13)))) for _ in range(350)]
     expected = brute_force(texts, 1, 62)
     assert 50 < len({row[2] for row in expected}) < 320
     assert sorted_rows(jaccard_join.near_duplicate_groups(numbered(spark, texts), 1, 62)) == expected
