@@ -39,29 +39,32 @@ JUDGED_ENTRIES = """(
     FROM verdicts)"""
 
 
+# Aggregate: the mean rate, weighted by gross, in thousandths. DuckDB divides decimals as doubles, so it uses integers.
+MEAN_THOUSANDTHS = """coalesce(
+    sign(sum(gross * rate)) * sign(sum(gross))
+    * ((2 * abs(sum(gross * rate) * 10000000)::HUGEINT + abs(sum(gross) * 10000)::HUGEINT)
+       // nullif(2 * abs(sum(gross) * 10000)::HUGEINT, 0)), 0)"""
+
+STORED_RATE = "(if(thousandths > -10000, least(thousandths, 500), NULL)::INT * 0.001)::DECIMAL(4,3)"
+
+
 def derived_orders(contender: str = "promo_code") -> str:
-    """Curated orders before narrowing. DuckDB divides decimals as doubles, so the rate uses integers."""
+    """Curated orders before narrowing."""
     return f"""(
         WITH sums AS (
-            SELECT order_id, sum(net) AS net, (sum(gross * rate) * 10000000)::HUGEINT AS dividend,
-                   (sum(gross) * 10000)::HUGEINT AS divisor
-            FROM {PRICED_LINES} GROUP BY order_id),
+            SELECT order_id, sum(net) AS net, {MEAN_THOUSANDTHS} AS mean FROM {PRICED_LINES} GROUP BY order_id),
         leaders AS (
             SELECT DISTINCT ON (order_id) order_id, {contender}::VARCHAR AS leader
             FROM {PRICED_LINES} GROUP BY order_id, {contender} ORDER BY sum(gross) DESC, {contender})
-        SELECT o.*, net, leader,
+        SELECT o.*, net, leader, coalesce(mean, 0) AS thousandths,
                coalesce(['InProcess', 'Approved', 'Backordered', 'Rejected', 'Shipped'][greatest(status, 0)],
-                        'Unknown') AS status_desc,
-               least(coalesce(sign(dividend) * sign(divisor)
-                              * ((2 * abs(dividend) + abs(divisor)) // nullif(2 * abs(divisor), 0)), 0),
-                     500) AS thousandths
+                        'Unknown') AS status_desc
         FROM {TAXED_ORDERS} o LEFT JOIN sums USING (order_id) LEFT JOIN leaders USING (order_id))"""
 
 
-_ORDER_COLUMNS = """
+_ORDER_COLUMNS = f"""
     order_id, customer_id, order_date, channel, status, status_desc, territory_id, tax_region,
-    sub_total, tax_amt, freight, leader AS promo_code,
-    (if(thousandths > -10000, thousandths, NULL)::INT * 0.001)::DECIMAL(4,3) AS promo_rate,
+    sub_total, tax_amt, freight, leader AS promo_code, {STORED_RATE} AS promo_rate,
     try_cast(net AS DECIMAL(19,4)) AS total_due"""
 
 _JUDGED_ORDERS = f"""(

@@ -17,9 +17,6 @@ RATE = "decimal(4,3)"
 DISCOUNT_CAP = Decimal("0.5")
 TOLERANCE = Decimal("0.01")
 
-# A mean rate is clamped to this size, far beyond what any rate column can hold.
-_RATE_CLAMP = 1000
-
 
 def capped(discount: Column) -> Column:
     """The discount, at most the cap. Negative values and nulls stay as they are."""
@@ -56,13 +53,9 @@ def mean_rate(weighted_sum: Column, weight: Column) -> Column:
     """``weighted_sum / weight`` to three places, and 0 where that is undefined.
 
     Decimal division would round once to seven places and again to three, turning 0.01249996 into
-    0.013. Integer division rounds only once.
+    0.013. Dividing without the remainder rounds only once, however large the rate is.
     """
-    dividend, divisor = F.abs(weighted_sum), F.abs(weight)
-    thousandths = (
-        F.when(weight.isNull() | (weight == 0), 0)
-        .when(dividend > divisor * _RATE_CLAMP, _RATE_CLAMP * 1000)
-        .otherwise(F.call_function("div", dividend * 2000 + divisor, divisor * 2))
-    )
-    sign = F.when((weighted_sum < 0) != (weight < 0), -1).otherwise(1)
-    return (sign * thousandths * Decimal("0.001")).cast("decimal(7,3)")
+    dividend, divisor = F.abs(weighted_sum) * 2000 + F.abs(weight), F.abs(weight) * 2
+    thousandths = F.try_divide(dividend - F.try_mod(dividend, divisor), divisor).try_cast("decimal(32,0)")
+    step = F.when((weighted_sum < 0) != (weight < 0), Decimal("-0.001")).otherwise(Decimal("0.001"))
+    return F.when(weight != 0, thousandths * step).otherwise(0).cast("decimal(32,3)")

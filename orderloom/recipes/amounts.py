@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.curated import derive, staging
-from orderloom.functions.money import gross_amount, net_amount
+from orderloom.functions.money import RATE, gross_amount, net_amount
 from orderloom.sources.order_book import OrderBook
 
 
@@ -29,8 +29,8 @@ def discount_effects(spark: SparkSession, path: str) -> DataFrame:
 
 
 def order_promo_rates(spark: SparkSession, path: str) -> DataFrame:
-    """The gross-weighted discount rate of every order with lines."""
-    return _summaries_by_promo(spark, path).select("order_id", "promo_rate")
+    """The gross-weighted discount rate of every order with lines; null where a rate column cannot hold it."""
+    return _summaries_by_promo(spark, path).select("order_id", F.col("promo_rate").try_cast(RATE).alias("promo_rate"))
 
 
 def order_net_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -52,5 +52,4 @@ def dominant_products(spark: SparkSession, path: str) -> DataFrame:
 
 def _summaries_by_promo(spark: SparkSession, path: str) -> DataFrame:
     book = OrderBook.from_parquet(spark, path)
-    summaries = derive.order_summaries(derive.with_promo_code(book, book.lines), "promo_code")
-    return summaries.join(book.orders, "order_id", "left_semi")
+    return derive.order_summaries(derive.with_promo_code(book, book.lines), "promo_code")

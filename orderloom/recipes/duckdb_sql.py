@@ -1,6 +1,6 @@
 """What the recipes return, stated independently in DuckDB SQL for the tests."""
 
-from orderloom.curated.duckdb_sql import PRICED_LINES, TAXED_ORDERS, derived_orders
+from orderloom.curated.duckdb_sql import MEAN_THOUSANDTHS, PRICED_LINES, STORED_RATE, TAXED_ORDERS
 
 _REPORT_TIME = "TIMESTAMP '2014-07-01 12:00:00'"
 _ORDERS_WHERE = "SELECT order_id, customer_id, order_date, total_due FROM order_header WHERE"
@@ -111,15 +111,7 @@ BUYERS_PER_TERRITORY = "SELECT territory_id, count(DISTINCT customer_id) AS buye
 ORDER_BOOK_TOTALS = "SELECT count(*) AS orders, coalesce(sum(total_due), 0) AS total_due FROM order_header"
 
 MEAN_DISCOUNT_PER_PRODUCT = f"""
-    WITH sums AS (
-        SELECT product_id, (sum(gross * rate) * 10000000)::HUGEINT AS dividend,
-               nullif(sum(gross) * 10000, 0)::HUGEINT AS divisor
-        FROM {PRICED_LINES} GROUP BY product_id)
-    SELECT product_id,
-           coalesce(sign(dividend) * sign(divisor)
-                    * least((2 * abs(dividend) + abs(divisor)) // (2 * abs(divisor)), 1000000), 0)::INT
-           * 0.001 AS mean_rate
-    FROM sums"""
+    SELECT product_id, {MEAN_THOUSANDTHS}::DECIMAL(32,0) * 0.001 AS mean_rate FROM {PRICED_LINES} GROUP BY product_id"""
 
 PROMO_CODES_PER_PRODUCT = f"""
     SELECT product_id, string_agg(code, ',' ORDER BY code) AS promo_codes
@@ -222,12 +214,14 @@ DISCOUNT_EFFECTS = f"""
     FROM {PRICED_LINES}"""
 
 ORDER_PROMO_RATES = f"""
-    SELECT order_id, greatest(thousandths, -1000000)::INT * 0.001 AS promo_rate
-    FROM {derived_orders()} WHERE net IS NOT NULL"""
+    SELECT order_id, {STORED_RATE} AS promo_rate
+    FROM (SELECT order_id, {MEAN_THOUSANDTHS} AS thousandths FROM {PRICED_LINES} GROUP BY order_id)"""
 
 ORDER_NET_TOTALS = f"SELECT order_id, sum(net) AS total_due FROM {PRICED_LINES} GROUP BY order_id"
 
-DOMINANT_PROMOS = f"SELECT order_id, leader AS promo_code FROM {derived_orders()} WHERE net IS NOT NULL"
+DOMINANT_PROMOS = f"""
+    SELECT DISTINCT ON (order_id) order_id, promo_code FROM {PRICED_LINES}
+    GROUP BY order_id, promo_code ORDER BY sum(gross) DESC, promo_code"""
 
 DOMINANT_PRODUCTS = """
     SELECT DISTINCT ON (order_id) order_id, product_id FROM order_detail

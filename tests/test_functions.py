@@ -56,7 +56,8 @@ def test_mean_rate_is_rounded_once_and_half_away_from_zero(spark):
         ("-1250", "-100000"): "0.013",
         ("-0.0000001", "1"): "0",
         ("5", "0"): "0",
-        ("-1E25", "0.0001"): "-1000",
+        ("-50", "0.0001"): "-500000",
+        ("-1E24", "0.0003"): "-3333333333333333333333333333.333",
     }
     inputs = [tuple(map(Decimal, case)) for case in cases]
     rates = evaluate(spark, "a decimal(38,7), b decimal(38,4)", inputs, money.mean_rate(F.col("a"), F.col("b")))
