@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.clock import Period, day_of
@@ -12,18 +12,20 @@ from orderloom.sources.order_book import OrderBook
 # A day is a sale peak if it beats the median of the same weekday in the nearby weeks by this factor.
 _PEAK_FACTOR = 1.25
 _NEARBY_WEEKS = 4
+# A day of this age weighs a quarter as much as yesterday.
+_AGE_SCALE_DAYS = 730
 
 
-def category_demand_forecast(
-    book: OrderBook, first_day: date, days: int = 28, history_weeks: int = 52
-) -> DataFrame:
+def category_demand_forecast(book: OrderBook, first_day: date, days: int = 28) -> DataFrame:
     """Forecast each category's units for ``days`` days from ``first_day``, beside the actual units.
 
     The forecast is a straight line per category times a weekday pattern that all categories share. Both are
-    fitted on the ordinary days before ``first_day``, so that past sale peaks do not lift the forecast.
+    fitted on all ordinary days before ``first_day``, so that past sale peaks do not lift the forecast. The
+    line weighs a day less the older it is.
     """
     start = datetime.combine(first_day, time.min)
-    period = Period(start - timedelta(weeks=history_weeks), start + timedelta(days=days))
+    first_order = book.orders.where("online_flag").agg(F.min("order_date")).first()[0] or start
+    period = Period(min(first_order, start), start + timedelta(days=days))
     demand = checkpoint(
         daily_units(book, period).withColumns(
             {"weekday": F.dayofweek("day"), "days_ahead": F.datediff("day", F.lit(first_day))}
@@ -31,15 +33,7 @@ def category_demand_forecast(
     )
     past = demand.where(F.col("days_ahead") < 0)
     weekday_levels = _ordinary_days(past)
-    relative_units = F.try_divide("units", "weekday_level")
-    lines = (
-        past.join(weekday_levels, "day")
-        .groupBy("category_id")
-        .agg(
-            F.coalesce(F.regr_intercept(relative_units, "days_ahead"), F.avg(relative_units)).alias("intercept"),
-            F.coalesce(F.regr_slope(relative_units, "days_ahead"), F.lit(0)).alias("slope"),
-        )
-    )
+    lines = _trend_lines(past.join(weekday_levels, "day").where(F.col("weekday_level") > 0))
     forecast = (F.col("intercept") + F.col("slope") * F.col("days_ahead")) * F.col("weekday_level")
     return (
         demand.where(F.col("days_ahead") >= 0)
@@ -69,6 +63,19 @@ def daily_units(book: OrderBook, period: Period) -> DataFrame:
     return calendar.join(sold, ["category_id", "day"], "left").fillna(0, "units")
 
 
+def _trend_lines(days: DataFrame) -> DataFrame:
+    """Each category's ``intercept`` and ``slope``, by weighted least squares on units relative to the weekday's."""
+    x, y = F.col("days_ahead").cast("double"), F.col("units") / F.col("weekday_level")
+    weight = F.pow(1 - x / _AGE_SCALE_DAYS, -2)
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    fitted = F.try_divide(mean(x * y) - mean(x) * mean(y), mean(x * x) - mean(x) * mean(x))
+    slope = F.coalesce(F.when(F.count("*") > 1, fitted), F.lit(0.0))
+    return days.groupBy("category_id").agg((mean(y) - slope * mean(x)).alias("intercept"), slope.alias("slope"))
+
+
 def _ordinary_days(past: DataFrame) -> DataFrame:
     """The days since the first sale that were no peak, each with its weekday's mean units over such days."""
     same_weekday = Window.partitionBy("weekday")

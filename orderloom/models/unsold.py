@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.clock import Period, before, days_crossed, timestamp
+from orderloom.functions.money import total
 from orderloom.functions.products import is_on_sale, is_retired
 from orderloom.models.scoring import feature_array, learn_probability, order_age, with_snapshots
 from orderloom.operators.joins import with_presence
@@ -37,12 +38,15 @@ def _products_on_sale(book: OrderBook, cutoff: datetime, replays: int) -> DataFr
         "online_ever": online & (age >= 0),
         "trade_ever": ~online & (age >= 0),
     }
+    # Every period is a whole number of weeks, so lines are counted per week before they are replayed.
+    week_start = (F.floor(F.col("age") / ROLLING_WEEK.days) * ROLLING_WEEK.days).alias("age")
+    weekly = book.lines.join(orders, "order_id").groupBy("product_id", "online_flag", week_start).count()
     history = (
-        with_snapshots(book.lines.join(orders, "order_id"), ROLLING_WEEK.days, replays)
+        with_snapshots(weekly, ROLLING_WEEK.days, replays)
         .groupBy("product_id", "days_back")
         .agg(
             F.bool_or(online & age.between(-ROLLING_WEEK.days, -1)).alias("sold_next_week"),
-            *[F.count_if(test).alias(name) for name, test in sales.items()],
+            *[total("count", test).alias(name) for name, test in sales.items()],
         )
     )
     moment = timestamp(cutoff) - F.make_dt_interval("days_back")

@@ -172,6 +172,21 @@ def test_the_demand_forecast_beats_repeating_the_last_week(spark, sample, sample
     assert [row[2] for row in blind] == pytest.approx([row[2] for row in forecast])
 
 
+def test_orders_older_than_a_year_reach_the_forecast(make_book):
+    def forecast(old_units):
+        ages = range(1, 800)
+        book = make_book(
+            order_header=[{"order_date": NOON - timedelta(days=age)} for age in ages],
+            order_detail=[{"order_id": age, "order_qty": old_units if age > 400 else 10} for age in ages],
+            product=[{"subcategory_id": 1}],
+            product_subcategory=rows("category_id name", (1, "Road Bikes")),
+        )
+        return demand.category_demand_forecast(book, NOON.date(), days=1).first().forecast_units
+
+    assert forecast(old_units=10) == pytest.approx(10)
+    assert forecast(old_units=5) > 10.5
+
+
 @pytest.mark.parametrize(
     "model",
     [
