@@ -1,62 +1,79 @@
 """First come, first served, where a claimant gets all the keys it asks for or none of them."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.components import connected_components
 from orderloom.operators.joins import join_summary
-from orderloom.session import checkpoint
+from orderloom.session import checkpoint, shuffle_partitions
 
+# Waves go on while each leaves at most this share of the open claims.
+_WORTHWHILE_WAVE = 0.9
+_WINNERS_PER_BATCH = 10_000
 
-def grant_in_order(
-    claims: DataFrame, claimant: str, key: Sequence[str], plain_waves: int = 4, chain_step: int = 100_000
-) -> DataFrame:
-    """The claimants that succeed when served one by one in ascending order, as the column ``claimant``.
+
+def grant_in_order(claims: DataFrame, claimant: str, key: Sequence[str]) -> DataFrame:
+    """The claimants that succeed when served one by one in ascending order, as the integer column ``claimant``.
 
     A claimant fails if an earlier, successful one holds any of its keys, and a failure takes no keys.
     Each wave grants, in parallel, everyone who is first in line for all their keys, and drops those they
-    block. Ordinary conflicts end within a few waves. Only a chain, in which each outcome depends on the
-    one before, lasts longer: after ``plain_waves``, a wave also walks the oldest ``chain_step`` open
-    claims in order, and later waves deal with the rest.
+    block, which settles even a very hot key at once. Once waves achieve little, what is left are chains in
+    which each outcome depends on the one before. Chains that share no key are then walked side by side.
     """
-    open_claims = checkpoint(claims.select(F.col(claimant).alias("_claimant"), *key))
-    granted = [open_claims.select("_claimant").limit(0)]
-    while not open_claims.isEmpty():
-        first_in_line = open_claims.groupBy(*key).agg(F.min("_claimant").alias("_first"))
-        winners = (
-            join_summary(open_claims, first_in_line, key)
-            .groupBy("_claimant")
-            .agg(F.min("_first").alias("_first"))
-            .where(F.col("_first") == F.col("_claimant"))
-            .select("_claimant")
-        )
-        if len(granted) > plain_waves:
-            winners = winners.union(_walk_oldest(open_claims, list(key), chain_step)).distinct()
-        granted.append(checkpoint(winners))
+    open_claims = checkpoint(claims.select(F.col(claimant).cast("bigint").alias("_claimant"), *key))
+    granted, left = [open_claims.select("_claimant").limit(0)], open_claims.count()
+    while left:
+        granted.append(checkpoint(_unopposed(open_claims, key)))
         taken = open_claims.join(granted[-1], "_claimant", "left_semi").select(*key)
         decided = open_claims.join(taken, list(key), "left_semi").select("_claimant").distinct()
         open_claims = checkpoint(join_summary(open_claims, decided, "_claimant", "left_anti"))
+        earlier, left = left, open_claims.count()
+        if left > _WORTHWHILE_WAVE * earlier:
+            granted.append(checkpoint(_chains(open_claims, key).mapInArrow(_walker(), "_claimant bigint")))
+            break
     return reduce(DataFrame.union, granted).toDF(claimant)
 
 
-def _walk_oldest(open_claims: DataFrame, key: list[str], step: int) -> DataFrame:
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        oldest = sorted(row for batch in batches for row in batch[["_claimant", *key]].itertuples(index=False))
-        if len(oldest) == step:
-            # The last claimant may have further claims beyond the step, so it waits for the next wave.
-            oldest = [claim for claim in oldest if claim[0] != oldest[-1][0]]
-        taken, winners = set(), []
-        for claimant, claims in groupby(oldest, itemgetter(0)):
-            keys = {claim[1:] for claim in claims}
-            if taken.isdisjoint(keys):
-                taken |= keys
-                winners.append(claimant)
-        yield pd.DataFrame({"_claimant": winners})
-
-    oldest = open_claims.orderBy("_claimant").limit(step).coalesce(1)
-    return oldest.mapInPandas(walk, open_claims.select("_claimant").schema)
+def _with_first_in_line(claims: DataFrame, key: Sequence[str]) -> DataFrame:
+    return join_summary(claims, claims.groupBy(*key).agg(F.min("_claimant").alias("_first")), key)
+
+
+def _unopposed(claims: DataFrame, key: Sequence[str]) -> DataFrame:
+    earliest = _with_first_in_line(claims, key).groupBy("_claimant").agg(F.min("_first").alias("_first"))
+    return earliest.where(F.col("_first") == F.col("_claimant")).select("_claimant")
+
+
+def _chains(claims: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The claims of each group of rivals together and in order, with different groups spread over tasks."""
+    rivals = connected_components(_with_first_in_line(claims, key).select("_claimant", "_first"))
+    labelled = claims.join(rivals.toDF("_claimant", "_chain"), "_claimant", "left")
+    chained = labelled.select(F.coalesce("_chain", "_claimant").alias("_chain"), "_claimant", *key)
+    spread = chained.repartition(shuffle_partitions(claims.sparkSession), "_chain")
+    return spread.sortWithinPartitions("_chain", "_claimant")
+
+
+def _walker() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task that walks chains. As a closure it travels with the job, so executors need not have this package."""
+
+    def winners(batches: Iterator[pa.RecordBatch]) -> Iterator[int]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for _, chain in groupby(rows, itemgetter(0)):
+            taken = set()
+            for claimant, claims in groupby(chain, itemgetter(1)):
+                keys = {claim[2:] for claim in claims}
+                if taken.isdisjoint(keys):
+                    taken |= keys
+                    yield claimant
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = winners(batches)
+        while some := list(islice(found, _WINNERS_PER_BATCH)):
+            yield pa.record_batch({"_claimant": some})
+
+    return walk

@@ -80,11 +80,11 @@ def test_claims_are_granted_as_if_served_one_by_one(spark):
     assert sorted_rows(granted) == served_one_by_one(claims)
 
 
-def test_a_chain_of_claims_longer_than_one_step_is_settled_exactly(spark):
-    claims = [(claimant, claimant + extra) for claimant in range(500) for extra in (0, 1)]
-    rows = literal_rows(spark, claims, "who bigint, seat int")
-    granted = grant_in_order(rows, "who", ["seat"], plain_waves=1, chain_step=403)
+def test_independent_chains_of_claims_are_settled_exactly_in_different_tasks(spark):
+    claims = [(claimant, claimant + claimant // 500 + extra) for claimant in range(8000) for extra in (0, 1)]
+    granted = grant_in_order(literal_rows(spark, claims, "result bigint, seat int"), "result", ["seat"])
     assert sorted_rows(granted) == served_one_by_one(claims)
+    assert largest_task_share(granted) < 1 / 2
 
 
 @pytest.mark.parametrize("wide", [6, 1000])
