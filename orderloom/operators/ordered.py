@@ -1,8 +1,8 @@
 """Row numbers, running totals and predecessors within groups of any size.
 
 A window function sorts each group in one task. These operators first measure whether that would overload
-a task. If so they cut the sort order into slices of similar size, run the window in each slice of each
-group, and carry one summary row per slice forward into the later slices. The result is the same.
+a task. They cut the sort order of just those groups into slices of similar size, run the window in each
+slice, and carry one summary row per slice forward into the later slices. The result is the same.
 
 Keys and order columns must not be null. Order columns are numeric, and all but the last are integers.
 The input is read several times, so checkpoint one that is costly to compute.
@@ -41,9 +41,10 @@ def with_running_totals(
 
     A total covers the key's rows up to and including all that tie with the row.
     """
-    if (sliced := _sliced_if_skewed(rows, key, order)) is None:
-        window = _window(key, order)
-        return rows.withColumns({name: F.sum(column).over(window) for name, column in totals.items()})
+    ordinary, sliced = _split_off_hot_keys(rows, key, order)
+    result = ordinary.withColumns({name: F.sum(column).over(_window(key, order)) for name, column in totals.items()})
+    if sliced is None:
+        return result
 
     part = [*key, _SLICE]
     earlier_slices = _window(key, [_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
@@ -58,14 +59,18 @@ def with_running_totals(
         name: F.sum(column).over(_window(part, order)) + F.coalesce(F.col(_CARRIED)[name], F.lit(0))
         for name, column in totals.items()
     }
-    return sliced.join(carried, part, "left").withColumns(sums).drop(_SLICE, _CARRIED)
+    return result.unionByName(sliced.join(carried, part, "left").withColumns(sums).drop(_SLICE, _CARRIED))
 
 
-def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add a struct of the ``order`` columns of the key's preceding row; null for its first row."""
-    position = F.struct(*order)
-    if (sliced := _sliced_if_skewed(rows, key, order)) is None:
-        return rows.withColumn(name, F.lag(position).over(_window(key, order)))
+def with_previous(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str, values: Sequence[str] = ()
+) -> DataFrame:
+    """Add a struct of the ``order`` and ``values`` columns of the key's preceding row; null for its first row."""
+    position = F.struct(*order, *values)
+    ordinary, sliced = _split_off_hot_keys(rows, key, order)
+    result = ordinary.withColumn(name, F.lag(position).over(_window(key, order)))
+    if sliced is None:
+        return result
 
     part = [*key, _SLICE]
     carried = (
@@ -75,25 +80,30 @@ def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], nam
         .where(F.col(_CARRIED).isNotNull())
     )
     previous = F.coalesce(F.lag(position).over(_window(part, order)), _CARRIED)
-    return sliced.join(carried, part, "left").withColumn(name, previous).drop(_SLICE, _CARRIED)
+    return result.unionByName(sliced.join(carried, part, "left").withColumn(name, previous).drop(_SLICE, _CARRIED))
 
 
 def _window(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(*order)
 
 
-def _sliced_if_skewed(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Slice the rows at the quantiles of their order, unless no key would overload a task."""
+def _split_off_hot_keys(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The ordinary rows, and those of keys that would overload a task, sliced at the quantiles of their order."""
     slices = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
     # Counting rows per hash of the key reads only the key and shuffles next to nothing.
-    loads = rows.groupBy(F.pmod(F.xxhash64(*key), slices)).count()
-    largest, overall = loads.agg(F.max("count"), F.sum("count")).first()
-    if overall is None or largest <= max(SMALL_GROUP_ROWS, _SLICES_PER_TASK * overall / slices):
-        return None
+    key_hash = F.pmod(F.xxhash64(*key), slices)
+    loads = dict(rows.groupBy(key_hash).count().collect())
+    bearable = max(SMALL_GROUP_ROWS, _SLICES_PER_TASK * sum(loads.values()) / slices)
+    hot_loads = {value: load for value, load in loads.items() if load > bearable}
+    if not hot_loads:
+        return rows, None
+    hot = rows.where(key_hash.isin(*hot_loads))
     # As in a range partitioning, a sample places the cuts. They decide the balance, never the result.
-    sample = rows.sample(min(1.0, _SAMPLE_PER_SLICE * slices / overall), seed=0)
-    shares = [step / slices for step in range(slices + 1)]
-    return _sliced(rows, dict(zip(order, sample.approxQuantile(list(order), shares, 0.25 / slices))))
+    sample = hot.sample(min(1.0, _SAMPLE_PER_SLICE * slices / sum(hot_loads.values())), seed=0)
+    cuts = sample.approxQuantile(list(order), [step / slices for step in range(slices + 1)], 0.25 / slices)
+    return rows.where(~key_hash.isin(*hot_loads)), _sliced(hot, dict(zip(order, cuts)))
 
 
 def _sliced(rows: DataFrame, cuts_by_column: Mapping[str, Sequence[float]]) -> DataFrame:
