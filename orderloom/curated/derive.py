@@ -12,6 +12,7 @@ from orderloom.curated.specs import LINE_AMOUNT, SALES_ORDER, SALES_ORDER_LINE
 from orderloom.functions.money import capped, discount_rate, gross_amount, mean_rate, net_amount
 from orderloom.functions.orders import channel, status_description
 from orderloom.functions.promo import curated_code
+from orderloom.operators.joins import optional_join, salted_join
 from orderloom.operators.ordered import with_row_number
 from orderloom.sources.order_book import OrderBook
 
@@ -32,8 +33,8 @@ def sales_order_lines(book: OrderBook, loaded_at: datetime | None = None) -> Dat
 
 def with_parents(book: OrderBook, lines: DataFrame) -> DataFrame:
     """Keep the lines whose order and product exist. They keep their numbers, which may then have gaps."""
-    kept = lines.join(book.orders, "order_id", "left_semi").join(book.products, "product_id", "left_semi")
-    return kept.select(lines.columns)
+    kept = lines.join(book.orders, "order_id", "left_semi")
+    return salted_join(kept, book.products, "product_id", book.hot_products, "left_semi").select(lines.columns)
 
 
 def numbered_lines(lines: DataFrame, *carried: str) -> DataFrame:
@@ -63,8 +64,9 @@ def with_promo_code(book: OrderBook, lines: DataFrame) -> DataFrame:
 
 def with_tax_region(book: OrderBook, orders: DataFrame) -> DataFrame:
     """Add ``tax_region``: the ship-to state's code, else the start of the order's territory group."""
+    addresses = book.addresses.withColumnRenamed("address_id", "ship_to_address_id")
     return (
-        orders.join(book.addresses.withColumnRenamed("address_id", "ship_to_address_id"), "ship_to_address_id", "left")
+        optional_join(orders, addresses, "ship_to_address_id", spread_by="order_id")
         .join(book.states, "state_province_id", "left")
         .join(book.territories, "territory_id", "left")
         .select(

@@ -24,7 +24,7 @@ def total_mismatches(orders: DataFrame, lines: DataFrame, tolerance: Decimal = T
 
 def expected_mismatches(book: OrderBook, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """The mismatches that loading every line with a product would give, from one pass over the source."""
-    lines = with_line_amount(with_presence(book.lines, book.products.select("product_id"), "loads"))
+    lines = with_line_amount(with_presence(book.lines, book.products.select("product_id"), "loads", book.hot_products))
     totals = lines.groupBy("order_id").agg(
         F.sum(net_amount()).try_cast(MONEY).alias("header_total_due"),
         F.sum(F.when(F.col("loads"), F.col("line_amount"))).alias("lines_total_due"),

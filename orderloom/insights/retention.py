@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.clock import Period, before, day_of, days_crossed, report_time, timestamp
 from orderloom.functions.customers import segment, store_first_name
 from orderloom.operators.components import connected_components
-from orderloom.operators.joins import join_summary, with_presence
+from orderloom.operators.joins import join_summary, optional_join, with_presence
 from orderloom.reports.customers import GAP, with_names
 from orderloom.session import checkpoint
 from orderloom.sources.order_book import OrderBook
@@ -103,9 +103,9 @@ def linked_account_groups(book: OrderBook, as_of: datetime | None = None) -> Dat
     home_stores = both.groupBy("person_id").agg(F.min("store_id").alias("home_store_id"))
     chains = connected_components(join_summary(both, home_stores, "person_id").drop("person_id"))
     anchored = (
-        join_summary(book.accounts, home_stores, "person_id", "left")
+        optional_join(book.accounts, home_stores.hint("rebalance"), "person_id", spread_by="customer_id")
         .withColumn("node", F.coalesce("store_id", "home_store_id"))
-        .join(chains, "node", "left")
+        .transform(optional_join, chains, "node", spread_by="customer_id")
         .select(
             "customer_id",
             F.when(F.col("node").isNotNull(), "store")

@@ -11,6 +11,7 @@ from orderloom.functions.clock import before, hours_crossed, month_of, report_ti
 from orderloom.functions.money import DISCOUNT_CAP, MONEY, MONEY_SUM, gross_amount, net_amount, total
 from orderloom.functions.orders import OPEN_STATUSES, channel, is_unpriced, status_description
 from orderloom.functions.products import is_retired
+from orderloom.operators.joins import salted_join
 from orderloom.operators.ranking import top_per_group
 from orderloom.operators.sketching import for_sketching
 from orderloom.reports.customers import with_region
@@ -37,8 +38,8 @@ def revenue_at_risk_rollup(book: OrderBook) -> DataFrame:
     regions = with_region(book, book.accounts).select("customer_id", "region")
     at_risk = is_unpriced() | is_retired(F.col("order_date"))
     months = (
-        book.lines.join(book.products.select("product_id", "sell_end_date"), "product_id")
-        .join(book.orders.join(regions, "customer_id", "left"), "order_id")
+        salted_join(book.lines, book.products.select("product_id", "sell_end_date"), "product_id", book.hot_products)
+        .join(salted_join(book.orders, regions, "customer_id", book.hot_customers, "left"), "order_id")
         .groupBy("region", month_of("order_date").alias("order_month"))
         .agg(
             F.sum("line_total").alias("revenue"),

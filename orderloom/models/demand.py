@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.clock import Period, day_of
+from orderloom.operators.joins import salted_join
 from orderloom.session import checkpoint
 from orderloom.sources.order_book import OrderBook
 
@@ -54,7 +55,7 @@ def daily_units(book: OrderBook, period: Period) -> DataFrame:
     sold = (
         book.lines.where(F.col("order_qty") > 0)
         .join(book.orders.where(F.col("online_flag") & period.holds("order_date")), "order_id")
-        .join(categories, "product_id")
+        .transform(salted_join, categories, "product_id", book.hot_products)
         .groupBy("category_id", day_of("order_date").alias("day"))
         .agg(F.sum("order_qty").alias("units"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.clock import Period, before, timestamp
 from orderloom.functions.products import is_on_sale
-from orderloom.operators.joins import join_summary
+from orderloom.operators.joins import join_summary, salted_join
 from orderloom.operators.ordered import with_row_number
 from orderloom.operators.ranking import top_per_group
 from orderloom.reports.customers import GAP
@@ -22,6 +22,7 @@ from orderloom.sources.order_book import OrderBook
 
 _CATALOG = "catalog"
 _PLACES_PER_ROW = 1024
+_CROWDED_PLACES = 32
 
 
 def win_back_recommendations(book: OrderBook, cutoff: datetime, n: int = 5, smoothing: float = 6) -> DataFrame:
@@ -39,7 +40,10 @@ def win_back_recommendations(book: OrderBook, cutoff: datetime, n: int = 5, smoo
     owned = join_summary(purchases, lapsed.select("customer_id"), "customer_id", "left_semi")
 
     shelved = checkpoint(_shelved_products(book, purchases, cutoff))
-    candidates = _places_to_score(book, owned, n).join(shelved, ["shelf", "place"])
+    # Nearly every customer asks for a shelf's first places.
+    crowded = F.col("place") <= _CROWDED_PLACES
+    places = _places_to_score(book, owned, n)
+    candidates = salted_join(places, shelved, ["shelf", "place"], crowded, spread_by="customer_id")
     taste = F.when(F.col("shelf") != _CATALOG, F.try_divide("purchases", "shelf_share"))
     scores = (
         candidates.groupBy("customer_id", "product_id")

@@ -10,6 +10,7 @@ from orderloom.functions.money import DISCOUNT_CAP, amounts_agree
 from orderloom.functions.orders import REJECTED, SHIPPED, is_unpriced
 from orderloom.functions.products import is_retired
 from orderloom.models.scoring import feature_array, learn_probability
+from orderloom.operators.joins import salted_join
 from orderloom.session import checkpoint
 from orderloom.sources.order_book import OrderBook
 
@@ -33,8 +34,9 @@ def order_rejection_risk(book: OrderBook, cutoff: datetime, decided_only: bool =
 
 
 def _with_features(book: OrderBook, orders: DataFrame) -> DataFrame:
+    products = book.products.select("product_id", "sell_end_date", "list_price")
     contents = (
-        book.lines.join(book.products.select("product_id", "sell_end_date", "list_price"), "product_id", "left")
+        salted_join(book.lines, products, "product_id", book.hot_products, "left")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("line_count"),
@@ -65,5 +67,5 @@ def _with_features(book: OrderBook, orders: DataFrame) -> DataFrame:
         "absent_account": F.col("is_reseller").isNull(),
         "reseller": F.col("is_reseller"),
     }
-    joined = orders.join(accounts, "customer_id", "left").join(contents, "order_id", "left")
+    joined = salted_join(orders, accounts, "customer_id", book.hot_customers, "left").join(contents, "order_id", "left")
     return joined.select(*orders.columns, feature_array(features))

@@ -1,10 +1,19 @@
 """Joins in shapes that shuffle little, and that adaptive execution can split when one key is hot."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.session import shuffle_partitions
+
+# A key is hot if it holds this share of a sample, so there are at most 200 hot keys.
+_HOT_SHARE = 0.005
+_SAMPLE_ROWS = 20_000
+_SAMPLE_FRACTION = 0.01
+_MAX_SALTS = 1024
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -35,7 +44,47 @@ def in_range_of(rows: DataFrame, key: str) -> Column:
     return F.col(key).between(lowest, highest)
 
 
-def with_presence(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+def with_presence(rows: DataFrame, keys: DataFrame, flag: str, hot: Column | None = None) -> DataFrame:
     """Add the boolean ``flag``: whether the row's key is among ``keys``, which holds each key once."""
-    marked = rows.join(keys.withColumn(flag, F.lit(True)), keys.columns, "left")
+    marked = salted_join(rows, keys.withColumn(flag, F.lit(True)), keys.columns, hot, "left")
     return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+
+
+def salted_join(
+    rows: DataFrame,
+    others: DataFrame,
+    on: str | Sequence[str],
+    hot: Column | None,
+    how: str = "inner",
+    spread_by: str = "order_id",
+) -> DataFrame:
+    """An inner or left join that deals the rows of a ``hot`` key out to many tasks, each with a copy of its partner.
+
+    Adaptive execution splits a key by its compressed bytes, and so overlooks one whose rows compress well.
+    """
+    on = [on] if isinstance(on, str) else list(on)
+    if hot is None:
+        return rows.join(others, on, how)
+    salts = F.when(hot, min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)).otherwise(1)
+    copies = others.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts)).join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, key: str, partner: DataFrame) -> Column | None:
+    """A test for the keys that :func:`salted_join` should spread, from a small sample of ``rows``.
+
+    None if there are none, or if ``partner`` is small enough for Spark to broadcast it.
+    """
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if int(partner._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold:
+        return None
+    sample = Counter(value for (value,) in rows.select(key).sample(_SAMPLE_FRACTION, seed=0).take(_SAMPLE_ROWS))
+    hot = [value for value, count in sample.items() if count > max(1, _HOT_SHARE * sample.total())]
+    return F.col(key).isin(hot) if hot else None
+
+
+def optional_join(rows: DataFrame, others: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join on a key that is often null. Rows without one are spread by another column, and match nothing."""
+    stand_in = F.coalesce(key, F.xxhash64(spread_by))
+    matches = (stand_in == F.col("_other_key")) & F.col(key).isNotNull()
+    return rows.join(others.withColumnRenamed(key, "_other_key"), matches, "left").drop("_other_key")

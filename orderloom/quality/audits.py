@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.clock import MICROSECOND, day_of, epoch_micros
 from orderloom.functions.money import MONEY_SUM, TOLERANCE, total
 from orderloom.functions.orders import channel
-from orderloom.operators.joins import join_summary
+from orderloom.operators.joins import join_summary, salted_join
 from orderloom.operators.ordered import with_previous, with_running_totals
 from orderloom.operators.proximity import count_nearby
 from orderloom.session import checkpoint
@@ -88,7 +88,7 @@ def price_outlier_lines(book: OrderBook, factor: int = 10) -> DataFrame:
     )
     price, median = F.col("unit_price"), F.col("median_price")
     return (
-        join_summary(priced, medians, "product_id")
+        salted_join(priced, medians.hint("rebalance"), "product_id", book.hot_products)
         .where((price >= median * factor) | (price * factor <= median))
         .select("detail_id", "order_id", "product_id", "unit_price", "median_price")
     )

@@ -59,14 +59,14 @@ def repair_orphans(book: OrderBook, warehouse: Warehouse) -> DataFrame:
     Orders without an account go first, and their lines with them. Removed rows are quarantined whole. The
     three foreign keys are revalidated on the written rows before anything is published.
     """
-    orders = with_presence(book.orders, book.accounts.select("customer_id"), "has_account")
+    orders = with_presence(book.orders, book.accounts.select("customer_id"), "has_account", book.hot_customers)
     orders = _with_reason(orders, {"customer_absent": (~F.col("has_account"), "customer_id")})
     order_split = stage_split(warehouse, "order_header", orders.drop("has_account"), "reason", "missing_key")
 
     fates = order_split.kept.select("order_id", F.lit(True).alias("order_kept")).unionByName(
         order_split.set_aside.select("order_id", F.lit(False).alias("order_kept"))
     )
-    lines = with_presence(book.lines, book.products.select("product_id"), "has_product")
+    lines = with_presence(book.lines, book.products.select("product_id"), "has_product", book.hot_products)
     line_reasons = {
         "order_absent": (F.col("order_kept").isNull(), "order_id"),
         "order_removed": (~F.col("order_kept"), "order_id"),

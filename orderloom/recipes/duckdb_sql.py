@@ -1,6 +1,6 @@
 """What the recipes return, stated independently in DuckDB SQL for the tests."""
 
-from orderloom.curated.duckdb_sql import MEAN_THOUSANDTHS, PRICED_LINES, STORED_RATE, TAXED_ORDERS
+from orderloom.curated.duckdb_sql import MEAN_THOUSANDTHS, PRICED_LINES, STORED_RATE, TAXED_ORDERS, derived_orders
 
 _REPORT_TIME = "TIMESTAMP '2014-07-01 12:00:00'"
 _ORDERS_WHERE = "SELECT order_id, customer_id, order_date, total_due FROM order_header WHERE"

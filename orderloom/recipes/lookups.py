@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.clock import Period, day_of, timestamp
 from orderloom.functions.money import DISCOUNT_CAP
-from orderloom.operators.joins import with_presence
+from orderloom.operators.joins import salted_join, with_presence
 from orderloom.operators.ranking import top_per_group
 from orderloom.reports.customers import GAP
 from orderloom.reports.queries import REPORT_TIME
@@ -15,7 +15,7 @@ from orderloom.sources.order_book import OrderBook
 def sales_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Each line whose order and product exist, with the order's date and the product's SKU."""
     book = OrderBook.from_parquet(spark, path)
-    sales = book.lines.join(book.orders, "order_id").join(book.products, "product_id")
+    sales = salted_join(book.lines.join(book.orders, "order_id"), book.products, "product_id", book.hot_products)
     return sales.select("detail_id", "order_date", F.col("product_number").alias("sku"), "line_total")
 
 

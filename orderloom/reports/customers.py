@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.clock import timestamp
 from orderloom.functions.customers import segment, store_first_name
 from orderloom.functions.text import folded
+from orderloom.operators.joins import optional_join
 from orderloom.sources.order_book import OrderBook
 
 # A customer without an online order for this long is in the conversion gap.
@@ -18,7 +19,8 @@ def with_names(book: OrderBook, accounts: DataFrame) -> DataFrame:
     """Add the name parts and edit times of each row's person and store; null where one is absent."""
     persons = book.persons.withColumnRenamed("modified_date", "person_modified")
     stores = book.stores.withColumnsRenamed({"name": "store_name", "modified_date": "store_modified"})
-    return accounts.join(persons, "person_id", "left").join(stores, "store_id", "left")
+    with_person = optional_join(accounts, persons, "person_id", spread_by="customer_id")
+    return optional_join(with_person, stores, "store_id", spread_by="customer_id")
 
 
 def with_region(book: OrderBook, accounts: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from orderloom.functions.orders import is_unpriced
 from orderloom.functions.products import is_retired
 from orderloom.functions.promo import exception_code
 from orderloom.functions.text import contains_pattern, matches_name
+from orderloom.operators.joins import salted_join
 from orderloom.reports.customers import with_names, with_region
 from orderloom.reports.shipping import SHIPPING_WINDOW, ready_orders, valid_line_totals
 from orderloom.session import checkpoint
@@ -85,7 +86,7 @@ def exception_report(
     """The exceptions among the orders of the last 48 hours. None means no filter, or now."""
     as_of = report_time(book.spark, as_of)
     recent = book.narrowed(Period.trailing(as_of, EXCEPTION_WINDOW).holds("order_date"))
-    found = find_exceptions(recent, as_of, region, promo)
+    found = find_exceptions(recent.with_own_accounts(), as_of, region, promo)
     return ExceptionReport(as_of, found.where(matches_name("exception_type", exception_type)))
 
 
@@ -100,7 +101,7 @@ def ready_orders_with_exceptions(book: OrderBook, as_of: datetime | None = None)
     as_of = report_time(book.spark, as_of)
     recent = book.narrowed(Period.trailing(as_of, SHIPPING_WINDOW).holds("order_date"), reused=True)
     ready = ready_orders(recent, valid_line_totals(book, recent.lines, as_of))
-    return find_exceptions(recent, as_of).join(ready.select("order_id", "total_due"), "order_id")
+    return find_exceptions(recent.with_own_accounts(), as_of).join(ready.select("order_id", "total_due"), "order_id")
 
 
 def find_exceptions(
@@ -116,7 +117,7 @@ def find_exceptions(
     if region is not None:
         accounts = with_region(book, accounts).where(matches_name("region", region))
     accounts = accounts.select("customer_id", store_first_name().isNotNull().alias("is_named"))
-    orders = book.orders.join(accounts, "customer_id", "left" if region is None else "inner")
+    orders = salted_join(book.orders, accounts, "customer_id", book.hot_customers, "left" if region is None else "inner")
     orders = orders.join(_line_measures(book, as_of, promo), "order_id", "left")
     if promo is not None:
         orders = orders.where(F.col("matching_lines") > 0)
@@ -135,7 +136,7 @@ def flagged_lines(book: OrderBook) -> DataFrame:
     """The lines that were exceptional on the day of their order, each under one type; price comes first."""
     exception_type = F.when(is_unpriced(), NEGATIVE_PRICE).when(is_retired(F.col("order_date")), DISCONTINUED_SKU)
     return (
-        book.lines.join(book.products.select("product_id", "sell_end_date"), "product_id")
+        salted_join(book.lines, book.products.select("product_id", "sell_end_date"), "product_id", book.hot_products)
         .where(is_unpriced() | F.col("sell_end_date").isNotNull())
         .join(book.orders.select("order_id", "order_date"), "order_id")
         .withColumns({"order_day": day_of("order_date"), "exception_type": exception_type})
@@ -158,7 +159,7 @@ def daily_exception_trend(book: OrderBook, n: int = 20) -> DataFrame:
 def _line_measures(book: OrderBook, as_of: datetime, promo: str | None) -> DataFrame:
     """Per order with lines: the number and the revenue of each kind of line that the report looks at."""
     products = book.products.select("product_id", "sell_end_date", F.lit(True).alias("in_catalog"))
-    lines = book.lines.join(products, "product_id", "left")
+    lines = salted_join(book.lines, products, "product_id", book.hot_products, "left")
     if promo is not None:
         lines = lines.join(book.offers, "special_offer_id", "left")
     known = F.col("in_catalog").isNotNull()

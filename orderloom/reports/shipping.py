@@ -16,7 +16,7 @@ from orderloom.functions.orders import is_billable
 from orderloom.functions.products import is_retired
 from orderloom.functions.promo import distinct_shipping_codes
 from orderloom.functions.text import contains_pattern, matches_name
-from orderloom.operators.joins import with_presence
+from orderloom.operators.joins import salted_join, with_presence
 from orderloom.reports.customers import with_names, with_region
 from orderloom.sources.order_book import OrderBook
 
@@ -66,7 +66,7 @@ def hold_reasons(book: OrderBook, as_of: datetime | None = None) -> DataFrame:
     as_of = report_time(book.spark, as_of)
     orders = (
         book.orders.where(before("order_date", as_of))
-        .transform(with_presence, book.accounts.select("customer_id"), "has_account")
+        .transform(with_presence, book.accounts.select("customer_id"), "has_account", book.hot_customers)
         .join(valid_line_totals(book, book.lines, as_of), "order_id", "left")
         .fillna(0, ["line_count", "valid_lines", "valid_total"])
     )
@@ -95,7 +95,7 @@ def valid_line_totals(book: OrderBook, lines: DataFrame, as_of: datetime, *measu
     still_sold = book.products.where(~is_retired(timestamp(as_of))).select("product_id")
     valid = F.col("still_sold") & is_billable()
     return (
-        with_presence(lines, still_sold, "still_sold")
+        with_presence(lines, still_sold, "still_sold", book.hot_products)
         .groupBy("order_id")
         .agg(
             F.count("*").alias("line_count"),
@@ -109,7 +109,7 @@ def valid_line_totals(book: OrderBook, lines: DataFrame, as_of: datetime, *measu
 def ready_orders(book: OrderBook, totals: DataFrame) -> DataFrame:
     """The book's ready orders, each with its valid line ``totals`` and its account's columns."""
     covered = book.orders.drop("territory_id").join(totals, "order_id").where(lines_cover_subtotal())
-    return covered.join(book.accounts, "customer_id")
+    return salted_join(covered, book.accounts, "customer_id", book.hot_customers)
 
 
 def lines_cover_subtotal() -> Column:

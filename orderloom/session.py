@@ -22,6 +22,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # By default Spark keeps a hot join key in one task if an aggregate on that key follows, to save a shuffle.
     SPLIT_SKEWED_JOINS: "true",
 }
 
@@ -32,16 +33,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def allow_skew_splitting(spark: SparkSession) -> None:
-    """Let adaptive execution split a hot join key even when an aggregate on that key follows.
-
-    Spark's default is to keep the hot key in one task there, to save a shuffle. A value that the
-    user has chosen is respected.
-    """
-    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

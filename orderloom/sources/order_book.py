@@ -1,14 +1,14 @@
 """The source tables that every job starts from."""
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import in_range_of
-from orderloom.session import allow_skew_splitting, materialize
+from orderloom.operators.joins import hot_keys, in_range_of, matching
+from orderloom.session import materialize
 from orderloom.sources.folders import Folder
 from orderloom.sources.schemas import SOURCE_COLUMNS, source_schema
 
@@ -37,11 +37,21 @@ class OrderBook:
     territories = _table("sales_territory")
     states = _table("state_province")
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
-        """Take the tables from ``open_table``, which is given a source table's name."""
-        allow_skew_splitting(spark)
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], whole: Self | None = None):
+        """Take the tables from ``open_table`` by name. A part of a ``whole`` book shares its hot keys."""
         self.spark = spark
         self.table = cache(open_table)
+        self._whole = whole
+
+    @cached_property
+    def hot_products(self) -> Column | None:
+        """The products with so many lines that a join by product has to spread them."""
+        return self._whole.hot_products if self._whole else hot_keys(self.lines, "product_id", self.products)
+
+    @cached_property
+    def hot_customers(self) -> Column | None:
+        """The accounts with so many orders that a join by customer has to spread them."""
+        return self._whole.hot_customers if self._whole else hot_keys(self.orders, "customer_id", self.accounts)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, path: str) -> Self:
@@ -74,7 +84,7 @@ class OrderBook:
 
     def replacing(self, **tables: DataFrame) -> Self:
         """The same book with some tables, given under their source names, swapped for other rows."""
-        return type(self)(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+        return type(self)(self.spark, lambda name: tables[name] if name in tables else self.table(name), self)
 
     def narrowed(self, condition: Column, reused: bool = False) -> Self:
         """The book with only the orders that meet ``condition``, and only their lines.
@@ -85,3 +95,7 @@ class OrderBook:
         orders = self.orders.where(nearby & condition)
         lines = self.lines.where(nearby).join(orders, "order_id", "left_semi").select(self.lines.columns)
         return self.replacing(order_header=orders, order_detail=materialize(lines) if reused else lines)
+
+    def with_own_accounts(self) -> Self:
+        """The book with only the accounts that placed its orders, which is worth the look-up when those are few."""
+        return self.replacing(customer_account=matching(self.accounts, self.orders, ["customer_id"]))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.clock import timestamp
 from orderloom.functions.orders import is_billable
 from orderloom.functions.products import is_retired
-from orderloom.operators.joins import in_range_of, join_summary, with_presence
+from orderloom.operators.joins import in_range_of, join_summary, salted_join, with_presence
 from orderloom.reports.exceptions import flagged_lines
 from orderloom.reports.shipping import lines_cover_subtotal
 from orderloom.session import checkpoint
@@ -123,7 +123,7 @@ def _judged_orders(book: OrderBook, arrivals: DataFrame) -> DataFrame:
     totals = (
         arrivals.where(is_line)
         .select(_LINE_COLUMNS)
-        .join(book.products.select("product_id", "sell_end_date"), "product_id")
+        .transform(salted_join, book.products.select("product_id", "sell_end_date"), "product_id", book.hot_products)
         .join(orders.select("order_id", "order_date"), "order_id")
         .where(~is_retired(F.col("order_date")))
         .groupBy("order_id")
@@ -135,7 +135,7 @@ def _judged_orders(book: OrderBook, arrivals: DataFrame) -> DataFrame:
     )
     return (
         orders.join(totals, "order_id")
-        .join(book.accounts, "customer_id", "left_semi")
+        .transform(salted_join, book.accounts, "customer_id", book.hot_customers, "left_semi")
         .select(
             "order_id",
             "customer_id",

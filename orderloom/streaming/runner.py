@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.session import allow_skew_splitting
+from orderloom.session import SPLIT_SKEWED_JOINS
 from orderloom.sources.order_book import OrderBook
 from orderloom.sources.schemas import source_schema
 from orderloom.sources.tables import StoredTable
@@ -69,8 +69,7 @@ class Streams:
         """
         pace = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**pace)
-        allow_skew_splitting(self.warehouse.spark)
-        with _defaults(self.warehouse.spark, _STATE_SETTINGS):
+        with _defaults(self.warehouse.spark, {**_STATE_SETTINGS, SPLIT_SKEWED_JOINS: "true"}):
             return writer.start(checkpointLocation=self.warehouse.stream_checkpoint(name))
 
 
