@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.clock import Period, days_crossed, timestamp
@@ -71,14 +71,15 @@ def best_sellers(book: OrderBook, share: float = 0.002) -> DataFrame:
     """The products that are on at least that ``share`` of all lines.
 
     A frequent-items summary of fixed size names the candidates, at most ``2 / share`` of them and every
-    best seller among them. Only those are counted, so the shuffle does not grow with the catalog.
+    best seller among them. A second scan counts those one by one and all other lines as one group, so the
+    shuffle does not grow with the catalog.
     """
     summary = for_sketching(book.lines.select("product_id")).freqItems(["product_id"], share / 2)
-    candidates = summary.select(F.explode("product_id_freqItems").alias("product_id"))
+    candidates = summary.select(F.explode("product_id_freqItems").alias("candidate"))
     return (
-        book.lines.join(F.broadcast(candidates), "product_id", "left_semi")
-        .groupBy("product_id")
+        book.lines.join(F.broadcast(candidates), F.col("product_id") == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("product_id"))
         .agg(F.count("*").alias("line_count"))
-        .withColumn("total_lines", book.lines.agg(F.count("*")).scalar())
-        .where(F.col("line_count") / F.col("total_lines") >= share)
+        .withColumn("total_lines", F.sum("line_count").over(Window.partitionBy()))
+        .where(F.col("product_id").isNotNull() & (F.col("line_count") / F.col("total_lines") >= share))
     )

@@ -26,9 +26,10 @@ def frequent_sets(contents: DataFrame, min_baskets: int, wide: int = 512, cells_
     sorted array, and ``baskets``. Partners are screened until a cell of a basket holds about ``wide`` items
     at most, which affects only the cost.
     """
-    contents = checkpoint(contents.toDF("basket", "item").distinct())
+    contents = checkpoint(contents.toDF("basket", "item").distinct()).withColumn("weight", F.lit(1))
     popular = _common(contents, ["item"], min_baskets).withColumnRenamed("count", "popularity")
-    members = contents.join(popular, "item").withColumn("prefix", F.slice(F.array("item"), 1, 0))
+    members = checkpoint(_distinct_baskets(contents.join(popular, "item")))
+    members = members.withColumn("prefix", F.slice(F.array("item"), 1, 0))
     widest = _largest_group(members, ["basket"])
 
     levels = []
@@ -38,6 +39,9 @@ def frequent_sets(contents: DataFrame, min_baskets: int, wide: int = 512, cells_
             seekers = _screened(seekers, members, cells, cells * cells_per_step, min_baskets)
             cells *= cells_per_step
         extended = _extended(seekers, members, cells)
+        if widest > 2:
+            # These rows are counted now and extended next, so their join is run only once.
+            extended = materialize(extended)
         levels.append(_common(extended, _SET, min_baskets))
         # A prefix goes on with no more items in any one basket than it has frequent extensions.
         widest = min(widest - 1, _largest_group(levels[-1], ["prefix"]))
@@ -47,6 +51,22 @@ def frequent_sets(contents: DataFrame, min_baskets: int, wide: int = 512, cells_
     return reduce(DataFrame.union, levels).select(items.alias("items"), F.col("count").alias("baskets"))
 
 
+def _distinct_baskets(members: DataFrame) -> DataFrame:
+    """One of each kind of basket with two items or more, weighted by the number of its kind.
+
+    A kind is known by its size and two 64-bit hashes, which add up before the shuffle.
+    """
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(f"hash_{seed}") for seed in (1, 2)]
+    kinds = (
+        members.groupBy("basket")
+        .agg(F.count("*").alias("size"), *hashes)
+        .where(F.col("size") > 1)
+        .groupBy("size", "hash_1", "hash_2")
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("weight"))
+    )
+    return members.drop("weight").join(kinds.select("basket", "weight"), "basket")
+
+
 def _extended(seekers: DataFrame, members: DataFrame, cells: int) -> DataFrame:
     """Add to each set one more popular item of the same basket, so that hot items come last and extend little."""
     partners = members.select(*_GROUP, _cell(cells), "item", "popularity").toDF(*_GROUP, "cell", "next", "rival")
@@ -56,8 +76,8 @@ def _extended(seekers: DataFrame, members: DataFrame, cells: int) -> DataFrame:
     return (
         seekers.join(partners, [*_GROUP, "cell"])
         .where(more_popular)
-        .select("basket", F.array_append("prefix", F.col("item")), "next", "rival")
-        .toDF(*_GROUP, "item", "popularity")
+        .select("basket", F.array_append("prefix", F.col("item")), "next", "rival", "weight")
+        .toDF(*_GROUP, "item", "popularity", "weight")
     )
 
 
@@ -73,9 +93,9 @@ def _cell(cells: int) -> Column:
     return F.pmod(F.xxhash64("item"), cells) if cells > 1 else F.lit(0)
 
 
-def _common(rows: DataFrame, key: Sequence[str], min_rows: int) -> DataFrame:
-    """The keys that occur at least ``min_rows`` times, with their ``count``."""
-    return materialize(rows.groupBy(*key).count().where(F.col("count") >= min_rows))
+def _common(rows: DataFrame, key: Sequence[str], min_baskets: int) -> DataFrame:
+    """The keys whose rows stand for at least ``min_baskets`` baskets, with that ``count``."""
+    return materialize(rows.groupBy(*key).agg(F.sum("weight").alias("count")).where(F.col("count") >= min_baskets))
 
 
 def _largest_group(rows: DataFrame, key: Sequence[str]) -> int:

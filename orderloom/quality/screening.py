@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.sketching import for_sketching
-from orderloom.session import materialize
 from orderloom.sources.order_book import OrderBook
 
 # The key columns of the three large tables.
@@ -42,27 +41,18 @@ def key_profile(book: OrderBook, key_columns: Mapping[str, Sequence[str]] = KEY_
 def orphan_screen(book: OrderBook) -> DataFrame:
     """The order ids that lines use and no header has, with the number and value of those lines.
 
-    Each table is reduced to one 64-bit mask per block of 64 ids before anything is shuffled. Only the blocks
-    with a missing id are then joined back to the lines. Unlike a Bloom filter, the masks miss nothing and
-    are never gathered in one place.
+    Each table is scanned once. Before anything is shuffled, lines are reduced to one row per order, and headers
+    to one 64-bit mask per block of 64 ids. Unlike a Bloom filter, the masks miss nothing and are never gathered
+    in one place.
     """
     block = F.shiftright("order_id", 6).alias("block")
     bit = F.expr("shiftleft(1L, CAST(order_id & 63 AS INT))")
-    used = book.lines.select(block, bit.alias("used"), F.lit(0).alias("known"))
-    known = book.orders.select(block, F.lit(0).alias("used"), bit.alias("known"))
-    gaps = materialize(
-        used.unionByName(known)
-        .groupBy("block")
-        .agg(F.bit_or("used").bitwiseAND(F.bitwise_not(F.bit_or("known"))).alias("missing"))
-        .where(F.col("missing") != 0)
-    )
-    return (
-        book.lines.select("order_id", "line_total", block)
-        .join(gaps, "block")
-        .where(bit.bitwiseAND(F.col("missing")) != 0)
-        .groupBy("order_id")
-        .agg(F.count("*").alias("orphan_lines"), F.sum("line_total").alias("lines_total"))
+    used = book.lines.groupBy("order_id").agg(
+        F.count("*").alias("orphan_lines"), F.sum("line_total").alias("lines_total")
     )
+    known = book.orders.groupBy(block).agg(F.bit_or(bit).alias("known"))
+    is_missing = bit.bitwiseAND(F.coalesce("known", F.lit(0))) == 0
+    return used.select("*", block).join(known, "block", "left").where(is_missing).select(used.columns)
 
 
 def _profile(column: str) -> Column:
