@@ -68,8 +68,11 @@ def _exceptions(book: OrderBook, options: argparse.Namespace) -> DataFrame:
 
 def _sql(book: OrderBook, options: argparse.Namespace) -> DataFrame:
     sql_access.publish_ready_to_ship(book)
+    sql_access.publish_order_exceptions(book)
     sql_access.publish_never_sold(book)
     sql_access.publish_conversion_gap(book, "conversion_gap", options.as_of)
+    if options.warehouse:
+        Overlay(book, Warehouse(book.spark, options.warehouse)).publish_to_sql()
     return book.spark.sql(options.statement)
 
 
@@ -110,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--as-of", type=datetime.fromisoformat, help="report time; now if left out")
         return options
 
-    command("nightly", _nightly, "load, check, report and export; resumes an --as-of", writes=True, timed=True)
+    command("nightly", _nightly, "load, check, report and export; resumes a stopped run", writes=True, timed=True)
     command("report", _report, "show a report", timed=True).add_argument("name", choices=REPORTS)
 
     found = command("exceptions", _exceptions, "show the exceptions of the last 48 hours", timed=True)
@@ -119,8 +122,10 @@ def _parser() -> argparse.ArgumentParser:
     found.add_argument("--promo", help="only promo codes that contain this pattern")
     found.add_argument("--totals", action="store_true", help="show the row count and total revenue at risk")
 
-    summary = "query ready_to_ship(), never_sold() and the conversion_gap view"
-    command("sql", _sql, summary, timed=True).add_argument("statement")
+    summary = "query ready_to_ship(), order_exceptions(), never_sold() and the conversion_gap view"
+    sql = command("sql", _sql, summary, timed=True)
+    sql.add_argument("statement")
+    sql.add_argument("--warehouse", help="also query this warehouse's curated_<table> views")
 
     load = command("load", _load, "rebuild the curated tables, quarantining bad rows", writes=True)
     kind = load.add_mutually_exclusive_group()

@@ -14,6 +14,7 @@ from orderloom.functions.orders import channel, status_description
 from orderloom.functions.promo import curated_code
 from orderloom.operators.joins import optional_join, salted_join
 from orderloom.operators.ordered import with_row_number
+from orderloom.session import materialize
 from orderloom.sources.order_book import OrderBook
 
 TAX_REGION_LENGTH = 4
@@ -31,6 +32,17 @@ def sales_order_lines(book: OrderBook, loaded_at: datetime | None = None) -> Dat
     return SALES_ORDER_LINE.complete(lines.drop("special_offer_id"), loaded_at)
 
 
+def orders_and_lines(book: OrderBook, loaded_at: datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`sales_orders` and :func:`sales_order_lines`, for a load that uses both several times.
+
+    The source lines are numbered and given their codes once, and set aside in the shared folder.
+    """
+    numbered = with_row_number(book.lines.drop("line_total", "recorded_at"), ["order_id"], ["detail_id"], "line_number")
+    lines = materialize(with_promo_code(book, numbered).drop("detail_id", "special_offer_id"))
+    orders = enriched_orders(book, order_summaries(lines, "promo_code"))
+    return SALES_ORDER.complete(orders, loaded_at), SALES_ORDER_LINE.complete(_renamed(lines, "promo_code"), loaded_at)
+
+
 def with_parents(book: OrderBook, lines: DataFrame) -> DataFrame:
     """Keep the lines whose order and product exist. They keep their numbers, which may then have gaps."""
     kept = lines.join(book.orders, "order_id", "left_semi")
@@ -39,15 +51,7 @@ def with_parents(book: OrderBook, lines: DataFrame) -> DataFrame:
 
 def numbered_lines(lines: DataFrame, *carried: str) -> DataFrame:
     """Source lines under their curated names, numbered from 1 within each order by their ids."""
-    return with_row_number(lines, ["order_id"], ["detail_id"], "line_number").select(
-        "order_id",
-        "line_number",
-        "product_id",
-        F.col("order_qty").alias("quantity"),
-        "unit_price",
-        discount_rate().alias("discount_rate"),
-        *carried,
-    )
+    return _renamed(with_row_number(lines, ["order_id"], ["detail_id"], "line_number"), *carried)
 
 
 def with_line_amount(lines: DataFrame) -> DataFrame:
@@ -99,6 +103,18 @@ def enriched_orders(book: OrderBook, summaries: DataFrame) -> DataFrame:
     return with_tax_region(book, book.orders).join(summaries, "order_id", "left").select(_order_columns())
 
 
+def _renamed(numbered: DataFrame, *carried: str) -> DataFrame:
+    return numbered.select(
+        "order_id",
+        "line_number",
+        "product_id",
+        F.col("order_qty").alias("quantity"),
+        "unit_price",
+        discount_rate().alias("discount_rate"),
+        *carried,
+    )
+
+
 def _order_columns() -> list[Column | str]:
     return [
         "order_id",

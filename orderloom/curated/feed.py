@@ -15,6 +15,7 @@ from orderloom.operators.claims import grant_in_order
 from orderloom.operators.joins import join_summary, matching, with_presence
 from orderloom.operators.ranking import latest_per_key
 from orderloom.quality.governed import GovernedTable
+from orderloom.quality.rules import TableSpec
 from orderloom.quality.violations import Parents, with_broken_rules
 from orderloom.session import materialize
 from orderloom.sources.tables import StoredTable
@@ -23,9 +24,11 @@ _LINE_VALUES = ["product_id", "quantity", "unit_price", "discount_rate"]
 _FED_COLUMNS = [*LINE_KEY, *_LINE_VALUES, "promo_code"]
 
 
-def judged_entries(feed: DataFrame, parents: Parents) -> DataFrame:
+def judged_entries(feed: DataFrame, parents: Parents, spec: TableSpec = SALES_ORDER_LINE) -> DataFrame:
     """Each entry once, with ``broken_rules`` under all of the line table's rules; null if it is sound."""
-    return with_broken_rules(feed.distinct(), SALES_ORDER_LINE.rules, parents, SALES_ORDER_LINE.fields)
+    delivery = [column for column in feed.columns if column not in spec.columns]
+    judged = with_broken_rules(spec.complete(feed.distinct(), extras=delivery), spec.rules, parents, spec.fields)
+    return judged.select(*feed.columns, "broken_rules")
 
 
 def append_batches(lines: GovernedTable, feed: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
@@ -35,7 +38,7 @@ def append_batches(lines: GovernedTable, feed: DataFrame, loaded_at: datetime |
     entry is unsound, and a ``duplicate_key`` if it repeats a key of its own, of the table or of a batch
     accepted before it. All batches are nevertheless judged together and written once.
     """
-    entries = materialize(judged_entries(feed, lines.parents))
+    entries = materialize(judged_entries(feed, lines.parents, lines.spec))
     stored_keys = matching(lines.read(), entries, LINE_KEY).select(LINE_KEY).distinct()
     sound = F.col("broken_rules").isNull()
     keys = entries.groupBy("batch_id", *LINE_KEY).agg(
@@ -77,8 +80,14 @@ def merge_entries(
     key and ``updated`` for another product, quantity, price or rate. So a repeated merge returns nothing.
     An entry without a promo code leaves the stored one in place.
     """
-    merged_at = load_time(merged_at)
-    entries = materialize(judged_entries(feed, lines.parents))
+    changes = corrected_lines(lines, quarantine, feed, load_time(merged_at))
+    lines.stored.upsert(changes.drop("merge_action"), LINE_KEY)
+    return changes.select(*LINE_KEY, "merge_action")
+
+
+def corrected_lines(lines: GovernedTable, quarantine: StoredTable, feed: DataFrame, merged_at: datetime) -> DataFrame:
+    """Quarantine the unsound entries, and give the lines that :func:`merge_entries` would write, with their action."""
+    entries = materialize(judged_entries(feed, lines.parents, lines.spec))
     unsound = entries.where(F.col("broken_rules").isNotNull())
     quarantine.upsert(unsound, ["entry_id"])
 
@@ -86,7 +95,7 @@ def merge_entries(
     current = matching(lines.read(), entries, LINE_KEY).select(
         *LINE_KEY, "created_at", F.col("promo_code").alias("stored_code"), F.struct(*_LINE_VALUES).alias("stored")
     )
-    changes = materialize(
+    changes = (
         lines.spec.conform(winners.select(_FED_COLUMNS))
         .join(current, LINE_KEY, "left")
         .where(~F.col("stored").eqNullSafe(F.struct(*_LINE_VALUES)))
@@ -99,5 +108,4 @@ def merge_entries(
             F.when(F.col("stored").isNull(), "inserted").otherwise("updated").alias("merge_action"),
         )
     )
-    lines.stored.upsert(lines.spec.conform(lines.spec.complete(changes.drop("merge_action"))), LINE_KEY)
-    return changes.select(*LINE_KEY, "merge_action")
+    return materialize(lines.spec.conform(lines.spec.complete(changes, extras=["merge_action"])))

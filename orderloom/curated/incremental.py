@@ -1,12 +1,14 @@
 """Keeping order totals current from newly recorded rows, without rebuilding the table."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.clock import MICROSECOND, load_time, timestamp
+from orderloom.functions.clock import before, load_time, timestamp
 from orderloom.functions.money import MONEY, net_amount
+from orderloom.operators.changes import WITHDRAWN, changed_rows
 from orderloom.operators.joins import in_range_of
 from orderloom.session import materialize
 from orderloom.sources.order_book import OrderBook
@@ -24,37 +26,62 @@ def merge_recorded_orders(
 ) -> None:
     """Bring the table up to the rows recorded before ``until``, or to all rows if it is None.
 
-    An order is recomputed if its header or one of its lines was recorded since the last load, and only such
-    orders are written. How far the source is loaded is saved with the rows, so a repeat does nothing.
+    An order is recomputed if its header or one of its lines was recorded after the saved mark, and written only if
+    it has changed. The mark never passes the load time, so a row that is dated in the future is merged without
+    hiding the rows that are recorded before that date comes.
     """
-    recordings = book.orders.select("order_id", "recorded_at").union(book.lines.select("order_id", "recorded_at"))
-    earlier = loaded_through(table)
-    through = until - MICROSECOND if until else recordings.agg(F.max("recorded_at")).first()[0] or datetime.min
-    if earlier and through <= earlier:
+    loaded_at, earlier = load_time(loaded_at), loaded_through(table)
+    if earlier and until and until <= earlier:
         return
-
-    orders, lines = (rows.where(F.col("recorded_at") <= timestamp(through)) for rows in (book.orders, book.lines))
-    if earlier:
-        news = recordings.where(F.col("recorded_at") > timestamp(earlier))
-        touched = materialize(news.where(F.col("recorded_at") <= timestamp(through)).select("order_id").distinct())
-        nearby = in_range_of(touched, "order_id")
-        orders, lines, stored = (
-            rows.where(nearby).join(touched, "order_id", "left_semi") for rows in (orders, lines, table.read())
-        )
-        orders = orders.join(stored.select("order_id", "created_at"), "order_id", "left")
+    known = recorded_before(book, until)
+    mark = newest_recording(known, loaded_at).isoformat()
+    if not earlier:
+        table.replace(_order_totals(known, loaded_at), loaded_through=mark)
+        return
+    of_touched = order_filter(orders_recorded_after(known, earlier))
+    touched = book.replacing(order_header=of_touched(known.orders), order_detail=of_touched(known.lines))
+    changes = materialize(changed_rows(of_touched(table.read()), _order_totals(touched, loaded_at), ["order_id"]))
+    if changes.isEmpty():
+        table.annotate(loaded_through=mark)
     else:
-        orders = orders.withColumn("created_at", F.lit(None))
-    merged = _order_totals(orders, lines, load_time(loaded_at))
-    table.upsert(merged, ["order_id"], loaded_through=through.isoformat())
+        table.upsert(changes, ["order_id"], WITHDRAWN, loaded_through=mark)
+
+
+def recorded_before(book: OrderBook, until: datetime | None) -> OrderBook:
+    """The book with the headers and lines that had been recorded before ``until``; all of them if it is None."""
+    known = before("recorded_at", until) if until else F.lit(True)
+    return book.replacing(order_header=book.orders.where(known), order_detail=book.lines.where(known))
+
+
+def newest_recording(book: OrderBook, loaded_at: datetime) -> datetime:
+    """The last time, up to ``loaded_at``, at which a header or a line was recorded."""
+    so_far = _recordings(book).where(F.col("recorded_at") <= timestamp(loaded_at))
+    return so_far.agg(F.max("recorded_at")).first()[0] or datetime.min
+
+
+def orders_recorded_after(book: OrderBook, mark: datetime) -> DataFrame:
+    """The ``order_id`` of each header and line that was recorded after ``mark``."""
+    return _recordings(book).where(F.col("recorded_at") > timestamp(mark)).select("order_id")
+
+
+def order_filter(order_ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows any table to these orders, first by their range of ids and then exactly."""
+    order_ids = materialize(order_ids.select("order_id").distinct())
+    nearby = in_range_of(order_ids, "order_id")
+    return lambda rows: rows.where(nearby).join(order_ids, "order_id", "left_semi").select(rows.columns)
+
+
+def _recordings(book: OrderBook) -> DataFrame:
+    return book.orders.select("order_id", "recorded_at").union(book.lines.select("order_id", "recorded_at"))
 
 
-def _order_totals(orders: DataFrame, lines: DataFrame, loaded_at: datetime) -> DataFrame:
-    totals = lines.groupBy("order_id").agg(F.count("*").alias("line_count"), F.sum(net_amount()).alias("net"))
-    return orders.join(totals, "order_id", "left").select(
+def _order_totals(book: OrderBook, loaded_at: datetime) -> DataFrame:
+    totals = book.lines.groupBy("order_id").agg(F.count("*").alias("line_count"), F.sum(net_amount()).alias("net"))
+    return book.orders.join(totals, "order_id", "left").select(
         "order_id",
         "customer_id",
         F.coalesce("line_count", F.lit(0)).alias("line_count"),
         F.col("net").try_cast(MONEY).alias("total_due"),
-        F.coalesce("created_at", timestamp(loaded_at)).alias("created_at"),
+        timestamp(loaded_at).alias("created_at"),
         timestamp(loaded_at).alias("updated_at"),
     )

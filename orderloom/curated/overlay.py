@@ -13,7 +13,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame
 
 from orderloom.curated import derive, staging
-from orderloom.curated.reconcile import total_mismatches
+from orderloom.curated.reconcile import line_sums, total_mismatches
 from orderloom.curated.specs import (
     CURATED_TABLES,
     CUSTOMER,
@@ -23,17 +23,32 @@ from orderloom.curated.specs import (
     SOURCE_PREFIX,
 )
 from orderloom.functions.clock import load_time
-from orderloom.quality.governed import GovernedTable, rule_notes
+from orderloom.functions.money import total
+from orderloom.quality.governed import GovernedTable
 from orderloom.quality.quarantine import Split, stage_split
-from orderloom.quality.rules import Check, ForeignKey, PrimaryKey, TableSpec
+from orderloom.quality.rules import ForeignKey, PrimaryKey, TableSpec
 from orderloom.quality.violations import Parents, RuleViolationError, Tally, validate, with_broken_rules
-from orderloom.session import run_together
+from orderloom.session import materialize, run_together
+from orderloom.sources import layout
 from orderloom.sources.order_book import OrderBook
-from orderloom.sources.tables import Staged
+from orderloom.sources.tables import Staged, StoredTable
 from orderloom.sources.warehouse import Warehouse
 
 MISMATCHES = "order_total_mismatches"
 
+# The ways into the order and line tables, each with the columns that its files are sorted by.
+ACCESS_PATHS = {
+    "customer": (SALES_ORDER, layout.BY_CUSTOMER),
+    "territory": (SALES_ORDER, layout.BY_TERRITORY),
+    "promo": (SALES_ORDER, layout.BY_PROMO),
+    "order": (SALES_ORDER_LINE, layout.BY_ORDER),
+    "product": (SALES_ORDER_LINE, layout.BY_PRODUCT),
+}
+
+# The tables themselves are stored in these orders. Any other path is a sorted copy.
+_OWN_LAYOUTS = {SALES_ORDER.name: layout.BY_CUSTOMER, SALES_ORDER_LINE.name: layout.BY_ORDER}
+_COPIED_PATHS = [path for path, (spec, columns) in ACCESS_PATHS.items() if columns != _OWN_LAYOUTS[spec.name]]
+
 # The source table behind each curated parent table.
 _PARENT_SOURCES = {CUSTOMER.name: "customer_account", PRODUCT.name: "product", SALES_ORDER.name: "order_header"}
 
@@ -76,32 +91,62 @@ class Overlay:
         for spec in reversed(CURATED_TABLES):
             self.table(spec).create()
 
-    def load_full(self, loaded_at: datetime | None = None) -> None:
+    def read_by(self, path: str) -> DataFrame:
+        """A table's current rows from the files that are sorted for one of the ``ACCESS_PATHS``.
+
+        A copy is used only while the table still holds the rows that it was made from.
+        """
+        table, copy = self.warehouse.table(ACCESS_PATHS[path][0].name), self._copy(path)
+        return (copy if copy.notes().get("copy_of") == table.folders() else table).read()
+
+    def publish_to_sql(self, prefix: str = "curated_") -> None:
+        """Make each table's current rows a view of the session, named ``prefix`` plus the table's name."""
+        for spec in CURATED_TABLES:
+            self.warehouse.table(spec.name).show_as(prefix + spec.name)
+
+    def judged(self, spec: TableSpec, rows: DataFrame, unpublished: Mapping[str, DataFrame]) -> DataFrame:
+        """Candidate rows in the table's types, with their ``broken_rules``. ``unpublished`` stands in for parents."""
+        hot = {"FK_Customer": self.book.hot_customers, "FK_Product": self.book.hot_products}
+        rules = self.table(spec).spec.rules
+        return spec.conform(with_broken_rules(rows, rules, self._parents(unpublished), spec.fields, hot))
+
+    def load_full(self, loaded_at: datetime | None = None, all_paths: bool | None = None) -> None:
         """Rebuild the tables from all source rows, and quarantine the rows that break a rule.
 
         The lines of a quarantined order follow it. A repeated key is no one row's fault, so it stops the
         load. Orders whose total differs from their loaded lines are listed in a table of their own.
+        ``all_paths`` also writes the sorted copies for :meth:`read_by`; None does so if an earlier load has.
         """
         candidates = self._candidates(loaded_at)
         splits: dict[str, Split] = {}
         kept: dict[str, DataFrame] = {}
 
         def stage(spec: TableSpec) -> None:
-            judged = with_broken_rules(candidates[spec.name], spec.rules, self._parents(kept), spec.fields)
-            splits[spec.name] = stage_split(self.warehouse, spec.name, spec.conform(judged), "broken_rules")
+            judged = self.judged(spec, candidates[spec.name], kept)
+            splits[spec.name] = stage_split(self.warehouse, spec.name, judged, "broken_rules", order=_sort_order(spec))
             kept[spec.name] = splits[spec.name].kept
 
         def confirm_key(spec: TableSpec) -> Tally:
-            return validate(kept[spec.name], spec.rules_of(PrimaryKey), self._parents(kept))
+            if spec.name != SALES_ORDER_LINE.name:
+                return validate(kept[spec.name], spec.rules_of(PrimaryKey), self._parents(kept))
+            sums = materialize(line_sums(kept[spec.name]))
+            extras[MISMATCHES] = self.warehouse.table(MISMATCHES).stage(total_mismatches(kept[SALES_ORDER.name], sums))
+            return Tally(kept[spec.name].count(), 0, {"PK": sums.agg(total("repeats")).first()[0]})
+
+        def stage_copy(path: str) -> None:
+            spec, columns = ACCESS_PATHS[path]
+            extras[path] = self._copy(path).stage(layout.clustered(kept[spec.name], columns, spec.rule("PK").columns))
 
         for generation in ((CUSTOMER, PRODUCT), (SALES_ORDER,), (SALES_ORDER_LINE,)):
             run_together(self.book.spark, [partial(stage, spec) for spec in generation])
-        mismatches = self.warehouse.table(MISMATCHES)
-        reconcile = partial(mismatches.stage, total_mismatches(kept[SALES_ORDER.name], kept[SALES_ORDER_LINE.name]))
-        reconciled, _ = run_together(self.book.spark, [reconcile, partial(self._require, confirm_key)])
+        extras: dict[str, Staged] = {}
+        copies = [path for path in _COPIED_PATHS if (self._copy(path).exists() if all_paths is None else all_paths)]
+        run_together(self.book.spark, [partial(self._require, confirm_key), *(partial(stage_copy, p) for p in copies)])
         for spec in CURATED_TABLES:
-            splits[spec.name].publish(**rule_notes(spec))
-        mismatches.publish(reconciled)
+            splits[spec.name].publish(**self.table(spec).load_notes())
+        for path in copies:
+            self._copy(path).publish(extras[path], copy_of=splits[ACCESS_PATHS[path][0].name].table.folders())
+        self.warehouse.table(MISMATCHES).publish(extras[MISMATCHES])
 
     def load_strict(self, loaded_at: datetime | None = None) -> dict[str, Tally]:
         """Rebuild the tables only if no row breaks a rule; otherwise raise before anything is written.
@@ -114,7 +159,8 @@ class Overlay:
         def examine(spec: TableSpec) -> Tally:
             # The lines have just been matched with their parents. The other parents are offered whole, and
             # their keys are far cheaper to read from the source.
-            rules = spec.rules_of(PrimaryKey, Check) if spec is SALES_ORDER_LINE else spec.rules
+            matched = SALES_ORDER_LINE.rules_of(ForeignKey) if spec.name == SALES_ORDER_LINE.name else []
+            rules = [rule for rule in spec.rules if rule not in matched]
             return validate(rows[spec.name], rules, source_parents(self.book), spec.fields)
 
         tallies = self._require(examine)
@@ -171,12 +217,12 @@ class Overlay:
         return reduce(DataFrame.union, states)
 
     def _candidates(self, loaded_at: datetime | None) -> dict[str, DataFrame]:
-        loaded_at = load_time(loaded_at)
+        orders, lines = derive.orders_and_lines(self.book, load_time(loaded_at))
         return {
             CUSTOMER.name: self.book.accounts,
             PRODUCT.name: self.book.products,
-            SALES_ORDER.name: derive.sales_orders(self.book, loaded_at),
-            SALES_ORDER_LINE.name: derive.sales_order_lines(self.book, loaded_at),
+            SALES_ORDER.name: orders,
+            SALES_ORDER_LINE.name: lines,
         }
 
     def _parents(self, unpublished: Mapping[str, DataFrame]) -> Parents:
@@ -188,7 +234,14 @@ class Overlay:
         return parent
 
     def _stage(self, rows: Mapping[str, DataFrame]) -> dict[str, Staged]:
-        return self._each(lambda spec: self.warehouse.table(spec.name).stage(spec.conform(rows[spec.name])))
+        def stage(spec: TableSpec) -> Staged:
+            conformed, order = spec.conform(rows[spec.name]), _sort_order(spec)
+            return self.warehouse.table(spec.name).stage(conformed.orderBy(*order) if order else conformed)
+
+        return self._each(stage)
+
+    def _copy(self, path: str) -> StoredTable:
+        return self.warehouse.table(f"{ACCESS_PATHS[path][0].name}_by_{path}")
 
     def _require(self, validation: Callable[[TableSpec], Tally]) -> dict[str, Tally]:
         tallies = self._each(validation)
@@ -197,10 +250,16 @@ class Overlay:
         return tallies
 
     def _publish(self, staged: Mapping[str, Staged], unproven: Callable[[TableSpec], Collection[str]]) -> None:
-        for spec in CURATED_TABLES:
-            self.warehouse.table(spec.name).publish(staged[spec.name], **rule_notes(spec, unproven(spec)))
+        for table in map(self.table, CURATED_TABLES):
+            table.stored.publish(staged[table.declared.name], **table.load_notes(unproven(table.spec)))
 
     def _each(self, action: Callable[[TableSpec], T]) -> dict[str, T]:
         """Run ``action`` for the four tables side by side, and key the results by table name."""
-        results = run_together(self.book.spark, [partial(action, spec) for spec in CURATED_TABLES])
+        results = run_together(self.book.spark, [partial(action, self.table(spec).spec) for spec in CURATED_TABLES])
         return {spec.name: result for spec, result in zip(CURATED_TABLES, results)}
+
+
+def _sort_order(spec: TableSpec) -> list[str]:
+    """The order of a table's own files, if it has one. The key comes last, so that a hot value spans several files."""
+    columns = _OWN_LAYOUTS.get(spec.name)
+    return list(dict.fromkeys([*columns, *spec.rule("PK").columns])) if columns else []

@@ -15,11 +15,22 @@ from orderloom.operators.joins import with_presence
 from orderloom.sources.order_book import OrderBook
 
 
-def total_mismatches(orders: DataFrame, lines: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """The stored orders whose total is further than ``tolerance`` from that of their stored lines."""
-    sums = lines.groupBy("order_id").agg(F.sum("line_amount").alias("lines_total_due"))
+def line_sums(lines: DataFrame) -> DataFrame:
+    """Per order: ``lines_total_due``, and ``repeats``, the number of lines that reuse another's number.
+
+    Numbers are tracked as bits, so the key is checked in the same pass and the lines themselves are not shuffled.
+    """
+    used = F.bit_count(F.bit_or(F.expr("shiftleft(1L, line_number & 63)")))
+    blocks = lines.groupBy("order_id", F.shiftright("line_number", 6)).agg(
+        F.sum("line_amount").alias("amount"), (F.count("*") - used).alias("repeats")
+    )
+    return blocks.groupBy("order_id").agg(F.sum("amount").alias("lines_total_due"), F.sum("repeats").alias("repeats"))
+
+
+def total_mismatches(orders: DataFrame, sums: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    """The stored orders whose total is further than ``tolerance`` from their :func:`line_sums`."""
     headers = orders.select("order_id", F.col("total_due").alias("header_total_due"))
-    return _beyond(headers.join(sums, "order_id"), tolerance)
+    return _beyond(headers.join(sums.select("order_id", "lines_total_due"), "order_id"), tolerance)
 
 
 def expected_mismatches(book: OrderBook, tolerance: Decimal = TOLERANCE) -> DataFrame:

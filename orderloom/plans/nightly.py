@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.curated.overlay import MISMATCHES, Overlay
 from orderloom.curated.reconcile import largest_mismatches
@@ -21,6 +21,9 @@ from orderloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_AS_OF = "_as_of"
+_FINISHED = "_finished"
+
 # A step writes something and returns the number of rows. Running it twice does no harm.
 Step = Callable[[], int]
 
@@ -29,9 +32,11 @@ REPORTS: Mapping[str, Callable[[OrderBook, datetime | None], DataFrame]] = {
     "ready_to_ship_last_24h": lambda book, as_of: shipping.ready_to_ship(book, last_24h=True, as_of=as_of),
     "ready_to_ship_today": lambda book, as_of: shipping.ready_to_ship(book, last_24h=False, as_of=as_of),
     "order_hold_reasons": shipping.hold_reasons,
+    "order_promo_codes": lambda book, _: shipping.order_promo_codes(book),
     "ready_orders_with_exceptions": exceptions.ready_orders_with_exceptions,
     "daily_exception_trend": lambda book, _: exceptions.daily_exception_trend(book),
     "conversion_gap": customers.conversion_gap,
+    "conversion_gap_preview": lambda book, as_of: customers.preview(customers.conversion_gap(book, as_of)),
     "customer_directory": lambda book, _: customers.customer_directory(book),
     "never_sold_this_week": lambda book, as_of: catalog.never_sold(book, rolling_7=False, as_of=as_of),
     "never_sold_last_7_days": lambda book, as_of: catalog.never_sold(book, rolling_7=True, as_of=as_of),
@@ -45,12 +50,11 @@ def run_nightly(
 ) -> DataFrame:
     """Run all steps for one report time, and list each with its ``outcome`` and ``row_count``.
 
-    A finished step leaves a marker under the run's ``as_of``. To resume after a stop, run again with the
-    same ``as_of``: finished steps are ``skipped`` and the others are ``done``.
+    A finished step leaves a marker. After a stop, run again with the same ``as_of`` or with none: finished steps
+    are ``skipped`` and the others are ``done``. All runs write the same tables, so only the newest can be resumed.
     """
-    as_of = report_time(book.spark, as_of)
+    markers, as_of = _open_run(Folder(book.spark, f"{warehouse.root}/runs"), book.spark, as_of)
     log.info("Nightly run as of %s", as_of.isoformat())
-    markers = Folder(book.spark, f"{warehouse.root}/runs/{as_of:%Y%m%dT%H%M%S.%f}")
 
     def run_once(name: str, step: Step) -> tuple[str, str, int]:
         if markers.has(name):
@@ -71,10 +75,25 @@ def run_nightly(
         *(_table_steps(warehouse, {name: partial(report, book, as_of)}) for name, report in REPORTS.items()),
     ]
     finished = run_together(book.spark, [partial(run_in_order, chain) for chain in chains])
+    if not markers.has(_FINISHED):
+        markers.create_text(_FINISHED, "")
     outcomes = [outcome for chain in finished for outcome in chain]
     return literal_rows(book.spark, outcomes, "step string, outcome string, row_count bigint")
 
 
+def _open_run(runs: Folder, spark: SparkSession, as_of: datetime | None) -> tuple[Folder, datetime]:
+    """The marker folder and report time of the newest run if this call continues it, or else of a new run."""
+    number = max((int(name.split("/")[0]) for name in runs.find(f"*/{_AS_OF}")), default=0)
+    newest = Folder(spark, runs.path_of(f"{number:06d}"))
+    if number:
+        newest_as_of = datetime.fromisoformat(newest.read_text(_AS_OF))
+        if as_of == newest_as_of or (as_of is None and not newest.has(_FINISHED)):
+            return newest, newest_as_of
+    markers, as_of = Folder(spark, runs.path_of(f"{number + 1:06d}")), report_time(spark, as_of)
+    markers.create_text(_AS_OF, as_of.isoformat())
+    return markers, as_of
+
+
 def _curated_steps(overlay: Overlay, loaded_at: datetime | None) -> dict[str, Step]:
     tables = [overlay.warehouse.table(spec.name) for spec in CURATED_TABLES]
 
@@ -85,7 +104,7 @@ def _curated_steps(overlay: Overlay, loaded_at: datetime | None) -> dict[str, St
         return 0
 
     def load() -> int:
-        overlay.load_full(loaded_at)
+        overlay.load_full(loaded_at, all_paths=True)
         return sum(table.read().count() for table in tables)
 
     checks = {
@@ -96,22 +115,31 @@ def _curated_steps(overlay: Overlay, loaded_at: datetime | None) -> dict[str, St
 
 
 def _exception_steps(book: OrderBook, warehouse: Warehouse, as_of: datetime) -> dict[str, Step]:
-    report = cache(lambda: exceptions.exception_report(book, as_of=as_of))
-    tables = {"order_exceptions": lambda: report().rows(), "exception_totals": lambda: report().totals()}
+    report = cache(lambda: exceptions.exception_report(book, as_of=as_of).computed())
+    tables = {
+        "order_exceptions": lambda: report().rows(),
+        "exception_totals": lambda: report().totals(),
+        "exception_json_document": lambda: report().json_document(),
+    }
 
     def export() -> int:
-        return exports.export_exceptions(report().rows(), warehouse, "order_exceptions").count()
+        return exports.export_exceptions(report().rows(), warehouse.export_path("order_exceptions")).count()
 
     return {**_table_steps(warehouse, tables), "export_order_exceptions": export}
 
 
 def _export_steps(book: OrderBook, warehouse: Warehouse, as_of: datetime) -> dict[str, Step]:
-    return {
-        "export_top_orders": lambda: exports.export_top_orders(book, warehouse).count(),
-        "export_order_book": lambda: exports.export_order_book(book, warehouse).count(),
-        "export_exception_history": lambda: exports.export_exception_history(book, warehouse, as_of).count(),
+    writers = {
+        "top_orders": exports.export_top_orders,
+        "order_book": exports.export_order_book,
+        "exception_history": partial(exports.export_exception_history, as_of=as_of),
     }
 
+    def export(name: str) -> int:
+        return writers[name](book, warehouse.export_path(name)).count()
+
+    return {f"export_{name}": partial(export, name) for name in writers}
+
 
 def _table_steps(warehouse: Warehouse, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Step]:
     def store(name: str) -> int:

@@ -1,24 +1,27 @@
 """A stored table that enforces its rules and remembers their state.
 
 A disabled rule lets bad rows in. A rule is trusted only while every stored row is known to satisfy it, so
-trust is lost when the rule is disabled and comes back only with a successful revalidation.
+trust is lost when the rule is disabled and comes back only with a successful revalidation. Trust belongs to a
+rule's definition, not its name: a rule that is new or has been edited has none until all rows have passed it.
 """
 
 import logging
+import operator
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import matching
-from orderloom.quality.rules import PrimaryKey, TableSpec
+from orderloom.quality.rules import ForeignKey, PrimaryKey, Rule, TableSpec, definition_of, rule_from
 from orderloom.quality.violations import Parents, RuleViolationError, Tally, orphans, validate, with_broken_rules
 from orderloom.sources.layout import clustered
 from orderloom.sources.literals import literal_rows
-from orderloom.sources.tables import StoredTable
+from orderloom.sources.tables import Staged, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -26,35 +29,64 @@ _STATUS_COLUMNS = (
     "table_name string, rule_name string, rule_kind string, violations bigint, "
     "is_disabled boolean, is_not_trusted boolean"
 )
+_OUTCOME_COLUMNS = (
+    "rule_name string, table_name string, row_count bigint, violations bigint, outcome string, is_enforced boolean"
+)
+
+
+@dataclass(frozen=True)
+class _Finding:
+    """What some of a table's folders, which never change, showed under these rules and parent tables."""
+
+    folders: frozenset[str]
+    rules: Sequence[Rule]
+    parents: Sequence[DataFrame]
+    tally: Tally
 
 
 @dataclass(frozen=True)
 class GovernedTable:
-    """The table described by ``spec``, kept in ``stored``, with its foreign keys' ``parents``."""
+    """The table ``declared`` in code, kept in ``stored``, with its foreign keys' ``parents``."""
 
-    spec: TableSpec
+    declared: TableSpec
     stored: StoredTable
     parents: Parents
+    _findings: list[_Finding] = field(default_factory=list, init=False, repr=False, compare=False)
+
+    @property
+    def spec(self) -> TableSpec:
+        """The declaration, with the rules that have been added to the stored table since."""
+        return self.declared.with_rules(self._noted_rules("added"))
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self.stored.read()
 
+    def load_notes(self, unproven: Collection[str] = ()) -> dict[str, Any]:
+        """The notes to publish with newly loaded rows, which have passed all rules but the ``unproven``."""
+        spec = self.spec
+        return {
+            "declaration": self.declared.declaration(),
+            "added": self.stored.notes().get("added", []),
+            "disabled": sorted(unproven),
+            "proven": [definition_of(rule) for rule in spec.rules if rule.name not in unproven],
+        }
+
     def create(self) -> None:
         """Make the table empty, with all its rules enabled and trusted."""
-        self.stored.create(self.spec.schema(), **rule_notes(self.spec))
+        self.stored.create(self.declared.schema(), **self.load_notes())
 
     def bulk_load(self, rows: DataFrame, loaded_at: datetime | None = None) -> None:
         """Replace the rows without any validation, which leaves every rule disabled."""
-        rows = self.spec.conform(self.spec.complete(rows, loaded_at))
-        self.stored.replace(rows, **rule_notes(self.spec, unproven=self.spec.rule_names))
+        rows = self.declared.conform(self.declared.complete(rows, loaded_at))
+        self.stored.replace(rows, **self.load_notes(unproven=self.spec.rule_names))
 
     def append(self, rows: DataFrame, loaded_at: datetime | None = None) -> None:
         """Add all the rows, or none and raise if one breaks an enabled rule or does not fit its column.
 
         Columns are matched by name, and omitted ones take their defaults.
         """
-        rows = self.spec.complete(rows, loaded_at)
+        rows = self.declared.complete(rows, loaded_at)
         disabled = self.disabled_rules()
         enabled = [rule for rule in self.spec.rules if rule.name not in disabled]
         broken = validate(rows, enabled, self.parents, self.spec.fields).broken
@@ -63,7 +95,9 @@ class GovernedTable:
                 broken[key.name] = broken.get(key.name, 0) + taken
         if broken:
             raise RuleViolationError(f"The append to {self.spec.name}", broken)
-        self.stored.append(self.spec.conform(rows))
+        # A rule that this declaration does not know has not been applied to the new rows.
+        proven = [definition_of(rule) for rule in self._noted_rules("proven") if rule in enabled]
+        self.stored.append(self.declared.conform(rows), proven=proven)
 
     def delete(self, condition: Column) -> None:
         """Remove the rows for which ``condition`` is true, without regard to tables that point at them."""
@@ -86,8 +120,9 @@ class GovernedTable:
         def mark(rows: DataFrame) -> DataFrame:
             return with_broken_rules(rows, rules, self.parents).withColumn("_doomed", F.isnotnull("broken_rules"))
 
-        kept = self.stored.stage_without(mark, "_doomed")
-        tally = validate(self.stored.preview(kept), rules, self.parents)
+        clean = {folder for known in self._known(rules) if not known.tally.broken for folder in known.folders}
+        kept = self.stored.stage_without(mark, "_doomed", clean)
+        tally = self._validate_folders(kept, rules)
         if tally.broken:
             raise RuleViolationError(f"What is left of {self.spec.name}", tally.broken)
         self.stored.publish(kept, **self.stored.notes())
@@ -99,7 +134,37 @@ class GovernedTable:
 
     def untrusted_rules(self) -> set[str]:
         """The rules that stored rows may break."""
-        return set(self.stored.notes().get("not_trusted", ()))
+        proven = self._noted_rules("proven")
+        return {rule.name for rule in self.spec.rules if rule not in proven}
+
+    def add_rules(self, *rules: Rule) -> DataFrame:
+        """Test rules on every stored row, and record and enforce those that hold; one of the same name gives way.
+
+        Each rule is judged alone. Returns its ``outcome``: ``added``, ``refused``, or ``exists`` if the table has
+        that very rule already. The last two change nothing.
+        """
+        present, tally = self.spec.rules, validate(self.read(), rules, self.parents)
+        accepted = [rule for rule in rules if rule not in present and not tally.violations[rule.name]]
+        if names := {rule.name for rule in accepted}:
+            earlier = {note: self._noted_rules(note) for note in ("added", "proven")}
+            notes = {
+                note: [definition_of(rule) for rule in (*(old for old in olds if old.name not in names), *accepted)]
+                for note, olds in earlier.items()
+            }
+            self.stored.annotate(**notes, disabled=sorted(self.disabled_rules() - names))
+        current, disabled = self.spec.rules, self.disabled_rules()
+        outcomes = [
+            (
+                rule.name,
+                self.declared.name,
+                tally.rows,
+                tally.violations[rule.name],
+                "exists" if rule in present else "added" if rule in accepted else "refused",
+                rule in current and rule.name not in disabled,
+            )
+            for rule in rules
+        ]
+        return literal_rows(self.stored.spark, outcomes, _OUTCOME_COLUMNS)
 
     def disable(self, *names: str) -> None:
         """Stop enforcing the rules."""
@@ -112,7 +177,11 @@ class GovernedTable:
 
     def check(self, *names: str) -> Tally:
         """Test the named rules, or all, on every row, whatever their state and without changing it."""
-        return validate(self.read(), [self.spec.rule(name) for name in names] or self.spec.rules, self.parents)
+        spec = self.spec
+        rules = [spec.rule(name) for name in names or spec.rule_names]
+        if self.stored.has_upserts() or any(isinstance(rule, PrimaryKey) for rule in rules):
+            return validate(self.read(), rules, self.parents)
+        return self._validate_folders(Staged(tuple(self.stored.folders()), self.stored.schema()), rules)
 
     def revalidate(self, *names: str) -> Tally:
         """Test the named rules, or all, on every row. Those that hold become enabled and trusted.
@@ -129,20 +198,40 @@ class GovernedTable:
     def status(self, tally: Tally | None = None) -> DataFrame:
         """Each rule's recorded state and violation count, from ``tally`` or else counted now."""
         violations = (tally or self.check()).violations
-        disabled, untrusted = self.disabled_rules(), self.untrusted_rules()
+        spec, disabled, untrusted = self.spec, self.disabled_rules(), self.untrusted_rules()
         states = [
-            (self.spec.name, name, self.spec.rule(name).kind, count, name in disabled, name in untrusted)
+            (spec.name, name, spec.rule(name).kind, count, name in disabled, name in untrusted)
             for name, count in violations.items()
         ]
         return literal_rows(self.stored.spark, states, _STATUS_COLUMNS)
 
-    def _record(self, disabled: Iterable[str], not_trusted: Iterable[str]) -> None:
-        self.stored.annotate(disabled=sorted(disabled), not_trusted=sorted(not_trusted))
-
-
-def rule_notes(spec: TableSpec, unproven: Collection[str] = ()) -> dict[str, Any]:
-    """The notes of a newly loaded table: its declaration, with the ``unproven`` rules disabled."""
-    return {"declaration": spec.declaration(), "disabled": sorted(unproven), "not_trusted": sorted(unproven)}
+    def _noted_rules(self, note: str) -> list[Rule]:
+        return [rule_from(definition) for definition in self.stored.notes().get(note, ())]
+
+    def _record(self, disabled: Iterable[str], not_trusted: Collection[str]) -> None:
+        proven = [definition_of(rule) for rule in self.spec.rules if rule.name not in not_trusted]
+        self.stored.annotate(disabled=sorted(disabled), proven=proven)
+
+    def _validate_folders(self, contents: Staged, rules: Sequence[Rule]) -> Tally:
+        """Checks and foreign keys judge each row alone, so only the folders not seen before are read."""
+        unseen, tallies = set(contents.folders), []
+        for known in self._known(rules):
+            if known.folders <= unseen:
+                unseen -= known.folders
+                tallies.append(known.tally)
+        if unseen or not tallies:
+            rows = self.stored.preview(Staged(tuple(sorted(unseen)), contents.schema))
+            tallies.append(validate(rows, rules, self.parents))
+            self._findings.append(_Finding(frozenset(unseen), rules, self._parent_tables(rules), tallies[-1]))
+        return reduce(operator.add, tallies)
+
+    def _known(self, rules: Sequence[Rule]) -> list[_Finding]:
+        """The findings under these rules. A parent that has been opened anew may have changed, and voids them."""
+        parents = self._parent_tables(rules)
+        return [one for one in self._findings if one.rules == rules and all(map(operator.is_, one.parents, parents))]
+
+    def _parent_tables(self, rules: Sequence[Rule]) -> list[DataFrame]:
+        return [self.parents(rule.parent) for rule in rules if isinstance(rule, ForeignKey)]
 
 
 def delete_rows(table: StoredTable, condition: Column) -> None:

@@ -1,5 +1,6 @@
 """Sending sound rows to a table and the others to its quarantine, in one pass over the data."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -35,18 +36,21 @@ class Split:
         self.quarantine.publish(self.staged_aside)
         self.table.publish(self.staged_kept, **notes)
 
-    def publish_more(self) -> None:
-        """Add the rows to the quarantine and to the table."""
+    def publish_remainder(self) -> None:
+        """For a split of the table's own rows: add to the quarantine, and leave the table with the sound ones."""
         self.quarantine.publish_more(self.staged_aside)
-        self.table.publish_more(self.staged_kept)
+        self.table.publish(self.staged_kept, **self.table.notes())
 
 
-def stage_split(warehouse: Warehouse, name: str, rows: DataFrame, reason: str, *details: str) -> Split:
+def stage_split(
+    warehouse: Warehouse, name: str, rows: DataFrame, reason: str, *details: str, order: Sequence[str] = ()
+) -> Split:
     """Stage the rows whose ``reason`` is null for the table, and the others for its quarantine.
 
-    Only the quarantine shows the ``reason`` column and the further ``details`` columns.
+    Only the quarantine shows the ``reason`` column and the further ``details`` columns. With an ``order``, the
+    files of both are sorted by those columns, and their ranges meet only at the ends.
     """
     table = warehouse.table(name)
-    kept, aside = table.stage_parts(rows, "kept", F.col(reason).isNull(), ["true", "false"])
+    kept, aside = table.stage_parts(rows, "kept", F.col(reason).isNull(), ["true", "false"], order)
     kept = Staged(kept.folders, rows.drop(reason, *details).schema)
     return Split(name, table, warehouse.quarantine(name), kept, aside)

@@ -1,9 +1,9 @@
 """Declarations of a table's columns and rules."""
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
-from typing import Any, ClassVar
+from typing import Any, ClassVar, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +62,18 @@ class Check:
 Rule = PrimaryKey | ForeignKey | Check
 
 
+def definition_of(rule: Rule) -> dict[str, Any]:
+    """A rule as plain data."""
+    return {"kind": rule.kind, **asdict(rule)}
+
+
+def rule_from(definition: Mapping[str, Any]) -> Rule:
+    """The rule that :func:`definition_of` describes, also after a round trip through JSON."""
+    kinds = {kind.kind: kind for kind in (PrimaryKey, ForeignKey, Check)}
+    parts = {name: tuple(value) if isinstance(value, list) else value for name, value in definition.items()}
+    return kinds[parts.pop("kind")](**parts)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, columns and rules."""
@@ -90,6 +102,10 @@ class TableSpec:
         """The rules of the given classes."""
         return [rule for rule in self.rules if isinstance(rule, kinds)]
 
+    def with_rules(self, rules: Sequence[Rule]) -> Self:
+        """The table with further rules, each of which takes the place of any that has its name."""
+        return replace(self, rules=tuple({rule.name: rule for rule in (*self.rules, *rules)}.values()))
+
     def schema(self) -> StructType:
         """The Spark schema of the stored table."""
         return StructType.fromDDL(", ".join(f"{field.name} {field.data_type}" for field in self.fields))
@@ -98,7 +114,7 @@ class TableSpec:
         """The columns and rules as plain data, to be stored with the table."""
         return {
             "fields": [asdict(field) for field in self.fields],
-            "rules": [{"kind": rule.kind, **asdict(rule)} for rule in self.rules],
+            "rules": [definition_of(rule) for rule in self.rules],
         }
 
     def complete(

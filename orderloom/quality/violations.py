@@ -39,6 +39,11 @@ class Tally:
         """The violation counts that are not zero."""
         return {name: count for name, count in self.violations.items() if count}
 
+    def __add__(self, other: "Tally") -> "Tally":
+        """The outcome for the rows of both, under the same checks and foreign keys."""
+        violations = {name: count + other.violations[name] for name, count in self.violations.items()}
+        return Tally(self.rows + other.rows, self.bad_rows + other.bad_rows, violations)
+
 
 def key_violations(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
     """One row per key that holds a null or occurs more than once, with its ``row_count``."""
@@ -64,13 +69,18 @@ def column_violations(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def with_broken_rules(
-    rows: DataFrame, rules: Sequence[Rule], parents: Parents, fields: Sequence[Field] = ()
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    parents: Parents,
+    fields: Sequence[Field] = (),
+    hot: Mapping[str, Column | None] | None = None,
 ) -> DataFrame:
     """Add ``broken_rules``: all that is wrong with the row itself, joined by commas, or null.
 
-    Primary keys are left out, as they concern several rows at once.
+    Primary keys are left out, as they concern several rows at once. ``hot`` gives, by a foreign key's
+    name, the keys whose rows have to be spread over tasks to meet their parent.
     """
-    marked, missing_parents = _missing_parents(rows, rules, parents)
+    marked, missing_parents = _missing_parents(rows, rules, parents, hot or {})
     names = _names(missing_parents | _own_faults(rows, rules, fields))
     return marked.select(*rows.columns, F.nullif(names, F.lit("")).alias("broken_rules"))
 
@@ -83,7 +93,7 @@ def validate(rows: DataFrame, rules: Sequence[Rule], parents: Parents, fields: S
     # Counting first lets a hot key reach its parent as a few rows. Pairs of keys hardly repeat, so for them
     # it would only add a shuffle.
     groups = slim.groupBy(slim.columns).count() if len(pointers) < 2 else slim.withColumn("count", F.lit(1))
-    marked, breaches = _missing_parents(groups, rules, parents)
+    marked, breaches = _missing_parents(groups, rules, parents, {})
     breaches |= {name: F.find_in_set(F.lit(name), "faults") > 0 for name in own_faults}
     any_breach = reduce(operator.or_, breaches.values(), F.lit(False))
     summary = marked.agg(total("count"), *[total("count", breach) for breach in (any_breach, *breaches.values())])
@@ -103,12 +113,14 @@ def _own_faults(rows: DataFrame, rules: Sequence[Rule], fields: Sequence[Field])
     return unfit | {rule.name: _breaks(rule) for rule in rules if isinstance(rule, Check)}
 
 
-def _missing_parents(rows: DataFrame, rules: Sequence[Rule], parents: Parents) -> tuple[DataFrame, dict[str, Column]]:
+def _missing_parents(
+    rows: DataFrame, rules: Sequence[Rule], parents: Parents, hot: Mapping[str, Column | None]
+) -> tuple[DataFrame, dict[str, Column]]:
     """Join the rows to their parents' keys, and give each foreign key's test for an orphan."""
     tests = {}
     for rule in (rule for rule in rules if isinstance(rule, ForeignKey)):
         found = f"_found_{len(tests)}"
-        rows = with_presence(rows, _parent_keys(rule, parents(rule.parent)), found)
+        rows = with_presence(rows, _parent_keys(rule, parents(rule.parent)), found, hot.get(rule.name))
         tests[rule.name] = _is_complete(rule.columns) & ~F.col(found)
     return rows, tests
 

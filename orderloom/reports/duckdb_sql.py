@@ -71,13 +71,10 @@ def _exceptions(as_of: str, orders: str, line_matches: str = "true") -> str:
                                    ELSE has_account AND count_affected_lines > 0 END"""
 
 
-def _json_array(exceptions: str) -> str:
-    return f"""
-        SELECT '[' || string_agg(
-            printf('{{"OrderID":%d,"ExceptionType":"%s","CountAffectedLines":%d,"RevenueAtRisk":%s}}',
-                   order_id, exception_type, count_affected_lines, revenue_at_risk::VARCHAR),
-            ',' ORDER BY exception_type, order_id) || ']' AS report_json
-        FROM ({exceptions})"""
+_JSON_ARRAY = """'[' || string_agg(
+    printf('{"OrderID":%d,"ExceptionType":"%s","CountAffectedLines":%d,"RevenueAtRisk":%s}',
+           order_id, exception_type, count_affected_lines, revenue_at_risk::VARCHAR),
+    ',' ORDER BY exception_type, order_id) || ']'"""
 
 
 def _preview(gap: str) -> str:
@@ -152,9 +149,23 @@ EXCEPTION_TOTALS = f"""
            round(coalesce(sum(revenue_at_risk), 0), 4)::DECIMAL(19,4) AS revenue_at_risk_total
     FROM ({ORDER_EXCEPTIONS_48H})"""
 
-EXCEPTION_JSON_DOCUMENT = _json_array(ORDERS_WITH_UNPRICED_LINES)
+EXCEPTION_JSON_DOCUMENT = f"SELECT {_JSON_ARRAY} AS report_json FROM ({ORDERS_WITH_UNPRICED_LINES})"
+
+EXCEPTION_OUTPUTS = f"""
+    SELECT exception_type, min(order_id) AS first_order_id, count(*) AS row_count,
+           round(sum(revenue_at_risk), 4)::DECIMAL(19,4) AS revenue_at_risk_total, {_JSON_ARRAY} AS report_json
+    FROM ({ORDER_EXCEPTIONS_48H}) GROUP BY exception_type, order_id >> 16
+    UNION ALL BY NAME {EXCEPTION_TOTALS}"""
+
+_RECENT_IN_REGION = f"{_last('48 HOUR', _EXCEPTION_TIME)} AND lower(rtrim(region, ' ')) = 'northwest'"
+_RECENT_WITH_PROMO = f"""{_last("48 HOUR", _EXCEPTION_TIME)}
+    AND order_id IN (SELECT order_id FROM {_LINES} WHERE in_catalog AND code ILIKE '%disc%')"""
 
-EXCEPTION_OUTPUTS = f"SELECT *, ({_json_array(ORDER_EXCEPTIONS_48H)}) AS report_json FROM ({EXCEPTION_TOTALS})"
+ORDER_EXCEPTIONS_SQL = f"""
+    SELECT 'all' AS call_name, * FROM ({ORDER_EXCEPTIONS_48H})
+    UNION ALL SELECT 'type', * FROM ({ORDERS_WITH_UNPRICED_LINES})
+    UNION ALL SELECT 'region', * FROM ({_exceptions(_EXCEPTION_TIME, _RECENT_IN_REGION)})
+    UNION ALL SELECT 'promo', * FROM ({_exceptions(_EXCEPTION_TIME, _RECENT_WITH_PROMO, "code ILIKE '%disc%'")})"""
 
 EXCEPTION_HISTORY_JSON_EXPORT = _exceptions(_REPORT_TIME, f"order_date < {_REPORT_TIME}")
 

@@ -1,8 +1,8 @@
 """Orders that need attention, and the revenue that they put at risk."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
-from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,44 +36,48 @@ JSON_KEYS = {
     "revenue_at_risk": "RevenueAtRisk",
 }
 
-# A JSON document is one value in one task; this many rows make about 200 MB of text.
-MAX_DOCUMENT_ROWS = 2_000_000
-
-
-class ReportTooLargeError(ValueError):
-    """The report has too many rows to be handed over as a single JSON document."""
+# A JSON fragment covers 2 ** 16 consecutive order ids of one type, and so at most that many rows.
+FRAGMENT_ID_BITS = 16
 
 
 @dataclass(frozen=True)
 class ExceptionReport:
-    """One run of the exception report. It is computed once, whichever of its three forms are used."""
+    """One run of the exception report, as rows, totals or JSON."""
 
     as_of: datetime
     exceptions: DataFrame
 
-    @cached_property
-    def _computed(self) -> DataFrame:
-        return checkpoint(self.exceptions)
+    def computed(self) -> Self:
+        """The same report, worked out now and kept in the shared folder, for a caller who wants several forms."""
+        return replace(self, exceptions=checkpoint(self.exceptions))
 
     def rows(self) -> DataFrame:
         """One row per order and exception type, sorted by type and order."""
-        return self._computed.orderBy("exception_type", "order_id")
+        return self.exceptions.orderBy("exception_type", "order_id")
 
     def totals(self) -> DataFrame:
         """One row with the number of rows and their revenue; a line counts once under each of its types."""
-        return self._computed.agg(
-            F.count("*").alias("row_count"),
-            total("revenue_at_risk").cast(MONEY).alias("revenue_at_risk_total"),
+        return self.exceptions.agg(*_totals())
+
+    def json_fragments(self) -> DataFrame:
+        """The report as JSON arrays of bounded size, each with its own totals, which tasks format in parallel.
+
+        In order of ``exception_type`` and ``first_order_id`` they hold the sorted rows.
+        """
+        record = F.struct(*[F.col(column).alias(key) for column, key in JSON_KEYS.items()])
+        records = F.to_json(F.sort_array(F.collect_list(record)), {"ignoreNullFields": "false"})
+        return (
+            self.exceptions.groupBy("exception_type", F.shiftright("order_id", FRAGMENT_ID_BITS).alias("block"))
+            .agg(F.min("order_id").alias("first_order_id"), *_totals(), records.alias("report_json"))
+            .drop("block")
         )
 
-    def json_document(self, max_rows: int = MAX_DOCUMENT_ROWS) -> DataFrame:
-        """One row with the sorted rows as a JSON array, or null for an empty report."""
-        if (size := self._computed.count()) > max_rows:
-            raise ReportTooLargeError(f"{size} rows exceed {max_rows}; export the report as JSON Lines.")
-        record = F.struct(*[F.col(column).alias(key) for column, key in JSON_KEYS.items()]).alias("record")
-        records = F.sort_array(F.collect_list(F.struct("exception_type", "order_id", record)))["record"]
-        document = F.when(F.size(records) > 0, F.to_json(records, {"ignoreNullFields": "false"}))
-        return self._computed.agg(document.alias("report_json"))
+    def json_document(self) -> DataFrame:
+        """One row with the finished fragments strung together as a single JSON array, or null for an empty report."""
+        unbracketed = F.substr("report_json", F.lit(2), F.length("report_json") - 2).alias("records")
+        fragments = F.sort_array(F.collect_list(F.struct("exception_type", "first_order_id", unbracketed)))
+        document = F.concat(F.lit("["), F.nullif(F.array_join(fragments["records"], ","), F.lit("")), F.lit("]"))
+        return self.json_fragments().agg(document.alias("report_json"))
 
 
 def exception_report(
@@ -117,7 +121,8 @@ def find_exceptions(
     if region is not None:
         accounts = with_region(book, accounts).where(matches_name("region", region))
     accounts = accounts.select("customer_id", store_first_name().isNotNull().alias("is_named"))
-    orders = salted_join(book.orders, accounts, "customer_id", book.hot_customers, "left" if region is None else "inner")
+    how = "left" if region is None else "inner"
+    orders = salted_join(book.orders, accounts, "customer_id", book.hot_customers, how)
     orders = orders.join(_line_measures(book, as_of, promo), "order_id", "left")
     if promo is not None:
         orders = orders.where(F.col("matching_lines") > 0)
@@ -156,6 +161,10 @@ def daily_exception_trend(book: OrderBook, n: int = 20) -> DataFrame:
     )
 
 
+def _totals() -> list[Column]:
+    return [F.count("*").alias("row_count"), total("revenue_at_risk").cast(MONEY).alias("revenue_at_risk_total")]
+
+
 def _line_measures(book: OrderBook, as_of: datetime, promo: str | None) -> DataFrame:
     """Per order with lines: the number and the revenue of each kind of line that the report looks at."""
     products = book.products.select("product_id", "sell_end_date", F.lit(True).alias("in_catalog"))

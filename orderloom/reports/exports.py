@@ -1,4 +1,4 @@
-"""Files for other systems. Each export replaces the one before and returns its records as read back."""
+"""Files for other systems. Each export replaces the one at its ``path`` and returns its records as read back."""
 
 from datetime import datetime
 
@@ -6,45 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.customers import person_first_name
+from orderloom.operators.joins import salted_join
 from orderloom.reports.customers import with_names
 from orderloom.reports.exceptions import JSON_KEYS, exception_history
 from orderloom.reports.top_orders import top_orders
+from orderloom.sources.exports import write_export
 from orderloom.sources.formats import CSV, JSON_LINES
 from orderloom.sources.order_book import OrderBook
-from orderloom.sources.warehouse import Warehouse
 
 
-def export_top_orders(book: OrderBook, warehouse: Warehouse, n: int = 10) -> DataFrame:
+def export_top_orders(book: OrderBook, path: str, n: int = 10) -> DataFrame:
     """Write the largest orders, largest first, as a single CSV file without header or padding."""
     records = top_orders(book, n, breakdown=False).withColumn(
         "customer_name", F.nullif(F.trim("customer_name"), F.lit(""))
     )
-    export = warehouse.export("top_orders", CSV)
-    export.replace(records.coalesce(1).sortWithinPartitions(F.desc("total_due"), "order_id"))
-    return export.read()
+    return write_export(records.coalesce(1).sortWithinPartitions(F.desc("total_due"), "order_id"), path, CSV)
 
 
-def export_order_book(book: OrderBook, warehouse: Warehouse) -> DataFrame:
+def export_order_book(book: OrderBook, path: str) -> DataFrame:
     """Write every order whose account exists, with the customer's name, as CSV files without a header."""
     name = F.nullif(F.rtrim(person_first_name()), F.lit(""))
     customers = with_names(book, book.accounts).select("customer_id", name.alias("customer_name"))
-    records = book.orders.join(customers, "customer_id").select(
+    records = salted_join(book.orders, customers, "customer_id", book.hot_customers).select(
         "order_id", "order_date", "customer_name", "status", "sub_total", "tax_amt", "freight", "total_due"
     )
-    export = warehouse.export("order_book", CSV)
-    export.replace(records)
-    return export.read()
+    return write_export(records, path, CSV)
 
 
-def export_exception_history(
-    book: OrderBook, warehouse: Warehouse, as_of: datetime | None = None
-) -> DataFrame:
+def export_exception_history(book: OrderBook, path: str, as_of: datetime | None = None) -> DataFrame:
     """Write the exceptions of all orders before ``as_of`` as JSON Lines."""
-    return export_exceptions(exception_history(book, as_of), warehouse, "exception_history")
+    return export_exceptions(exception_history(book, as_of), path)
 
 
-def export_exceptions(exceptions: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
+def export_exceptions(exceptions: DataFrame, path: str) -> DataFrame:
     """Write exception rows of any number as JSON Lines, with the keys of the JSON document."""
-    export = warehouse.export(name, JSON_LINES)
-    export.replace(exceptions.select(*JSON_KEYS).withColumnsRenamed(JSON_KEYS))
-    return export.read().toDF(*JSON_KEYS)
+    return write_export(exceptions.select(*JSON_KEYS).withColumnsRenamed(JSON_KEYS), path, JSON_LINES).toDF(*JSON_KEYS)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.reports import catalog, customers, exceptions, exports, shipping, sql_access
 from orderloom.reports import top_orders as largest
+from orderloom.session import scratch_folder
 from orderloom.sources.order_book import OrderBook
-from orderloom.sources.warehouse import Warehouse
 
 SHIPPING_TIME = datetime(2014, 6, 30, 12)
 EXCEPTION_TIME = datetime(2014, 5, 1, 12)
@@ -98,9 +98,23 @@ def exception_json_document(spark: SparkSession, path: str) -> DataFrame:
 
 
 def exception_outputs(spark: SparkSession, path: str) -> DataFrame:
-    """The row count, total revenue at risk and JSON array of one unfiltered run of the exception report."""
-    report = _exception_report(spark, path)
-    return report.totals().withColumn("report_json", report.json_document().scalar())
+    """One unfiltered run of the exception report: a row of grand totals, and a row for each JSON fragment."""
+    report = _exception_report(spark, path).computed()
+    return report.json_fragments().unionByName(report.totals(), allowMissingColumns=True)
+
+
+def order_exceptions_sql(spark: SparkSession, path: str) -> DataFrame:
+    """From SQL: the 48-hour exceptions without a filter, and narrowed to a type, to a region and to a promotion."""
+    sql_access.publish_order_exceptions(OrderBook.from_parquet(spark, path))
+    return spark.sql(
+        """
+        SELECT 'all' AS call_name, * FROM order_exceptions(as_of => CAST(:as_of AS TIMESTAMP_NTZ))
+        UNION ALL SELECT 'type', * FROM order_exceptions('NegativePrice', NULL, NULL, CAST(:as_of AS TIMESTAMP_NTZ))
+        UNION ALL SELECT 'region', * FROM order_exceptions(NULL, 'Northwest', NULL, CAST(:as_of AS TIMESTAMP_NTZ))
+        UNION ALL SELECT 'promo', * FROM order_exceptions(NULL, NULL, 'DISC', CAST(:as_of AS TIMESTAMP_NTZ))
+        """,
+        args={"as_of": EXCEPTION_TIME.isoformat()},
+    )
 
 
 def daily_exception_trend(spark: SparkSession, path: str) -> DataFrame:
@@ -171,18 +185,18 @@ def top_orders(spark: SparkSession, path: str) -> DataFrame:
 
 def top_orders_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """Export the ten largest orders as one CSV file and read it back."""
-    return exports.export_top_orders(OrderBook.from_parquet(spark, path), Warehouse.scratch(spark))
+    return exports.export_top_orders(OrderBook.from_parquet(spark, path), scratch_folder(spark))
 
 
 def order_book_csv_round_trip(spark: SparkSession, path: str) -> DataFrame:
     """Export the whole order book as CSV and read it back."""
-    return exports.export_order_book(OrderBook.from_parquet(spark, path), Warehouse.scratch(spark))
+    return exports.export_order_book(OrderBook.from_parquet(spark, path), scratch_folder(spark))
 
 
 def exception_history_json_export(spark: SparkSession, path: str) -> DataFrame:
     """Export the exceptions of the whole history as JSON Lines and read them back."""
     book = OrderBook.from_parquet(spark, path)
-    return exports.export_exception_history(book, Warehouse.scratch(spark), REPORT_TIME)
+    return exports.export_exception_history(book, scratch_folder(spark), REPORT_TIME)
 
 
 def _exception_report(spark: SparkSession, path: str, **filters: str) -> exceptions.ExceptionReport:

@@ -2,24 +2,34 @@
 
 A table function's body has to be SQL. All that does not depend on its arguments comes from views of the
 same expressions that the Python reports use, so only the window, the filters and the totals are restated.
+Each function has views of its own, so publishing one never changes another.
 """
 
 from datetime import datetime
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.customers import shipping_name
+from orderloom.functions.customers import shipping_name, store_first_name
 from orderloom.functions.money import TOLERANCE
-from orderloom.functions.orders import is_billable
-from orderloom.functions.promo import shipping_code
+from orderloom.functions.orders import is_billable, is_unpriced
+from orderloom.functions.promo import exception_code, shipping_code
+from orderloom.operators.joins import salted_join
 from orderloom.reports.catalog import with_category
 from orderloom.reports.customers import conversion_gap, with_names, with_region
+from orderloom.reports.exceptions import DISCONTINUED_SKU, MISSING_CUSTOMER, NEGATIVE_PRICE, NO_LINES
 from orderloom.sources.order_book import OrderBook
 
 _NOW = "coalesce(as_of, localtimestamp())"
 _TODAY = f"CAST({_NOW} AS DATE)"
 
-_READY_TO_SHIP = rf"""
+_SHIPPING_DAY = f"""order_date >= if(last_24h, {_NOW} - INTERVAL 24 HOURS, CAST({_TODAY} AS TIMESTAMP_NTZ))
+    AND order_date < if(last_24h, {_NOW}, CAST(date_add({_TODAY}, 1) AS TIMESTAMP_NTZ))"""
+_LAST_48_HOURS = f"order_date >= {_NOW} - INTERVAL 48 HOURS AND order_date < {_NOW}"
+_IN_REGION = "(in_region IS NULL OR lower(rtrim(region)) = lower(rtrim(in_region)))"
+_HAS_PROMO = r"code ILIKE '%' || replace(promo, '\\', '\\\\') || '%'"
+
+_READY_TO_SHIP = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION ready_to_ship(
     last_24h BOOLEAN DEFAULT true,
     in_region STRING DEFAULT NULL,
@@ -29,15 +39,15 @@ CREATE OR REPLACE TEMPORARY FUNCTION ready_to_ship(
 RETURNS TABLE
 RETURN
 WITH recent AS (
-    SELECT order_id, order_date, customer_id, sub_total, total_due,
-           datediff({_TODAY}, CAST(order_date AS DATE)) * 24 + hour({_NOW}) - hour(order_date) AS age
-    FROM orderloom_orders
-    WHERE order_date >= if(last_24h, {_NOW} - INTERVAL 24 HOURS, CAST({_TODAY} AS TIMESTAMP_NTZ))
-      AND order_date < if(last_24h, {_NOW}, CAST(date_add({_TODAY}, 1) AS TIMESTAMP_NTZ))),
+    SELECT order_id FROM orderloom_shipping_orders WHERE {_SHIPPING_DAY}),
+named AS (
+    SELECT *, datediff({_TODAY}, CAST(order_date AS DATE)) * 24 + hour({_NOW}) - hour(order_date) AS age
+    FROM orderloom_shipping_customers
+    WHERE has_account AND {_SHIPPING_DAY}),
 judged AS (
     SELECT order_id, line_total, code,
-           billable AND coalesce(sell_end_date > {_NOW}, true) AS valid,
-           code ILIKE '%' || replace(promo, '\\', '\\\\') || '%' AS matches_promo
+           in_catalog AND billable AND coalesce(sell_end_date > {_NOW}, true) AS valid,
+           {_HAS_PROMO} AS matches_promo
     FROM orderloom_shipping_lines LEFT SEMI JOIN recent USING (order_id)
     WHERE order_id >= (SELECT min(order_id) FROM recent)),
 totals AS (
@@ -50,9 +60,9 @@ totals AS (
     GROUP BY order_id)
 SELECT order_id, order_date AS order_date_time, customer_id, customer_name, region, lines_count, total_due,
        'No' AS exceptions_flag, age AS priority_score, promo_codes
-FROM recent JOIN totals USING (order_id) JOIN orderloom_shipping_customers USING (customer_id)
+FROM named JOIN totals USING (order_id)
 WHERE abs(sub_total - valid_total) <= {TOLERANCE}
-  AND (in_region IS NULL OR lower(rtrim(region)) = lower(rtrim(in_region)))
+  AND {_IN_REGION}
   AND (promo IS NULL OR has_promo)
   AND (priority_threshold IS NULL OR age >= priority_threshold)
 """
@@ -67,47 +77,102 @@ RETURNS TABLE
 RETURN
 WITH recent AS (
     SELECT order_id
-    FROM orderloom_orders
+    FROM orderloom_unsold_orders
     WHERE online_flag
       AND order_date < {_NOW}
       AND order_date >= if(rolling_7, {_NOW} - INTERVAL 7 DAYS,
                            CAST(date_sub({_TODAY}, dayofweek({_TODAY}) - 1) AS TIMESTAMP_NTZ))),
 sold AS (
     SELECT DISTINCT product_id
-    FROM orderloom_lines LEFT SEMI JOIN recent USING (order_id)
+    FROM orderloom_unsold_lines LEFT SEMI JOIN recent USING (order_id)
     WHERE order_id >= (SELECT min(order_id) FROM recent))
 SELECT product_id, product_number AS sku, name, list_price AS unit_price, 0 AS discontinued_flag,
        datediff({_TODAY}, CAST(sell_start_date AS DATE)) AS days_listed, true AS zero_sales_flag
-FROM orderloom_catalog LEFT ANTI JOIN sold USING (product_id)
+FROM orderloom_unsold_catalog LEFT ANTI JOIN sold USING (product_id)
 WHERE coalesce(sell_start_date <= {_NOW}, true)
   AND coalesce(sell_end_date > {_NOW}, true)
   AND (in_category IS NULL OR lower(rtrim(category)) = lower(rtrim(in_category)))
   AND (in_subcategory IS NULL OR lower(rtrim(subcategory)) = lower(rtrim(in_subcategory)))
 """
 
+_ORDER_EXCEPTIONS = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION order_exceptions(
+    of_type STRING DEFAULT NULL,
+    in_region STRING DEFAULT NULL,
+    promo STRING DEFAULT NULL,
+    as_of TIMESTAMP_NTZ DEFAULT NULL)
+RETURNS TABLE
+RETURN
+WITH recent AS (
+    SELECT order_id FROM orderloom_exception_orders WHERE {_LAST_48_HOURS}),
+judged AS (
+    SELECT order_id, line_total, in_catalog, unpriced, sell_end_date <= {_NOW} AS retired,
+           in_catalog AND (promo IS NULL OR {_HAS_PROMO}) AS matching
+    FROM orderloom_exception_lines LEFT SEMI JOIN recent USING (order_id)
+    WHERE order_id >= (SELECT min(order_id) FROM recent)),
+totals AS (
+    SELECT order_id, bool_or(matching) AS has_promo,
+           count_if(in_catalog) AS known_lines, sum(line_total) FILTER (WHERE in_catalog) AS known_revenue,
+           count_if(matching AND unpriced) AS unpriced_lines,
+           sum(line_total) FILTER (WHERE matching AND unpriced) AS unpriced_revenue,
+           count_if(matching AND retired) AS retired_lines,
+           sum(line_total) FILTER (WHERE matching AND retired) AS retired_revenue
+    FROM judged
+    GROUP BY order_id),
+candidates AS (
+    SELECT order_id,
+           stack(4, '{MISSING_CUSTOMER}', customer_name IS NULL, known_lines, known_revenue,
+                    '{NO_LINES}', known_lines IS NULL, known_lines, known_revenue,
+                    '{NEGATIVE_PRICE}', has_account AND unpriced_lines > 0, unpriced_lines, unpriced_revenue,
+                    '{DISCONTINUED_SKU}', has_account AND retired_lines > 0, retired_lines, retired_revenue)
+               AS (exception_type, applies, affected_lines, revenue)
+    FROM orderloom_exception_customers LEFT JOIN totals USING (order_id)
+    WHERE {_LAST_48_HOURS} AND {_IN_REGION} AND (promo IS NULL OR has_promo))
+SELECT order_id, exception_type, coalesce(affected_lines, 0) AS count_affected_lines,
+       coalesce(revenue, 0) AS revenue_at_risk
+FROM candidates
+WHERE applies AND (of_type IS NULL OR lower(exception_type) = lower(rtrim(of_type)))
+"""
+
 
 def publish_ready_to_ship(book: OrderBook) -> None:
     """Define ``ready_to_ship(last_24h, in_region, promo, priority_threshold, as_of)``."""
-    products = book.products.select("product_id", "sell_end_date", F.lit(True).alias("in_catalog"))
-    lines = book.lines.join(products, "product_id", "left").join(book.offers, "special_offer_id", "left")
-    lines.withColumns(
-        {"code": shipping_code(), "billable": F.col("in_catalog").isNotNull() & is_billable()}
-    ).createOrReplaceTempView("orderloom_shipping_lines")
-    with_region(book, with_names(book, book.accounts)).select(
-        "customer_id", shipping_name().alias("customer_name"), "region"
-    ).createOrReplaceTempView("orderloom_shipping_customers")
-    book.orders.createOrReplaceTempView("orderloom_orders")
+    lines = _described_lines(book, code=shipping_code(), billable=is_billable())
+    _create_views("shipping", orders=book.orders, lines=lines, customers=_named_orders(book, shipping_name()))
     book.spark.sql(_READY_TO_SHIP)
 
 
+def publish_order_exceptions(book: OrderBook) -> None:
+    """Define ``order_exceptions(of_type, in_region, promo, as_of)``."""
+    lines = _described_lines(book, code=exception_code(), unpriced=is_unpriced())
+    _create_views("exception", orders=book.orders, lines=lines, customers=_named_orders(book, store_first_name()))
+    book.spark.sql(_ORDER_EXCEPTIONS)
+
+
 def publish_never_sold(book: OrderBook) -> None:
     """Define ``never_sold(rolling_7, in_category, in_subcategory, as_of)``; its weeks begin on Sunday."""
-    with_category(book, book.products).createOrReplaceTempView("orderloom_catalog")
-    book.lines.createOrReplaceTempView("orderloom_lines")
-    book.orders.createOrReplaceTempView("orderloom_orders")
+    _create_views("unsold", orders=book.orders, lines=book.lines, catalog=with_category(book, book.products))
     book.spark.sql(_NEVER_SOLD)
 
 
 def publish_conversion_gap(book: OrderBook, view: str, as_of: datetime | None = None) -> None:
     """Create or replace a view of the conversion gap, fixed at ``as_of`` or else following the clock."""
     conversion_gap(book, as_of).createOrReplaceTempView(view)
+
+
+def _described_lines(book: OrderBook, **columns: Column) -> DataFrame:
+    products = book.products.select("product_id", "sell_end_date", F.lit(True).alias("in_catalog"))
+    lines = salted_join(book.lines, products, "product_id", book.hot_products, "left")
+    return lines.join(book.offers, "special_offer_id", "left").withColumns(columns)
+
+
+def _named_orders(book: OrderBook, name: Column) -> DataFrame:
+    """Orders come first in the joins, so that only the accounts of a function's window go on to get names."""
+    accounts = book.accounts.withColumn("has_account", F.lit(True))
+    orders = salted_join(book.orders.drop("territory_id"), accounts, "customer_id", book.hot_customers, "left")
+    return with_names(book, with_region(book, orders)).withColumn("customer_name", name)
+
+
+def _create_views(function: str, **views: DataFrame) -> None:
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(f"orderloom_{function}_{name}")

@@ -37,15 +37,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
-        target = self._locate(name)
-        draft = self._locate(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._locate(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(self.path_of(name))
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not yet in use."""
+        if self.has(new_name) or not self._files.rename(self._locate(name), self._locate(new_name)):
+            raise FileExistsError(self.path_of(new_name))
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path_of(name))

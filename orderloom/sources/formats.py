@@ -12,8 +12,6 @@ class FileFormat:
     options: Mapping[str, str] = field(default_factory=dict)
 
 
-PARQUET = FileFormat("parquet")
-
 CSV = FileFormat(
     "csv",
     {

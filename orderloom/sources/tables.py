@@ -9,10 +9,11 @@ and therefore always agree with the rows. Nothing is ever deleted, and a table h
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,14 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators.ranking import latest_per_key
 from orderloom.sources.folders import Folder
-from orderloom.sources.formats import PARQUET, FileFormat
 from orderloom.sources.order_book import MissingTableError
 
 _WITHDRAWN = "_withdrawn"
 _SEQUENCE = "_sequence"
 
+# For each session, the path of the table behind each view.
+_VIEWS: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -38,12 +41,9 @@ class Staged:
 class StoredTable:
     """A table kept under one path. Upserts are folded into it once ``max_upserts`` have piled up."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET, max_upserts: int = 32
-    ):
+    def __init__(self, spark: SparkSession, path: str, max_upserts: int = 32):
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._format = file_format
         self._max_upserts = max_upserts
         self._version = 0
 
@@ -60,6 +60,10 @@ class StoredTable:
         listing = self._listing()
         return self._paths(listing["folders"] + listing["upserts"])
 
+    def schema(self) -> StructType:
+        """The table's columns."""
+        return StructType.fromJson(self._listing()["schema"])
+
     def read(self) -> DataFrame:
         """The current rows. Later changes to the table do not affect the returned DataFrame."""
         listing = self._listing()
@@ -124,23 +128,30 @@ class StoredTable:
         """Write rows without showing them to readers."""
         return Staged((self._write(rows),), rows.schema)
 
-    def stage_parts(self, rows: DataFrame, name: str, part: Column, values: Sequence[str]) -> list[Staged]:
+    def stage_parts(
+        self, rows: DataFrame, name: str, part: Column, values: Sequence[str], order: Sequence[str] = ()
+    ) -> list[Staged]:
         """Stage rows in one pass as a folder ``name=value`` for each of the ``values`` of ``part``."""
-        written = Folder(self.spark, self._write(rows.withColumn(name, part), name))
+        parted = rows.withColumn(name, part)
+        if order:
+            parted = parted.repartitionByRange(*order).sortWithinPartitions(name, *order)
+        written = Folder(self.spark, self._write(parted, name))
         folders = [f"{name}={value}" for value in values]
         return [
             Staged((written.path_of(folder),) if written.has(folder) else (), rows.schema)
             for folder in folders
         ]
 
-    def stage_without(self, mark: Callable[[DataFrame], DataFrame], flag: str) -> Staged:
+    def stage_without(self, mark: Callable[[DataFrame], DataFrame], flag: str, clean: Collection[str] = ()) -> Staged:
         """Stage the current rows, less those for which ``mark`` adds a true ``flag`` column.
 
-        Only the folders that hold such a row are rewritten, so undoing part of an append is cheap.
+        Only the folders that hold such a row are rewritten, and those known to be ``clean`` are not even read.
         """
         self._fold_upserts()
-        rows, folders = self.read(), self.folders()
-        origin = F.regexp_extract("_metadata.file_path", r".*/(data-\w{32})/", 1) if folders else F.lit(None)
+        folders = self.folders()
+        suspects = [path for path in folders if path not in clean]
+        rows = self._scan(suspects, self.schema())
+        origin = F.regexp_extract("_metadata.file_path", r".*/(data-\w{32})/", 1) if suspects else F.lit(None)
         # At most one row per folder comes back.
         origins = mark(rows.withColumn("_origin", origin)).where(flag).select("_origin").distinct().collect()
         touched = [path for path in folders if any(name in path for (name,) in origins)]
@@ -168,21 +179,29 @@ class StoredTable:
         listing = self._listing_that_fits(staged.schema)
         self._save({**listing, "folders": listing["folders"] + self._names(staged.folders)}, notes)
 
+    def has_upserts(self) -> bool:
+        """Whether rows of one folder may override those of another."""
+        return bool(self._listing()["upserts"])
+
+    def show_as(self, view: str) -> None:
+        """Give the table a name in this session's SQL, which follows every change that the session makes to it."""
+        self.read().createOrReplaceTempView(view)
+        _VIEWS.setdefault(self.spark, {})[view.lower()] = self._folder.path
+
     def _fold_upserts(self) -> None:
-        if self._listing()["upserts"]:
+        if self.has_upserts():
             self.compact()
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         path = self._folder.path_of(f"data-{uuid.uuid4().hex}")
-        writer = rows.write.format(self._format.name).options(**self._format.options)
-        writer.save(path, partitionBy=partition_by or None)
+        rows.write.parquet(path, partitionBy=partition_by or None)
         return path
 
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(columns)
-        return self.spark.read.load(paths, self._format.name, schema, **self._format.options)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _names(self, paths: Sequence[str]) -> list[str]:
         return [posixpath.relpath(path, self._folder.path) for path in paths]
@@ -217,6 +236,9 @@ class StoredTable:
         text = json.dumps({**listing, "notes": {**listing.get("notes", {}), **notes}})
         self._folder.create_text(_version_file(self._version + 1), text)
         self._version += 1
+        for view, path in list(_VIEWS.get(self.spark, {}).items()):
+            if path == self._folder.path:
+                self.show_as(view)
 
 
 def _version_file(version: int) -> str:

@@ -7,8 +7,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.session import scratch_folder
+from orderloom.sources.exports import ARCHIVE
 from orderloom.sources.folders import Folder
-from orderloom.sources.formats import FileFormat
 from orderloom.sources.tables import StoredTable
 
 
@@ -32,9 +32,9 @@ class Warehouse:
         """The rows that were kept out of a table, with their reasons."""
         return StoredTable(self.spark, f"{self.root}/quarantine/{name}")
 
-    def export(self, name: str, file_format: FileFormat) -> StoredTable:
-        """Files for another system. ``folders()`` tells it where the current export is."""
-        return StoredTable(self.spark, f"{self.root}/exports/{name}", file_format)
+    def export_path(self, name: str) -> str:
+        """Where other systems find the export of that name."""
+        return f"{self.root}/exports/{name}"
 
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream keeps its progress and state."""
@@ -47,11 +47,12 @@ class Warehouse:
         return table.read()
 
     def superseded_folders(self) -> list[str]:
-        """The data folders that no table uses any more, for a retention job to remove.
+        """The data folders that no table or export uses any more, for a retention job to remove.
 
         Ask while no job is writing, since rows that are staged but not yet published are listed too.
         """
         root = Folder(self.spark, self.root)
         tables = [StoredTable(self.spark, root.path_of(dirname(name))) for name in root.find("*/*/_versions")]
         in_use = {part for table in tables if table.exists() for path in table.folders() for part in path.split("/")}
-        return [root.path_of(name) for name in root.find("*/*/data-*") if basename(name) not in in_use]
+        unused = [name for name in root.find("*/*/data-*") if basename(name) not in in_use]
+        return [root.path_of(name) for name in unused + root.find(f"exports/{ARCHIVE}/*")]

@@ -21,19 +21,24 @@ LATEST_LINES = "latest_fed_line"
 def start_line_ingest(streams: Streams) -> StreamingQuery:
     """Store each sound entry of the feed once, and quarantine the others with a verdict."""
     warehouse = streams.warehouse
-    accepted, quarantine = warehouse.table(INGESTED_LINES), warehouse.quarantine(INGESTED_LINES)
+    accepted = streams.state_by_id(warehouse.table(INGESTED_LINES), "entry_id")
+    refused = streams.state_by_id(warehouse.quarantine(INGESTED_LINES), "entry_id")
 
     def write(deliveries: DataFrame, _increment: int) -> None:
         book = streams.static_tables()
         book = book.replacing(order_header=book.orders.where(in_range_of(deliveries, "order_id")))
         # Dropping stored entries handles redeliveries and a repeated increment alike.
-        if stored := [table.read().select("entry_id") for table in (accepted, quarantine) if table.exists()]:
+        if states := [state for state in (accepted, refused) if state.table.exists()]:
+            blocks = accepted.blocks_of(deliveries)
+            stored = [state.read(blocks).select("entry_id") for state in states]
             nearby = reduce(DataFrame.union, stored).where(in_range_of(deliveries, "entry_id"))
             deliveries = deliveries.join(nearby, "entry_id", "left_anti")
         entries = judged_entries(deliveries, source_parents(book)).withColumns(
             {"verdict": _verdict(), "line_amount": F.when(F.col("broken_rules").isNull(), F.expr(LINE_AMOUNT))}
         )
-        stage_split(warehouse, INGESTED_LINES, entries, "broken_rules").publish_more()
+        split = stage_split(warehouse, INGESTED_LINES, entries, "broken_rules")
+        refused.publish(split.staged_aside)
+        accepted.publish(split.staged_kept)
 
     return streams.start(INGESTED_LINES, streams.read("line_feed"), "append", write)
 

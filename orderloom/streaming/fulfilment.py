@@ -15,7 +15,8 @@ from orderloom.reports.shipping import lines_cover_subtotal
 from orderloom.session import checkpoint
 from orderloom.sources.order_book import OrderBook
 from orderloom.sources.warehouse import Warehouse
-from orderloom.streaming.runner import Streams, append_once
+from orderloom.streaming.runner import Streams
+from orderloom.streaming.state import BlockedState
 
 READY_ORDERS = "ready_order"
 LINE_ALERTS = "order_without_lines"
@@ -31,13 +32,13 @@ def start_ready_orders(streams: Streams) -> StreamingQuery:
     Whether a line is valid depends on its order's date, which may not be known yet. So headers and billable
     lines are stored as they come, and each increment judges afresh the orders that it touches.
     """
-    table, arrivals = (streams.warehouse.table(name) for name in (READY_ORDERS, f"{READY_ORDERS}_arrival"))
+    table = streams.warehouse.table(READY_ORDERS)
+    arrivals = streams.state_by_id(streams.warehouse.table(f"{READY_ORDERS}_arrival"), "order_id")
     headers = streams.read("order_header").select(_HEADER_COLUMNS)
     lines = streams.read("order_detail").where(is_billable()).select(_LINE_COLUMNS)
 
     def write(arrived: DataFrame, increment: int) -> None:
-        append_once(arrivals, arrived, increment)
-        touched = arrivals.read()
+        touched = arrivals.read(arrivals.append_once(arrived, increment))
         if increment > 0:
             nearby = touched.where(in_range_of(arrived, "order_id"))
             touched = checkpoint(join_summary(nearby, arrived.select("order_id").distinct(), "order_id", "left_semi"))
@@ -86,7 +87,8 @@ def start_exception_trend(streams: Streams) -> StreamingQuery:
     Each increment stores its flagged lines summed per order, so an order whose lines arrive apart counts
     once, and recounts only the days and types that it touches.
     """
-    table, flagged = (streams.warehouse.table(name) for name in (EXCEPTION_TREND, f"{EXCEPTION_TREND}_order"))
+    table = streams.warehouse.table(EXCEPTION_TREND)
+    flagged = BlockedState(streams.warehouse.table(f"{EXCEPTION_TREND}_order"), F.unix_date("order_day"))
     key = ["order_day", "exception_type"]
 
     def write(lines: DataFrame, increment: int) -> None:
@@ -97,12 +99,12 @@ def start_exception_trend(streams: Streams) -> StreamingQuery:
             .groupBy(*key, "order_id")
             .agg(F.count("*").alias("line_count"), F.sum("line_total").alias("revenue_at_risk"))
         )
-        append_once(flagged, per_order.withColumn("increment", F.lit(increment).cast("bigint")), increment)
+        days = flagged.append_once(per_order.withColumn("increment", F.lit(increment).cast("bigint")), increment)
+        nearby = flagged.read(days)
         # There are at most two keys a day, which bounds the broadcast.
-        touched = flagged.read().where(F.col("increment") == increment).select(key).distinct()
+        touched = nearby.where(F.col("increment") == increment).select(key).distinct()
         trend = (
-            flagged.read()
-            .join(F.broadcast(touched), key, "left_semi")
+            nearby.join(F.broadcast(touched), key, "left_semi")
             .groupBy(key)
             .agg(
                 F.countDistinct("order_id").alias("orders"),

@@ -7,6 +7,7 @@ from typing import Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.session import SPLIT_SKEWED_JOINS
@@ -14,6 +15,7 @@ from orderloom.sources.order_book import OrderBook
 from orderloom.sources.schemas import source_schema
 from orderloom.sources.tables import StoredTable
 from orderloom.sources.warehouse import Warehouse
+from orderloom.streaming.state import BlockedState
 
 # State grows with the data, so it is kept on the executors' disks and only its changes are checkpointed.
 _STATE_SETTINGS = {
@@ -30,13 +32,15 @@ class Streams:
 
     New Parquet files are picked up from ``<source>/<table>.parquet``. With a ``poll_interval``, such as
     ``"1 minute"``, a job runs until it is stopped; without one it ends when it has caught up. Either way,
-    starting it again on the same warehouse resumes where it left off.
+    starting it again on the same warehouse resumes where it left off. Stored state is looked up in
+    blocks of ``2 ** id_block_bits`` ids, which are best about as wide as an increment.
     """
 
     source: str
     warehouse: Warehouse
     poll_interval: str | None = None
     bytes_per_increment: int = 256 * 2**30
+    id_block_bits: int = 22
 
     def with_partitions(self, count: int) -> Self:
         """The same places in a copy of the session whose state and shuffles have ``count`` partitions."""
@@ -49,6 +53,10 @@ class Streams:
         session.conf.set("spark.sql.shuffle.partitions", count)
         return replace(self, warehouse=Warehouse(session, self.warehouse.root))
 
+    def state_by_id(self, table: StoredTable, key: str) -> BlockedState:
+        """A table of accumulated rows that is looked up by ranges of an id column."""
+        return BlockedState(table, F.shiftright(key, self.id_block_bits))
+
     def static_tables(self) -> OrderBook:
         """The source tables as they are now, for joins."""
         return OrderBook.from_parquet(self.warehouse.spark, self.source)
@@ -73,15 +81,6 @@ class Streams:
             return writer.start(checkpointLocation=self.warehouse.stream_checkpoint(name))
 
 
-def append_once(table: StoredTable, rows: DataFrame, increment: int) -> None:
-    """Append an increment's rows, unless the table already has that increment."""
-    stored = table.notes().get("increment", -1)
-    if stored > increment:
-        raise RuntimeError(f"Increment {increment} follows {stored}: the stream's checkpoint has been lost or reset.")
-    if stored < increment:
-        table.append(rows, increment=increment)
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the user has not chosen, just long enough for a query to copy them."""

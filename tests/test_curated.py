@@ -216,6 +216,16 @@ def test_an_incremental_load_writes_only_touched_orders_and_remembers_how_far_it
     assert [spark.read.parquet(folder).count() for folder in table.folders()] == [2, 2]
 
 
+def test_a_row_recorded_in_the_future_does_not_block_later_loads(make_book, warehouse):
+    headers = rows("recorded_at", (NOON,), (datetime(2099, 1, 1),))
+    table = warehouse.table("totals")
+    incremental.merge_recorded_orders(make_book(order_header=headers), table, loaded_at=NOON)
+    next_day = make_book(order_header=[*headers, {"recorded_at": LATER}])
+    incremental.merge_recorded_orders(next_day, table, loaded_at=LATER)
+    assert sorted_rows(table.read(), "order_id", "updated_at") == [(1, NOON), (2, NOON), (3, LATER)]
+    assert incremental.loaded_through(table) == LATER
+
+
 def test_a_backfill_resumes_after_dying_between_writing_and_publishing_a_month(make_book, warehouse, monkeypatch):
     months = [date(2014, month, 1) for month in (1, 2, 3, 4)]
     book = make_book(

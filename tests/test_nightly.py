@@ -1,3 +1,5 @@
+from datetime import timedelta
+
 import pytest
 
 from orderloom import cli
@@ -13,17 +15,28 @@ def test_a_stopped_run_resumes_with_the_steps_that_are_left(shop, warehouse, mon
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
         patched.setattr(nightly.exports, "export_order_book", die)
         nightly.run_nightly(shop, warehouse, NOON)
-    steps = rows_of(nightly.run_nightly(shop, warehouse, NOON))
+    steps = rows_of(nightly.run_nightly(shop, warehouse))
 
     done = [step for step, outcome, _ in steps if outcome == "done"]
     assert done == ["export_order_book", "export_exception_history"]
     row_counts = {step: row_count for step, _, row_count in steps}
     assert set(nightly.REPORTS) < set(row_counts)
+    assert {"exception_json_document", "conversion_gap_preview", "order_promo_codes"} < set(row_counts)
     assert (row_counts["load_curated_tables"], row_counts["constraint_status"]) == (4 + 5 + 6 + 7, 21)
     assert sorted_rows(warehouse.table("ready_to_ship_last_24h").read(), "order_id") == [(101,), (102,), (105,)]
     assert rows_of(warehouse.table("exception_totals").read()) == [(6, 25)]
 
 
+def test_going_back_to_an_earlier_report_time_writes_its_results_again(shop, warehouse, monkeypatch):
+    report = "ready_to_ship_last_24h"
+    monkeypatch.setattr(nightly, "REPORTS", {report: nightly.REPORTS[report]})
+    for steps in ("_curated_steps", "_exception_steps", "_export_steps"):
+        monkeypatch.setattr(nightly, steps, lambda *_: {})
+    times = (NOON, NOON + timedelta(days=9), NOON, NOON, None)
+    outcomes = [rows_of(nightly.run_nightly(shop, warehouse, as_of))[0][1:] for as_of in times]
+    assert outcomes == [("done", 3), ("done", 0), ("done", 3), ("skipped", 3), ("done", 0)]
+
+
 @pytest.mark.parametrize(
     ("arguments", "shown"),
     [

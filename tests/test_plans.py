@@ -1,19 +1,22 @@
 """Properties of the physical plans that matter on large data."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom import OrderBook
 from orderloom.curated import derive
-from orderloom.insights import sales
-from orderloom.operators.joins import join_summary
-from orderloom.quality import audits, duckdb_sql
+from orderloom.insights import products, sales
+from orderloom.operators.joins import join_summary, salted_join
+from orderloom.quality import audits, duckdb_sql, screening
 from orderloom.reports import customers, exceptions, shipping
+from orderloom.session import SPLIT_SKEWED_JOINS
 from orderloom.sources.layout import bucketed_by_order
 from tests.books import NOON
-from tests.compare import assert_matches_sql, plan_of
+from tests.compare import assert_matches_sql, plan_of, rows_of, sorted_rows
+from tests.test_results_match_sql import compare
 
 
 @pytest.fixture
@@ -33,6 +36,10 @@ def scans_of(frame, table):
     return [node for node in plan_of(frame).split("\n\n") if f"/{table}.parquet" in node]
 
 
+def largest_task(frame):
+    return max(size for _, size in rows_of(frame.groupBy(F.spark_partition_id()).count()))
+
+
 def test_a_windowed_report_pushes_its_window_into_both_large_scans(shop):
     report = shipping.ready_to_ship(shop, as_of=NOON)
     assert all("GreaterThanOrEqual(order_date,2014-06-29T12:00)" in scan for scan in scans_of(report, "order_header"))
@@ -46,6 +53,51 @@ def test_the_large_table_behind_a_job_is_scanned_once(shop):
     assert len(scans_of(derive.sales_orders(shop), "order_detail")) == 1
     assert len(scans_of(sales.revenue_at_risk_rollup(shop), "order_detail")) == 1
     assert len(scans_of(customers.conversion_gap(shop, NOON), "order_header")) == 1
+    assert len(scans_of(screening.orphan_screen(shop), "order_detail")) == 1
+
+
+def test_best_sellers_take_one_scan_for_candidates_and_one_for_all_counts(shop):
+    assert len(scans_of(products.best_sellers(shop), "order_detail")) == 2
+
+
+def test_a_load_reads_its_numbered_lines_and_not_the_source_again(shop):
+    assert not any(scans_of(rows, "order_detail") for rows in derive.orders_and_lines(shop, NOON))
+
+
+def test_opening_a_book_changes_no_setting(spark, shop_folder):
+    session = spark.newSession()
+    session.conf.unset(SPLIT_SKEWED_JOINS)
+    before = session.conf.getAll
+    OrderBook.from_parquet(session, shop_folder).require("order_header")
+    assert session.conf.getAll == before
+
+
+def test_only_the_accounts_of_the_window_get_names(shop, monkeypatch):
+    named = []
+    monkeypatch.setattr(exceptions, "with_names", lambda *given: named.append(given[1]) or customers.with_names(*given))
+    exceptions.exception_report(shop, as_of=NOON - timedelta(days=4))
+    assert rows_of(named[0], "customer_id") == [(1,)]
+
+
+def test_accounts_without_a_store_do_not_share_a_task(make_book, like_a_cluster, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    book = make_book(customer_account=4000 * [{}], retail_store=[{"name": "Hub"}], person=[{}])
+    assert largest_task(customers.with_names(book, book.accounts)) < 1000
+
+
+def test_a_hot_product_is_salted_without_adaptive_execution(make_book, like_a_cluster, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    lines = [{"order_id": number, "product_id": 1 if number % 2 else number} for number in range(4000)]
+    book = make_book(order_detail=lines, product=100 * [{}])
+    joined = salted_join(book.lines, book.products, "product_id", book.hot_products, "left")
+    assert sorted_rows(joined) == sorted_rows(book.lines.join(book.products, "product_id", "left"))
+    assert largest_task(joined) < 1000
+
+
+@pytest.mark.parametrize("name", ["order_exceptions_sql", "order_hold_reasons", "overlay_full_load", "repair_orphans"])
+def test_results_are_the_same_when_joins_are_salted(spark, sample_folder, like_a_cluster, name):
+    assert OrderBook.from_parquet(spark, sample_folder).hot_customers is not None
+    assert compare(spark, sample_folder, name) > 0
 
 
 def test_a_ranking_is_cut_short_before_its_shuffle(shop):

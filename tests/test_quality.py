@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from orderloom.curated.overlay import source_parents
 from orderloom.curated.specs import SALES_ORDER, SALES_ORDER_LINE
-from orderloom.quality import queries, repair, screening, violations
+from orderloom.quality import governed, queries, repair, screening, violations
 from orderloom.quality.governed import GovernedTable
 from orderloom.quality.rules import Check, ForeignKey
 from orderloom.quality.violations import RuleViolationError
@@ -98,6 +98,40 @@ def test_a_foreign_key_regains_trust_only_when_its_orphans_are_gone(spark, lines
     assert lines.read().count() == 1
 
 
+def test_a_new_or_edited_declaration_is_not_trusted_until_all_rows_pass(spark, lines):
+    lines.append(offered(spark, {}))
+    stricter = SALES_ORDER_LINE.with_rules([Check("Qty", "quantity > 1"), Check("Cheap", "unit_price < 50")])
+    table = GovernedTable(stricter, lines.stored, lines.parents)
+    assert table.untrusted_rules() == {"Qty", "Cheap"}
+    table.revalidate()
+    assert table.untrusted_rules() == {"Cheap"}
+
+
+def test_added_rules_are_kept_with_the_table_and_refused_ones_change_nothing(spark, lines):
+    lines.append(offered(spark, {}))
+    small, cheap = Check("Small", "quantity < 9"), Check("Cheap", "unit_price < 50")
+    assert rows_of(lines.add_rules(small, cheap), "outcome", "is_enforced") == [("added", True), ("refused", False)]
+    reopened = GovernedTable(SALES_ORDER_LINE, lines.stored, lines.parents)
+    assert rows_of(reopened.add_rules(small), "outcome") == [("exists",)]
+    assert rows_of(reopened.add_rules(Check("Small", "quantity < 3")), "outcome") == [("refused",)]
+    assert reopened.spec.rules == (*SALES_ORDER_LINE.rules, small) and not reopened.untrusted_rules()
+    with pytest.raises(RuleViolationError, match="Small"):
+        reopened.append(offered(spark, {"line_number": 2, "quantity": 9}))
+
+
+def test_the_key_lifecycle_validates_no_stored_row_twice(spark, sample_folder, monkeypatch):
+    validated = []
+
+    def counting(rows, rules, *rest):
+        tally = violations.validate(rows, rules, *rest)
+        validated.extend(rows.inputFiles() if rules else [])
+        return tally
+
+    monkeypatch.setattr(governed, "validate", counting)
+    queries.foreign_key_lifecycle(spark, sample_folder)
+    assert validated and len(validated) == len(set(validated))
+
+
 def test_an_unknown_rule_cannot_be_disabled(lines):
     with pytest.raises(KeyError, match="FK_Ordre"):
         lines.disable("FK_Ordre")

@@ -12,7 +12,7 @@ import pytest
 from orderloom.functions.clock import report_time
 from orderloom.reports import catalog, customers, exceptions, exports, shipping, sql_access
 from orderloom.reports.top_orders import top_orders
-from orderloom.sources.formats import CSV, JSON_LINES
+from orderloom.sources.formats import CSV
 from tests.books import AWKWARD_TEXTS, NOON, rows
 from tests.compare import rows_of, sorted_rows
 
@@ -65,8 +65,39 @@ def test_one_exception_call_gives_sorted_rows_totals_and_json(shop):
     records = json.loads(report.json_document().first().report_json, parse_float=Decimal)
     assert [tuple(record.values()) for record in records] == expected
     assert list(records[0]) == ["OrderID", "ExceptionType", "CountAffectedLines", "RevenueAtRisk"]
-    with pytest.raises(exceptions.ReportTooLargeError):
-        report.json_document(max_rows=5)
+
+
+def test_json_fragments_are_bounded_and_join_up_in_order(make_book):
+    order_ids = [2**40, -1, 65_536, 3, 65_535]
+    book = make_book(order_header=rows("order_id", *zip(order_ids)))
+    report = exceptions.exception_report(book, as_of=NOON).computed()
+    fragments = sorted_rows(report.json_fragments(), "exception_type", "first_order_id", "report_json")
+    assert [len(json.loads(text)) for *_, text in fragments] == 2 * [1, 2, 1, 1]
+    document = json.loads(report.json_document().first().report_json)
+    assert [record["OrderID"] for record in document] == 2 * sorted(order_ids)
+
+
+@pytest.mark.parametrize(
+    ("filters", "row_count"),
+    [
+        ((None, None, None), 6),
+        (("nolines ", "FRANCE", None), 1),
+        ((None, None, "list_r%e"), 4),
+        (("Bent", None, None), 0),
+    ],
+)
+def test_exceptions_are_the_same_from_sql_and_python(spark, shop, filters, row_count):
+    sql_access.publish_order_exceptions(shop)
+    from_sql = sorted_rows(spark.sql(f"SELECT * FROM order_exceptions(?, ?, ?, {SQL_NOON})", list(filters)))
+    assert from_sql == sorted_rows(exceptions.exception_report(shop, *filters, NOON).rows())
+    assert len(from_sql) == row_count
+
+
+def test_publishing_one_function_leaves_the_others_alone(spark, shop, make_book):
+    sql_access.publish_ready_to_ship(shop)
+    sql_access.publish_never_sold(make_book())
+    sql_access.publish_order_exceptions(make_book())
+    assert spark.sql(f"SELECT * FROM ready_to_ship(as_of => {SQL_NOON})").count() == 3
 
 
 def test_an_unknown_exception_type_gives_an_empty_report(shop):
@@ -141,10 +172,10 @@ def test_top_orders_look_past_any_number_of_larger_orders_without_an_account(mak
 
 
 def test_the_top_orders_export_is_one_plain_file_with_the_largest_first(shop, warehouse):
-    exports.export_top_orders(shop, warehouse, n=5)
-    exports.export_top_orders(shop, warehouse, n=3)
-    (folder,) = warehouse.export("top_orders", CSV).folders()
-    (file,) = Path(folder).glob("*.csv")
+    folder = warehouse.export_path("top_orders")
+    exports.export_top_orders(shop, folder, n=5)
+    exports.export_top_orders(shop, folder, n=3)
+    (file,) = Path(folder).rglob("*.csv")
     assert file.read_text().splitlines() == [
         "108,2014-06-25,Ana Lee,987.5000",
         "101,2014-06-30,Ana Lee,290.0000",
@@ -160,26 +191,36 @@ def test_awkward_names_survive_the_csv_export_for_spark_and_for_other_readers(ma
         retail_store=[{"name": name} for name in AWKWARD_TEXTS],
     )
     expected = [(number, (name or "").rstrip(" ") or None) for number, name in zip(numbers, AWKWARD_TEXTS)]
-    assert sorted_rows(exports.export_order_book(book, warehouse), "order_id", "customer_name") == expected
+    folder = warehouse.export_path("order_book")
+    assert sorted_rows(exports.export_order_book(book, folder), "order_id", "customer_name") == expected
     records = []
-    for path in Path(warehouse.export("order_book", CSV).folders()[0]).glob("*.csv"):
+    for path in Path(folder).glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             records += [(int(record[0]), record[2] or None) for record in csv.reader(file)]
     assert sorted(records) == expected
 
 
 def test_a_csv_record_that_does_not_fit_the_schema_fails_the_read(shop, warehouse):
-    exports.export_order_book(shop, warehouse)
-    export = warehouse.export("order_book", CSV)
+    folder = warehouse.export_path("order_book")
+    schema = exports.export_order_book(shop, folder).schema
     # A damaged record, made up for the test.
-    (Path(export.folders()[0]) / "damaged.csv").write_text("1,not a date,x,5,1,1,1,1\n")
+    (Path(folder) / "damaged.csv").write_text("1,not a date,x,5,1,1,1,1\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
-        export.read().collect()
+        shop.spark.read.load(folder, CSV.name, schema, **CSV.options).collect()
 
 
 def test_the_json_export_holds_one_record_per_line(shop, warehouse):
-    exports.export_exception_history(shop, warehouse, NOON)
-    (folder,) = warehouse.export("exception_history", JSON_LINES).folders()
-    records = [line for path in Path(folder).glob("*.json") for line in path.read_text().splitlines()]
-    assert len(records) == 6
+    folder = warehouse.export_path("exception_history")
+    exports.export_exception_history(shop, folder, NOON - timedelta(hours=3))
+    exports.export_exception_history(shop, folder, NOON)
+    records = [line for path in Path(folder).rglob("*.json") for line in path.read_text().splitlines()]
+    assert len(records) == shop.spark.read.json(folder).count() == 6
+    assert len(warehouse.superseded_folders()) == 1
     assert '{"OrderID":103,"ExceptionType":"NoLines","CountAffectedLines":0,"RevenueAtRisk":0.000000}' in records
+
+
+def test_an_export_does_not_take_the_place_of_other_files(shop, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        exports.export_order_book(shop, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]

@@ -13,7 +13,7 @@ from orderloom.reports.queries import REPORT_TIME
 from orderloom.sources.folders import Folder
 from orderloom.sources.schemas import SOURCE_COLUMNS
 from orderloom.streaming import duckdb_sql, feed, fulfilment, orders
-from orderloom.streaming.runner import Streams, append_once
+from orderloom.streaming.runner import Streams
 from tests import books
 from tests.books import NOON
 from tests.compare import assert_matches_sql, sorted_rows
@@ -139,11 +139,21 @@ def test_a_stream_with_its_own_partition_count_inherits_settings_and_changes_non
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_a_stream_that_lost_its_checkpoint_is_stopped_rather_than_skipping_rows(spark, warehouse):
-    table = warehouse.table("numbers")
-    append_once(table, spark.range(1), 5)
+def test_a_stream_that_lost_its_checkpoint_is_stopped_rather_than_skipping_rows(spark, streams):
+    state = streams.state_by_id(streams.warehouse.table("numbers"), "id")
+    state.append_once(spark.range(1), 5)
     with pytest.raises(RuntimeError, match="checkpoint"):
-        append_once(table, spark.range(1), 0)
+        state.append_once(spark.range(1), 0)
+
+
+def test_the_fiftieth_increment_reads_only_the_state_that_it_touches(spark, streams):
+    state, width = streams.state_by_id(streams.warehouse.table("numbers"), "id"), 2**streams.id_block_bits
+    for increment in range(49):
+        state.append_once(spark.range(increment * width, increment * width + 1, 1, 1), increment)
+    late_and_new = spark.range(7 * width + 1, 50 * width, 42 * width, 1)
+    nearby = state.read(state.append_once(late_and_new, 49))
+    assert sorted_rows(nearby) == [(7 * width,), (7 * width + 1,), (49 * width + 1,)]
+    assert len(nearby.inputFiles()) == 2
 
 
 def test_customer_activity_cannot_be_resumed_with_another_report_time(streams):
