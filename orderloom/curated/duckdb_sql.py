@@ -205,3 +205,132 @@ CLUSTER_LINES_BY_PRODUCT = """
     SELECT product_id, count(*) AS line_count, count(DISTINCT order_id) AS orders,
            sum(order_qty)::BIGINT AS units, sum(line_total) AS revenue
     FROM order_detail GROUP BY product_id"""
+
+# The source's orders and lines, each marked with whether a full load takes it.
+_FATES = f"""
+    fated_orders AS MATERIALIZED (FROM {derived_orders()} JOIN {_JUDGED_ORDERS} USING (order_id)),
+    fated_lines AS MATERIALIZED (
+        SELECT l.*, (gross * (1 - rate))::DECIMAL(36,7) AS line_amount, sound AS order_loaded,
+               sound AND has_product AND {_SOUND_LINE} AS loaded, customer_id, order_date
+        FROM {PRICED_LINES} l JOIN fated_orders USING (order_id))"""
+
+OVERLAY_ACCESS_PATHS = f"""
+    WITH {_FATES},
+    keyed(access_path, key_value, amount) AS (
+        SELECT unnest(['customer', 'territory', 'promo']), unnest([customer_id::TEXT, territory_id::TEXT, leader]),
+               net::DECIMAL(36,7)
+        FROM fated_orders WHERE sound
+        UNION ALL
+        SELECT unnest(['order', 'product']), unnest([order_id::TEXT, product_id::TEXT]), line_amount
+        FROM fated_lines WHERE loaded)
+    SELECT access_path, key_value, count(*) AS row_count, sum(amount) AS amount FROM keyed GROUP BY ALL"""
+
+_LOADED_TOTALS = f"""(
+    WITH {_FATES}
+    SELECT order_id, o.customer_id, o.net::DECIMAL(19,4) AS header_total_due, count(detail_id) AS line_count,
+           sum(line_amount) AS lines_total_due, sum(order_qty * standard_cost) AS cost,
+           header_total_due - lines_total_due AS delta
+    FROM fated_orders o
+    LEFT JOIN (FROM fated_lines JOIN product USING (product_id) WHERE loaded) USING (order_id)
+    WHERE sound GROUP BY order_id, o.customer_id, o.net)"""
+
+CURATED_SQL_LEDGER = f"""
+    SELECT customer_id, account_number, count(order_id) AS orders,
+           coalesce(sum(header_total_due), 0) AS header_total_due, coalesce(sum(line_count), 0)::BIGINT AS line_count,
+           coalesce(sum(lines_total_due), 0) AS lines_total_due, coalesce(sum(cost), 0) AS lines_cost,
+           count(*) FILTER (abs(delta) > 0.01) AS mismatched_orders
+    FROM customer_account LEFT JOIN {_LOADED_TOTALS} USING (customer_id) GROUP BY ALL"""
+
+CURATED_SQL_MISMATCHES = f"""
+    SELECT order_id, header_total_due, lines_total_due, delta FROM {_LOADED_TOTALS}
+    WHERE abs(delta) > 0.01 ORDER BY abs(delta) DESC, order_id LIMIT 20"""
+
+BILLED_TO_CURATED_BRIDGE = f"""
+    WITH {_FATES},
+    postings AS (
+        SELECT order_date, total_due AS billed_total, if(sound, 0, total_due) AS rejected_order_amount,
+               if(sound, tax_amt + freight, 0) AS tax_and_freight,
+               if(sound, total_due - tax_amt - freight, 0)::DECIMAL(38,6) AS header_gap
+        FROM fated_orders
+        UNION ALL BY NAME
+        SELECT order_date, -line_total AS header_gap, line_total - net::DECIMAL(30,4) AS repricing,
+               if(loaded, 0, net) AS rejected_line_amount,
+               if(loaded, net::DECIMAL(30,4) - line_amount, 0) AS rate_rounding,
+               if(loaded, line_amount, 0) AS curated_total
+        FROM fated_lines WHERE order_loaded)
+    SELECT date_trunc('month', order_date)::DATE AS order_month, coalesce(sum(COLUMNS(* EXCLUDE order_date)), 0)
+    FROM postings GROUP BY ALL"""
+
+
+def _loaded_before(cutoff: str) -> str:
+    known = f"WHERE recorded_at < TIMESTAMP '{cutoff}'"
+    tables = f"order_header AS (FROM main.order_header {known}), order_detail AS (FROM main.order_detail {known})"
+    return f"(WITH {tables} FROM {_JUDGED_ORDERS})"
+
+
+QUARANTINE_REPLAY = f"""
+    WITH {_FATES},
+    fates AS (
+        SELECT order_id, net, o.sound AS loaded, [a.sound, b.sound, c.sound, o.sound] AS rounds
+        FROM fated_orders o
+        LEFT JOIN {_loaded_before("2014-06-15")} a USING (order_id)
+        LEFT JOIN {_loaded_before("2014-06-29")} b USING (order_id)
+        LEFT JOIN {_loaded_before("2014-07-01")} c USING (order_id)),
+    lines AS (
+        SELECT d.order_id, count(*) FILTER (loaded) AS kept, count(*) AS known
+        FROM order_detail d LEFT JOIN fated_lines USING (detail_id) GROUP BY d.order_id)
+    SELECT order_id,
+           CASE WHEN loaded IS NULL THEN 'no_header'
+                WHEN loaded THEN if(list_contains(rounds, false), 'released', 'loaded')
+                ELSE if(list_contains(rounds, true), 'withdrawn', 'quarantined') END AS state,
+           list_position(rounds, true)::INT AS first_loaded_round, coalesce(kept, 0) AS loaded_lines,
+           coalesce(known - kept, 0) AS quarantined_lines, if(loaded, net, NULL)::DECIMAL(19,4) AS total_due
+    FROM fates FULL JOIN lines USING (order_id)"""
+
+RESTATE_CORRECTED_ORDERS = f"""
+    WITH merged AS (SELECT *, quantity * unit_price AS gross, discount_rate AS rate FROM ({LINE_FEED_UPSERT})),
+    sums AS (
+        SELECT order_id, count(*) FILTER (merge_action = 'inserted') AS inserted_lines,
+               count(*) FILTER (merge_action = 'updated') AS updated_lines,
+               sum(round(line_amount, 4)) AS net, {MEAN_THOUSANDTHS} AS thousandths
+        FROM merged GROUP BY order_id)
+    SELECT order_id, inserted_lines, updated_lines, o.total_due AS old_total_due,
+           try_cast(net AS DECIMAL(19,4)) AS total_due, o.promo_rate AS old_promo_rate, {STORED_RATE} AS promo_rate
+    FROM sums JOIN ({LOAD_SALES_ORDERS}) o USING (order_id) WHERE inserted_lines + updated_lines > 0"""
+
+ADD_RULES_WITH_CHECK = f"""
+    WITH orders AS (
+        SELECT order_id, [channel NOT IN ('AWD', 'B2B'), status NOT BETWEEN 1 AND 5,
+                          length(rtrim(tax_region, ' ')) NOT BETWEEN 2 AND 4,
+                          least(sub_total, tax_amt, freight, total_due) < 0, updated_at < created_at] AS breaks
+        FROM ({LOAD_SALES_ORDERS})),
+    judged AS MATERIALIZED (
+        SELECT 'sales_order' AS table_name, breaks, list_contains(breaks, true) AS removed FROM orders
+        UNION ALL
+        SELECT 'sales_order_line', [line_number < 1, line_amount < 0, promo_code LIKE '% %'] AS own,
+               list_contains(own || breaks, true)
+        FROM ({LOAD_SALES_ORDER_LINES}) JOIN orders USING (order_id)),
+    checks(table_name, names) AS (
+        VALUES ('sales_order', ['Channel', 'Status', 'TaxRegionLen', 'NonNeg', 'Timestamps']),
+               ('sales_order_line', ['LineNumberPos', 'LineAmountNonNeg', 'PromoCode_NoSpaces'])),
+    counts AS (
+        SELECT rule_name, table_name, count(removed) AS row_count, count(*) FILTER (NOT removed) AS remaining,
+               count(*) FILTER (breaks[place]) AS violations
+        FROM (SELECT table_name, unnest(names) AS rule_name, generate_subscripts(names, 1) AS place FROM checks)
+        LEFT JOIN judged USING (table_name) GROUP BY ALL)
+    SELECT 1 AS attempt, rule_name, table_name, row_count, violations,
+           if(violations = 0, 'added', 'refused') AS outcome, violations = 0 AS is_enforced
+    FROM counts
+    UNION ALL SELECT 2, rule_name, table_name, remaining, 0, if(violations = 0, 'exists', 'added'), true FROM counts"""
+
+LINE_VERSION_HISTORY = """
+    WITH counted AS (
+        SELECT DISTINCT ON (order_id, line_number, sent_at) *,
+               (product_id, quantity, unit_price, discount_rate, promo_code) AS content
+        FROM line_feed WHERE order_id IS NOT NULL AND line_number IS NOT NULL ORDER BY entry_id DESC),
+    openers AS (
+        FROM counted
+        QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY order_id, line_number ORDER BY sent_at))
+    SELECT order_id, line_number, (row_number() OVER line)::INT AS version_number, entry_id, product_id, quantity,
+           unit_price, discount_rate, promo_code, sent_at AS valid_from, lead(sent_at) OVER line AS valid_to
+    FROM openers WINDOW line AS (PARTITION BY order_id, line_number ORDER BY sent_at)"""

@@ -2,15 +2,30 @@
 
 import logging
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.curated import backfill, derive, feed, incremental, reconcile, staging
-from orderloom.curated.overlay import LoadRefusedError, Overlay, source_parents
+from orderloom.curated import (
+    backfill,
+    bridge,
+    derive,
+    feed,
+    hardening,
+    history,
+    incremental,
+    ledger,
+    reconcile,
+    replay,
+    restate,
+    staging,
+)
+from orderloom.curated.overlay import ACCESS_PATHS, LoadRefusedError, Overlay, source_parents
 from orderloom.curated.specs import CURATED_TABLES, LINE_KEY, SALES_ORDER, SALES_ORDER_LINE
+from orderloom.functions.clock import before
 from orderloom.functions.money import MONEY_SUM, gross_amount, net_amount, total
 from orderloom.quality.governed import GovernedTable
 from orderloom.quality.rules import TableSpec
@@ -23,6 +38,8 @@ log = logging.getLogger(__name__)
 
 LOADED_AT = datetime(2014, 7, 7)
 FIRST_LOADED_AT = datetime(2014, 6, 30)
+RESTATED_AT = datetime(2014, 7, 8)
+REPLAY_CUTOFFS = (datetime(2014, 6, 15), datetime(2014, 6, 29), datetime(2014, 7, 1), None)
 WINDOW = staging.LoadWindow(date(2014, 2, 11), date(2014, 2, 28), online=True)
 
 
@@ -95,6 +112,76 @@ def overlay_constraint_status(spark: SparkSession, path: str) -> DataFrame:
     return overlay.revalidate()
 
 
+def overlay_access_paths(spark: SparkSession, path: str) -> DataFrame:
+    """Load the curated tables with all five access paths, and total each key's rows as read through its path."""
+    overlay = _scratch_overlay(spark, path)
+    overlay.load_full(LOADED_AT, all_paths=True)
+    amounts = {SALES_ORDER.name: "total_due", SALES_ORDER_LINE.name: "line_amount"}
+    return _stacked(
+        overlay.read_by(name)
+        .groupBy(key)
+        .agg(F.count("*").alias("row_count"), F.sum(amounts[spec.name]).cast("decimal(38,7)").alias("amount"))
+        .select(F.lit(name).alias("access_path"), F.col(key).cast("string").alias("key_value"), "row_count", "amount")
+        for name, (spec, (key, *_)) in ACCESS_PATHS.items()
+    )
+
+
+def curated_sql_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Load the curated tables, publish them to SQL, and from there total each customer's orders and lines."""
+    _loaded_overlay(spark, path).publish_to_sql()
+    return spark.sql(ledger.CUSTOMER_LEDGER)
+
+
+def curated_sql_mismatches(spark: SparkSession, path: str) -> DataFrame:
+    """Load the curated tables, publish them to SQL, and from there find the 20 orders furthest from their lines."""
+    _loaded_overlay(spark, path).publish_to_sql()
+    return spark.sql(ledger.LARGEST_MISMATCHES)
+
+
+def billed_to_curated_bridge(spark: SparkSession, path: str) -> DataFrame:
+    """Load the curated tables, and account for each month's difference between billed and curated revenue."""
+    return bridge.revenue_bridge(_loaded_overlay(spark, path))
+
+
+def quarantine_replay(spark: SparkSession, path: str) -> DataFrame:
+    """Load the orders as they became known over four rounds, and tell how each came to be where it is."""
+    overlay, places = _scratch_overlay(spark, path), []
+    for until in REPLAY_CUTOFFS:
+        replay.replay_late_rows(overlay, until, loaded_at=until or LOADED_AT)
+        places.append(replay.order_places(overlay.warehouse))
+    return replay.order_journeys(overlay.warehouse, places)
+
+
+def restate_corrected_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Merge the feed into stored lines, and list the orders whose total and promo rate are restated by it."""
+    book, warehouse = OrderBook.from_parquet(spark, path), Warehouse.scratch(spark)
+    orders, lines = (_table_in(warehouse, book, spec) for spec in (SALES_ORDER, SALES_ORDER_LINE))
+    for table, rows in zip((orders, lines), derive.orders_and_lines(book, LOADED_AT)):
+        table.bulk_load(rows)
+    return restate.restate_orders(warehouse, lines, book.feed, RESTATED_AT)
+
+
+def add_rules_with_check(spark: SparkSession, path: str) -> DataFrame:
+    """Load orders and lines without any rule, and harden them with eight checks in two attempts."""
+    book, warehouse = OrderBook.from_parquet(spark, path), Warehouse.scratch(spark)
+    orders, lines = (_table_in(warehouse, book, replace(spec, rules=())) for spec in (SALES_ORDER, SALES_ORDER_LINE))
+    order_rows, line_rows = derive.orders_and_lines(book, LOADED_AT)
+    orders.bulk_load(order_rows)
+    lines.bulk_load(derive.with_parents(book, line_rows))
+    order_checks = [SALES_ORDER.rule(name) for name in ("Channel", "Status", "TaxRegionLen", "NonNeg", "Timestamps")]
+    line_checks = [SALES_ORDER_LINE.rule(name) for name in ("LineNumberPos", "LineAmountNonNeg", "PromoCode_NoSpaces")]
+    return hardening.harden(warehouse, orders, order_checks, lines, line_checks)
+
+
+def line_version_history(spark: SparkSession, path: str) -> DataFrame:
+    """Store the versions of the lines fed by the end of June, then merge in the entries that came later."""
+    deliveries, warehouse = OrderBook.from_parquet(spark, path).feed, Warehouse.scratch(spark)
+    came_first = before("received_at", FIRST_LOADED_AT)
+    history.merge_line_history(warehouse, deliveries.where(came_first))
+    history.merge_line_history(warehouse, deliveries.where(~came_first))
+    return warehouse.table(history.LINE_HISTORY).read()
+
+
 def load_sales_orders(spark: SparkSession, path: str) -> DataFrame:
     """Store the curated order table, unvalidated."""
     orders = derive.sales_orders(OrderBook.from_parquet(spark, path), LOADED_AT)
@@ -249,8 +336,18 @@ def _scratch_overlay(spark: SparkSession, path: str) -> Overlay:
     return Overlay(OrderBook.from_parquet(spark, path), Warehouse.scratch(spark))
 
 
+def _loaded_overlay(spark: SparkSession, path: str) -> Overlay:
+    overlay = _scratch_overlay(spark, path)
+    overlay.load_full(LOADED_AT)
+    return overlay
+
+
 def _scratch_table(book: OrderBook, spec: TableSpec) -> GovernedTable:
-    return GovernedTable(spec, Warehouse.scratch(book.spark).table(spec.name), source_parents(book))
+    return _table_in(Warehouse.scratch(book.spark), book, spec)
+
+
+def _table_in(warehouse: Warehouse, book: OrderBook, spec: TableSpec) -> GovernedTable:
+    return GovernedTable(spec, warehouse.table(spec.name), source_parents(book))
 
 
 def _stacked(frames: Iterable[DataFrame]) -> DataFrame:

@@ -6,8 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
+from pyspark.sql.types import DecimalType
 
 from tests.compare import assert_matches_sql, plan_of
+from tests.decimal_types import DECIMAL_TYPES
 
 MODULES = [
     "reports.queries",
@@ -30,6 +32,7 @@ DELIVERED_IN_ORDER = {
     "top_orders",
     "top_orders_csv_export",
     "reconcile_order_totals",
+    "curated_sql_mismatches",
     "orders_by_day_and_size",
     "largest_lines",
 }
@@ -62,6 +65,9 @@ def compare(spark, folder, name):
     call, sql = CALLS[name]
     result = call(spark, folder)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    decimals = [field.dataType for field in result.schema if isinstance(field.dataType, DecimalType)]
+    if name in DECIMAL_TYPES:
+        assert [(kind.precision, kind.scale) for kind in decimals] == DECIMAL_TYPES[name]
     return assert_matches_sql(result, sql, folder, name in DELIVERED_IN_ORDER)
 
 
@@ -84,6 +90,10 @@ def awkward_comparisons(request, spark, awkward_folder):
     yield from started_together(request, spark, awkward_folder)
 
 
+def test_every_pinned_type_belongs_to_a_compared_job():
+    assert set(DECIMAL_TYPES) <= set(CALLS)
+
+
 @pytest.mark.parametrize("name", CALLS)
 def test_on_sample_data(sample_comparisons, name):
     assert sample_comparisons[name].result() > 0
