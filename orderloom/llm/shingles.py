@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import in_chunks, offsets_of, packed, run_bounds, scrambled, unpacked
+from orderloom.llm.batches import in_chunks, packed, run_bounds, scrambled, unpacked
 from orderloom.llm.columns import or_empty
 from orderloom.llm.tables import staged
 from orderloom.session import shuffle_partitions

@@ -59,8 +59,10 @@ def test_odd_parts_and_a_visitor_of_ones_own(spark):
         def visit_image(self, part):
             return chat.flattened_part(F.lit("<|picture|>"), F.lit(576), part)
 
-    parts = [None, {"type": "video", "text": "<"}, {"text": "|"}, {"type": "image"}, {"type": "audio", "seconds": float("nan")}]
-    (row,) = chat.format_conversations(typed(spark, [(1, 0, None, parts), (1, 1, "user", None)]), FixedImages()).collect()
+    parts = [None, {"type": "video", "text": "<"}, {"text": "|"}, {"type": "image"}]
+    parts.append({"type": "audio", "seconds": float("nan")})
+    messages = typed(spark, [(1, 0, None, parts), (1, 1, "user", None)])
+    (row,) = chat.format_conversations(messages, FixedImages()).collect()
     assert row.text.startswith("<|im_start|><|im_sep|>\n<\n|\n<|picture|>\n<|audio|><|im_end|>\n<|im_start|>user")
     assert [tuple(one)[:3] for one in row.attachments] == [("image", None, 576), ("audio", None, 25)]
 
@@ -77,7 +79,8 @@ def test_hostile_and_odd_messages_read_back_exactly(spark):
         return chance.choice([None, *range(60)]), chance.choice([None, *range(-2, 9)]), role, hostile()
 
     rows = [message() for _ in range(900)]
-    rows += rows[:20] + [(70, i, "assistant", text) for i, text in enumerate([*ODD_TEXTS, prose(0, 200_000), hostile()])]
+    rows += rows[:20]
+    rows += [(70, i, "assistant", text) for i, text in enumerate([*ODD_TEXTS, prose(0, 200_000), hostile()])]
     messages = plain(spark, rows).withColumns(dict.fromkeys(["segment", "message", "n_turns"], F.lit("x")))
     digests = chat.conversation_digests(chat.format_conversations(messages))
     assert {row[0]: row[1:5] for row in rows_of(digests)} == brute_force(rows)

@@ -46,7 +46,8 @@ def test_odd_rows_long_texts_and_clashing_columns(spark):
     given = [(i, i % 2) for i in range(62)] + [(1, 1), (None, 1), (62, None), (999, 0)]
     model = fit_classifier(corpus.withColumn("quality", F.lit(1)), labels(spark, given))
     rows = [(0, prose(99, 200_000)), (1, prose(98, 300) + spam(99, 200_000)), *[(None, text) for text in ODD_TEXTS * 2]]
-    scored = [score for (score,) in rows_of(score_documents(documents(spark, rows).withColumn("score", F.lit("x")), model), "score")]
+    clashing = documents(spark, rows).withColumn("score", F.lit("x"))
+    scored = [score for (score,) in rows_of(score_documents(clashing, model), "score")]
     assert scored[0] > 0.7 > 0.3 > scored[1]
     assert all(0 <= score <= 1 for score in scored)
     assert scored[2] == scored[3] and scored[2 : 2 + len(ODD_TEXTS)] == scored[2 + len(ODD_TEXTS) :]

@@ -40,7 +40,8 @@ def test_chains_near_misses_and_odd_texts_match_brute_force(spark):
     texts += [counting("chain", 5 * step, 5 * step + 44) for step in range(40)]
     # Three shingles of four link exactly; 74 of 99 just do not.
     texts += [counting("a", 0, 7), counting("a", 0, 8), counting("b", 0, 78), counting("b", 0, 103)]
-    texts += ["Two Words", "two\twords\n", "É", "é", *ODD_TEXTS * 2, prose(77, 60_000), edited(prose(77, 60_000), chance, 900)]
+    texts += ["Two Words", "two\twords\n", "É", "é", *ODD_TEXTS * 2]
+    texts += [prose(77, 60_000), edited(prose(77, 60_000), chance, 900)]
     chance.shuffle(texts)
     assert sorted_rows(jaccard_join.near_duplicate_groups(numbered(spark, texts))) == brute_force(texts)
 
@@ -56,7 +57,12 @@ def test_dense_overlaps_in_tiled_lists_match_brute_force(spark, monkeypatch):
 
 def test_a_large_group_of_copies_takes_few_verifications(spark, monkeypatch):
     verified, verify = [], jaccard_join._verified
-    monkeypatch.setattr(jaccard_join, "_verified", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest))
+
+    def counted(pairs, *rest):
+        verified.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counted)
     chance = random.Random(7)
     texts = [edited(prose(0, 150), chance, chance.randint(0, 3)) for _ in range(3000)]
     groups = jaccard_join.near_duplicate_groups(numbered(spark, texts))
@@ -79,7 +85,8 @@ def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
     rows = [(5, text), (5, text), (9, text + " more"), (None, text), (3, None), (4, None), (6, "a"), (6, "b")]
     extra = dict.fromkeys(["component_id", "size", "_copy"], F.lit("x"))
     kept = jaccard_join.drop_near_duplicates(documents(spark, rows).withColumns(extra))
-    assert sorted_rows(kept) == [(*row, "x", "x", "x") for row in [(None, text), (3, None), (4, None), (5, text), (6, "b")]]
+    expected = [(None, text), (3, None), (4, None), (5, text), (6, "b")]
+    assert sorted_rows(kept) == [(*row, "x", "x", "x") for row in expected]
 
 
 def test_empty_table_and_bad_settings(spark):

@@ -69,7 +69,8 @@ def test_contradictory_targets_are_reported(spark):
 def test_nulls_repeats_clashing_columns_and_an_empty_table(spark):
     rows = [(1, "", None, None, None, 10)] * 2 + [(None, None, "a", "", "", 5), (2, "", "b", "", "", None)]
     table = literal_rows(spark, rows, COLUMNS).withColumns(dict.fromkeys(["probability", "_cell", "cell"], F.lit("x")))
-    drawn = sorted_rows(mixing.mix_documents(table, {"source": Tempered(0)}), "doc_id", "probability", "_cell", "selected")
+    mixed = mixing.mix_documents(table, {"source": Tempered(0)})
+    drawn = sorted_rows(mixed, "doc_id", "probability", "_cell", "selected")
     assert [row[:3] for row in drawn] == [(None, 1.0, "x"), (1, 0.25, "x"), (1, 0.25, "x"), (2, 0.0, "x")]
     assert drawn[0][3] and drawn[1] == drawn[2] and not drawn[3][3]
     assert mixing.mix_documents(literal_rows(spark, [], COLUMNS), TARGETS).collect() == []

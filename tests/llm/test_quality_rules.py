@@ -57,8 +57,8 @@ def test_rules_are_ordered_by_rejections_per_cost(spark):
         Rule("quick", lambda text: text.startswith("1")),
     ]
     corpus = numbered(spark, [f"{i % 4} {prose(i, 60)}" for i in range(400)])
-    plan = quality_rules.plan_cascade(corpus, rules)
-    assert [(one.rule.name, one.rejection_rate) for one in plan] == [("quick", 0.25), ("slow_but_often", 0.75), ("never", 0)]
+    plan = [(one.rule.name, one.rejection_rate) for one in quality_rules.plan_cascade(corpus, rules)]
+    assert plan == [("quick", 0.25), ("slow_but_often", 0.75), ("never", 0)]
 
 
 def test_later_rules_do_not_run_on_a_rejected_document(spark):
@@ -71,7 +71,8 @@ def test_empty_table_odd_rows_and_clashing_columns(spark):
     rows = [(None, prose(1, 60))] * 2 + [(1, text) for text in ODD_TEXTS]
     extra = dict.fromkeys(["kept", "_result", "trials"], F.lit("x"))
     judged = quality_rules.judge_documents(documents(spark, rows).withColumns(extra))
-    assert Counter(rows_of(judged, "doc_id", "kept", "_result")) == {(None, True, "x"): 2, (1, False, "x"): len(ODD_TEXTS)}
+    verdicts = Counter(rows_of(judged, "doc_id", "kept", "_result"))
+    assert verdicts == {(None, True, "x"): 2, (1, False, "x"): len(ODD_TEXTS)}
     assert runs_no_python(judged)
 
 

@@ -45,7 +45,8 @@ def test_known_shapes_match_brute_force(spark, model):
     chance = random.Random(2)
     pieces = ["token", "API_KEY", "PassWd", "toKen", "=", " : ", '"', "abc", "0f" * 6, "AKIA", "Q7" * 4, " ", "😀", "\n"]
     texts = ["".join(chance.choices(pieces, k=60)) for _ in range(400)] + ODD_TEXTS
-    texts += ["token=token = abcdefgh", "a" * 23, "a" * 24, "AKIA" + "B" * 15, "AKIA" + "B" * 16, "é secret=abcdef " * 9000]
+    texts += ["token=token = abcdefgh", "a" * 23, "a" * 24, "AKIA" + "B" * 15, "AKIA" + "B" * 16]
+    texts += ["é secret=abcdef " * 9000]
     found = [[span for span in spans if span[0] != "random"] for spans in spans_of(spark, texts, model)]
     assert found == [known_shapes(text) for text in texts]
 
@@ -54,7 +55,8 @@ def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark, model):
     chance = random.Random(3)
     keys = [base64.urlsafe_b64encode(chance.randbytes(24)).decode() for _ in range(300)]
     names = [prose(1000 + i, 6).title().replace(" ", joint) for i in range(100) for joint in ("", "_")]
-    names += ["getCustomerAccountBalance", "MAX_CONNECTION_RETRIES", "src/main/resources/templates", "internationalization"]
+    names += ["getCustomerAccountBalance", "MAX_CONNECTION_RETRIES", "src/main/resources/templates"]
+    names += ["internationalization"]
     found = spans_of(spark, [f"é {token}." for token in keys + names], model)
     assert sum(spans == [("random", 2, 34)] for spans in found[: len(keys)]) >= 0.95 * len(keys)
     assert not any(found[len(keys) :])
@@ -68,7 +70,8 @@ def test_a_model_without_both_labels_adds_no_spans(spark):
 
 def test_empty_table_repeated_rows_and_clashing_columns(spark, model):
     empty = numbered(spark, [])
-    assert secret_scan.scan_secrets(empty, secret_scan.fit_randomness_model(secret_scan.labelled_samples(empty))).isEmpty()
+    untrained = secret_scan.fit_randomness_model(secret_scan.labelled_samples(empty))
+    assert secret_scan.scan_secrets(empty, untrained).isEmpty()
     result = secret_scan.scan_secrets(documents(spark, [(None, "f" * 24)] * 2).withColumn("secrets", F.lit(1)), model)
     assert rows_of(result, "secrets") == [([{"kind": "hex", "start": 0, "end": 24}],)] * 2
     assert runs_no_python(result)

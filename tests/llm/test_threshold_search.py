@@ -33,7 +33,8 @@ def test_ties_and_odd_vectors_across_blocks_match_brute_force(spark):
     chance = random.Random(8)
     rows = [(i, [chance.randint(-3, 3) / 300 for _ in range(3)]) for i in range(-20, 260)]
     rows += [(300 + i, [0.004, 0.004, 0.004]) for i in range(120)]
-    odd = [None, [], [0.5], [None, 1.0], [math.nan], [math.inf, 0.0], [0.0] * 3, [1e7 + 0.1, -1e7, 3.0], [1e30, 0.0, 0.0]]
+    odd = [None, [], [0.5], [None, 1.0], [math.nan], [math.inf, 0.0], [0.0] * 3]
+    odd += [[1e7 + 0.1, -1e7, 3.0], [1e30, 0.0, 0.0]]
     rows += [*enumerate(odd, 1000), (None, [1.0]), rows[0]]
     table = vectors(spark, rows)
     assert sorted_rows(top_k(table, table, 5, query_block_rows=150, candidate_block_rows=90)) == brute_force(rows, 5)
