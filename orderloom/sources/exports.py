@@ -25,7 +25,7 @@ def write_export(rows: DataFrame, path: str, file_format: FileFormat) -> DataFra
     if parent.has(name) and not parent.has(f"{name}/{_MARKER}"):
         raise FileExistsError(f"{path} exists and is not an earlier export.")
     draft = f"{ARCHIVE}/{name}-{uuid.uuid4().hex}"
-    rows.write.save(parent.path_of(draft), file_format.name, **file_format.options)
+    rows.write.options(**file_format.options).save(parent.path_of(draft), file_format.name)
     parent.create_text(f"{draft}/{_MARKER}", "")
     if parent.has(name):
         parent.rename(name, f"{draft}-replaced")
