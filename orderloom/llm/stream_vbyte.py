@@ -5,26 +5,33 @@ first in its lowest two bits. See Lemire, Kurz and Rupp, "Stream VByte" (Informa
 """
 
 import numpy as np
+import pyarrow as pa
+
+from orderloom.llm.batches import offsets_of, packed, unpacked
 
 _SHIFTS = np.array([0, 2, 4, 6], np.uint8)
-# For each control byte, which of the 16 bytes of its four values are stored.
+# For each control byte, which of the 16 bytes of its four values are stored, and how many those are.
 _STORED = (np.arange(4) <= ((np.arange(256)[:, None] >> _SHIFTS) & 3)[:, :, None]).reshape(256, 16)
+_STORED_COUNT = _STORED.sum(axis=1)
 
 
-def encode(values: np.ndarray) -> tuple[bytes, bytes]:
-    """The control bytes and the data bytes. Zeros pad the values to a multiple of four."""
-    padded = np.zeros(-(-len(values) // 4) * 4, "<u4")
-    padded[: len(values)] = values
+def encode(values: np.ndarray, lengths: np.ndarray) -> tuple[pa.BinaryArray, pa.BinaryArray]:
+    """The control bytes and the data bytes of each of consecutive sequences, padded with zeros to whole fours."""
+    padded = np.insert(values.astype("<u4", copy=False), np.repeat(np.cumsum(lengths), -lengths % 4), 0)
     codes = sum((padded >= 1 << bits).view(np.uint8) for bits in (8, 16, 24))
     control = sum(codes[place::4] << shift for place, shift in enumerate(_SHIFTS))
-    return control.tobytes(), padded.view(np.uint8).take(_stored_places(control)).tobytes()
-
-
-def decode(control: bytes, data: bytes, count: int) -> np.ndarray:
-    """The first ``count`` values."""
-    spread = np.zeros(16 * len(control), np.uint8)
-    spread[_stored_places(np.frombuffer(control, np.uint8))] = np.frombuffer(data, np.uint8)
-    return spread.view("<u4")[:count]
+    data = padded.view(np.uint8).take(_stored_places(control))
+    bounds = offsets_of((lengths + 3) // 4)
+    return packed(control, bounds), packed(data, offsets_of(_STORED_COUNT.take(control))[bounds])
+
+
+def decode(control: pa.Array, data: pa.Array, lengths: np.ndarray) -> np.ndarray:
+    """The values of all sequences, end to end."""
+    control_bytes = unpacked(control, np.uint8)
+    spread = np.zeros(16 * len(control_bytes), np.uint8)
+    spread[_stored_places(control_bytes)] = unpacked(data, np.uint8)
+    padding = np.repeat(np.cumsum(lengths), -lengths % 4)
+    return np.delete(spread.view("<u4"), padding + np.arange(len(padding)))
 
 
 def _stored_places(control: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffle files behind them, and read them back.
 
     Spark would keep those files until a garbage collection, so that a job of many steps needs the disk space of
@@ -24,7 +24,7 @@ def staged(rows: DataFrame) -> DataFrame:
     earlier = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, compression)
     finally:
         settings.set(_RELEASE_SHUFFLES, earlier)
 

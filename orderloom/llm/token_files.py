@@ -5,8 +5,8 @@ stored by :mod:`~orderloom.llm.stream_vbyte`. Parquet is the container, which gi
 on any file system. A folder holds three tables:
 
 - ``ranks``: ``rank``, ``token_id`` and ``frequency``.
-- ``blocks``: one file for each ``shard``. A row is a run of whole documents: its token ``offset`` in the shard, its
-  ``doc_ids`` and their ``lengths``, and the ``control`` and ``data`` bytes.
+- ``tokens``: one file for each ``shard``, with a row for each ``doc_id``: its ``n_tokens``, its ``control`` and
+  ``data`` bytes, and its ``offset`` among the tokens of the shard.
 - ``shards``: each ``shard`` and its ``start`` in the corpus. It is written last and so marks a finished folder.
 """
 
@@ -26,11 +26,10 @@ from orderloom.llm.tokenizing import ID_TYPE
 from orderloom.session import shuffle_partitions
 from orderloom.sources.literals import literal_rows
 
-# Spark's Parquet reader holds 4,096 rows at a time, so blocks are small.
-_BLOCK_TOKENS = 8192
-_COUNT_BYTES = 8 * 2**20
+_CHUNK_BYTES = 2**20
 _RANKS = "rank long, token_id long, frequency long"
-_BLOCKS = "shard int, offset long, doc_ids array<long>, lengths array<long>, control binary, data binary"
+_CODED = "doc_id long, n_tokens long, control binary, data binary"
+_TOKENS = f"{_CODED}, shard int, offset long"
 _SHARDS = "shard int, start long"
 
 
@@ -41,33 +40,25 @@ def write_token_files(tokenized: DataFrame, folder: str) -> None:
     bytes. An empty table gives a folder that reads back empty. Other columns are ignored.
     """
     spark = tokenized.sparkSession
-    tokenized = staged(tokenized.select("doc_id", "ids"))
+    tokenized = staged(tokenized.select("doc_id", "ids"), compression="zstd")
     ranking = _by_frequency(tokenized)
     literal_rows(spark, [(rank, *row) for rank, row in enumerate(ranking)], _RANKS).write.parquet(f"{folder}/ranks")
     ranked_ids = [token_id for token_id, _ in ranking]
     rank_of = np.zeros(max(ranked_ids, default=0) + 1, ID_TYPE)
     rank_of[ranked_ids] = np.arange(len(ranked_ids))
 
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        offset = 0
-        for batch in batches:
-            blocks = []
-            for run in in_chunks([batch], "ids", _BLOCK_TOKENS * ID_TYPE.itemsize):
-                ids = unpacked(run["ids"], ID_TYPE)
-                lengths = pc.binary_length(run["ids"]).to_numpy() // ID_TYPE.itemsize
-                coded = stream_vbyte.encode(rank_of.take(ids))
-                blocks.append((run["shard"][0].as_py(), offset, run["doc_id"].to_pylist(), lengths.tolist(), *coded))
-                offset += len(ids)
-            types = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
-            columns = [pa.array(values, kind) for values, kind in zip(zip(*blocks), types)]
-            yield pa.record_batch(columns, ["shard", "offset", "doc_ids", "lengths", "control", "data"])
-
-    ordered = tokenized.repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id", "ids")
-    blocks = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(to_blocks, _BLOCKS)
-    blocks.write.parquet(f"{folder}/blocks", compression="none")
-
-    lengths = spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks").select("shard", F.explode("lengths").alias("n"))
-    sizes = sorted(lengths.groupBy("shard").sum("n").collect())
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, "ids", _CHUNK_BYTES):
+            lengths = pc.binary_length(chunk["ids"]).to_numpy().astype(np.int64) // ID_TYPE.itemsize
+            control, data = stream_vbyte.encode(rank_of.take(unpacked(chunk["ids"], ID_TYPE)), lengths)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": lengths, "control": control, "data": data})
+
+    coded = tokenized.mapInArrow(encode, _CODED)
+    ordered = coded.repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions(coded.columns)
+    placed = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(_with_offsets, _TOKENS)
+    placed.write.parquet(f"{folder}/tokens", compression="zstd")
+
+    sizes = sorted(spark.read.schema(_TOKENS).parquet(f"{folder}/tokens").groupBy("shard").sum("n_tokens").collect())
     starts = accumulate((size for _, size in sizes), initial=0)
     literal_rows(spark, list(zip((shard for shard, _ in sizes), starts)), _SHARDS).write.parquet(f"{folder}/shards")
 
@@ -78,25 +69,23 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     id_of = ranks["token_id"].to_numpy().astype(ID_TYPE)
     shard_starts = dict(spark.read.schema(_SHARDS).parquet(f"{folder}/shards").collect())
 
-    def to_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, "data", _COUNT_BYTES // 4):
-            ids, starts = [], []
-            for block in chunk.to_pylist():
-                *firsts, count = accumulate(block["lengths"], initial=0)
-                ids.append(id_of.take(stream_vbyte.decode(block["control"], block["data"], count)))
-                starts += [shard_starts[block["shard"]] + block["offset"] + first for first in firsts]
-            lengths = chunk["lengths"].flatten()
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_ids"].flatten(),
-                    "start": pa.array(starts, pa.int64()),
-                    "n_tokens": lengths,
-                    "ids": packed(np.concatenate(ids), offsets_of(lengths.to_numpy())),
-                }
-            )
-
-    blocks = spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks")
-    return blocks.mapInArrow(to_documents, "doc_id long, start long, n_tokens long, ids binary")
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, "data", _CHUNK_BYTES // 4):
+            lengths = chunk["n_tokens"].to_numpy()
+            ids = packed(id_of.take(stream_vbyte.decode(chunk["control"], chunk["data"], lengths)), offsets_of(lengths))
+            starts = chunk["offset"].to_numpy() + [shard_starts[shard] for shard in chunk["shard"].to_pylist()]
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "start": starts, "n_tokens": lengths, "ids": ids})
+
+    stored = spark.read.schema(_TOKENS).parquet(f"{folder}/tokens")
+    return stored.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
+
+
+def _with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    so_far = 0
+    for batch in batches:
+        offsets = so_far + offsets_of(batch["n_tokens"].to_numpy())
+        so_far = offsets[-1]
+        yield batch.append_column("offset", pa.array(offsets[:-1]))
 
 
 def _by_frequency(tokenized: DataFrame) -> list[tuple[int, int]]:
@@ -104,7 +93,7 @@ def _by_frequency(tokenized: DataFrame) -> list[tuple[int, int]]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
-        for chunk in in_chunks(batches, "ids", _COUNT_BYTES):
+        for chunk in in_chunks(batches, "ids", _CHUNK_BYTES):
             earlier, counts = counts, np.bincount(unpacked(chunk["ids"], ID_TYPE), minlength=len(counts))
             counts[: len(earlier)] += earlier
         yield pa.record_batch({"token_id": np.flatnonzero(counts), "frequency": counts[counts > 0]})

@@ -24,15 +24,16 @@ def library_ids(name, texts):
 
 
 def test_control_and_data_bytes_by_hand():
-    control, data = stream_vbyte.encode(np.array([1, 0x0200, 0x030000, 0x04000000, 255]))
-    assert control == bytes([0b11_10_01_00, 0])
-    assert data == bytes([1, 0, 2, 0, 0, 3, 0, 0, 0, 4, 255, 0, 0, 0])
+    control, data = stream_vbyte.encode(np.array([1, 0x0200, 0x030000, 0x04000000, 255]), np.array([4, 0, 1]))
+    assert control.to_pylist() == [bytes([0b11_10_01_00]), b"", bytes([0])]
+    assert data.to_pylist() == [bytes([1, 0, 2, 0, 0, 3, 0, 0, 0, 4]), b"", bytes([255, 0, 0, 0])]
 
 
 @settings(database=None, deadline=None)
-@given(strategies.lists(strategies.integers(0, 2**32 - 1)))
-def test_any_integers_survive_coding(values):
-    assert stream_vbyte.decode(*stream_vbyte.encode(np.array(values, np.uint32)), len(values)).tolist() == values
+@given(strategies.lists(strategies.lists(strategies.integers(0, 2**32 - 1))))
+def test_any_integers_survive_coding(sequences):
+    values, lengths = sum(sequences, []), np.array([len(one) for one in sequences], int)
+    assert stream_vbyte.decode(*stream_vbyte.encode(np.array(values, np.uint32), lengths), lengths).tolist() == values
 
 
 def test_remembered_words_stay_right_when_the_cache_overflows(monkeypatch):
@@ -53,14 +54,16 @@ def test_files_hold_the_library_ids_in_order_of_id(spark, tmp_path, name, word_b
     stored = sorted(rows_of(read_token_files(spark, str(tmp_path / "tokens"))), key=lambda row: row[1])
     ids = library_ids(name, [text for _, text in rows])
     starts = accumulate(map(len, ids), initial=0)
-    assert stored == [(row[0], start, len(one), np.array(one, "<u4").tobytes()) for row, start, one in zip(rows, starts, ids)]
+    packed_ids = [np.array(one, "<u4").tobytes() for one in ids]
+    assert stored == list(zip((doc_id for doc_id, _ in rows), starts, map(len, ids), packed_ids))
     counts = Counter(token for one in ids for token in one)
     ranking = [row[1:] for row in sorted_rows(spark.read.parquet(str(tmp_path / "tokens" / "ranks")))]
     assert ranking == sorted(counts.items(), key=lambda item: (-item[1], item[0]))
 
 
 def test_an_empty_table_reads_back_empty(spark, tmp_path):
-    write_token_files(tokenize(numbered(spark, []), vocabulary_path(queries.WORD_VOCABULARY), 2), str(tmp_path / "none"))
+    tokenized = tokenize(numbered(spark, []), vocabulary_path(queries.WORD_VOCABULARY), 2)
+    write_token_files(tokenized, str(tmp_path / "none"))
     assert read_token_files(spark, str(tmp_path / "none")).collect() == []
 
 
