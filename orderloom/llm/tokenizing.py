@@ -1,6 +1,7 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -20,7 +21,11 @@ ID_TYPE = np.dtype("<u4")
 _CHUNK_BYTES = 4 * 2**20
 _CACHED_WORDS = 2_000_000
 _CACHED_BYTES = 128 * 2**20
-_WORDS_PER_CALL = 256
+
+# A plain word is Latin-1 letters, perhaps with punctuation after them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PUNCTUATION = '.,;:!?")*#$%&'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_PUNCTUATION)}]*)")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -68,6 +73,7 @@ class _WordEncoder(_TextEncoder):
         super().__init__(definition)
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._spellings = self._plain_spellings()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -91,10 +97,25 @@ class _WordEncoder(_TextEncoder):
         return self._ids.take(places)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        ids, lengths = [], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
-        return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), pa.array(ids, pa.uint32()))
+        """Plain words go straight to the vocabulary's model, since normalising and splitting cost more than merging."""
+        ids, merge = [], self._tokenizer.model.tokenize
+        for word in words:
+            if self._spellings and (plain := _PLAIN_WORD.fullmatch(word)):
+                ids.append([token.id for run in plain.groups() for token in merge(run.translate(self._spellings))])
+            else:
+                ids.append(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        return pa.array(ids, self._ids.type)
+
+    def _plain_spellings(self) -> dict[int, str]:
+        """How the model is shown each plain character; empty unless the tokenizer cuts a plain word in two runs."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if normalizer is None or splitter is None or any(set(token) <= set(_LETTERS + _PUNCTUATION) for token in added):
+            return {}
+
+        def runs(text: str) -> list[str]:
+            return [run for run, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        spellings = {ord(character): "".join(runs(character)) for character in _LETTERS + _PUNCTUATION}
+        expected = [_LETTERS.translate(spellings), _PUNCTUATION.translate(spellings)]
+        return spellings if runs(_LETTERS + _PUNCTUATION) == expected else {}

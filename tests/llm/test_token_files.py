@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -36,6 +37,16 @@ def test_any_integers_survive_coding(sequences):
     assert stream_vbyte.decode(*stream_vbyte.encode(np.array(values, np.uint32), lengths), lengths).tolist() == values
 
 
+def test_plain_and_other_words_get_the_library_ids():
+    chance = random.Random(12)
+    alphabet = [*map(chr, range(0x100)), *"aeinrst .,!'" * 25]
+    texts = ["".join(chance.choices(alphabet, k=200)) for _ in range(500)]
+    encoder = tokenizing._WordEncoder(Tokenizer.from_file(vocabulary_path(queries.WORD_VOCABULARY)).to_str())
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert encoder._spellings
+    assert [[*one, 2] for one in np.split(ids, offsets[1:-1])] == library_ids(queries.WORD_VOCABULARY, texts)
+
+
 def test_remembered_words_stay_right_when_the_cache_overflows(monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 100)
     encoder = tokenizing._WordEncoder(Tokenizer.from_file(vocabulary_path(queries.WORD_VOCABULARY)).to_str())
