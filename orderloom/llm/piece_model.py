@@ -15,6 +15,7 @@ _CODE_POINTS = 0x110000
 _NO_MERGE = 2**31 - 1
 _POSITION_MASK = 2**32 - 1
 _LONGEST_SCANNED_SEGMENT = 64
+_PROBE = "Unquestionably,  the ﬁrst 12 Überraschungen outlasted\teverything."
 
 
 class PieceModel:
@@ -38,6 +39,9 @@ class PieceModel:
         self.ranks = np.full(len(model), _NO_MERGE, np.int64)
         self.ranks[ordinary] = np.unique([-model.get_score(i) for i in ordinary], return_inverse=True)[1]
         self._index_merges(ids)
+        probed = self.encode([_PROBE], np.zeros(1, np.uint64), dropout=0)[0].as_py()
+        if probed != model.encode(_PROBE) or any(" " in piece.lstrip(" ") for piece in ids):
+            raise ValueError(f"{model_file} is not a BPE model that leaves text as it is and keeps words apart.")
 
     def encode(self, texts: Sequence[str], keys: np.ndarray, dropout: float) -> pa.ListArray:
         """The ids of each text. Its unsigned 64-bit key decides which share ``dropout`` of its merges is skipped."""
