@@ -2,8 +2,8 @@
 
 With all sets in one rarest-first order, two similar sets share a shingle within short prefixes of both, and they
 share ``m`` shingles within prefixes that are ``m - 1`` longer. Each document takes the ``m`` with the least estimated
-cost of scanning lists and verifying candidates (Wang, Li and Feng, "Can we beat the prefix filtering?", SIGMOD
-2012). A pair is verified only if it reaches the smaller ``m`` of the two.
+cost of screening and verifying candidates (Wang, Li and Feng, "Can we beat the prefix filtering?", SIGMOD
+2012). A pair is found by its first common shingle, and verified only if it reaches the smaller ``m`` of the two.
 
 Groups of copies are never expanded into all pairs. Equal sets are searched once. The documents of each shingle's list
 then try to link with the list's leader, and only documents that still lie in different groups are paired after that.
@@ -19,9 +19,11 @@ from orderloom.operators.components import connected_components
 from orderloom.operators.joins import join_summary
 
 _TILE_ROWS = 512
-_SALTS = 16
+_SALTS = 256
+# Leader passes end once the remaining pairs cost no more than a pass, or when two in a row achieve little.
+_COMPARISONS_PER_ENTRY = 10
 _IDLE_PASSES = 2
-_ENTRY = ("label", "rarity", "doc_id", "size", "unshared", "matches", "position")
+_ENTRY = ("label", "rarity", "doc_id", "size", "reach")
 
 
 def near_duplicate_groups(
@@ -71,29 +73,31 @@ def with_adaptive_prefixes(sets: DataFrame, min_percent: int, max_matches: int)
     """Choose each set's ``matches`` and ``prefix_length``, and drop the sets whose prefix nothing can match.
 
     ``shared`` lists the ``(frequency, shingle)`` that other sets have too, rarest first; the rest of ``size`` comes
-    before them in the order. A prefix costs the entries of its lists, and at most one in ``matches`` of those
-    becomes a candidate, which costs ``size`` to verify.
+    before them in the order. The lists of the shortest prefix supply the candidates, and each costs the prefix's
+    length to screen. One that passes takes up ``matches`` of the prefix's list entries, and costs ``size`` to verify.
     """
     size, shared = F.col("size"), F.col("shared")
     shortest = (F.size(shared) - _ceiling(min_percent * size, 100) + 1).cast("int")
 
-    def cheapest(frequencies: Column) -> Column:
+    def entries(first: Column, count: Column) -> Column:
+        return total(F.slice(shared, first, count)["frequency"]).cast("double") - count
+
+    def cheapest(candidates: Column) -> Column:
         def cost(matches: Column) -> Column:
-            length = shortest + matches - 1
-            return (total(F.slice(frequencies, 1, length)) - length) * (1 + size / matches)
+            passing = (candidates + entries(shortest + 1, matches - 1)) / matches
+            return candidates * (shortest + matches - 1) + passing * size
 
         choices = F.sequence(F.lit(1), F.least(F.lit(max_matches), F.size(shared) - shortest + 1))
         return let(F.transform(choices, cost), lambda costs: F.array_position(costs, F.array_min(costs)).cast("int"))
 
     return (
         sets.where(shortest >= 1)
-        .withColumn("matches", let(shared["frequency"], cheapest))
+        .withColumn("matches", let(entries(F.lit(1), shortest), cheapest))
         .select(
             "doc_id",
             "size",
             "matches",
             (shortest + F.col("matches") - 1).alias("prefix_length"),
-            (size - F.size(shared)).alias("unshared"),
             (size / total(shared["frequency"])).alias("rarity"),
             shared["shingle"].alias("shingles"),
         )
@@ -114,33 +118,62 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 def _components(ranked: DataFrame, min_percent: int) -> DataFrame:
     """``doc_id`` and ``component_id``. Along the way, documents with one ``label`` are known to be connected."""
     labels = ranked.select("doc_id", F.col("doc_id").alias("label"))
-    prefixes = F.posexplode(F.slice("shingles", 1, F.col("prefix_length"))).alias("position", "shingle")
-    entries = ranked.select("*", prefixes, F.col("doc_id").alias("label")).select("shingle", *_ENTRY)
+    entries = staged(_openings(ranked, min_percent))
     # The first leaders are the documents with the most common shingles, which copies tend to derive from.
     priority, passes, idle_passes, pending = F.col("rarity"), 0, 0, float("inf")
-    affordable = ranked.agg(F.sum("prefix_length")).first()[0] or 0
-    while pending > affordable / 4 and idle_passes < _IDLE_PASSES:
-        merges = _roots(_verified(_leader_pairs(entries, priority, min_percent), ranked, min_percent))
+    affordable = _COMPARISONS_PER_ENTRY * entries.count()
+    while pending > affordable and idle_passes < _IDLE_PASSES:
+        merges = _roots(_verified(_leader_pairs(entries, priority), ranked, min_percent))
         labels = staged(_relabelled(labels, merges))
         entries = staged(_undecided(_relabelled(entries.select("shingle", *_ENTRY), merges)))
         earlier, pending = pending, entries.agg(F.sum("outsiders")).first()[0] or 0
         passes, idle_passes = passes + 1, (idle_passes + 1 if pending > 0.75 * earlier else 0)
         priority = F.xxhash64("label", F.lit(passes))
     if pending:
-        links = _verified(_remaining_pairs(entries, min_percent), ranked, min_percent)
+        links = _verified(_remaining_pairs(entries), ranked, min_percent)
         labels = staged(_relabelled(labels, connected_components(links)))
     smallest = labels.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return join_summary(labels, smallest, "label").select("doc_id", "component_id")
 
 
-def _leader_pairs(entries: DataFrame, priority: Column, min_percent: int) -> DataFrame:
-    """For each document, the leader of another label with whom it shares the most lists, if those are enough."""
+def _openings(ranked: DataFrame, min_percent: int) -> DataFrame:
+    """The list entries that can be the first common shingle of a similar pair.
+
+    Such a pair has no more in common than the shingles from there on, which limits the partner's size to ``reach``.
+    """
+    prefix = F.slice("shingles", 1, F.col("prefix_length") - F.col("matches") + 1)
+    entries = ranked.select("doc_id", "size", "rarity", F.size("shingles").alias("count"), prefix.alias("prefix"))
+    from_here = (F.col("count") - F.col("position")).cast("long")
+    reach = F.call_function("div", (100 + min_percent) * from_here, F.lit(min_percent)) - F.col("size")
+    entries = (
+        entries.select("doc_id", "size", "rarity", "count", F.posexplode("prefix").alias("position", "shingle"))
+        .withColumns({"label": F.col("doc_id"), "reach": reach})
+        .select("shingle", *_ENTRY)
+    )
+    smallest = entries.groupBy("shingle").agg(F.min("size").alias("smallest"), F.count("*").alias("length"))
+    in_company = join_summary(entries, smallest.where("length > 1"), "shingle")
+    return in_company.where(F.col("reach") >= F.col("smallest")).select(entries.columns)
+
+
+def _within_reach() -> Column:
+    """Whether an entry and an ``other`` one of its list leave each other enough shingles."""
+    return (F.col("size") <= F.col("other.reach")) & (F.col("other.size") <= F.col("reach"))
+
+
+def _leader_pairs(entries: DataFrame, priority: Column) -> DataFrame:
+    """For each document, at most two leaders of other labels: the foremost, and the one that it meets most often."""
     leaders = entries.groupBy("shingle").agg(F.min(F.struct(priority.alias("priority"), *_ENTRY)).alias("other"))
-    followers = join_summary(entries, leaders, "shingle").where(F.col("label") != F.col("other.label"))
-    best = F.max(F.struct("found", "other_id", "other_label")).alias("best")
-    meetings = followers.select(F.struct(*_ENTRY).alias("one"), "other")
-    pairs = _candidates(meetings, min_percent).groupBy("doc_id", "label").agg(best)
-    return pairs.select("doc_id", "label", "best.other_id", "best.other_label")
+    leader = F.struct("other.priority", F.expr("other.label AS other_label"), F.expr("other.doc_id AS other_id"))
+    return (
+        join_summary(entries, leaders, "shingle")
+        .where((F.col("label") != F.col("other.label")) & _within_reach())
+        .groupBy("doc_id", "label", leader.alias("leader"))
+        .count()
+        .groupBy("doc_id", "label")
+        .agg(F.array(F.min("leader"), F.max(F.struct("count", "leader"))["leader"]).alias("leaders"))
+        .select("doc_id", "label", F.inline(F.array_distinct("leaders")))
+        .drop("priority")
+    )
 
 
 def _undecided(entries: DataFrame) -> DataFrame:
@@ -155,7 +188,7 @@ def _undecided(entries: DataFrame) -> DataFrame:
     return join_summary(entries, lists.where("outsiders > 0"), "shingle")
 
 
-def _remaining_pairs(entries: DataFrame, min_percent: int) -> DataFrame:
+def _remaining_pairs(entries: DataFrame) -> DataFrame:
     """Every candidate pair of different labels. A long list is cut into tiles, which go to different tasks."""
 
     def tiles(count: str) -> Column:
@@ -173,42 +206,37 @@ def _remaining_pairs(entries: DataFrame, min_percent: int) -> DataFrame:
         "shingle", F.struct(*_ENTRY).alias("other"), every("outsiders").alias("row"), own("length").alias("column")
     )
     once = (F.col("other.label") == F.col("main_label")) | (F.col("other.label") < F.col("label"))
-    # Either document of a pair may be a list's outsider, and their meetings must be counted together.
-    sides = (F.struct(*_ENTRY), F.col("other"))
-    meetings = rows.join(columns, ["shingle", "row", "column"]).where(once)
-    return _candidates(meetings.select(F.greatest(*sides).alias("one"), F.least(*sides).alias("other")), min_percent)
-
-
-def _candidates(meetings: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs whose entries, ``one`` and ``other``, meet in lists often enough and early enough in both sets."""
-    one, other = F.col("one"), F.col("other")
-    overlap = _ceiling(min_percent * (one["size"] + other["size"]), 100 + min_percent)
-    needed = F.least(one["matches"], other["matches"])
-
-    def leaves_room(entry: Column) -> Column:
-        spare = entry["size"] - entry["unshared"] - overlap
-        return (spare >= 0) & (entry["position"] < spare + needed)
-
-    pairs = (
-        meetings.where(leaves_room(one) & leaves_room(other))
-        .select(one["doc_id"], one["label"], other["doc_id"], other["label"], needed)
-        .toDF("doc_id", "label", "other_id", "other_label", "needed")
+    # Either document may be the outsider of a list, so pairs are put in order before repeats are removed.
+    sides = (F.struct("doc_id", "label"), F.struct("other.doc_id", "other.label"))
+    return (
+        rows.join(columns, ["shingle", "row", "column"])
+        .where(once & _within_reach())
+        .select(F.greatest(*sides).alias("later"), F.least(*sides).alias("earlier"))
+        .select("later.*", "earlier.*")
+        .toDF("doc_id", "label", "other_id", "other_label")
+        .distinct()
     )
-    return pairs.groupBy(pairs.columns).agg(F.count("*").alias("found")).where(F.col("found") >= F.col("needed"))
 
 
 def _verified(pairs: DataFrame, ranked: DataFrame, min_percent: int) -> DataFrame:
-    """``label`` and ``other_label`` of the pairs whose whole sets are similar enough.
+    """``label`` and ``other_label`` of the pairs whose prefixes match often enough and whose sets are then similar."""
+    prefixes = ranked.select("doc_id", "matches", F.slice("shingles", 1, F.col("prefix_length")).alias("shingles"))
+    common = F.size(F.array_intersect("one.shingles", "other.shingles")).cast("long")
+    promising = _with_both(pairs, prefixes).where(common >= F.least("one.matches", "other.matches"))
+    is_link = (100 + min_percent) * common >= min_percent * (F.col("one.size") + F.col("other.size"))
+    sets = ranked.select("doc_id", "size", "shingles")
+    return _with_both(promising.select(pairs.columns), sets).where(is_link).select("label", "other_label")
+
 
-    A leader is the other side of many pairs, so these are salted, and its set is sent once to each salt in use.
+def _with_both(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add the rows of both documents as ``one`` and ``other``.
+
+    A leader is the other side of many pairs, so these are salted, and its row is sent once to each salt in use.
     """
     pairs = staged(pairs.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS))))
-    sets = ranked.select("doc_id", "size", "shingles")
-    others = pairs.select("other_id", "salt").distinct().join(sets.toDF("other_id", "other_size", "others"), "other_id")
-    both = pairs.join(sets, "doc_id").join(others.hint("rebalance"), ["other_id", "salt"])
-    common = F.size(F.array_intersect("shingles", "others")).cast("long")
-    is_link = (100 + min_percent) * common >= min_percent * (F.col("size") + F.col("other_size"))
-    return both.where(is_link).select("label", "other_label")
+    rows = documents.select("doc_id", F.struct("*").alias("one"))
+    others = pairs.select("other_id", "salt").distinct().join(rows.toDF("other_id", "other"), "other_id")
+    return pairs.join(rows, "doc_id").join(others.hint("rebalance"), ["other_id", "salt"])
 
 
 def _roots(links: DataFrame) -> DataFrame:
