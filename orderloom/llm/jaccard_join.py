@@ -39,14 +39,7 @@ def near_duplicate_groups(
     compared whole. Rows without an id are left out, and of rows that share an id the greatest text stands for all.
     An empty table gives an empty table. Other columns are not read.
     """
-    if not (1 <= min_percent <= 100 and shingle_words >= 1 and max_matches >= 1):
-        raise ValueError("min_percent must be from 1 to 100, and shingle_words and max_matches must be positive.")
-    texts = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
-    sets = shingle_sets(texts, shingle_words, min_percent)
-    suspects = sets.where(F.col("shingles").isNotNull())
-    originals = staged(suspects.groupBy("digest").agg(F.min("doc_id").alias("original")))
-    distinct_sets = suspects.join(originals.select(F.col("original").alias("doc_id")), "doc_id", "left_semi")
-    ranked = staged(with_adaptive_prefixes(_rarest_first(staged(distinct_sets)), min_percent, max_matches))
+    sets, originals, ranked = _prepared(documents, shingle_words, min_percent, max_matches)
     components = _components(ranked, min_percent).withColumnRenamed("doc_id", "original")
     by_digest = originals.join(components, "original", "left")
     return join_summary(sets, by_digest, "digest", "left").select(
@@ -56,6 +49,23 @@ def near_duplicate_groups(
     )
 
 
+def similarity_join(
+    documents: DataFrame, shingle_words: int = 5, min_percent: int = 75, max_matches: int = 8
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different shingle sets, and which documents share a set.
+
+    The first result has ``doc_id``, a smaller ``other_id`` and their ``jaccard``, where the smallest id of a set
+    stands for it. The second gives each ``doc_id`` that ``representative_id``. Texts and odd rows are treated as in
+    :func:`near_duplicate_groups`, which is the one to use on large groups of near copies: those have a link for
+    nearly every pair.
+    """
+    sets, originals, ranked = _prepared(documents, shingle_words, min_percent, max_matches)
+    entries = staged(_undecided(staged(_openings(ranked, min_percent))))
+    links = _verified(_remaining_pairs(entries), ranked, min_percent).toDF("doc_id", "other_id", "jaccard")
+    members = sets.join(originals, "digest", "left")
+    return links, members.select("doc_id", F.coalesce("original", "doc_id").alias("representative_id"))
+
+
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: int = 75) -> DataFrame:
     """One row of each group of :func:`near_duplicate_groups`, that of its smallest id, with all its columns.
 
@@ -104,6 +114,20 @@ def with_adaptive_prefixes(sets: DataFrame, min_percent: int, max_matches: int)
     )
 
 
+def _prepared(
+    documents: DataFrame, shingle_words: int, min_percent: int, max_matches: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every document's set, the ``original`` document of each set that may link, and those sets with their prefixes."""
+    if not (1 <= min_percent <= 100 and shingle_words >= 1 and max_matches >= 1):
+        raise ValueError("min_percent must be from 1 to 100, and shingle_words and max_matches must be positive.")
+    texts = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
+    sets = shingle_sets(texts, shingle_words, min_percent)
+    suspects = sets.where(F.col("shingles").isNotNull())
+    originals = staged(suspects.groupBy("digest").agg(F.min("doc_id").alias("original")))
+    distinct_sets = staged(suspects.join(originals.select(F.col("original").alias("doc_id")), "doc_id", "left_semi"))
+    return sets, originals, staged(with_adaptive_prefixes(_rarest_first(distinct_sets), min_percent, max_matches))
+
+
 def _rarest_first(sets: DataFrame) -> DataFrame:
     postings = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     frequencies = staged(postings.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1"))
@@ -131,7 +155,7 @@ def _components(ranked: DataFrame, min_percent: int) -> DataFrame:
         priority = F.xxhash64("label", F.lit(passes))
     if pending:
         links = _verified(_remaining_pairs(entries), ranked, min_percent)
-        labels = staged(_relabelled(labels, connected_components(links)))
+        labels = staged(_relabelled(labels, connected_components(links.drop("jaccard"))))
     smallest = labels.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return join_summary(labels, smallest, "label").select("doc_id", "component_id")
 
@@ -219,13 +243,16 @@ def _remaining_pairs(entries: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, ranked: DataFrame, min_percent: int) -> DataFrame:
-    """``label`` and ``other_label`` of the pairs whose prefixes match often enough and whose sets are then similar."""
+    """Both labels and the ``jaccard`` of the pairs whose prefixes match often enough and whose sets are similar."""
     prefixes = ranked.select("doc_id", "matches", F.slice("shingles", 1, F.col("prefix_length")).alias("shingles"))
     common = F.size(F.array_intersect("one.shingles", "other.shingles")).cast("long")
     promising = _with_both(pairs, prefixes).where(common >= F.least("one.matches", "other.matches"))
-    is_link = (100 + min_percent) * common >= min_percent * (F.col("one.size") + F.col("other.size"))
-    sets = ranked.select("doc_id", "size", "shingles")
-    return _with_both(promising.select(pairs.columns), sets).where(is_link).select("label", "other_label")
+    sizes = F.col("one.size") + F.col("other.size")
+    return (
+        _with_both(promising.select(pairs.columns), ranked.select("doc_id", "size", "shingles"))
+        .where((100 + min_percent) * common >= min_percent * sizes)
+        .select("label", "other_label", (common / (sizes - common)).alias("jaccard"))
+    )
 
 
 def _with_both(pairs: DataFrame, documents: DataFrame) -> DataFrame:

@@ -55,6 +55,17 @@ def test_dense_overlaps_in_tiled_lists_match_brute_force(spark, monkeypatch):
     assert sorted_rows(jaccard_join.near_duplicate_groups(numbered(spark, texts), 1, 62)) == expected
 
 
+def test_the_join_lists_every_link_between_different_sets(spark):
+    chance = random.Random(8)
+    sets = [frozenset(chance.sample(range(12), chance.randint(1, 9))) for _ in range(200)]
+    texts = [" ".join(map(str, one)) for one in sets]
+    links, members = jaccard_join.similarity_join(numbered(spark, texts), shingle_words=1)
+    firsts = sorted({sets.index(one) for one in sets})
+    scored = [(b, a, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(firsts, 2)]
+    assert sorted_rows(links) == sorted(link for link in scored if link[2] >= 0.75)
+    assert sorted_rows(members) == [(i, sets.index(one)) for i, one in enumerate(sets)]
+
+
 def test_a_large_group_of_copies_takes_few_verifications(spark, monkeypatch):
     verified, verify = [], jaccard_join._verified
 
