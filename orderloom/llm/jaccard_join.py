@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.columns import let, spare_name, total
 from orderloom.llm.shingles import shingle_sets
-from orderloom.llm.tables import one_row_per_id, staged
+from orderloom.llm.tables import one_row_per_id, staged, with_totals
 from orderloom.operators.components import connected_components
-from orderloom.operators.joins import join_summary
+from orderloom.operators.joins import hot_keys, salted_join
 
 _TILE_ROWS = 512
 _SALTS = 256
@@ -42,7 +42,7 @@ def near_duplicate_groups(
     sets, originals, ranked = _prepared(documents, shingle_words, min_percent, max_matches)
     components = _components(ranked, min_percent).withColumnRenamed("doc_id", "original")
     by_digest = originals.join(components, "original", "left")
-    return join_summary(sets, by_digest, "digest", "left").select(
+    return with_totals(sets, by_digest, "digest", "copies").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "original", "doc_id").alias("component_id"),
@@ -62,7 +62,7 @@ def similarity_join(
     sets, originals, ranked = _prepared(documents, shingle_words, min_percent, max_matches)
     entries = staged(_undecided(staged(_openings(ranked, min_percent))))
     links = _verified(_remaining_pairs(entries), ranked, min_percent).toDF("doc_id", "other_id", "jaccard")
-    members = sets.join(originals, "digest", "left")
+    members = with_totals(sets, originals, "digest", "copies")
     return links, members.select("doc_id", F.coalesce("original", "doc_id").alias("representative_id"))
 
 
@@ -123,16 +123,17 @@ def _prepared(
     texts = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
     sets = shingle_sets(texts, shingle_words, min_percent)
     suspects = sets.where(F.col("shingles").isNotNull())
-    originals = staged(suspects.groupBy("digest").agg(F.min("doc_id").alias("original")))
+    originals = staged(suspects.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies")))
     distinct_sets = staged(suspects.join(originals.select(F.col("original").alias("doc_id")), "doc_id", "left_semi"))
     return sets, originals, staged(with_adaptive_prefixes(_rarest_first(distinct_sets), min_percent, max_matches))
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
     postings = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    frequencies = staged(postings.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1"))
+    frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
     return (
-        postings.join(frequencies, "shingle")
+        with_totals(postings, frequencies, "shingle", "frequency")
+        .where(F.col("frequency").isNotNull())
         .repartition("doc_id")
         .groupBy("doc_id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("shared"))
@@ -156,8 +157,8 @@ def _components(ranked: DataFrame, min_percent: int) -> DataFrame:
     if pending:
         links = _verified(_remaining_pairs(entries), ranked, min_percent)
         labels = staged(_relabelled(labels, connected_components(links.drop("jaccard"))))
-    smallest = labels.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    return join_summary(labels, smallest, "label").select("doc_id", "component_id")
+    smallest = labels.groupBy("label").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("members"))
+    return with_totals(labels, smallest, "label", "members").select("doc_id", "component_id")
 
 
 def _openings(ranked: DataFrame, min_percent: int) -> DataFrame:
@@ -175,7 +176,7 @@ def _openings(ranked: DataFrame, min_percent: int) -> DataFrame:
         .select("shingle", *_ENTRY)
     )
     smallest = entries.groupBy("shingle").agg(F.min("size").alias("smallest"), F.count("*").alias("length"))
-    in_company = join_summary(entries, smallest.where("length > 1"), "shingle")
+    in_company = with_totals(entries, smallest.where("length > 1"), "shingle", "length")
     return in_company.where(F.col("reach") >= F.col("smallest")).select(entries.columns)
 
 
@@ -186,10 +187,11 @@ def _within_reach() -> Column:
 
 def _leader_pairs(entries: DataFrame, priority: Column) -> DataFrame:
     """For each document, at most two leaders of other labels: the foremost, and the one that it meets most often."""
-    leaders = entries.groupBy("shingle").agg(F.min(F.struct(priority.alias("priority"), *_ENTRY)).alias("other"))
+    foremost = F.min(F.struct(priority.alias("priority"), *_ENTRY))
+    leaders = entries.groupBy("shingle").agg(foremost.alias("other"), F.count("*").alias("length"))
     leader = F.struct("other.priority", F.expr("other.label AS other_label"), F.expr("other.doc_id AS other_id"))
     return (
-        join_summary(entries, leaders, "shingle")
+        with_totals(entries.select("shingle", *_ENTRY), leaders, "shingle", "length")
         .where((F.col("label") != F.col("other.label")) & _within_reach())
         .groupBy("doc_id", "label", leader.alias("leader"))
         .count()
@@ -209,7 +211,7 @@ def _undecided(entries: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("length"), F.max(F.struct("count", "label")).alias("main"))
         .select("shingle", "length", F.col("main.label").alias("main_label"), F.expr("length - main.count outsiders"))
     )
-    return join_summary(entries, lists.where("outsiders > 0"), "shingle")
+    return with_totals(entries, lists.where("outsiders > 0"), "shingle", "length").where("outsiders > 0")
 
 
 def _remaining_pairs(entries: DataFrame) -> DataFrame:
@@ -278,7 +280,8 @@ def _roots(links: DataFrame) -> DataFrame:
 
 
 def _relabelled(rows: DataFrame, merges: DataFrame) -> DataFrame:
-    merged = rows.join(merges.toDF("label", "merged"), "label", "left")
+    hot = hot_keys(rows, "label", merges)
+    merged = salted_join(rows, merges.toDF("label", "merged"), "label", hot, "left", spread_by="doc_id")
     return merged.withColumn("label", F.coalesce("merged", "label")).select(rows.columns)
 
 

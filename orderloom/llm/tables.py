@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.columns import spare_name
-from orderloom.session import materialize
+from orderloom.session import materialize, shuffle_partitions
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_HEAVY_KEYS_PER_PARTITION = 4
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +52,23 @@ def one_row_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
 def sample_of(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """About ``size`` rows from all over the table, or all rows of a smaller one."""
     return rows.sample(min(1.0, size / max(rows.count(), 1)), seed=seed)
+
+
+def with_totals(rows: DataFrame, totals: DataFrame, key: str, count: str, spread_by: str = "doc_id") -> DataFrame:
+    """Left-join rows to an aggregate of themselves, which holds each key's row ``count``, however uneven those are.
+
+    The totals of the four heaviest keys per partition are broadcast, and the rows of those keys are dealt out by
+    another column. No other key can then fill more than a quarter of an even partition.
+    """
+    totals = staged(totals)
+    values = F.struct(*[column for column in totals.columns if column != key])
+    heavy = totals.orderBy(F.desc(count), key).limit(_HEAVY_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    # Spark would fold a plain constant out of the join's keys.
+    no_salt = F.when(F.col(count) > 0, 0)
+    return (
+        rows.join(F.broadcast(heavy.select(key, values.alias("_heavy"))), key, "left")
+        .withColumn("_salt", F.when(F.col("_heavy").isNotNull(), F.hash(spread_by)).otherwise(0))
+        .join(totals.select(key, no_salt.alias("_salt"), values.alias("_light")), [key, "_salt"], "left")
+        .withColumn("_totals", F.coalesce("_heavy", "_light"))
+        .select(*rows.columns, "_totals.*")
+    )

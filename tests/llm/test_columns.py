@@ -3,7 +3,7 @@ from itertools import accumulate
 from pyspark.sql import functions as F
 
 from orderloom.llm.columns import running_totals, with_fields
-from orderloom.llm.tables import one_row_per_id, staged
+from orderloom.llm.tables import one_row_per_id, staged, with_totals
 from orderloom.sources.literals import literal_rows
 from tests.compare import rows_of, sorted_rows
 
@@ -31,3 +31,12 @@ def test_staging_leaves_the_session_settings_as_they_were(spark):
     before = spark.conf.get(setting)
     assert staged(spark.range(5).repartition(2)).count() == 5
     assert spark.conf.get(setting) == before
+
+
+def test_a_hot_key_gets_its_total_without_meeting_in_one_task(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(8000).selectExpr("id AS doc_id", "if(id % 2 = 0, -1, id div 4) AS key")
+    joined = with_totals(rows, rows.groupBy("key").count().where("key <> 7"), "key", "count")
+    assert sorted_rows(joined.groupBy("count").agg(F.count("*"))) == [(None, 2), (2, 3998), (4000, 4000)]
+    sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("count").alias("size"))
+    assert max(rows_of(sizes, "size")) < (1500,)
