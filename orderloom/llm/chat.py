@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.columns import let, or_empty, running_totals, total, words
+from orderloom.llm.tables import staged
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
+TURNS_PER_SEGMENT = 256
 PART_FIELDS = {
     "type": "string",
     "text": "string",
@@ -98,7 +100,7 @@ def format_conversations(
     messages: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_segment: int = 256,
+    turns_per_segment: int = TURNS_PER_SEGMENT,
 ) -> DataFrame:
     """Format messages, given as ``conv_id``, ``turn``, ``role`` and ``parts``.
 
@@ -113,12 +115,10 @@ def format_conversations(
     A null role or text is empty, as are null parts; a null ``conv_id`` is a conversation like any other. Texts are
     never cut. An empty table gives an empty table. Other columns are not read.
     """
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     parts = F.coalesce(F.transform("parts", lambda part: visitor.visit(part)), F.array())
-    message = F.struct(turn.alias("turn"), or_empty("role").alias("role"), parts.alias("parts"))
-    segment = F.call_function("div", turn, F.lit(turns_per_segment))
+    message = F.struct(_turn_number().alias("turn"), or_empty("role").alias("role"), parts.alias("parts"))
     segments = (
-        messages.select("conv_id", segment.alias("segment"), message.alias("message"))
+        messages.select("conv_id", _segment(turns_per_segment).alias("segment"), message.alias("message"))
         .repartition("conv_id", "segment")
         .groupBy("conv_id", "segment")
         .agg(F.sort_array(F.collect_list("message")).alias("messages"))
@@ -151,30 +151,59 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     text under the loss mask. Segments are parsed in parallel. SHA-256 cannot be computed in pieces, so the finished
     fragments of one conversation must fit in one value.
     """
-    turns, masked = parse_turns(F.col("text")), loss_text(F.col("text"), F.col("loss_spans"))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["content"], F.lit("")))
-    fragments = formatted.withColumn("turns", turns).select(
-        "conv_id",
-        F.size("turns").alias("n_turns"),
-        F.length("text").alias("chars"),
-        F.struct("segment", F.array_join(lines, "").alias("turns"), masked.alias("loss")).alias("fragment"),
-    )
-    whole = fragments.repartition("conv_id").groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sum("chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list("fragment")).alias("fragments"),
-    )
+    by_conversation = _read_back(formatted).repartition("conv_id").groupBy("conv_id")
+    return _digested(by_conversation.agg(F.sort_array(F.collect_list("fragment")).alias("fragments")))
+
+
+def audit_formatting(messages: DataFrame, turns_per_segment: int = TURNS_PER_SEGMENT) -> DataFrame:
+    """Format messages and give their :func:`conversation_digests`; only those of several segments shuffle twice."""
+    segment = _segment(turns_per_segment)
+    spans = messages.groupBy("conv_id").agg((F.min(segment) < F.max(segment)).alias("is_long"))
+    long_ids = staged(spans.where("is_long").select(F.col("conv_id").alias("long_id")))
+
+    def formatted(how: str) -> DataFrame:
+        given = messages.select("conv_id", "turn", "role", "parts")
+        chosen = given.join(long_ids, F.col("conv_id").eqNullSafe(F.col("long_id")), how)
+        return format_conversations(chosen, turns_per_segment=turns_per_segment)
+
+    short = _digested(_read_back(formatted("left_anti")).withColumn("fragments", F.array("fragment")))
+    return short.union(conversation_digests(formatted("left_semi")))
+
+
+def _read_back(formatted: DataFrame) -> DataFrame:
+    def fragment(turns: Column) -> Column:
+        lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["content"], F.lit("")))
+        return F.struct(
+            "segment",
+            F.size(turns).alias("n_turns"),
+            F.length("text").alias("chars"),
+            F.array_join(lines, "").alias("turns"),
+            loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
+        )
+
+    return formatted.select("conv_id", let(parse_turns(F.col("text")), fragment).alias("fragment"))
+
+
+def _digested(conversations: DataFrame) -> DataFrame:
     loss = F.array_join("fragments.loss", "")
-    return whole.select(
+    return conversations.select(
         "conv_id",
-        "n_turns",
+        total(F.col("fragments.n_turns")).alias("n_turns"),
         F.sha2(F.array_join("fragments.turns", ""), 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+        total(F.col("fragments.chars")).alias("formatted_chars"),
     )
 
 
+def _turn_number() -> Column:
+    return F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+
+
+def _segment(turns_per_segment: int) -> Column:
+    return F.call_function("div", _turn_number(), F.lit(turns_per_segment))
+
+
 def _positive(size: Column) -> Column:
     return F.when((size > 0) & (size < 2**31), size.cast("double")).otherwise(1.0)
 

@@ -81,8 +81,8 @@ def test_hostile_and_odd_messages_read_back_exactly(spark):
     rows = [message() for _ in range(900)]
     rows += rows[:20]
     rows += [(70, i, "assistant", text) for i, text in enumerate([*ODD_TEXTS, prose(0, 200_000), hostile()])]
-    messages = plain(spark, rows).withColumns(dict.fromkeys(["segment", "message", "n_turns"], F.lit("x")))
-    digests = chat.conversation_digests(chat.format_conversations(messages))
+    messages = plain(spark, rows).withColumns(dict.fromkeys(["segment", "message", "long_id"], F.lit("x")))
+    digests = chat.audit_formatting(messages)
     assert {row[0]: row[1:5] for row in rows_of(digests)} == brute_force(rows)
     assert runs_no_python(digests)
 
@@ -95,4 +95,4 @@ def test_an_endless_conversation_is_cut_into_segments(spark):
 
 
 def test_an_empty_table(spark):
-    assert chat.conversation_digests(chat.format_conversations(plain(spark, []))).collect() == []
+    assert chat.audit_formatting(plain(spark, [])).collect() == []
