@@ -44,9 +44,11 @@ def in_range_of(rows: DataFrame, key: str) -> Column:
     return F.col(key).between(lowest, highest)
 
 
-def with_presence(rows: DataFrame, keys: DataFrame, flag: str, hot: Column | None = None) -> DataFrame:
+def with_presence(
+    rows: DataFrame, keys: DataFrame, flag: str, hot: Column | None = None, spread_by: Column | str = "order_id"
+) -> DataFrame:
     """Add the boolean ``flag``: whether the row's key is among ``keys``, which holds each key once."""
-    marked = salted_join(rows, keys.withColumn(flag, F.lit(True)), keys.columns, hot, "left")
+    marked = salted_join(rows, keys.withColumn(flag, F.lit(True)), keys.columns, hot, "left", spread_by)
     return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
@@ -56,11 +58,12 @@ def salted_join(
     on: str | Sequence[str],
     hot: Column | None,
     how: str = "inner",
-    spread_by: str = "order_id",
+    spread_by: Column | str = "order_id",
 ) -> DataFrame:
-    """An inner or left join that deals the rows of a ``hot`` key out to many tasks, each with a copy of its partner.
+    """Join so that the rows of a ``hot`` key are dealt out to many tasks, each with a copy of their partner.
 
     Adaptive execution splits a key by its compressed bytes, and so overlooks one whose rows compress well.
+    ``how`` may be any kind of join that does not keep unmatched rows of ``others``.
     """
     on = [on] if isinstance(on, str) else list(on)
     if hot is None:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import total
-from orderloom.operators.joins import with_presence
+from orderloom.operators.joins import hot_keys, salted_join, with_presence
 from orderloom.quality.rules import Check, Field, ForeignKey, PrimaryKey, Rule
 from orderloom.session import run_together
 
@@ -53,9 +53,10 @@ def key_violations(rows: DataFrame, key: Sequence[str], *measures: Column) -> Da
 
 
 def orphans(rows: DataFrame, rule: ForeignKey, parent: DataFrame) -> DataFrame:
-    """The rows that point at a parent which does not exist."""
+    """The rows that point at a parent which does not exist. Those of a hot key are spread by their first column."""
     pointing = rows.where(_is_complete(rule.columns))
-    return pointing.join(_parent_keys(rule, parent), list(rule.columns), "left_anti").select(rows.columns)
+    hot, keys = hot_keys(pointing, rule.columns[0], parent), _parent_keys(rule, parent)
+    return salted_join(pointing, keys, rule.columns, hot, "left_anti", rows.columns[0]).select(rows.columns)
 
 
 def check_violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -88,12 +89,17 @@ def with_broken_rules(
 def validate(rows: DataFrame, rules: Sequence[Rule], parents: Parents, fields: Sequence[Field] = ()) -> Tally:
     """Count the rows that break each rule and each field's limits, in one pass plus one per primary key."""
     own_faults = _own_faults(rows, rules, fields)
-    pointers = {column for rule in rules if isinstance(rule, ForeignKey) for column in rule.columns}
+    foreign_keys = [rule for rule in rules if isinstance(rule, ForeignKey)]
+    pointers = {column for rule in foreign_keys for column in rule.columns}
     slim = rows.select(*sorted(pointers), _names(own_faults).alias("faults"))
     # Counting first lets a hot key reach its parent as a few rows. Pairs of keys hardly repeat, so for them
-    # it would only add a shuffle.
-    groups = slim.groupBy(slim.columns).count() if len(pointers) < 2 else slim.withColumn("count", F.lit(1))
-    marked, breaches = _missing_parents(groups, rules, parents, {})
+    # it would only add a shuffle, and hot keys are salted instead.
+    if len(pointers) < 2:
+        groups, hot = slim.groupBy(slim.columns).count(), {}
+    else:
+        groups = slim.withColumn("count", F.lit(1))
+        hot = {rule.name: hot_keys(rows, rule.columns[0], parents(rule.parent)) for rule in foreign_keys}
+    marked, breaches = _missing_parents(groups, rules, parents, hot)
     breaches |= {name: F.find_in_set(F.lit(name), "faults") > 0 for name in own_faults}
     any_breach = reduce(operator.or_, breaches.values(), F.lit(False))
     summary = marked.agg(total("count"), *[total("count", breach) for breach in (any_breach, *breaches.values())])
@@ -117,10 +123,10 @@ def _missing_parents(
     rows: DataFrame, rules: Sequence[Rule], parents: Parents, hot: Mapping[str, Column | None]
 ) -> tuple[DataFrame, dict[str, Column]]:
     """Join the rows to their parents' keys, and give each foreign key's test for an orphan."""
-    tests = {}
+    tests, whole_row = {}, F.struct(*rows.columns)
     for rule in (rule for rule in rules if isinstance(rule, ForeignKey)):
         found = f"_found_{len(tests)}"
-        rows = with_presence(rows, _parent_keys(rule, parents(rule.parent)), found, hot.get(rule.name))
+        rows = with_presence(rows, _parent_keys(rule, parents(rule.parent)), found, hot.get(rule.name), whole_row)
         tests[rule.name] = _is_complete(rule.columns) & ~F.col(found)
     return rows, tests
 
