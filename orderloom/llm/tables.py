@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from orderloom.llm.columns import spare_name
 from orderloom.session import materialize, shuffle_partitions
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and the Python worker hold on to the memory of the largest batch of texts that they have seen.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _HEAVY_KEYS_PER_PARTITION = 4
 
 
@@ -19,15 +23,17 @@ def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffle files behind them, and read them back.
 
     Spark would keep those files until a garbage collection, so that a job of many steps needs the disk space of
-    all its shuffles at once. The setting that frees them holds for this write only.
+    all its shuffles at once. The settings hold for this write only.
     """
     settings = rows.sparkSession.conf
-    earlier = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    earlier = {name: settings.get(name) for name in _STAGING_SETTINGS}
     try:
+        for name, value in _STAGING_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows, compression)
     finally:
-        settings.set(_RELEASE_SHUFFLES, earlier)
+        for name, value in earlier.items():
+            settings.set(name, value)
 
 
 def one_row_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
