@@ -1,6 +1,5 @@
 """Joins in shapes that shuffle little, and that adaptive execution can split when one key is hot."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +9,6 @@ from orderloom.session import shuffle_partitions
 
 # A key is hot if it holds this share of a sample, so there are at most 200 hot keys.
 _HOT_SHARE = 0.005
-_SAMPLE_ROWS = 20_000
 _SAMPLE_FRACTION = 0.01
 _MAX_SALTS = 1024
 
@@ -74,15 +72,18 @@ def salted_join(
 
 
 def hot_keys(rows: DataFrame, key: str, partner: DataFrame) -> Column | None:
-    """A test for the keys that :func:`salted_join` should spread, from a small sample of ``rows``.
+    """A test for the keys that :func:`salted_join` should spread, from a sample of all of ``rows``.
 
-    None if there are none, or if ``partner`` is small enough for Spark to broadcast it.
+    None if there are none, or if ``partner`` is small enough for Spark to broadcast it. The sample covers every
+    file, because a sorted table keeps the rows of a hot key together. Only the key column is read.
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if int(partner._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold:
         return None
-    sample = Counter(value for (value,) in rows.select(key).sample(_SAMPLE_FRACTION, seed=0).take(_SAMPLE_ROWS))
-    hot = [value for value, count in sample.items() if count > max(1, _HOT_SHARE * sample.total())]
+    sample = rows.select(F.col(key).alias("key")).dropna().sample(_SAMPLE_FRACTION, seed=0)
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(round(1 / _HOT_SHARE) + 1))
+    sampled = counts.pop(None, 0)
+    hot = [value for value, count in counts.items() if count > max(1, _HOT_SHARE * sampled)]
     return F.col(key).isin(hot) if hot else None
 
 

@@ -37,21 +37,20 @@ class OrderBook:
     territories = _table("sales_territory")
     states = _table("state_province")
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], whole: Self | None = None):
-        """Take the tables from ``open_table`` by name. A part of a ``whole`` book shares its hot keys."""
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+        """Take the tables from ``open_table`` by name."""
         self.spark = spark
         self.table = cache(open_table)
-        self._whole = whole
 
     @cached_property
     def hot_products(self) -> Column | None:
         """The products with so many lines that a join by product has to spread them."""
-        return self._whole.hot_products if self._whole else hot_keys(self.lines, "product_id", self.products)
+        return hot_keys(self.lines, "product_id", self.products)
 
     @cached_property
     def hot_customers(self) -> Column | None:
         """The accounts with so many orders that a join by customer has to spread them."""
-        return self._whole.hot_customers if self._whole else hot_keys(self.orders, "customer_id", self.accounts)
+        return hot_keys(self.orders, "customer_id", self.accounts)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, path: str) -> Self:
@@ -84,7 +83,7 @@ class OrderBook:
 
     def replacing(self, **tables: DataFrame) -> Self:
         """The same book with some tables, given under their source names, swapped for other rows."""
-        return type(self)(self.spark, lambda name: tables[name] if name in tables else self.table(name), self)
+        return type(self)(self.spark, lambda name: tables[name] if name in tables else self.table(name))
 
     def narrowed(self, condition: Column, reused: bool = False) -> Self:
         """The book with only the orders that meet ``condition``, and only their lines.

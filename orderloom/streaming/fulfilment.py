@@ -122,10 +122,9 @@ def _judged_orders(book: OrderBook, arrivals: DataFrame) -> DataFrame:
     """From headers and lines in one table, the orders with an account and a valid line, ``held`` or not."""
     is_line = F.col("product_id").isNotNull()
     orders = arrivals.where(~is_line).select(_HEADER_COLUMNS)
+    book = book.replacing(order_header=orders, order_detail=arrivals.where(is_line).select(_LINE_COLUMNS))
     totals = (
-        arrivals.where(is_line)
-        .select(_LINE_COLUMNS)
-        .transform(salted_join, book.products.select("product_id", "sell_end_date"), "product_id", book.hot_products)
+        salted_join(book.lines, book.products.select("product_id", "sell_end_date"), "product_id", book.hot_products)
         .join(orders.select("order_id", "order_date"), "order_id")
         .where(~is_retired(F.col("order_date")))
         .groupBy("order_id")

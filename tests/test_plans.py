@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom import OrderBook
 from orderloom.curated import derive
 from orderloom.insights import products, sales
-from orderloom.operators.joins import join_summary, salted_join
+from orderloom.operators.joins import hot_keys, join_summary, salted_join
 from orderloom.quality import audits, duckdb_sql, screening
 from orderloom.reports import customers, exceptions, shipping
 from orderloom.session import SPLIT_SKEWED_JOINS
@@ -94,6 +94,21 @@ def test_a_hot_product_is_salted_without_adaptive_execution(make_book, like_a_cl
     assert largest_task(joined) < 1000
 
 
+def test_a_hot_key_is_found_at_the_end_of_a_sorted_table(spark, like_a_cluster):
+    rows = spark.range(0, 6_000_000, 1, 12).select(F.least("id", F.lit(4_000_000)).alias("key"))
+    partner = spark.range(3_999_990, 4_000_010).toDF("key")
+    assert rows_of(partner.where(hot_keys(rows, "key", partner))) == [(4_000_000,)]
+    assert hot_keys(rows.where("key < 100000"), "key", partner) is None
+    assert hot_keys(rows.limit(0), "key", partner) is None
+
+
+def test_a_window_has_its_own_hot_products(spark, shop, like_a_cluster):
+    lines = spark.range(500_000).selectExpr("if(id < 1000, 101, -1) AS order_id", "if(id < 1000, -7, id) AS product_id")
+    book = shop.replacing(order_detail=lines)
+    assert book.hot_products is None
+    assert lines.where(book.narrowed(F.col("order_id") == 101).hot_products).count() == 1000
+
+
 @pytest.mark.parametrize("name", ["order_exceptions_sql", "order_hold_reasons", "overlay_full_load", "repair_orphans"])
 def test_results_are_the_same_when_joins_are_salted(spark, sample_folder, like_a_cluster, name):
     assert OrderBook.from_parquet(spark, sample_folder).hot_customers is not None
