@@ -21,6 +21,10 @@ class Folder:
         """Whether the file or folder exists."""
         return self._files.exists(self._locate(name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern."""
         depth = pattern.count("/") + 1

@@ -39,7 +39,7 @@ class Staged:
 
 
 class StoredTable:
-    """A table kept under one path. Upserts are folded into it once ``max_upserts`` have piled up."""
+    """A table kept under one path. Its upserts are merged whenever ``max_upserts`` have piled up."""
 
     def __init__(self, spark: SparkSession, path: str, max_upserts: int = 32):
         self.spark = spark
@@ -71,13 +71,8 @@ class StoredTable:
         rows = self._scan(self._paths(listing["folders"]), schema)
         if not listing["upserts"]:
             return rows
-        marked = StructType(list(schema)).add(_WITHDRAWN, "boolean")
-        upserts = [
-            self._scan([path], marked).withColumn(_SEQUENCE, F.lit(sequence))
-            for sequence, path in enumerate(self._paths(listing["upserts"]))
-        ]
-        changes = reduce(DataFrame.unionByName, upserts)
-        newest = latest_per_key(changes, listing["key"], [_SEQUENCE]) if len(upserts) > 1 else changes
+        changes = self._changes(listing["upserts"], schema)
+        newest = latest_per_key(changes, listing["key"], [_SEQUENCE]) if len(listing["upserts"]) > 1 else changes
         unchanged = rows.join(changes, listing["key"], "left_anti").select(schema.names)
         return unchanged.unionByName(newest.where(~F.col(_WITHDRAWN)).select(schema.names))
 
@@ -114,7 +109,7 @@ class StoredTable:
         upserts = listing["upserts"] + self._names(self.stage(marked).folders)
         self._save({**listing, "upserts": upserts, "key": list(key)}, notes)
         if len(upserts) >= self._max_upserts:
-            self.compact()
+            self._merge_upserts()
 
     def annotate(self, **notes: Any) -> None:
         """Update the given notes and leave the rows alone."""
@@ -192,6 +187,27 @@ class StoredTable:
         if self.has_upserts():
             self.compact()
 
+    def _merge_upserts(self) -> None:
+        """Rewrite older rows only once the newer ones outweigh them, so that small changes spare a large table."""
+        listing = self._listing()
+        upserts = listing["upserts"]
+        sizes = [self._folder.size_of(name) for name in upserts]
+        if sum(map(self._folder.size_of, listing["folders"])) <= sum(sizes):
+            self.compact()
+            return
+        first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), 0)
+        newest = latest_per_key(self._changes(upserts[first:], self.schema()), listing["key"], [_SEQUENCE])
+        merged = self._names(self.stage(newest.drop(_SEQUENCE)).folders)
+        self._save({**listing, "upserts": upserts[:first] + merged}, {})
+
+    def _changes(self, upserts: Sequence[str], schema: StructType) -> DataFrame:
+        marked = StructType(list(schema)).add(_WITHDRAWN, "boolean")
+        parts = [
+            self._scan([path], marked).withColumn(_SEQUENCE, F.lit(sequence))
+            for sequence, path in enumerate(self._paths(upserts))
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         path = self._folder.path_of(f"data-{uuid.uuid4().hex}")
         rows.write.parquet(path, partitionBy=partition_by or None)

@@ -94,6 +94,18 @@ def test_upserts_overwrite_withdraw_and_are_folded_in(spark, tmp_path, pairs):
     assert len(table.folders()) == 1
 
 
+def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, tmp_path, pairs):
+    table = StoredTable(spark, str(tmp_path), max_upserts=3)
+    table.replace(spark.range(20_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    (base,), expected = table.folders(), dict(sorted_rows(table.read()))
+    for changes in ({1: "a", 2: None}, {1: "b", 3: None}, {-1: "c"}, {3: "d"}, {1: None}, {-1: "e", 4: "f"}):
+        table.upsert(pairs(*changes.items()).withColumn("gone", F.isnull("value")), ["key"], withdrawn="gone", mark=7)
+        expected |= changes
+        assert table.folders()[0] == base and len(table.folders()) <= 3
+        assert sorted_rows(table.read()) == sorted(pair for pair in expected.items() if pair[1])
+        assert table.notes() == {"mark": 7}
+
+
 def test_a_withdrawn_key_can_be_appended_again(warehouse, pairs):
     table = warehouse.table("pairs")
     table.replace(pairs((1, "a")))
