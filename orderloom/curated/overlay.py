@@ -117,31 +117,50 @@ class Overlay:
         load. Orders whose total differs from their loaded lines are listed in a table of their own.
         ``all_paths`` also writes the sorted copies for :meth:`read_by`; None does so if an earlier load has.
         """
-        candidates = self._candidates(loaded_at)
         splits: dict[str, Split] = {}
         kept: dict[str, DataFrame] = {}
+        tallies: dict[str, Tally] = {}
+        extras: dict[str, Staged] = {}
+
+        def together(*actions: Callable[[], T]) -> list[T]:
+            return run_together(self.book.spark, actions)
 
-        def stage(spec: TableSpec) -> None:
-            judged = self.judged(spec, candidates[spec.name], kept)
+        def stage(spec: TableSpec, candidates: DataFrame) -> None:
+            judged = self.judged(spec, candidates, kept)
             splits[spec.name] = stage_split(self.warehouse, spec.name, judged, "broken_rules", order=_sort_order(spec))
             kept[spec.name] = splits[spec.name].kept
 
-        def confirm_key(spec: TableSpec) -> Tally:
-            if spec.name != SALES_ORDER_LINE.name:
-                return validate(kept[spec.name], spec.rules_of(PrimaryKey), self._parents(kept))
-            sums = materialize(line_sums(kept[spec.name]))
-            extras[MISMATCHES] = self.warehouse.table(MISMATCHES).stage(total_mismatches(kept[SALES_ORDER.name], sums))
-            return Tally(kept[spec.name].count(), 0, {"PK": sums.agg(total("repeats")).first()[0]})
+        def confirm_key(spec: TableSpec) -> None:
+            keys = self.table(spec).spec.rules_of(PrimaryKey)
+            tallies[spec.name] = validate(kept[spec.name], keys, self._parents(kept))
+
+        def reconcile_and_confirm_lines() -> None:
+            sums = materialize(line_sums(kept[SALES_ORDER_LINE.name]))
+            extras[MISMATCHES], line_count, (repeats,) = together(
+                lambda: self.warehouse.table(MISMATCHES).stage(total_mismatches(kept[SALES_ORDER.name], sums)),
+                kept[SALES_ORDER_LINE.name].count,
+                sums.agg(total("repeats")).first,
+            )
+            tallies[SALES_ORDER_LINE.name] = Tally(line_count, 0, {"PK": repeats})
+            # The sums vouch only for the declared key, not for one that was added to the table or edited since.
+            if self.table(SALES_ORDER_LINE).spec.rules_of(PrimaryKey) != SALES_ORDER_LINE.rules_of(PrimaryKey):
+                confirm_key(SALES_ORDER_LINE)
 
         def stage_copy(path: str) -> None:
             spec, columns = ACCESS_PATHS[path]
             extras[path] = self._copy(path).stage(layout.clustered(kept[spec.name], columns, spec.rule("PK").columns))
 
-        for generation in ((CUSTOMER, PRODUCT), (SALES_ORDER,), (SALES_ORDER_LINE,)):
-            run_together(self.book.spark, [partial(stage, spec) for spec in generation])
-        extras: dict[str, Staged] = {}
+        # Each step starts as soon as the tables that it reads are written.
+        (orders, lines), *_ = together(
+            partial(derive.orders_and_lines, self.book, load_time(loaded_at)),
+            partial(stage, CUSTOMER, self.book.accounts),
+            partial(stage, PRODUCT, self.book.products),
+        )
+        together(partial(stage, SALES_ORDER, orders), partial(confirm_key, CUSTOMER), partial(confirm_key, PRODUCT))
+        together(partial(stage, SALES_ORDER_LINE, lines), partial(confirm_key, SALES_ORDER))
         copies = [path for path in _COPIED_PATHS if (self._copy(path).exists() if all_paths is None else all_paths)]
-        run_together(self.book.spark, [partial(self._require, confirm_key), *(partial(stage_copy, p) for p in copies)])
+        together(reconcile_and_confirm_lines, *(partial(stage_copy, path) for path in copies))
+        self._require(lambda spec: tallies[spec.name])
         for spec in CURATED_TABLES:
             splits[spec.name].publish(**self.table(spec).load_notes())
         for path in copies:

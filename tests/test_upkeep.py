@@ -13,7 +13,7 @@ from orderloom.curated import bridge, hardening, history, ledger, replay, restat
 from orderloom.curated.overlay import ACCESS_PATHS, MISMATCHES, LoadRefusedError, Overlay, source_parents
 from orderloom.curated.specs import SALES_ORDER, SALES_ORDER_LINE
 from orderloom.quality.governed import GovernedTable
-from orderloom.quality.rules import Check
+from orderloom.quality.rules import Check, PrimaryKey
 from tests.books import NOON, rows
 from tests.compare import rows_of, sorted_rows
 
@@ -62,6 +62,15 @@ def test_a_repeated_source_line_stops_a_full_load(shop, warehouse):
         Overlay(shop.replacing(order_detail=shop.lines.union(shop.lines)), warehouse).load_full()
 
 
+def test_a_key_added_to_the_lines_is_confirmed_by_a_full_load(shop, warehouse):
+    overlay = Overlay(shop, warehouse)
+    overlay.create_empty()
+    overlay.table(SALES_ORDER_LINE).add_rules(PrimaryKey("OneLineANumber", ("line_number",)))
+    with pytest.raises(LoadRefusedError, match="sales_order_line.OneLineANumber"):
+        overlay.load_full(NOON)
+    assert overlay.table(SALES_ORDER_LINE).read().isEmpty()
+
+
 def test_late_lines_release_and_withdraw_orders_as_a_full_load_would(spark, make_book, warehouse):
     early, late = NOON - DAY, NOON + DAY
     book = make_book(
