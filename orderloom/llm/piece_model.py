@@ -3,6 +3,7 @@
 import heapq
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ _CODE_POINTS = 0x110000
 _NO_MERGE = 2**31 - 1
 _POSITION_MASK = 2**32 - 1
 _LONGEST_SCANNED_SEGMENT = 64
+_PAIR_SLOTS = 2**18
 _PROBE = "Unquestionably,  the ﬁrst 12 Überraschungen outlasted\teverything."
 
 
@@ -39,6 +41,9 @@ class PieceModel:
         self.ranks = np.full(len(model), _NO_MERGE, np.int64)
         self.ranks[ordinary] = np.unique([-model.get_score(i) for i in ordinary], return_inverse=True)[1]
         self._index_merges(ids)
+        neighbours = np.array([pair for piece in ids for pair in pairwise(map(ord, piece))], int).reshape(-1, 2)
+        self._inner_pairs = np.zeros(_PAIR_SLOTS, bool)
+        self._inner_pairs[_pair_slots(*self.character_ids[neighbours].T)] = True
         probed = self.encode([_PROBE], np.zeros(1, np.uint64), dropout=0)[0].as_py()
         if probed != model.encode(_PROBE) or any(" " in piece.lstrip(" ") for piece in ids):
             raise ValueError(f"{model_file} is not a BPE model that leaves text as it is and keeps words apart.")
@@ -72,6 +77,10 @@ class PieceModel:
         slots = self._row_starts.take(left) + right
         return np.where(self._slot_rows.take(slots) == left, self._slot_pieces.take(slots), self.unknown)
 
+    def may_share_a_piece(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """False only for characters that are neighbours in no piece. A clash of hashes errs towards true."""
+        return self._inner_pairs.take(_pair_slots(left, right))
+
     def _index_merges(self, ids: dict[str, int]) -> None:
         """Overlay the sparse rows of the merge table in one array, each shifted until it hits no other."""
         rows = defaultdict(dict)
@@ -94,8 +103,9 @@ class PieceModel:
 class _Agenda:
     """Symbols as a linked list, each with the pending merge of it and its successor.
 
-    The merge with the best rank goes first, and the leftmost of equals. No merge can cross from a character into a
-    following space, so the segments between such places are independent: all short ones take a step together.
+    The merge with the best rank goes first, and the leftmost of equals. No merge can join two characters that are
+    neighbours in no piece, so the segments between such places are independent: all short ones take a step together.
+    That cuts prose into words, and cuts text without spaces, such as encoded data, about as finely.
     """
 
     def __init__(self, model: PieceModel, symbols: np.ndarray, offsets: np.ndarray, keys: np.ndarray, dropout: float):
@@ -103,8 +113,7 @@ class _Agenda:
         self.model, self.skip_below = model, min(int(dropout * 2**64), 2**64 - 1)
         # One more place, which merges with nothing, stands for the neighbour beyond either end of a segment.
         self.symbols = np.append(symbols, np.int32(model.unknown))
-        is_space = self.symbols == model.character_ids[ord(" ")]
-        is_bound = is_space & ~np.roll(is_space, 1)
+        is_bound = ~model.may_share_a_piece(np.roll(self.symbols, 1), self.symbols)
         is_bound[offsets] = True
         self.bounds = np.flatnonzero(is_bound)
         self.successor, self.predecessor = np.arange(1, count + 2), np.arange(-1, count)
@@ -118,9 +127,9 @@ class _Agenda:
     def run(self) -> np.ndarray:
         """Work off all merges, and return the positions of the symbols that are left."""
         segments = np.column_stack([self.bounds[:-1], self.bounds[1:]])
-        is_long = np.diff(self.bounds) > _LONGEST_SCANNED_SEGMENT
-        self._run_by_heaps(segments[is_long])
-        segments = segments[~is_long]
+        lengths = np.diff(self.bounds)
+        self._run_by_heaps(segments[lengths > _LONGEST_SCANNED_SEGMENT])
+        segments = segments[(lengths > 1) & (lengths <= _LONGEST_SCANNED_SEGMENT)]
         while len(segments):
             best = np.minimum.reduceat(self.priorities, segments.ravel())[::2]
             going = np.flatnonzero(best < _NO_MERGE << 32)
@@ -160,3 +169,7 @@ class _Agenda:
             draws = scrambled(self.place_keys.take(positions) + pieces.astype(np.uint64))
             pieces = np.where(draws <= self.skip_below, self.model.unknown, pieces)
         return pieces, (self.model.ranks.take(pieces) << 32) | positions
+
+
+def _pair_slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left.astype(np.int64) * 40_503 + right) & (_PAIR_SLOTS - 1)

@@ -1,3 +1,7 @@
+import base64
+import random
+from itertools import pairwise
+
 import numpy as np
 import pytest
 import sentencepiece
@@ -59,6 +63,22 @@ def test_dropout_matches_a_plain_agenda(model, library, dropout):
     assert model.encode(texts, np.array(keys, np.uint64), dropout).to_pylist() == expected
 
 
+def test_text_without_spaces_is_cut_only_where_no_piece_can_span(model, library):
+    noise = random.Random(5).randbytes(150)
+    texts = [base64.b64encode(noise).decode(), noise.hex(), prose(5, 30).replace(" ", "/")]
+    keys = np.full(len(texts), 3, np.uint64)
+    assert model.encode(texts, keys, 0).to_pylist() == library.encode(texts)
+    assert model.encode(texts, keys, 0.3).to_pylist() == [one_merge_at_a_time(library, text, 3, 0.3) for text in texts]
+
+    def may_share(pairs):
+        return model.may_share_a_piece(*np.array([library.piece_to_id(list(pair)) for pair in pairs]).T)
+
+    special = (library.is_byte, library.is_control, library.is_unknown)
+    pieces = [library.id_to_piece(i) for i in range(len(library)) if not any(is_kind(i) for is_kind in special)]
+    assert may_share({pair for piece in pieces for pair in pairwise(piece)}).all()
+    assert may_share(pairwise(texts[0])).mean() < 0.6
+
+
 @settings(database=None, deadline=None)
 @given(strategies.lists(strategies.text() | strategies.text("▁ at\n")), strategies.floats(0, 1))
 def test_any_text_decodes_exactly(model, texts, dropout):
