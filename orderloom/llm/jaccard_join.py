@@ -272,7 +272,8 @@ def _roots(links: DataFrame) -> DataFrame:
     """Follow links to their end by pointer doubling. They all lead to an earlier priority, so they form no cycle."""
     parents = staged(links.groupBy("label").agg(F.min("other_label").alias("parent")))
     while True:
-        steps = parents.join(parents.toDF("parent", "grandparent"), "parent", "left")
+        hot = hot_keys(parents, "parent", parents)
+        steps = salted_join(parents, parents.toDF("parent", "grandparent"), "parent", hot, "left", spread_by="label")
         jumped = staged(steps.select("label", F.coalesce("grandparent", "parent").alias("parent"), "grandparent"))
         parents = jumped.drop("grandparent")
         if not jumped.where(F.col("grandparent").isNotNull()).count():

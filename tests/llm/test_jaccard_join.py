@@ -81,6 +81,14 @@ def test_a_large_group_of_copies_takes_few_verifications(spark, monkeypatch):
     assert sum(verified) < 2 * len(texts)
 
 
+def test_the_followers_of_one_leader_reach_its_root_in_many_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    links = spark.range(1, 8001).selectExpr("id AS label", "least(id - 1, 2) AS other_label")
+    roots = jaccard_join._roots(links)
+    assert sorted_rows(roots) == [(label, 0) for label in range(1, 8001)]
+    assert max(rows_of(roots.select(F.input_file_name().alias("file")).groupBy("file").count(), "count")) < (4000,)
+
+
 def test_prefixes_grow_while_lists_are_short(spark):
     def shared(frequencies):
         return [{"frequency": frequency, "shingle": i} for i, frequency in enumerate(frequencies)]
