@@ -10,26 +10,29 @@ on any file system. A folder holds three tables:
 - ``shards``: each ``shard`` and its ``start`` in the corpus. It is written last and so marks a finished folder.
 """
 
+import math
+from bisect import bisect
 from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import stream_vbyte
 from orderloom.llm.batches import in_chunks, offsets_of, packed, unpacked
-from orderloom.llm.tables import staged
+from orderloom.llm.tables import sample_of, staged
 from orderloom.llm.tokenizing import ID_TYPE
 from orderloom.session import shuffle_partitions
 from orderloom.sources.literals import literal_rows
 
 _CHUNK_BYTES = 2**20
+_SAMPLE_PER_SHARD = 100
+_SORT_KEY = ["doc_id", "n_tokens"]
 _RANKS = "rank long, token_id long, frequency long"
-_CODED = "doc_id long, n_tokens long, control binary, data binary"
-_TOKENS = f"{_CODED}, shard int, offset long"
+_CODED = "doc_id long, n_tokens long, control binary, data binary, shard int"
+_TOKENS = f"{_CODED}, offset long"
 _SHARDS = "shard int, start long"
 
 
@@ -37,11 +40,13 @@ def write_token_files(tokenized: DataFrame, folder: str) -> None:
     """Store the ``doc_id`` and packed ``ids`` of :func:`~orderloom.llm.tokenizing.tokenize` in a new folder.
 
     Every row is stored whole, however long. Null ids come first, and rows that share an id are ordered by their
-    bytes. An empty table gives a folder that reads back empty. Other columns are ignored.
+    length and then their bytes, so a very common id spans several shards. An empty table gives a folder that reads
+    back empty. Other columns are ignored.
     """
     spark = tokenized.sparkSession
-    tokenized = staged(tokenized.select("doc_id", "ids"), compression="zstd")
-    ranking = _by_frequency(tokenized)
+    n_tokens = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long")
+    tokenized = staged(tokenized.select("doc_id", n_tokens.alias("n_tokens"), "ids"), compression="zstd")
+    ranking, cuts = _by_frequency(tokenized), _shard_cuts(tokenized)
     literal_rows(spark, [(rank, *row) for rank, row in enumerate(ranking)], _RANKS).write.parquet(f"{folder}/ranks")
     ranked_ids = [token_id for token_id, _ in ranking]
     rank_of = np.zeros(max(ranked_ids, default=0) + 1, ID_TYPE)
@@ -49,14 +54,16 @@ def write_token_files(tokenized: DataFrame, folder: str) -> None:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, "ids", _CHUNK_BYTES):
-            lengths = pc.binary_length(chunk["ids"]).to_numpy().astype(np.int64) // ID_TYPE.itemsize
+            lengths = chunk["n_tokens"].to_numpy()
             control, data = stream_vbyte.encode(rank_of.take(unpacked(chunk["ids"], ID_TYPE)), lengths)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": lengths, "control": control, "data": data})
+            shards = pa.array([bisect(cuts, key) for key in _sort_keys(chunk)], pa.int32())
+            yield pa.record_batch(
+                {"doc_id": chunk["doc_id"], "n_tokens": lengths, "control": control, "data": data, "shard": shards}
+            )
 
     coded = tokenized.mapInArrow(encode, _CODED)
-    ordered = coded.repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions(coded.columns)
-    placed = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(_with_offsets, _TOKENS)
-    placed.write.parquet(f"{folder}/tokens", compression="zstd")
+    ordered = coded.repartitionById(len(cuts) + 1, "shard").sortWithinPartitions(coded.columns)
+    ordered.mapInArrow(_with_offsets, _TOKENS).write.parquet(f"{folder}/tokens", compression="zstd")
 
     sizes = sorted(spark.read.schema(_TOKENS).parquet(f"{folder}/tokens").groupBy("shard").sum("n_tokens").collect())
     starts = accumulate((size for _, size in sizes), initial=0)
@@ -80,6 +87,22 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return stored.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _shard_cuts(tokenized: DataFrame) -> list[tuple[float, int]]:
+    """The sort key at which each shard after the first begins. The sample decides balance, never the order.
+
+    Only the key's columns are read, whereas Spark's range partitioning would code every document to draw its sample.
+    """
+    shards = shuffle_partitions(tokenized.sparkSession)
+    keys = sorted(_sort_keys(sample_of(tokenized.select(_SORT_KEY), _SAMPLE_PER_SHARD * shards, seed=0).toArrow()))
+    step = max(1, math.ceil(len(keys) / shards))
+    return sorted(set(keys[step::step]))
+
+
+def _sort_keys(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[float, int]]:
+    doc_ids, lengths = (rows[name].to_pylist() for name in _SORT_KEY)
+    return zip((-math.inf if doc_id is None else doc_id for doc_id in doc_ids), lengths)
+
+
 def _with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     so_far = 0
     for batch in batches:

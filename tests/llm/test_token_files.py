@@ -72,6 +72,20 @@ def test_files_hold_the_library_ids_in_order_of_id(spark, tmp_path, name, word_b
     assert ranking == sorted(counts.items(), key=lambda item: (-item[1], item[0]))
 
 
+@pytest.mark.parametrize("common_id", [None, 2**62 + 100])
+def test_a_very_common_id_spans_shards_and_keeps_its_place(spark, tmp_path, common_id):
+    rows = [(common_id, "word " * count) for count in range(200)] + [(2**62 + i, "word") for i in range(200)]
+    tokenized = tokenize(documents(spark, rows[::-1]), vocabulary_path(queries.WORD_VOCABULARY), 2)
+    write_token_files(tokenized, str(tmp_path / "tokens"))
+
+    stored = sorted_rows(read_token_files(spark, str(tmp_path / "tokens")), "start", "doc_id", "n_tokens")
+    expected = sorted((doc_id or 0, len(text.split()) + 1) for doc_id, text in rows)
+    starts = accumulate((length for _, length in expected), initial=0)
+    assert stored == [(start, doc_id or None, length) for start, (doc_id, length) in zip(starts, expected)]
+    shards = spark.read.parquet(str(tmp_path / "tokens" / "tokens")).groupBy("shard").count()
+    assert max(rows_of(shards, "count")) < (60,)
+
+
 def test_an_empty_table_reads_back_empty(spark, tmp_path):
     tokenized = tokenize(numbered(spark, []), vocabulary_path(queries.WORD_VOCABULARY), 2)
     write_token_files(tokenized, str(tmp_path / "none"))
