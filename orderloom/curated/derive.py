@@ -22,7 +22,7 @@ TAX_REGION_LENGTH = 4
 
 def sales_orders(book: OrderBook, loaded_at: datetime | None = None) -> DataFrame:
     """One curated order per header, with the promo code that accounts for most of its gross amount."""
-    summaries = order_summaries(with_promo_code(book, book.lines), "promo_code")
+    summaries = _promo_summaries(book, with_promo_code(book, book.lines))
     return SALES_ORDER.complete(enriched_orders(book, summaries), loaded_at)
 
 
@@ -39,7 +39,7 @@ def orders_and_lines(book: OrderBook, loaded_at: datetime) -> tuple[DataFrame, D
     """
     numbered = with_row_number(book.lines.drop("line_total", "recorded_at"), ["order_id"], ["detail_id"], "line_number")
     lines = materialize(with_promo_code(book, numbered).drop("detail_id", "special_offer_id"))
-    orders = enriched_orders(book, order_summaries(lines, "promo_code"))
+    orders = enriched_orders(book, _promo_summaries(book, lines))
     return SALES_ORDER.complete(orders, loaded_at), SALES_ORDER_LINE.complete(_renamed(lines, "promo_code"), loaded_at)
 
 
@@ -103,6 +103,11 @@ def enriched_orders(book: OrderBook, summaries: DataFrame) -> DataFrame:
     return with_tax_region(book, book.orders).join(summaries, "order_id", "left").select(_order_columns())
 
 
+def _promo_summaries(book: OrderBook, lines: DataFrame) -> DataFrame:
+    """Unless an order is too large for a task, one shuffle serves both aggregates and the join with the headers."""
+    return order_summaries(lines.repartition("order_id") if book.hot_orders is None else lines, "promo_code")
+
+
 def _renamed(numbered: DataFrame, *carried: str) -> DataFrame:
     return numbered.select(
         "order_id",

@@ -5,7 +5,7 @@ before children. A load that fails or is stopped while writing leaves the earlie
 """
 
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
 from typing import TypeVar
@@ -105,10 +105,16 @@ class Overlay:
             self.warehouse.table(spec.name).show_as(prefix + spec.name)
 
     def judged(self, spec: TableSpec, rows: DataFrame, unpublished: Mapping[str, DataFrame]) -> DataFrame:
-        """Candidate rows in the table's types, with their ``broken_rules``. ``unpublished`` stands in for parents."""
-        hot = {"FK_Customer": self.book.hot_customers, "FK_Product": self.book.hot_products}
-        rules = self.table(spec).spec.rules
-        return spec.conform(with_broken_rules(rows, rules, self._parents(unpublished), spec.fields, hot))
+        """Rows derived from the book, in the table's types and with their ``broken_rules``.
+
+        ``unpublished`` stands in for parents.
+        """
+        origins = {
+            SALES_ORDER.name: self.book.orders.select("customer_id"),
+            SALES_ORDER_LINE.name: self.book.lines.select("product_id"),
+        }
+        rules, parents = self.table(spec).spec.rules, self._parents(unpublished)
+        return spec.conform(with_broken_rules(rows, rules, parents, spec.fields, origin=origins.get(spec.name)))
 
     def load_full(self, loaded_at: datetime | None = None, all_paths: bool | None = None) -> None:
         """Rebuild the tables from all source rows, and quarantine the rows that break a rule.
@@ -117,6 +123,8 @@ class Overlay:
         load. Orders whose total differs from their loaded lines are listed in a table of their own.
         ``all_paths`` also writes the sorted copies for :meth:`read_by`; None does so if an earlier load has.
         """
+        book, loaded_at = self.book.sized(), load_time(loaded_at)
+        sized = Overlay(book, replace(self.warehouse, spark=book.spark))
         splits: dict[str, Split] = {}
         kept: dict[str, DataFrame] = {}
         tallies: dict[str, Tally] = {}
@@ -126,9 +134,13 @@ class Overlay:
             return run_together(self.book.spark, actions)
 
         def stage(spec: TableSpec, candidates: DataFrame) -> None:
-            judged = self.judged(spec, candidates, kept)
-            splits[spec.name] = stage_split(self.warehouse, spec.name, judged, "broken_rules", order=_sort_order(spec))
-            kept[spec.name] = splits[spec.name].kept
+            judged, order = sized.judged(spec, candidates, kept), _sort_order(spec)
+            if spec is SALES_ORDER:
+                # Choosing the ranges takes a pass of its own, which would sum up all lines a second time.
+                judged = materialize(judged, "zstd")
+            ranged = _recomputed(spec, judged.repartitionByRange(*order)) if order else judged
+            splits[spec.name] = stage_split(self.warehouse, spec.name, ranged, "broken_rules", order=order)
+            kept[spec.name] = sized.warehouse.table(spec.name).preview(splits[spec.name].staged_kept)
 
         def confirm_key(spec: TableSpec) -> None:
             keys = self.table(spec).spec.rules_of(PrimaryKey)
@@ -148,15 +160,18 @@ class Overlay:
 
         def stage_copy(path: str) -> None:
             spec, columns = ACCESS_PATHS[path]
-            extras[path] = self._copy(path).stage(layout.clustered(kept[spec.name], columns, spec.rule("PK").columns))
+            rows = layout.clustered(kept[spec.name], columns, spec.rule("PK").columns)
+            extras[path] = self._copy(path).stage(_recomputed(spec, rows))
 
         # Each step starts as soon as the tables that it reads are written.
-        (orders, lines), *_ = together(
-            partial(derive.orders_and_lines, self.book, load_time(loaded_at)),
-            partial(stage, CUSTOMER, self.book.accounts),
-            partial(stage, PRODUCT, self.book.products),
+        orders, lines, *_ = together(
+            partial(derive.sales_orders, book, loaded_at),
+            partial(derive.sales_order_lines, book, loaded_at),
+            partial(stage, CUSTOMER, book.accounts),
+            partial(stage, PRODUCT, book.products),
         )
         together(partial(stage, SALES_ORDER, orders), partial(confirm_key, CUSTOMER), partial(confirm_key, PRODUCT))
+        # The shuffle that numbers the lines also takes them to their orders' keys.
         together(partial(stage, SALES_ORDER_LINE, lines), partial(confirm_key, SALES_ORDER))
         copies = [path for path in _COPIED_PATHS if (self._copy(path).exists() if all_paths is None else all_paths)]
         together(reconcile_and_confirm_lines, *(partial(stage_copy, path) for path in copies))
@@ -278,6 +293,11 @@ class Overlay:
         return {spec.name: result for spec, result in zip(CURATED_TABLES, results)}
 
 
+def _recomputed(spec: TableSpec, shuffled: DataFrame) -> DataFrame:
+    """The rows with their computed columns worked out anew, so that the shuffle before need not carry those."""
+    return spec.conform(shuffled.withColumns(spec.computed))
+
+
 def _sort_order(spec: TableSpec) -> list[str]:
     """The order of a table's own files, if it has one. The key comes last, so that a hot value spans several files."""
     columns = _OWN_LAYOUTS.get(spec.name)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.session import shuffle_partitions
+from orderloom.session import materialize, shuffle_partitions
 
 # A key is hot if it holds this share of a sample, so there are at most 200 hot keys.
 _HOT_SHARE = 0.005
@@ -32,6 +32,11 @@ def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFram
     return rows.join(others.select(*key).distinct(), list(key), "left_semi")
 
 
+def absent_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The keys without nulls that ``rows`` holds and ``keys`` lacks, set aside so that Spark sees how few they are."""
+    return materialize(rows.select(keys.columns).dropna().distinct().join(keys, keys.columns, "left_anti"))
+
+
 def in_range_of(rows: DataFrame, key: str) -> Column:
     """A filter for the other side of a join with ``rows``: whether its key lies within their range of keys.
 

@@ -67,12 +67,13 @@ def run_nightly(
     def run_in_order(steps: Mapping[str, Step]) -> list[tuple[str, str, int]]:
         return [run_once(name, step) for name, step in steps.items()]
 
+    sized = book.sized()
     # Reports read the source tables, so they wait neither for the load nor for each other.
     chains = [
-        _curated_steps(Overlay(book, warehouse), loaded_at),
-        _exception_steps(book, warehouse, as_of),
-        _export_steps(book, warehouse, as_of),
-        *(_table_steps(warehouse, {name: partial(report, book, as_of)}) for name, report in REPORTS.items()),
+        _curated_steps(Overlay(sized, warehouse), loaded_at),
+        _exception_steps(sized, warehouse, as_of),
+        _export_steps(sized, warehouse, as_of),
+        *(_table_steps(warehouse, {name: partial(report, sized, as_of)}) for name, report in REPORTS.items()),
     ]
     finished = run_together(book.spark, [partial(run_in_order, chain) for chain in chains])
     if not markers.has(_FINISHED):

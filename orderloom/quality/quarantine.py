@@ -48,7 +48,7 @@ def stage_split(
     """Stage the rows whose ``reason`` is null for the table, and the others for its quarantine.
 
     Only the quarantine shows the ``reason`` column and the further ``details`` columns. With an ``order``, the
-    files of both are sorted by those columns, and their ranges meet only at the ends.
+    files of both are sorted by those columns. The rows keep their partitions.
     """
     table = warehouse.table(name)
     kept, aside = table.stage_parts(rows, "kept", F.col(reason).isNull(), ["true", "false"], order)

@@ -92,6 +92,11 @@ class TableSpec:
         """The names of all rules, in order."""
         return [rule.name for rule in self.rules]
 
+    @property
+    def computed(self) -> dict[str, Column]:
+        """The computed columns, each with its formula."""
+        return {field.name: F.expr(field.computed) for field in self.fields if field.computed}
+
     def rule(self, name: str) -> Rule:
         """The rule of that name."""
         if name not in self.rule_names:
@@ -131,8 +136,7 @@ class TableSpec:
             raise ValueError(f"{self.name} needs {', '.join(missing)}, for which there is no default.")
         loaded_at = load_time(loaded_at)
         filled = rows.withColumns({field.name: _default(field, loaded_at) for field in omitted})
-        computed = {field.name: F.expr(field.computed) for field in self.fields if field.computed}
-        return filled.withColumns(computed).select(*self.columns, *extras)
+        return filled.withColumns(self.computed).select(*self.columns, *extras)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Cast the table's columns among those of ``rows`` to their types; what overflows becomes null."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import total
-from orderloom.operators.joins import hot_keys, salted_join, with_presence
+from orderloom.operators.joins import absent_keys, hot_keys, salted_join, with_presence
 from orderloom.quality.rules import Check, Field, ForeignKey, PrimaryKey, Rule
 from orderloom.session import run_together
 
@@ -75,13 +75,18 @@ def with_broken_rules(
     parents: Parents,
     fields: Sequence[Field] = (),
     hot: Mapping[str, Column | None] | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``broken_rules``: all that is wrong with the row itself, joined by commas, or null.
 
     Primary keys are left out, as they concern several rows at once. ``hot`` gives, by a foreign key's
     name, the keys whose rows have to be spread over tasks to meet their parent.
+
+    ``origin`` has some of the rows' columns, with every key that the rows hold in them, and is cheap to read.
+    Foreign keys on those columns are looked up from there. The rows then meet only the keys that were not found,
+    and are not shuffled unless those are many.
     """
-    marked, missing_parents = _missing_parents(rows, rules, parents, hot or {})
+    marked, missing_parents = _missing_parents(rows, rules, parents, hot or {}, origin)
     names = _names(missing_parents | _own_faults(rows, rules, fields))
     return marked.select(*rows.columns, F.nullif(names, F.lit("")).alias("broken_rules"))
 
@@ -120,14 +125,23 @@ def _own_faults(rows: DataFrame, rules: Sequence[Rule], fields: Sequence[Field])
 
 
 def _missing_parents(
-    rows: DataFrame, rules: Sequence[Rule], parents: Parents, hot: Mapping[str, Column | None]
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    parents: Parents,
+    hot: Mapping[str, Column | None],
+    origin: DataFrame | None = None,
 ) -> tuple[DataFrame, dict[str, Column]]:
     """Join the rows to their parents' keys, and give each foreign key's test for an orphan."""
     tests, whole_row = {}, F.struct(*rows.columns)
     for rule in (rule for rule in rules if isinstance(rule, ForeignKey)):
-        found = f"_found_{len(tests)}"
-        rows = with_presence(rows, _parent_keys(rule, parents(rule.parent)), found, hot.get(rule.name), whole_row)
-        tests[rule.name] = _is_complete(rule.columns) & ~F.col(found)
+        found, keys = f"_found_{len(tests)}", _parent_keys(rule, parents(rule.parent))
+        if origin is not None and set(rule.columns) <= set(origin.columns):
+            absent = absent_keys(origin, keys)
+            rows = with_presence(rows, absent, found, hot_keys(origin, rule.columns[0], absent), whole_row)
+            tests[rule.name] = F.col(found)
+        else:
+            rows = with_presence(rows, keys, found, hot.get(rule.name), whole_row)
+            tests[rule.name] = _is_complete(rule.columns) & ~F.col(found)
     return rows, tests
 
 

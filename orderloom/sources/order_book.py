@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import hot_keys, in_range_of, matching
 from orderloom.session import materialize
+from orderloom.sizing import moved, sized_session
 from orderloom.sources.folders import Folder
 from orderloom.sources.schemas import SOURCE_COLUMNS, source_schema
 
@@ -52,6 +53,11 @@ class OrderBook:
         """The accounts with so many orders that a join by customer has to spread them."""
         return hot_keys(self.orders, "customer_id", self.accounts)
 
+    @cached_property
+    def hot_orders(self) -> Column | None:
+        """The orders with so many lines that one task should not be given them all."""
+        return hot_keys(self.lines, "order_id", self.lines)
+
     @classmethod
     def from_parquet(cls, spark: SparkSession, path: str) -> Self:
         """Read ``<path>/<table>.parquet``, a file or a folder, with the declared schemas."""
@@ -85,6 +91,11 @@ class OrderBook:
         """The same book with some tables, given under their source names, swapped for other rows."""
         return type(self)(self.spark, lambda name: tables[name] if name in tables else self.table(name))
 
+    def sized(self) -> Self:
+        """The same book in a session with enough tasks for its orders and lines."""
+        session = sized_session(self.spark, max(self.orders.count(), self.lines.count()))
+        return self if session is self.spark else type(self)(session, lambda name: moved(self.table(name), session))
+
     def narrowed(self, condition: Column, reused: bool = False) -> Self:
         """The book with only the orders that meet ``condition``, and only their lines.
 

@@ -126,10 +126,13 @@ class StoredTable:
     def stage_parts(
         self, rows: DataFrame, name: str, part: Column, values: Sequence[str], order: Sequence[str] = ()
     ) -> list[Staged]:
-        """Stage rows in one pass as a folder ``name=value`` for each of the ``values`` of ``part``."""
+        """Stage rows in one pass as a folder ``name=value`` for each of the ``values`` of ``part``.
+
+        Each file is sorted by the ``order`` columns. The rows are not shuffled.
+        """
         parted = rows.withColumn(name, part)
         if order:
-            parted = parted.repartitionByRange(*order).sortWithinPartitions(name, *order)
+            parted = parted.sortWithinPartitions(name, *order)
         written = Folder(self.spark, self._write(parted, name))
         folders = [f"{name}={value}" for value in values]
         return [
