@@ -16,6 +16,7 @@ from orderloom.operators.ranking import top_per_group
 from orderloom.operators.sketching import for_sketching
 from orderloom.reports.customers import with_region
 from orderloom.session import checkpoint
+from orderloom.sizing import handed_back
 from orderloom.sources.order_book import OrderBook
 
 # The age bands of open orders, each with its greatest age in hours. Anything beyond is "older".
@@ -68,8 +69,10 @@ def revenue_at_risk_rollup(book: OrderBook) -> DataFrame:
 def promo_performance(book: OrderBook) -> DataFrame:
     """Orders, revenue and discount per promo code and channel, and how many lines hit the discount cap."""
     full, net = F.col("amount_full"), F.col("amount_net")
-    return (
-        with_promo_code(book, book.lines.join(book.orders, "order_id"))
+    # Counting distinct orders keeps an entry for every order and code that a task sees.
+    sized = book.sized()
+    performance = (
+        with_promo_code(sized, sized.lines.join(sized.orders, "order_id"))
         .groupBy("promo_code", channel().alias("channel"))
         .agg(
             F.countDistinct("order_id").alias("orders"),
@@ -80,6 +83,7 @@ def promo_performance(book: OrderBook) -> DataFrame:
         )
         .withColumn("discount_share", F.try_divide((full - net).cast("double"), full.cast("double")))
     )
+    return handed_back(performance, book.spark)
 
 
 def tax_region_monthly_totals(book: OrderBook) -> DataFrame:

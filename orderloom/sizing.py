@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.session import shuffle_partitions
+from orderloom.session import materialize, shuffle_partitions
 
 ROWS_PER_TASK = 500_000
 
@@ -49,3 +49,8 @@ def moved(rows: DataFrame, spark: SparkSession) -> DataFrame:
         return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
+
+
+def handed_back(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """Compute the result of a sized session there, and give it to ``spark`` through the shared folder."""
+    return rows if rows.sparkSession is spark else moved(materialize(rows), spark)

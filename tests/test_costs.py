@@ -10,6 +10,7 @@ from orderloom.curated.overlay import Overlay
 from orderloom.plans import nightly
 from tests.books import NOON
 from tests.compare import plan_of, sorted_rows
+from tests.test_results_match_sql import compare
 
 
 @pytest.fixture
@@ -79,3 +80,9 @@ def test_nightly_reports_get_more_tasks_for_more_lines(shop, warehouse, written,
     small_tasks(shop)
     assert sorted_rows(nightly.run_nightly(shop, warehouse, NOON), "outcome") == [("done",)]
     assert task_counts(written.values()) == {10}
+
+
+def test_promo_performance_gets_more_tasks_for_more_lines(spark, sample, sample_folder, written, small_tasks):
+    small_tasks(sample)
+    assert compare(spark, sample_folder, "promo_performance") > 0
+    assert task_counts(written.values()) == {10}
