@@ -91,11 +91,13 @@ def order_summaries(lines: DataFrame, contender: str) -> DataFrame:
         F.sum(gross_amount() * discount_rate()).alias("discounted"),
         F.sum(net_amount()).alias("net"),
     )
-    return shares.groupBy("order_id").agg(
+    summaries = shares.groupBy("order_id").agg(
         F.min(F.struct(-F.col("gross"), contender))[contender].alias("dominant"),
-        capped(mean_rate(F.sum("discounted"), F.sum("gross"))).alias("promo_rate"),
+        mean_rate(F.sum("discounted"), F.sum("gross")).alias("promo_rate"),
         F.sum("net").alias("net"),
     )
+    # The cap mentions the rate twice, so within the aggregate it would repeat the division.
+    return summaries.withColumn("promo_rate", capped(F.col("promo_rate")))
 
 
 def enriched_orders(book: OrderBook, summaries: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.clock import before, load_time, timestamp
 from orderloom.functions.money import MONEY, net_amount
 from orderloom.operators.changes import WITHDRAWN, changed_rows
-from orderloom.operators.joins import in_range_of
+from orderloom.operators.joins import in_range_of, screen_for
 from orderloom.session import materialize
 from orderloom.sources.order_book import OrderBook
 from orderloom.sources.tables import StoredTable
@@ -65,10 +65,10 @@ def orders_recorded_after(book: OrderBook, mark: datetime) -> DataFrame:
 
 
 def order_filter(order_ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that narrows any table to these orders, first by their range of ids and then exactly."""
+    """A function that narrows any table to these orders: by their range of ids, by a screen and then exactly."""
     order_ids = materialize(order_ids.select("order_id").distinct())
-    nearby = in_range_of(order_ids, "order_id")
-    return lambda rows: rows.where(nearby).join(order_ids, "order_id", "left_semi").select(rows.columns)
+    nearby, screened = in_range_of(order_ids, "order_id"), screen_for(order_ids, "order_id")
+    return lambda rows: screened(rows.where(nearby)).join(order_ids, "order_id", "left_semi").select(rows.columns)
 
 
 def _recordings(book: OrderBook) -> DataFrame:

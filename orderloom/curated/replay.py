@@ -14,6 +14,7 @@ from orderloom.curated.specs import LINE_KEY, SALES_ORDER, SALES_ORDER_LINE
 from orderloom.functions.clock import load_time
 from orderloom.operators.changes import WITHDRAWN, changed_rows
 from orderloom.session import materialize, run_together
+from orderloom.sizing import moved
 from orderloom.sources.tables import StoredTable
 from orderloom.sources.warehouse import Warehouse
 
@@ -81,13 +82,16 @@ def order_journeys(warehouse: Warehouse, places_by_round: Sequence[DataFrame]) -
 
 def _judge_again(overlay: Overlay, order_ids: DataFrame, loaded_at: datetime) -> None:
     book, warehouse, of_touched = overlay.book, overlay.warehouse, incremental.order_filter(order_ids)
-    touched = book.replacing(order_header=of_touched(book.orders), order_detail=of_touched(book.lines))
-    orders, lines = derive.orders_and_lines(touched, loaded_at)
-    sound_orders, bad_orders = _parted(overlay.judged(SALES_ORDER, orders, {}))
-    sound_lines, bad_lines = _parted(overlay.judged(SALES_ORDER_LINE, lines, {SALES_ORDER.name: sound_orders}))
+    # The steps below read these rows many times, so the source is searched for them once.
+    searches = [partial(materialize, of_touched(rows)) for rows in (book.orders, book.lines)]
+    headers, details = run_together(book.spark, searches)
+    touched = Overlay(book.replacing(order_header=headers, order_detail=details).sized(), warehouse)
+    orders, lines = derive.orders_and_lines(touched.book, loaded_at)
+    sound_orders, bad_orders = _parted(touched.judged(SALES_ORDER, orders, {}))
+    sound_lines, bad_lines = _parted(touched.judged(SALES_ORDER_LINE, lines, {SALES_ORDER.name: sound_orders}))
 
     def changes_to(table: StoredTable, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-        return materialize(changed_rows(of_touched(table.read()), wanted, key))
+        return materialize(changed_rows(moved(table.read(of_touched), touched.book.spark), wanted, key))
 
     order_table = warehouse.table(SALES_ORDER.name)
     others = [

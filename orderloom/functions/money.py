@@ -58,4 +58,5 @@ def mean_rate(weighted_sum: Column, weight: Column) -> Column:
     dividend, divisor = F.abs(weighted_sum) * 2000 + F.abs(weight), F.abs(weight) * 2
     thousandths = F.try_divide(dividend - F.try_mod(dividend, divisor), divisor).try_cast("decimal(32,0)")
     step = F.when((weighted_sum < 0) != (weight < 0), Decimal("-0.001")).otherwise(Decimal("0.001"))
-    return F.when(weight != 0, thousandths * step).otherwise(0).cast("decimal(32,3)")
+    # Dividing wide decimals is slow, and needless where nothing was discounted.
+    return F.when(weighted_sum == 0, 0).when(weight != 0, thousandths * step).otherwise(0).cast("decimal(32,3)")

@@ -1,6 +1,6 @@
 """Joins in shapes that shuffle little, and that adaptive execution can split when one key is hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ _HOT_SHARE = 0.005
 _SAMPLE_FRACTION = 0.01
 _MAX_SALTS = 1024
 
+# A screen has at most this many words of 64 bits, which bounds its broadcast.
+_SCREEN_WORDS = 1 << 20
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -47,6 +50,20 @@ def in_range_of(rows: DataFrame, key: str) -> Column:
     return F.col(key).between(lowest, highest)
 
 
+def screen_for(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops, without a shuffle, most rows whose integer ``key`` is not among ``keys``.
+
+    It keeps every row that matches and a few others, so an exact join has to follow. It does nothing if ``keys``
+    is small enough for that join to broadcast it.
+    """
+    if _is_small(keys):
+        return lambda rows: rows
+    word = F.pmod(F.xxhash64(F.shiftright(F.col(key).cast("bigint"), 6)), _SCREEN_WORDS)
+    bit = F.expr(f"shiftleft(1L, int(`{key}` & 63))")
+    words = F.broadcast(materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))))
+    return lambda rows: rows.join(words, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def with_presence(
     rows: DataFrame, keys: DataFrame, flag: str, hot: Column | None = None, spread_by: Column | str = "order_id"
 ) -> DataFrame:
@@ -82,8 +99,7 @@ def hot_keys(rows: DataFrame, key: str, partner: DataFrame) -> Column | None:
     None if there are none, or if ``partner`` is small enough for Spark to broadcast it. The sample covers every
     file, because a sorted table keeps the rows of a hot key together. Only the key column is read.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if int(partner._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold:
+    if _is_small(partner):
         return None
     sample = rows.select(F.col(key).alias("key")).dropna().sample(_SAMPLE_FRACTION, seed=0)
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(round(1 / _HOT_SHARE) + 1))
@@ -97,3 +113,8 @@ def optional_join(rows: DataFrame, others: DataFrame, key: str, spread_by: str)
     stand_in = F.coalesce(key, F.xxhash64(spread_by))
     matches = (stand_in == F.col("_other_key")) & F.col(key).isNotNull()
     return rows.join(others.withColumnRenamed(key, "_other_key"), matches, "left").drop("_other_key")
+
+
+def _is_small(rows: DataFrame) -> bool:
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold

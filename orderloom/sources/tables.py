@@ -64,17 +64,20 @@ class StoredTable:
         """The table's columns."""
         return StructType.fromJson(self._listing()["schema"])
 
-    def read(self) -> DataFrame:
-        """The current rows. Later changes to the table do not affect the returned DataFrame."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. Later changes to the table do not affect the returned DataFrame.
+
+        ``narrow`` picks rows one by one. It is applied before upserts are merged in, so the others are not shuffled.
+        """
         listing = self._listing()
         schema = StructType.fromJson(listing["schema"])
-        rows = self._scan(self._paths(listing["folders"]), schema)
+        rows = narrow(self._scan(self._paths(listing["folders"]), schema))
         if not listing["upserts"]:
             return rows
         changes = self._changes(listing["upserts"], schema)
         newest = latest_per_key(changes, listing["key"], [_SEQUENCE]) if len(listing["upserts"]) > 1 else changes
         unchanged = rows.join(changes, listing["key"], "left_anti").select(schema.names)
-        return unchanged.unionByName(newest.where(~F.col(_WITHDRAWN)).select(schema.names))
+        return unchanged.unionByName(narrow(newest.where(~F.col(_WITHDRAWN)).select(schema.names)))
 
     def create(self, schema: StructType, **notes: Any) -> None:
         """Make the table empty, whether or not it existed."""

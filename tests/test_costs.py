@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from orderloom import OrderBook, sizing
+from orderloom.curated import incremental
 from orderloom.curated.overlay import Overlay
+from orderloom.operators import joins
 from orderloom.plans import nightly
 from tests.books import NOON
 from tests.compare import plan_of, sorted_rows
@@ -86,3 +88,24 @@ def test_promo_performance_gets_more_tasks_for_more_lines(spark, sample, sample_
     small_tasks(sample)
     assert compare(spark, sample_folder, "promo_performance") > 0
     assert task_counts(written.values()) == {10}
+
+
+def test_a_screen_keeps_every_match_and_few_others_without_a_shuffle(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(-5000, 5000).selectExpr("if(id % 2 = 0, id, xxhash64(id)) AS key", "id % 7 = 0 AS wanted")
+    wanted = rows.where("wanted")
+    screened = joins.screen_for(wanted, "key")(rows)
+    assert not shuffles_of([plan_of(screened)])
+    assert sorted_rows(screened.where("wanted")) == sorted_rows(wanted)
+    assert screened.where("NOT wanted").count() < 50
+
+
+def test_a_narrowed_read_shows_the_newest_rows_of_its_orders(spark, warehouse, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = warehouse.table("totals")
+    table.replace(spark.range(9).selectExpr("id AS order_id", "0 AS amount"))
+    for amount in (1, 2):
+        changes = spark.range(amount, 6).selectExpr("id AS order_id", f"{amount} AS amount", "id = 3 AS gone")
+        table.upsert(changes, ["order_id"], "gone")
+    narrowed = table.read(incremental.order_filter(spark.range(4).toDF("order_id")))
+    assert sorted_rows(narrowed) == [(0, 0), (1, 1), (2, 2)]
