@@ -187,15 +187,16 @@ class Overlay:
 
         Lines whose order or product is absent from the source are not offered in the first place.
         """
-        rows = self._candidates(loaded_at)
-        rows[SALES_ORDER_LINE.name] = derive.with_parents(self.book, rows[SALES_ORDER_LINE.name])
+        book = self.book.sized()
+        rows = _candidates(book, loaded_at)
+        rows[SALES_ORDER_LINE.name] = derive.with_parents(book, rows[SALES_ORDER_LINE.name])
 
         def examine(spec: TableSpec) -> Tally:
             # The lines have just been matched with their parents. The other parents are offered whole, and
             # their keys are far cheaper to read from the source.
             matched = SALES_ORDER_LINE.rules_of(ForeignKey) if spec.name == SALES_ORDER_LINE.name else []
             rules = [rule for rule in spec.rules if rule not in matched]
-            return validate(rows[spec.name], rules, source_parents(self.book), spec.fields)
+            return validate(rows[spec.name], rules, source_parents(book), spec.fields)
 
         tallies = self._require(examine)
         self._publish(self._stage(rows), unproven=lambda spec: ())
@@ -203,7 +204,7 @@ class Overlay:
 
     def load_unchecked(self, loaded_at: datetime | None = None) -> None:
         """Rebuild the tables from all source rows with every rule disabled, to be revalidated later."""
-        self._publish(self._stage(self._candidates(loaded_at)), unproven=lambda spec: spec.rule_names)
+        self._publish(self._stage(_candidates(self.book.sized(), loaded_at)), unproven=lambda spec: spec.rule_names)
 
     def load_window(self, window: staging.LoadWindow, loaded_at: datetime | None = None) -> None:
         """Replace the tables with the staged rows of one window, which keep their flags and amounts.
@@ -250,15 +251,6 @@ class Overlay:
         states = [self.table(spec).status(tallies[spec.name]) for spec in CURATED_TABLES]
         return reduce(DataFrame.union, states)
 
-    def _candidates(self, loaded_at: datetime | None) -> dict[str, DataFrame]:
-        orders, lines = derive.orders_and_lines(self.book, load_time(loaded_at))
-        return {
-            CUSTOMER.name: self.book.accounts,
-            PRODUCT.name: self.book.products,
-            SALES_ORDER.name: orders,
-            SALES_ORDER_LINE.name: lines,
-        }
-
     def _parents(self, unpublished: Mapping[str, DataFrame]) -> Parents:
         def parent(name: str) -> DataFrame:
             if name.startswith(SOURCE_PREFIX):
@@ -293,6 +285,16 @@ class Overlay:
         return {spec.name: result for spec, result in zip(CURATED_TABLES, results)}
 
 
+def _candidates(book: OrderBook, loaded_at: datetime | None) -> dict[str, DataFrame]:
+    orders, lines = derive.orders_and_lines(book, load_time(loaded_at))
+    return {
+        CUSTOMER.name: book.accounts,
+        PRODUCT.name: book.products,
+        SALES_ORDER.name: orders,
+        SALES_ORDER_LINE.name: lines,
+    }
+
+
 def _recomputed(spec: TableSpec, shuffled: DataFrame) -> DataFrame:
     """The rows with their computed columns worked out anew, so that the shuffle before need not carry those."""
     return spec.conform(shuffled.withColumns(spec.computed))

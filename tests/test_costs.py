@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from orderloom import OrderBook, sizing
-from orderloom.curated import incremental
+from orderloom.curated import incremental, overlay
 from orderloom.curated.overlay import Overlay
 from orderloom.operators import joins
 from orderloom.plans import nightly
@@ -109,3 +109,11 @@ def test_a_narrowed_read_shows_the_newest_rows_of_its_orders(spark, warehouse, s
         table.upsert(changes, ["order_id"], "gone")
     narrowed = table.read(incremental.order_filter(spark.range(4).toDF("order_id")))
     assert sorted_rows(narrowed) == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_a_strict_load_validates_more_lines_in_more_tasks(spark, shop, shop_folder, small_tasks, monkeypatch):
+    plans, validate = [], overlay.validate
+    monkeypatch.setattr(overlay, "validate", lambda rows, *rest: plans.append(plan_of(rows)) or validate(rows, *rest))
+    small_tasks(shop)
+    assert compare(spark, shop_folder, "overlay_strict_load") == 4
+    assert task_counts(plans) == {10}
