@@ -3,7 +3,7 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.curated.derive import with_line_amount
@@ -12,8 +12,9 @@ from orderloom.curated.specs import LINE_KEY, SALES_ORDER, SALES_ORDER_LINE
 from orderloom.functions.clock import month_of
 from orderloom.functions.money import net_amount, total
 from orderloom.operators.joins import with_presence
-from orderloom.operators.ordered import with_row_number
+from orderloom.operators.ordered import with_running_totals
 from orderloom.session import materialize
+from orderloom.sizing import moved
 
 
 class UnbalancedError(ValueError):
@@ -27,8 +28,9 @@ def revenue_bridge(overlay: Overlay) -> DataFrame:
     effect of the discount cap, rejected lines and the rounding of rates. What is left must be the stored total.
     """
     is_loaded, extras = F.col("is_loaded"), F.col("tax_amt") + F.col("freight")
-    headers = with_presence(overlay.book.orders, overlay.table(SALES_ORDER).read().select("order_id"), "is_loaded")
-    orders = headers.join(_line_causes(overlay), "order_id", "left")
+    book = overlay.book.sized()
+    headers = with_presence(book.orders, overlay.table(SALES_ORDER).read().select("order_id"), "is_loaded")
+    orders = headers.join(_line_causes(book.lines, overlay.table(SALES_ORDER_LINE).read()), "order_id", "left")
     # Each cause, with the decimal places that make it exact.
     causes = {
         "rejected_order_amount": (total("total_due", ~is_loaded), 4),
@@ -49,16 +51,23 @@ def revenue_bridge(overlay: Overlay) -> DataFrame:
     billed, *parts = (F.col(name).cast("decimal(31,7)") for name in amounts)
     if months := bridge.where(billed != reduce(operator.add, parts)).select("order_month").collect():
         raise UnbalancedError(f"These months do not balance: {', '.join(sorted(str(month) for (month,) in months))}.")
-    return bridge
+    return moved(bridge, overlay.book.spark)
 
 
-def _line_causes(overlay: Overlay) -> DataFrame:
-    """Per order, sums over its source lines and over what the table holds under its keys."""
-    source = with_line_amount(with_row_number(overlay.book.lines, ["order_id"], ["detail_id"], "line_number"))
-    stored = overlay.table(SALES_ORDER_LINE).read().select(*LINE_KEY, F.col("line_amount").alias("stored"))
-    is_stored = F.col("stored").isNotNull()
+def _line_causes(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per order, sums over its source lines and over what the table holds under its keys.
+
+    The two are stacked rather than joined, so that one shuffle by order numbers, matches and sums them.
+    """
+    # Stored lines count for nothing in the numbering, so any place in the order will do for them.
+    stored = stored.selectExpr(*LINE_KEY, "line_amount AS stored", "line_number AS detail_id", "0 AS number")
+    stacked = source.withColumn("number", F.lit(1)).unionByName(stored, allowMissingColumns=True)
+    is_stored = F.col("is_stored")
     return (
-        source.join(stored, LINE_KEY, "full")
+        with_running_totals(stacked, ["order_id"], ["detail_id"], {"number": "number"})
+        .withColumn("line_number", F.coalesce("line_number", "number"))
+        .withColumn("is_stored", F.count("stored").over(Window.partitionBy(*LINE_KEY)) > 0)
+        .transform(with_line_amount)
         .groupBy("order_id")
         .agg(
             F.sum("line_total").alias("billed"),

@@ -117,3 +117,9 @@ def test_a_strict_load_validates_more_lines_in_more_tasks(spark, shop, shop_fold
     small_tasks(shop)
     assert compare(spark, shop_folder, "overlay_strict_load") == 4
     assert task_counts(plans) == {10}
+
+
+def test_the_bridge_shuffles_the_source_lines_once(spark, shop, shop_folder, written, small_tasks):
+    small_tasks(shop)
+    assert compare(spark, shop_folder, "billed_to_curated_bridge") > 0
+    assert len(shuffles_of(written.values(), "line_total")) == 1
