@@ -160,8 +160,9 @@ class Overlay:
 
         def stage_copy(path: str) -> None:
             spec, columns = ACCESS_PATHS[path]
-            rows = layout.clustered(kept[spec.name], columns, spec.rule("PK").columns)
-            extras[path] = self._copy(path).stage(_recomputed(spec, rows))
+            copy, rows, key = self._copy(path), kept[spec.name], spec.rule("PK").columns
+            by_value = copy.stage_by_value(rows, [*columns, *key])
+            extras[path] = by_value or copy.stage(_recomputed(spec, layout.clustered(rows, columns, key)))
 
         # Each step starts as soon as the tables that it reads are written.
         orders, lines, *_ = together(

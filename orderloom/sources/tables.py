@@ -143,6 +143,19 @@ class StoredTable:
             for folder in folders
         ]
 
+    def stage_by_value(self, rows: DataFrame, order: Sequence[str], max_values: int = 64) -> Staged | None:
+        """Stage sorted files that each hold one value of the first ``order`` column, which takes no shuffle.
+
+        If that column has more than ``max_values`` values, nothing is written and the result is None.
+        """
+        values = [value for (value,) in rows.select(order[0]).distinct().take(max_values + 1)]
+        if len(values) > max_values:
+            return None
+        names = [str(place) for place in range(len(values))]
+        matches = [F.when(F.col(order[0]).eqNullSafe(value), name) for value, name in zip(values, names)]
+        parts = self.stage_parts(rows, "part", F.concat_ws("", *matches), names, order) if values else []
+        return Staged(tuple(folder for part in parts for folder in part.folders), rows.schema)
+
     def stage_without(self, mark: Callable[[DataFrame], DataFrame], flag: str, clean: Collection[str] = ()) -> Staged:
         """Stage the current rows, less those for which ``mark`` adds a true ``flag`` column.
 

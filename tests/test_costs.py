@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from orderloom import OrderBook, sizing
 from orderloom.curated import incremental, overlay
@@ -11,7 +12,7 @@ from orderloom.curated.overlay import Overlay
 from orderloom.operators import joins
 from orderloom.plans import nightly
 from tests.books import NOON
-from tests.compare import plan_of, sorted_rows
+from tests.compare import plan_of, rows_of, sorted_rows
 from tests.test_results_match_sql import compare
 
 
@@ -123,3 +124,17 @@ def test_the_bridge_shuffles_the_source_lines_once(spark, shop, shop_folder, wri
     small_tasks(shop)
     assert compare(spark, shop_folder, "billed_to_curated_bridge") > 0
     assert len(shuffles_of(written.values(), "line_total")) == 1
+
+
+def test_paths_with_few_values_are_laid_out_without_a_shuffle(spark, sample, warehouse, written):
+    loaded = Overlay(sample, warehouse)
+    loaded.load_full(NOON, all_paths=True)
+    for path in ("territory", "promo"):
+        (plan,) = (plan for folder, plan in written.items() if f"_by_{path}/" in folder)
+        assert not shuffles_of([plan])
+        rows, columns = loaded.read_by(path), overlay.ACCESS_PATHS[path][1]
+        assert sorted_rows(rows) == sorted_rows(loaded.read_by("customer"))
+        files = rows.groupBy("_metadata.file_path", columns[0]).count()
+        assert files.count() == len(rows.inputFiles())
+        largest = spark.read.parquet(files.orderBy(F.desc("count")).first()[0])
+        assert rows_of(largest, *columns) == sorted_rows(largest, *columns)
