@@ -9,6 +9,7 @@ from orderloom.functions.clock import Period, days_crossed, timestamp
 from orderloom.functions.products import is_on_sale
 from orderloom.operators.itemsets import frequent_sets
 from orderloom.operators.sketching import for_sketching
+from orderloom.sizing import moved
 from orderloom.sources.order_book import OrderBook
 
 WEEK = timedelta(weeks=1)
@@ -53,14 +54,15 @@ def unsold_week_streaks(book: OrderBook, first_day: date, weeks: int = 52) -> Da
 
 def frequent_product_sets(book: OrderBook, min_orders: int = 20) -> DataFrame:
     """Every set of two or more existing products that at least ``min_orders`` existing orders contain."""
+    sized = book.sized()
     contents = (
-        book.lines.select("order_id", "product_id")
+        sized.lines.select("order_id", "product_id")
         .distinct()
-        .join(book.products, "product_id", "left_semi")
-        .join(book.orders, "order_id", "left_semi")
+        .join(sized.products, "product_id", "left_semi")
+        .join(sized.orders, "order_id", "left_semi")
         .select("order_id", "product_id")
     )
-    return frequent_sets(contents, min_orders).select(
+    return moved(frequent_sets(contents, min_orders), book.spark).select(
         F.concat_ws(",", F.col("items").cast("array<string>")).alias("product_ids"),
         F.size("items").alias("set_size"),
         F.col("baskets").alias("orders"),

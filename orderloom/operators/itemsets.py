@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_summary
 from orderloom.session import checkpoint, materialize
+from orderloom.sizing import moved, sized_session
 
 _GROUP = ["basket", "prefix"]
 _SET = ["prefix", "item"]
 
+# Pairing multiplies the rows, so tasks are sized for this many times the baskets' contents.
+_PAIRS_PER_ROW = 2
+
 
 def frequent_sets(contents: DataFrame, min_baskets: int, wide: int = 512, cells_per_step: int = 64) -> DataFrame:
     """Every set of two or more items that at least ``min_baskets`` baskets contain.
@@ -27,6 +31,8 @@ def frequent_sets(contents: DataFrame, min_baskets: int, wide: int = 512, cells_
     at most, which affects only the cost.
     """
     contents = checkpoint(contents.toDF("basket", "item").distinct()).withColumn("weight", F.lit(1))
+    spark = contents.sparkSession
+    contents = moved(contents, sized_session(spark, _PAIRS_PER_ROW * contents.count()))
     popular = _common(contents, ["item"], min_baskets).withColumnRenamed("count", "popularity")
     members = checkpoint(_distinct_baskets(contents.join(popular, "item")))
     members = members.withColumn("prefix", F.slice(F.array("item"), 1, 0))
@@ -48,7 +54,7 @@ def frequent_sets(contents: DataFrame, min_baskets: int, wide: int = 512, cells_
         if widest > 1:
             members = checkpoint(extended.join(levels[-1], _SET, "left_semi"))
     items = F.sort_array(F.array_append("prefix", F.col("item")))
-    return reduce(DataFrame.union, levels).select(items.alias("items"), F.col("count").alias("baskets"))
+    return moved(reduce(DataFrame.union, levels), spark).select(items.alias("items"), F.col("count").alias("baskets"))
 
 
 def _distinct_baskets(members: DataFrame) -> DataFrame:

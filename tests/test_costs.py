@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderloom import OrderBook, sizing
 from orderloom.curated import incremental, overlay
 from orderloom.curated.overlay import Overlay
+from orderloom.insights.products import frequent_product_sets
 from orderloom.operators import joins
 from orderloom.plans import nightly
 from tests.books import NOON
@@ -138,3 +139,12 @@ def test_paths_with_few_values_are_laid_out_without_a_shuffle(spark, sample, war
         assert files.count() == len(rows.inputFiles())
         largest = spark.read.parquet(files.orderBy(F.desc("count")).first()[0])
         assert rows_of(largest, *columns) == sorted_rows(largest, *columns)
+
+
+def test_product_sets_get_more_tasks_for_more_lines(spark, make_book, written, small_tasks):
+    lines = [{"order_id": order_id, "product_id": product_id} for order_id in (1, 2, 3) for product_id in (1, 2, 3)]
+    book = make_book(order_header=3 * [{}], order_detail=lines[1:], product=3 * [{}])
+    small_tasks(book)
+    found = frequent_product_sets(book, min_orders=2)
+    assert sorted_rows(found) == [("1,2", 2, 2), ("1,2,3", 3, 2), ("1,3", 2, 2), ("2,3", 2, 3)]
+    assert found.sparkSession is spark and min(task_counts(written.values())) > 10
