@@ -148,3 +148,9 @@ def test_product_sets_get_more_tasks_for_more_lines(spark, make_book, written, s
     found = frequent_product_sets(book, min_orders=2)
     assert sorted_rows(found) == [("1,2", 2, 2), ("1,2,3", 3, 2), ("1,3", 2, 2), ("2,3", 2, 3)]
     assert found.sparkSession is spark and min(task_counts(written.values())) > 10
+
+
+def test_the_ledger_is_published_to_the_callers_session_by_a_large_load(spark, shop, shop_folder, written, small_tasks):
+    small_tasks(shop)
+    assert compare(spark, shop_folder, "curated_sql_ledger") == 4
+    assert task_counts(written.values()) == {10}
