@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderloom import OrderBook, sizing
-from orderloom.curated import incremental, overlay
+from orderloom.curated import incremental, ledger, overlay
 from orderloom.curated.overlay import Overlay
 from orderloom.insights.products import frequent_product_sets
 from orderloom.operators import joins
@@ -154,3 +154,13 @@ def test_the_ledger_is_published_to_the_callers_session_by_a_large_load(spark, s
     small_tasks(shop)
     assert compare(spark, shop_folder, "curated_sql_ledger") == 4
     assert task_counts(written.values()) == {10}
+
+
+def test_mismatches_in_sql_follow_a_large_load(spark, shop, warehouse, written, small_tasks):
+    loaded = Overlay(shop, warehouse)
+    loaded.create_empty()
+    loaded.publish_to_sql()
+    small_tasks(shop)
+    loaded.load_full(NOON)
+    assert rows_of(spark.sql(ledger.LARGEST_MISMATCHES), "order_id") == [(104,), (108,)]
+    assert not shuffles_of(written.values(), "line_amount")
