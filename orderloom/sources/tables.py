@@ -229,7 +229,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         path = self._folder.path_of(f"data-{uuid.uuid4().hex}")
-        rows.write.parquet(path, partitionBy=partition_by or None)
+        rows.write.parquet(path, partitionBy=partition_by or None, compression="zstd")
         return path
 
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:

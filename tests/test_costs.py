@@ -164,3 +164,8 @@ def test_mismatches_in_sql_follow_a_large_load(spark, shop, warehouse, written,
     loaded.load_full(NOON)
     assert rows_of(spark.sql(ledger.LARGEST_MISMATCHES), "order_id") == [(104,), (108,)]
     assert not shuffles_of(written.values(), "line_amount")
+
+
+def test_stored_tables_are_compressed_with_zstandard(spark, warehouse):
+    files = warehouse.store("numbers", spark.range(3)).inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
