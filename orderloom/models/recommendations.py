@@ -18,6 +18,7 @@ from orderloom.operators.ordered import with_row_number
 from orderloom.operators.ranking import top_per_group
 from orderloom.reports.customers import GAP
 from orderloom.session import checkpoint
+from orderloom.sizing import handed_back
 from orderloom.sources.order_book import OrderBook
 
 _CATALOG = "catalog"
@@ -30,6 +31,7 @@ def win_back_recommendations(book: OrderBook, cutoff: datetime, n: int = 5, smoo
 
     ``smoothing`` is the number of a customer's own purchases that weigh as much as general popularity.
     """
+    spark, book = book.spark, book.sized()
     purchases = checkpoint(
         book.lines.join(book.orders.where(before("order_date", cutoff)), "order_id")
         .groupBy("customer_id", "product_id")
@@ -51,7 +53,7 @@ def win_back_recommendations(book: OrderBook, cutoff: datetime, n: int = 5, smoo
         .join(purchases, ["customer_id", "product_id"], "left_anti")
     )
     ranked = top_per_group(scores, ["customer_id"], [F.desc("score"), "product_id"], n, "product_rank")
-    return ranked.select("customer_id", "product_rank", "product_id")
+    return handed_back(ranked.select("customer_id", "product_rank", "product_id"), spark)
 
 
 def _shelves() -> Column:

@@ -10,6 +10,7 @@ from orderloom import OrderBook, sizing
 from orderloom.curated import incremental, ledger, overlay
 from orderloom.curated.overlay import Overlay
 from orderloom.insights.products import frequent_product_sets
+from orderloom.models.recommendations import win_back_recommendations
 from orderloom.operators import joins
 from orderloom.plans import nightly
 from tests.books import NOON
@@ -169,3 +170,16 @@ def test_mismatches_in_sql_follow_a_large_load(spark, shop, warehouse, written,
 def test_stored_tables_are_compressed_with_zstandard(spark, warehouse):
     files = warehouse.store("numbers", spark.range(3)).inputFiles()
     assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_recommendations_get_more_tasks_for_more_lines(spark, make_book, written, small_tasks):
+    book = make_book(
+        order_header=[{"customer_id": customer_id, "online_flag": False} for customer_id in (1, 2)],
+        order_detail=[{"order_id": 1, "product_id": 1}, {"order_id": 2, "product_id": 3}],
+        customer_account=2 * [{}],
+        product=3 * [{}],
+    )
+    small_tasks(book)
+    offered = win_back_recommendations(book, NOON)
+    assert sorted_rows(offered) == [(1, 1, 3), (1, 2, 2), (2, 1, 1), (2, 2, 2)]
+    assert offered.sparkSession is spark and task_counts(written.values()) == {10}
