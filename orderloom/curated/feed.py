@@ -12,7 +12,7 @@ from orderloom.curated.specs import LINE_AMOUNT, LINE_KEY, SALES_ORDER_LINE
 from orderloom.functions.clock import load_time, timestamp
 from orderloom.functions.money import total
 from orderloom.operators.claims import grant_in_order
-from orderloom.operators.joins import join_summary, matching, with_presence
+from orderloom.operators.joins import join_summary, matching, screen_for, with_presence
 from orderloom.operators.ranking import latest_per_key
 from orderloom.quality.governed import GovernedTable
 from orderloom.quality.rules import TableSpec
@@ -92,7 +92,7 @@ def corrected_lines(lines: GovernedTable, quarantine: StoredTable, feed: DataFra
     quarantine.upsert(unsound, ["entry_id"])
 
     winners = latest_per_key(entries.where(F.col("broken_rules").isNull()), LINE_KEY, ["sent_at", "entry_id"])
-    current = matching(lines.read(), entries, LINE_KEY).select(
+    current = matching(lines.stored.read(screen_for(entries, "order_id")), entries, LINE_KEY).select(
         *LINE_KEY, "created_at", F.col("promo_code").alias("stored_code"), F.struct(*_LINE_VALUES).alias("stored")
     )
     changes = (

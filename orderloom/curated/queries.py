@@ -29,6 +29,7 @@ from orderloom.functions.clock import before
 from orderloom.functions.money import MONEY_SUM, gross_amount, net_amount, total
 from orderloom.quality.governed import GovernedTable
 from orderloom.quality.rules import TableSpec
+from orderloom.sizing import moved
 from orderloom.sources import layout
 from orderloom.sources.literals import literal_rows
 from orderloom.sources.order_book import OrderBook
@@ -154,11 +155,12 @@ def quarantine_replay(spark: SparkSession, path: str) -> DataFrame:
 
 def restate_corrected_orders(spark: SparkSession, path: str) -> DataFrame:
     """Merge the feed into stored lines, and list the orders whose total and promo rate are restated by it."""
-    book, warehouse = OrderBook.from_parquet(spark, path), Warehouse.scratch(spark)
+    book = OrderBook.from_parquet(spark, path).sized()
+    warehouse = Warehouse.scratch(book.spark)
     orders, lines = (_table_in(warehouse, book, spec) for spec in (SALES_ORDER, SALES_ORDER_LINE))
     for table, rows in zip((orders, lines), derive.orders_and_lines(book, LOADED_AT)):
         table.bulk_load(rows)
-    return restate.restate_orders(warehouse, lines, book.feed, RESTATED_AT)
+    return moved(restate.restate_orders(warehouse, lines, book.feed, RESTATED_AT), spark)
 
 
 def add_rules_with_check(spark: SparkSession, path: str) -> DataFrame:

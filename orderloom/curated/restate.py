@@ -30,9 +30,9 @@ def restate_orders(
     restated_at, orders = load_time(restated_at), warehouse.table(SALES_ORDER.name)
     changes = corrected_lines(lines, warehouse.quarantine("line_feed"), feed, restated_at)
     of_restated = order_filter(changes)
-    unchanged = of_restated(lines.read()).join(changes, LINE_KEY, "left_anti")
+    unchanged = lines.stored.read(of_restated).join(changes, LINE_KEY, "left_anti")
     restated = materialize(
-        of_restated(orders.read())
+        orders.read(of_restated)
         .withColumnsRenamed({"total_due": "old_total_due", "promo_rate": "old_promo_rate"})
         .join(_order_values(unchanged.unionByName(changes, allowMissingColumns=True)), "order_id")
         .withColumn("updated_at", F.greatest("created_at", timestamp(restated_at)))

@@ -183,3 +183,11 @@ def test_recommendations_get_more_tasks_for_more_lines(spark, make_book, written
     offered = win_back_recommendations(book, NOON)
     assert sorted_rows(offered) == [(1, 1, 3), (1, 2, 2), (2, 1, 1), (2, 2, 2)]
     assert offered.sparkSession is spark and task_counts(written.values()) == {10}
+
+
+def test_a_restatement_screens_the_stored_tables_before_it_shuffles(spark, sample, sample_folder, written, small_tasks):
+    small_tasks(sample)
+    assert compare(spark, sample_folder, "restate_corrected_orders") > 0
+    screens = [len(re.findall(r"Join condition: .*_bits#", plan)) for plan in written.values()]
+    # The lines for the merge, and then both tables for the new totals.
+    assert [count for count in screens if count] == [1, 2]
