@@ -3,6 +3,7 @@
 Amounts and rates come out wider than their columns. A table's ``conform`` narrows them for storage.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,23 +14,25 @@ from orderloom.functions.money import capped, discount_rate, gross_amount, mean_
 from orderloom.functions.orders import channel, status_description
 from orderloom.functions.promo import curated_code
 from orderloom.operators.joins import optional_join, salted_join
-from orderloom.operators.ordered import with_row_number
+from orderloom.operators.ordered import numbered_in_ranges, with_row_number
 from orderloom.session import materialize
 from orderloom.sources.order_book import OrderBook
 
 TAX_REGION_LENGTH = 4
 
 
-def sales_orders(book: OrderBook, loaded_at: datetime | None = None) -> DataFrame:
+def sales_orders(book: OrderBook, loaded_at: datetime | None = None, carried: Sequence[str] = ()) -> DataFrame:
     """One curated order per header, with the promo code that accounts for most of its gross amount."""
     summaries = _promo_summaries(book, with_promo_code(book, book.lines))
-    return SALES_ORDER.complete(enriched_orders(book, summaries), loaded_at)
+    return SALES_ORDER.complete(enriched_orders(book, summaries, *carried), loaded_at, carried)
 
 
-def sales_order_lines(book: OrderBook, loaded_at: datetime | None = None) -> DataFrame:
+def sales_order_lines(
+    book: OrderBook, loaded_at: datetime | None = None, carried: Sequence[str] = (), in_ranges: bool = False
+) -> DataFrame:
     """One curated line per source line, whether or not its order and product exist."""
-    lines = with_promo_code(book, numbered_lines(book.lines, "special_offer_id"))
-    return SALES_ORDER_LINE.complete(lines.drop("special_offer_id"), loaded_at)
+    lines = with_promo_code(book, numbered_lines(book.lines, "special_offer_id", *carried, in_ranges=in_ranges))
+    return SALES_ORDER_LINE.complete(lines.drop("special_offer_id"), loaded_at, carried)
 
 
 def orders_and_lines(book: OrderBook, loaded_at: datetime) -> tuple[DataFrame, DataFrame]:
@@ -49,9 +52,13 @@ def with_parents(book: OrderBook, lines: DataFrame) -> DataFrame:
     return salted_join(kept, book.products, "product_id", book.hot_products, "left_semi").select(lines.columns)
 
 
-def numbered_lines(lines: DataFrame, *carried: str) -> DataFrame:
-    """Source lines under their curated names, numbered from 1 within each order by their ids."""
-    return _renamed(with_row_number(lines, ["order_id"], ["detail_id"], "line_number"), *carried)
+def numbered_lines(lines: DataFrame, *carried: str, in_ranges: bool = False) -> DataFrame:
+    """Source lines under their curated names, numbered from 1 within each order by their ids.
+
+    ``in_ranges`` leaves them partitioned by ranges of order and number.
+    """
+    number = numbered_in_ranges if in_ranges else with_row_number
+    return _renamed(number(lines, ["order_id"], ["detail_id"], "line_number"), *carried)
 
 
 def with_line_amount(lines: DataFrame) -> DataFrame:
@@ -100,9 +107,9 @@ def order_summaries(lines: DataFrame, contender: str) -> DataFrame:
     return summaries.withColumn("promo_rate", capped(F.col("promo_rate")))
 
 
-def enriched_orders(book: OrderBook, summaries: DataFrame) -> DataFrame:
+def enriched_orders(book: OrderBook, summaries: DataFrame, *carried: str) -> DataFrame:
     """The book's headers in the curated shape, without audit times. The total leaves out tax and freight."""
-    return with_tax_region(book, book.orders).join(summaries, "order_id", "left").select(_order_columns())
+    return with_tax_region(book, book.orders).join(summaries, "order_id", "left").select(*_order_columns(), *carried)
 
 
 def _promo_summaries(book: OrderBook, lines: DataFrame) -> DataFrame:

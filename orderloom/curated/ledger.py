@@ -1,6 +1,11 @@
 """Spark SQL over the curated tables, under the names that ``Overlay.publish_to_sql`` gives them by default."""
 
+from pyspark.sql import DataFrame
+
+from orderloom.curated.specs import CURATED_TABLES
 from orderloom.functions.money import TOLERANCE
+from orderloom.sizing import handed_back, moved
+from orderloom.sources.order_book import OrderBook
 
 # Every customer with the totals of their orders and lines, and the number of orders in which those disagree.
 CUSTOMER_LEDGER = f"""
@@ -38,3 +43,12 @@ SELECT (SELECT count(*) FROM curated_customer) AS customers,
        (SELECT count(*) FROM curated_sales_order) AS orders,
        (SELECT count(*) FROM curated_sales_order_line) AS lines
 """
+
+
+def sized_sql(book: OrderBook, query: str) -> DataFrame:
+    """Run SQL over the four names published in the book's session, with as many tasks as the book's load gets."""
+    spark, session = book.spark, book.sized().spark
+    if session is not spark:
+        for view in (f"curated_{spec.name}" for spec in CURATED_TABLES):
+            moved(spark.table(view), session).createTempView(view)
+    return handed_back(session.sql(query), spark)

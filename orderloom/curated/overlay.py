@@ -24,10 +24,18 @@ from orderloom.curated.specs import (
 )
 from orderloom.functions.clock import load_time
 from orderloom.functions.money import total
+from orderloom.operators.joins import is_small
 from orderloom.quality.governed import GovernedTable
 from orderloom.quality.quarantine import Split, stage_split
 from orderloom.quality.rules import ForeignKey, PrimaryKey, TableSpec
-from orderloom.quality.violations import Parents, RuleViolationError, Tally, validate, with_broken_rules
+from orderloom.quality.violations import (
+    Parents,
+    RuleViolationError,
+    Tally,
+    validate,
+    with_broken_rules,
+    with_orphan_marks,
+)
 from orderloom.session import materialize, run_together
 from orderloom.sources import layout
 from orderloom.sources.order_book import OrderBook
@@ -52,6 +60,9 @@ _COPIED_PATHS = [path for path, (spec, columns) in ACCESS_PATHS.items() if colum
 # The source table behind each curated parent table.
 _PARENT_SOURCES = {CUSTOMER.name: "customer_account", PRODUCT.name: "product", SALES_ORDER.name: "order_header"}
 
+# The columns that point at a parent and come from the source unchanged.
+_SOURCE_POINTERS = {SALES_ORDER.name: {"customer_id"}, SALES_ORDER_LINE.name: {"order_id", "product_id"}}
+
 # A window load rejects no row and insists only on these rules.
 _WINDOW_RULES = ("PK", "FK_Order")
 
@@ -133,15 +144,32 @@ class Overlay:
         def together(*actions: Callable[[], T]) -> list[T]:
             return run_together(self.book.spark, actions)
 
-        def stage(spec: TableSpec, candidates: DataFrame) -> None:
+        def stage(spec: TableSpec, candidates: DataFrame, in_ranges: bool = False) -> None:
             judged, order = sized.judged(spec, candidates, kept), _sort_order(spec)
             if spec is SALES_ORDER:
                 # Choosing the ranges takes a pass of its own, which would sum up all lines a second time.
                 judged = materialize(judged, "zstd")
-            ranged = _recomputed(spec, judged.repartitionByRange(*order)) if order else judged
+            ranged = _recomputed(spec, judged.repartitionByRange(*order)) if order and not in_ranges else judged
             splits[spec.name] = stage_split(self.warehouse, spec.name, ranged, "broken_rules", order=order)
             kept[spec.name] = sized.warehouse.table(spec.name).preview(splits[spec.name].staged_kept)
 
+        def marked(spec: TableSpec, source: DataFrame) -> tuple[DataFrame, list[str]]:
+            rules = self.table(spec).spec.rules_of(ForeignKey)
+            at_source = [rule for rule in rules if _SOURCE_POINTERS[spec.name].issuperset(rule.columns)]
+            return with_orphan_marks(source, at_source, sized._parents(kept))
+
+        def stage_orders() -> None:
+            headers, marks = marked(SALES_ORDER, book.orders)
+            stage(SALES_ORDER, derive.sales_orders(book.replacing(order_header=headers), loaded_at, marks))
+
+        def stage_lines() -> None:
+            details, marks = marked(SALES_ORDER_LINE, book.lines)
+            # The shuffle that numbers the lines also lays out their files, unless a later join may move them.
+            all_marked = len(marks) == len(self.table(SALES_ORDER_LINE).spec.rules_of(ForeignKey))
+            in_ranges = all_marked and is_small(book.offers)
+            lines = derive.sales_order_lines(book.replacing(order_detail=details), loaded_at, marks, in_ranges)
+            stage(SALES_ORDER_LINE, lines, in_ranges)
+
         def confirm_key(spec: TableSpec) -> None:
             keys = self.table(spec).spec.rules_of(PrimaryKey)
             tallies[spec.name] = validate(kept[spec.name], keys, self._parents(kept))
@@ -165,15 +193,9 @@ class Overlay:
             extras[path] = by_value or copy.stage(_recomputed(spec, layout.clustered(rows, columns, key)))
 
         # Each step starts as soon as the tables that it reads are written.
-        orders, lines, *_ = together(
-            partial(derive.sales_orders, book, loaded_at),
-            partial(derive.sales_order_lines, book, loaded_at),
-            partial(stage, CUSTOMER, book.accounts),
-            partial(stage, PRODUCT, book.products),
-        )
-        together(partial(stage, SALES_ORDER, orders), partial(confirm_key, CUSTOMER), partial(confirm_key, PRODUCT))
-        # The shuffle that numbers the lines also takes them to their orders' keys.
-        together(partial(stage, SALES_ORDER_LINE, lines), partial(confirm_key, SALES_ORDER))
+        together(partial(stage, CUSTOMER, book.accounts), partial(stage, PRODUCT, book.products))
+        together(stage_orders, partial(confirm_key, CUSTOMER), partial(confirm_key, PRODUCT))
+        together(stage_lines, partial(confirm_key, SALES_ORDER))
         copies = [path for path in _COPIED_PATHS if (self._copy(path).exists() if all_paths is None else all_paths)]
         together(reconcile_and_confirm_lines, *(partial(stage_copy, path) for path in copies))
         self._require(lambda spec: tallies[spec.name])

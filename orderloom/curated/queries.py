@@ -129,8 +129,9 @@ def overlay_access_paths(spark: SparkSession, path: str) -> DataFrame:
 
 def curated_sql_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Load the curated tables, publish them to SQL, and from there total each customer's orders and lines."""
-    _loaded_overlay(spark, path).publish_to_sql()
-    return spark.sql(ledger.CUSTOMER_LEDGER)
+    overlay = _loaded_overlay(spark, path)
+    overlay.publish_to_sql()
+    return ledger.sized_sql(overlay.book, ledger.CUSTOMER_LEDGER)
 
 
 def curated_sql_mismatches(spark: SparkSession, path: str) -> DataFrame:

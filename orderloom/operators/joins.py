@@ -1,6 +1,6 @@
 """Joins in shapes that shuffle little, and that adaptive execution can split when one key is hot."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,12 +56,10 @@ def screen_for(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     It keeps every row that matches and a few others, so an exact join has to follow. It does nothing if ``keys``
     is small enough for that join to broadcast it.
     """
-    if _is_small(keys):
+    if is_small(keys):
         return lambda rows: rows
-    word = F.pmod(F.xxhash64(F.shiftright(F.col(key).cast("bigint"), 6)), _SCREEN_WORDS)
-    bit = F.expr(f"shiftleft(1L, int(`{key}` & 63))")
-    words = F.broadcast(materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))))
-    return lambda rows: rows.join(words, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+    words, passes = _screen(keys, key)
+    return lambda rows: rows.join(words, passes, "left_semi")
 
 
 def with_presence(
@@ -72,6 +70,29 @@ def with_presence(
     return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
+def with_rare_presence(rows: DataFrame, keys_by_flag: Mapping[str, DataFrame]) -> DataFrame:
+    """Add a flag as :func:`with_presence` does for each set of keys, where few rows have one of those keys.
+
+    Keys that are too many to broadcast are screened by their first column, an integer, and only the rows that
+    pass a screen are shuffled for the exact join. ``rows`` is then read twice.
+    """
+    many = {flag: keys for flag, keys in keys_by_flag.items() if not is_small(keys)}
+    marked = rows
+    if many:
+        screened, suspect = rows.withColumn("_suspect", F.lit(False)), F.col("_suspect")
+        for keys in many.values():
+            screened = screened.join(*_screen(keys, keys.columns[0]), "left")
+            screened = screened.select(*rows.columns, (suspect | F.isnotnull("_word")).alias("_suspect"))
+        suspects, whole_row = screened.where(suspect), F.struct(*rows.columns)
+        for flag, keys in many.items():
+            suspects = with_presence(suspects, keys, flag, hot_keys(rows, keys.columns[0], keys), whole_row)
+        marked = screened.where(~suspect).withColumns(dict.fromkeys(many, F.lit(False))).unionByName(suspects)
+    for flag, keys in keys_by_flag.items():
+        if flag not in many:
+            marked = with_presence(marked, keys, flag)
+    return marked.select(*rows.columns, *keys_by_flag)
+
+
 def salted_join(
     rows: DataFrame,
     others: DataFrame,
@@ -99,7 +120,7 @@ def hot_keys(rows: DataFrame, key: str, partner: DataFrame) -> Column | None:
     None if there are none, or if ``partner`` is small enough for Spark to broadcast it. The sample covers every
     file, because a sorted table keeps the rows of a hot key together. Only the key column is read.
     """
-    if _is_small(partner):
+    if is_small(partner):
         return None
     sample = rows.select(F.col(key).alias("key")).dropna().sample(_SAMPLE_FRACTION, seed=0)
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(round(1 / _HOT_SHARE) + 1))
@@ -115,6 +136,15 @@ def optional_join(rows: DataFrame, others: DataFrame, key: str, spread_by: str)
     return rows.join(others.withColumnRenamed(key, "_other_key"), matches, "left").drop("_other_key")
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows in a join, and so leave the other side where it is."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
+def _screen(keys: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """A bounded bit set of the keys, and the condition on which a row that may have one joins one of its words."""
+    word = F.pmod(F.xxhash64(F.shiftright(F.col(key).cast("bigint"), 6)), _SCREEN_WORDS)
+    bit = F.expr(f"shiftleft(1L, int(`{key}` & 63))")
+    words = F.broadcast(materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))))
+    return words, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)

@@ -34,6 +34,17 @@ def with_row_number(rows: DataFrame, key: Sequence[str], order: Sequence[str], n
     return with_running_totals(rows.withColumn(name, F.lit(1)), key, order, {name: name})
 
 
+def numbered_in_ranges(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """The rows of :func:`with_row_number`, partitioned by ranges of key and number.
+
+    Unless a key has to span several tasks, one shuffle serves both the numbers and the ranges.
+    """
+    ordinary, sliced = _split_off_hot_keys(rows.withColumn(name, F.lit(1)), key, order)
+    if sliced is None:
+        return rows.repartitionByRange(*key).withColumn(name, F.sum(F.lit(1)).over(_window(key, order)))
+    return _totalled(ordinary, sliced, key, order, {name: name}).repartitionByRange(*key, name)
+
+
 def with_running_totals(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
 ) -> DataFrame:
@@ -41,25 +52,7 @@ def with_running_totals(
 
     A total covers the key's rows up to and including all that tie with the row.
     """
-    ordinary, sliced = _split_off_hot_keys(rows, key, order)
-    result = ordinary.withColumns({name: F.sum(column).over(_window(key, order)) for name, column in totals.items()})
-    if sliced is None:
-        return result
-
-    part = [*key, _SLICE]
-    earlier_slices = _window(key, [_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(part)
-        .agg(*[F.sum(column).alias(name) for name, column in totals.items()])
-        .select(*part, *[F.sum(name).over(earlier_slices).alias(name) for name in totals])
-        .dropna()
-        .select(*part, F.struct(*totals).alias(_CARRIED))
-    )
-    sums = {
-        name: F.sum(column).over(_window(part, order)) + F.coalesce(F.col(_CARRIED)[name], F.lit(0))
-        for name, column in totals.items()
-    }
-    return result.unionByName(sliced.join(carried, part, "left").withColumns(sums).drop(_SLICE, _CARRIED))
+    return _totalled(*_split_off_hot_keys(rows, key, order), key, order, totals)
 
 
 def with_previous(
@@ -83,6 +76,29 @@ def with_previous(
     return result.unionByName(sliced.join(carried, part, "left").withColumn(name, previous).drop(_SLICE, _CARRIED))
 
 
+def _totalled(
+    ordinary: DataFrame, sliced: DataFrame | None, key: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
+) -> DataFrame:
+    result = ordinary.withColumns({name: F.sum(column).over(_window(key, order)) for name, column in totals.items()})
+    if sliced is None:
+        return result
+
+    part = [*key, _SLICE]
+    earlier_slices = _window(key, [_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(part)
+        .agg(*[F.sum(column).alias(name) for name, column in totals.items()])
+        .select(*part, *[F.sum(name).over(earlier_slices).alias(name) for name in totals])
+        .dropna()
+        .select(*part, F.struct(*totals).alias(_CARRIED))
+    )
+    sums = {
+        name: F.sum(column).over(_window(part, order)) + F.coalesce(F.col(_CARRIED)[name], F.lit(0))
+        for name, column in totals.items()
+    }
+    return result.unionByName(sliced.join(carried, part, "left").withColumns(sums).drop(_SLICE, _CARRIED))
+
+
 def _window(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(*order)
 

@@ -3,13 +3,13 @@
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import total
-from orderloom.operators.joins import absent_keys, hot_keys, salted_join, with_presence
+from orderloom.operators.joins import absent_keys, hot_keys, salted_join, with_presence, with_rare_presence
 from orderloom.quality.rules import Check, Field, ForeignKey, PrimaryKey, Rule
 from orderloom.session import run_together
 
@@ -69,6 +69,16 @@ def column_violations(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return _one_row_per_breach(rows, ["column_name", "problem"], _column_problems(rows, fields))
 
 
+def with_orphan_marks(rows: DataFrame, rules: Sequence[ForeignKey], parents: Parents) -> tuple[DataFrame, list[str]]:
+    """Mark the orphans of integer foreign keys among rows that are cheap to read, and name the added columns.
+
+    Hardly any other row is shuffled. Rows derived from these carry the marks to :func:`with_broken_rules`.
+    """
+    searches = [partial(absent_keys, rows, _parent_keys(rule, parents(rule.parent))) for rule in rules]
+    absent = dict(zip(map(_orphan_mark, rules), run_together(rows.sparkSession, searches)))
+    return with_rare_presence(rows, absent), list(absent)
+
+
 def with_broken_rules(
     rows: DataFrame,
     rules: Sequence[Rule],
@@ -84,11 +94,12 @@ def with_broken_rules(
 
     ``origin`` has some of the rows' columns, with every key that the rows hold in them, and is cheap to read.
     Foreign keys on those columns are looked up from there. The rows then meet only the keys that were not found,
-    and are not shuffled unless those are many.
+    and are not shuffled unless those are many. Marks from :func:`with_orphan_marks` spare even that, and are dropped.
     """
     marked, missing_parents = _missing_parents(rows, rules, parents, hot or {}, origin)
     names = _names(missing_parents | _own_faults(rows, rules, fields))
-    return marked.select(*rows.columns, F.nullif(names, F.lit("")).alias("broken_rules"))
+    judged = marked.select(*rows.columns, F.nullif(names, F.lit("")).alias("broken_rules"))
+    return judged.drop(*map(_orphan_mark, rules))
 
 
 def validate(rows: DataFrame, rules: Sequence[Rule], parents: Parents, fields: Sequence[Field] = ()) -> Tally:
@@ -134,6 +145,9 @@ def _missing_parents(
     """Join the rows to their parents' keys, and give each foreign key's test for an orphan."""
     tests, whole_row = {}, F.struct(*rows.columns)
     for rule in (rule for rule in rules if isinstance(rule, ForeignKey)):
+        if _orphan_mark(rule) in rows.columns:
+            tests[rule.name] = F.col(_orphan_mark(rule))
+            continue
         found, keys = f"_found_{len(tests)}", _parent_keys(rule, parents(rule.parent))
         if origin is not None and set(rule.columns) <= set(origin.columns):
             absent = absent_keys(origin, keys)
@@ -145,6 +159,10 @@ def _missing_parents(
     return rows, tests
 
 
+def _orphan_mark(rule: Rule) -> str:
+    return f"_orphan_{rule.name.encode().hex()}"
+
+
 def _names(breaches: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *[F.when(breach, name) for name, breach in breaches.items()])
 

@@ -1,6 +1,7 @@
 """What the large jobs shuffle and write, and how they share their rows among tasks."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,7 +12,7 @@ from orderloom.curated import incremental, ledger, overlay
 from orderloom.curated.overlay import Overlay
 from orderloom.insights.products import frequent_product_sets
 from orderloom.models.recommendations import win_back_recommendations
-from orderloom.operators import joins
+from orderloom.operators import joins, ordered
 from orderloom.plans import nightly
 from tests.books import NOON
 from tests.compare import plan_of, rows_of, sorted_rows
@@ -73,9 +74,52 @@ def test_a_full_load_shuffles_no_rows_just_to_find_their_parents(sample, warehou
     monkeypatch.setattr(OrderBook, "hot_orders", None)
     settings({"spark.sql.autoBroadcastJoinThreshold": "8k"})
     Overlay(sample, warehouse).load_full(NOON)
-    # Once each to sum, to number and to sort the lines.
-    assert len(shuffles_of(written.values(), "unit_price")) == 3
-    assert len(shuffles_of(written.values(), "quantity")) == len(shuffles_of(written.values(), "promo_rate")) == 1
+    # Once to sum the lines, and once to both number and sort them.
+    assert len(shuffles_of(written.values(), "unit_price")) == 2
+    assert len(shuffles_of(written.values(), "quantity")) == 0
+    assert len(shuffles_of(written.values(), "promo_rate")) == 1
+
+
+def test_many_missing_parents_add_no_shuffle_of_the_derived_rows(make_book, warehouse, written, settings, monkeypatch):
+    monkeypatch.setattr(OrderBook, "hot_orders", None)
+    ids = range(1, 6001)
+    book = make_book(
+        order_header=[{"order_id": number, "customer_id": 1 if number % 2 else number} for number in ids],
+        order_detail=[{"order_id": number, "product_id": 1 if number % 3 else number} for number in ids],
+        customer_account=[{}],
+        product=[{}],
+    )
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    Overlay(book, warehouse).load_full(NOON)
+    assert sorted_rows(warehouse.quarantine("sales_order_line").read().groupBy("broken_rules").count()) == [
+        ("FK_Order", 2000),
+        ("FK_Order,FK_Product", 1000),
+        ("FK_Product", 1000),
+    ]
+    lines = warehouse.table("sales_order_line").read()
+    assert sorted_rows(lines, "order_id") == [(number,) for number in ids if number % 2 and number % 3]
+    files = lines.groupBy("_metadata.file_path").agg(F.min("order_id"), F.max("order_id"))
+    ranges = sorted_rows(files.drop("file_path"))
+    assert len(ranges) > 4 and all(left[1] < right[0] for left, right in pairwise(ranges))
+    assert not shuffles_of(written.values(), "quantity") and len(shuffles_of(written.values(), "promo_rate")) == 1
+
+
+def test_rare_keys_are_flagged_exactly_although_others_pass_their_screen(spark, settings, monkeypatch):
+    monkeypatch.setattr(joins, "_SCREEN_WORDS", 1)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(300).selectExpr("id", "nullif(id % 100, 0) AS key")
+    flagged = joins.with_rare_presence(rows.union(rows), {"found": spark.range(5).toDF("key")})
+    assert sorted_rows(flagged, "id", "found") == sorted(2 * [(number, 0 < number % 100 < 5) for number in range(300)])
+
+
+def test_a_hot_key_that_is_numbered_in_ranges_spans_several_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(30_000).selectExpr("id", "greatest(id - 19999, 0) AS key")
+    numbered = ordered.numbered_in_ranges(rows, ["key"], ["id"], "number").withColumn("task", F.spark_partition_id())
+    placed = sorted_rows(numbered, "key", "number", "task")
+    assert [number for _, number, _ in placed] == [*range(1, 20_001), *10_000 * [1]]
+    tasks = [task for *_, task in placed]
+    assert tasks == sorted(tasks) and len(set(tasks[:20_000])) > 3
 
 
 def test_nightly_reports_get_more_tasks_for_more_lines(shop, warehouse, written, small_tasks, monkeypatch):
@@ -157,6 +201,12 @@ def test_the_ledger_is_published_to_the_callers_session_by_a_large_load(spark, s
     assert task_counts(written.values()) == {10}
 
 
+def test_the_ledger_is_totalled_in_more_tasks_for_more_lines(spark, shop, shop_folder, written, small_tasks):
+    small_tasks(shop)
+    assert compare(spark, shop_folder, "curated_sql_ledger") == 4
+    assert task_counts(plan for plan in written.values() if "mismatched_orders" in plan) == {10}
+
+
 def test_mismatches_in_sql_follow_a_large_load(spark, shop, warehouse, written, small_tasks):
     loaded = Overlay(shop, warehouse)
     loaded.create_empty()
