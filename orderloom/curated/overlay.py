@@ -175,7 +175,8 @@ class Overlay:
             tallies[spec.name] = validate(kept[spec.name], keys, self._parents(kept))
 
         def reconcile_and_confirm_lines() -> None:
-            sums = materialize(line_sums(kept[SALES_ORDER_LINE.name]))
+            # Each use shuffles only its own columns. Sums that were set aside would be shuffled again for the join.
+            sums = line_sums(kept[SALES_ORDER_LINE.name])
             extras[MISMATCHES], line_count, (repeats,) = together(
                 lambda: self.warehouse.table(MISMATCHES).stage(total_mismatches(kept[SALES_ORDER.name], sums)),
                 kept[SALES_ORDER_LINE.name].count,

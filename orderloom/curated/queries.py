@@ -136,8 +136,9 @@ def curated_sql_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 def curated_sql_mismatches(spark: SparkSession, path: str) -> DataFrame:
     """Load the curated tables, publish them to SQL, and from there find the 20 orders furthest from their lines."""
-    _loaded_overlay(spark, path).publish_to_sql()
-    return spark.sql(ledger.LARGEST_MISMATCHES)
+    overlay = _loaded_overlay(spark, path)
+    overlay.publish_to_sql()
+    return ledger.sized_sql(overlay.book, ledger.LARGEST_MISMATCHES)
 
 
 def billed_to_curated_bridge(spark: SparkSession, path: str) -> DataFrame:

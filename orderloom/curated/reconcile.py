@@ -19,12 +19,19 @@ def line_sums(lines: DataFrame) -> DataFrame:
     """Per order: ``lines_total_due``, and ``repeats``, the number of lines that reuse another's number.
 
     Numbers are tracked as bits, so the key is checked in the same pass and the lines themselves are not shuffled.
+    Only lines numbered beyond an order's first word of bits are summed by word beforehand.
     """
-    used = F.bit_count(F.bit_or(F.expr("shiftleft(1L, line_number & 63)")))
-    blocks = lines.groupBy("order_id", F.shiftright("line_number", 6)).agg(
-        F.sum("line_amount").alias("amount"), (F.count("*") - used).alias("repeats")
+    word, bit = F.shiftright("line_number", 6), F.expr("shiftleft(1L, line_number & 63)")
+    first = lines.where(word.eqNullSafe(0)).select("order_id", "line_amount", F.lit(1), bit)
+    later = (
+        lines.where(~word.eqNullSafe(0))
+        .groupBy("order_id", word)
+        .agg(F.sum("line_amount").alias("amount"), (F.count("*") - F.bit_count(F.bit_or(bit))).alias("repeats"))
+        .select("order_id", "amount", "repeats", F.lit(0))
     )
-    return blocks.groupBy("order_id").agg(F.sum("amount").alias("lines_total_due"), F.sum("repeats").alias("repeats"))
+    parts = first.union(later).toDF("order_id", "amount", "suspects", "bits")
+    repeats = F.sum("suspects") - F.bit_count(F.bit_or("bits"))
+    return parts.groupBy("order_id").agg(F.sum("amount").alias("lines_total_due"), repeats.alias("repeats"))
 
 
 def total_mismatches(orders: DataFrame, sums: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:

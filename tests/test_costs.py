@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderloom import OrderBook, sizing
-from orderloom.curated import incremental, ledger, overlay
+from orderloom.curated import incremental, ledger, overlay, queries, reconcile
 from orderloom.curated.overlay import Overlay
 from orderloom.insights.products import frequent_product_sets
 from orderloom.models.recommendations import win_back_recommendations
@@ -217,6 +217,21 @@ def test_mismatches_in_sql_follow_a_large_load(spark, shop, warehouse, written,
     assert not shuffles_of(written.values(), "line_amount")
 
 
+def test_a_load_shuffles_its_line_sums_once_to_find_mismatches(spark, shop, shop_folder, written, small_tasks):
+    small_tasks(shop)
+    assert rows_of(queries.curated_sql_mismatches(spark, shop_folder), "order_id") == [(104,), (108,)]
+    (stored,) = (plan for folder, plan in written.items() if overlay.MISMATCHES in folder)
+    assert "/sales_order_line/" in stored and not shuffles_of(written.values(), "lines_total_due")
+    assert task_counts(plan for plan in written.values() if "TakeOrderedAndProject" in plan) == {10}
+
+
+def test_line_sums_count_repeated_numbers_of_any_size(spark):
+    numbers = {1: [1, 2, 63], 2: [1, 1, 1, 63, 63, 64, 65, 65, 129, -1, -1], 3: [64, 128], 4: [None, 5, 5]}
+    rows = [(order_id, number, 1) for order_id in numbers for number in numbers[order_id]]
+    lines = spark.createDataFrame(rows, "order_id long, line_number int, line_amount long")
+    assert sorted_rows(reconcile.line_sums(lines)) == [(1, 3, 0), (2, 11, 5), (3, 2, 0), (4, 3, 1)]
+
+
 def test_stored_tables_are_compressed_with_zstandard(spark, warehouse):
     files = warehouse.store("numbers", spark.range(3)).inputFiles()
     assert files and all(file.endswith(".zstd.parquet") for file in files)
